@@ -72,6 +72,10 @@ class Total(RunningSum):
         everything = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return F.sum(summary).over(everything)
 
+    def combine(self, within, carry):
+        # This carry covers all slices, the row's own too.
+        return F.zeroifnull(F.coalesce(carry, within))
+
 
 class Latest(Scan):
     """The last non-null value up to and including each row."""

@@ -8,7 +8,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,9 +63,14 @@ def train(examples: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, windows: DataFrame) -> DataFrame:
-    """Replace the ``FEATURES`` of each row by its ``score``, from 0 to 1."""
-    kept = [name for name in windows.columns if name not in FEATURES]
-    return model.transform(windows).select(*kept, vector_to_array("probability")[1].alias("score"))
+    """Replace the ``FEATURES`` of each row by its ``score``, from 0 to 1.
+
+    The model is applied as a plain expression, so it never has to be shipped to the executors.
+    """
+    assembler, regression = model.stages
+    weights = zip(assembler.getInputCols(), regression.coefficients.toArray().tolist())
+    margin = sum((F.col(name) * weight for name, weight in weights), F.lit(regression.intercept))
+    return windows.withColumn("score", 1 / (1 + F.exp(-margin))).drop(*FEATURES)
 
 
 def quality(scored: DataFrame) -> DataFrame:

@@ -43,8 +43,9 @@ def activity_profiles(
 def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
     """Add the ``cluster_no`` that k-means gives each profile. There must be at least one."""
     vectors = profiles.withColumn("features", array_to_vector("profile"))
-    model = KMeans(k=clusters, seed=SEED, maxIter=50, predictionCol="cluster_no").fit(vectors)
-    return model.transform(vectors).drop("features")
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    k_means = KMeans(k=clusters, seed=SEED, maxIter=50, solver="row", predictionCol="cluster_no")
+    return k_means.fit(vectors).transform(vectors).drop("features")
 
 
 def mean_profiles(assigned: DataFrame) -> DataFrame:

@@ -86,15 +86,16 @@ def feed_metric_messages(
     The JSON goes to ``messages``. Feeds that are unknown or unreachable go to ``refused_feeds``.
     """
     folder = output_folder(spark, output)
-    readings = materialize(_feed_readings(read_table(spark, data_dir, "text_lines")))
+    lines = read_table(spark, data_dir, "text_lines")
     problem = """case when host is null then 'no_host'
         when port is null or port not between 1 and 65535 then 'bad_port' end as problem"""
     feeds = read_table(spark, data_dir, "text_feeds").selectExpr("*", problem)
-    unknown = lookup(readings.select("feed_id").distinct(), feeds, ["feed_id"], "left_anti")
+    unknown = lookup(lines.select("feed_id").distinct(), feeds, ["feed_id"], "left_anti")
     refused = feeds.where("problem is not null").select("feed_id", "problem")
     write_table(refused.union(unknown.selectExpr("*", "'unknown'")), f"{folder}/refused_feeds")
 
-    reports = _feed_reports(lookup(readings, feeds.where("problem is null"), ["feed_id"]), cluster)
+    readings = lookup(_feed_readings(lines), feeds.where("problem is null"), ["feed_id"])
+    reports = _feed_reports(materialize(readings), cluster)
     write_lines(reports, "message", f"{folder}/messages")
     return reports
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticktally.sinks.broker import Spool
 from ticktally.sources.storage import output_folder
 from ticktally.sources.tables import read_table, stream_table
-from ticktally.streaming import counts, readings, registrations, reporter, topic, windowed
+from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
 from ticktally.streaming.run import StreamRun
 
 
@@ -81,13 +81,13 @@ def publish_to_broker(spark: SparkSession, data_dir: str, output: str | None = N
 def report_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse the metrics topic, store the valid reports and quarantine the other messages."""
     messages = stream_table(spark, data_dir, "topic_messages")
-    return topic.ingest_reports(messages, _run(spark, output))
+    return ingest.ingest_reports(messages, _run(spark, output))
 
 
 def latest_report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a table with the newest report of every reported metric."""
     messages = stream_table(spark, data_dir, "topic_messages")
-    return topic.keep_latest_reports(messages, _run(spark, output))
+    return ingest.keep_latest_reports(messages, _run(spark, output))
 
 
 def stream_word_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

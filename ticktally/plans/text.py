@@ -22,7 +22,7 @@ def read_text_lines(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def store_capture_lines(captures: DataFrame, output: str | None = None) -> DataFrame:
-    """``read_text_lines`` for captures from a table or a folder of files, in batch or as a stream.
+    """Store the numbered lines of captured files as ``lines``, in batch or as a stream.
 
     A stream appends the captures that have come since its last run.
     """

@@ -9,6 +9,8 @@ from ticktally.operators.routing import SERVERS
 from ticktally.sources.storage import Folder
 from ticktally.sources.tables import no_rows
 
+KAFKA_FORMAT = "kafka"
+
 # Sends a frame of topic, key and message, given the producer properties.
 Transport = Callable[[DataFrame, Mapping[str, str]], None]
 
@@ -26,7 +28,7 @@ def write_kafka(messages: DataFrame, properties: Mapping[str, str]) -> None:
     The session needs the ``spark-sql-kafka-0-10`` package.
     """
     records = messages.select("topic", "key", F.col("message").alias("value"))
-    records.write.format("kafka").options(**kafka_options(properties)).mode("append").save()
+    records.write.format(KAFKA_FORMAT).options(**kafka_options(properties)).mode("append").save()
 
 
 class Spool:

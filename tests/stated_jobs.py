@@ -103,4 +103,6 @@ STREAM_JOBS = {
     streams.stream_histogram_summary: streams_sql.CURRENT_HISTOGRAMS,
     streams.stream_live_series: streams_sql.LIVE_SERIES,
     streams.stream_first_sample: streams_sql.FIRST_SAMPLES,
+    streams.stream_running_sample_sum: streams_sql.RUNNING_SUMS_BY_ARRIVAL,
+    streams.stream_window_fold: hooks_sql.WINDOW_TOTAL_AND_SPREAD,
 }

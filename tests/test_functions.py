@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tests.support import START, at, epoch, frame, rows_of
 from ticktally.functions import clock, json_text, naming, text
 from ticktally.functions.messages import message_head, message_json, message_key, message_tail
-from ticktally.functions.statistics import QUANTILES, histogram_statistics
+from ticktally.functions.statistics import QUANTILES
+from ticktally.operators.metrics import histogram
 
 few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -91,7 +92,7 @@ def test_ticks_and_hours_ignore_the_session_time_zone(spark):
     times = [at(0), at(-0.000001), at(3599.5), START.replace(year=1969, second=7)]
     assert evaluate(spark, clock.next_tick("x", 3600), times[:3], "timestamp") == [at(3600), at(0), at(3600)]
     assert evaluate(spark, clock.window_start("x", 5), times[3:], "timestamp") == [times[3].replace(second=5)]
-    labels = ["2024-01-01T00", "2023-12-31T23", "2024-01-01T00", "1969-01-01T00"]
+    labels = [2024010100, 2023123123, 2024010100, 1969010100]
     assert evaluate(spark, clock.hour_label("x"), times, "timestamp") == labels
     assert clock.hour_label_at(epoch(-1)) == labels[1]
 
@@ -125,12 +126,13 @@ def test_wrapped_readings_keep_their_type_and_digits(spark):
 @few_examples
 @given(st.lists(st.lists(st.integers(-(2**40), 2**40), min_size=1), min_size=5))
 def test_histogram_statistics_equal_numpy(spark, samples):
-    samples = [sorted(values) for values in [*samples, range(101, 601)]]
-    for values, found in zip(samples, evaluate(spark, histogram_statistics("x"), samples, "array<long>")):
+    rows = [(key, at(0), *sample) for key, values in enumerate(samples) for sample in enumerate(values)]
+    readings = histogram(frame(spark, rows, "key long, ts timestamp, seq long, value long"), ["key"])
+    for values, (_, *found) in zip(samples, rows_of(readings), strict=True):
         deviation = np.std(values, ddof=1) if len(values) > 1 else 0
         quantiles = np.quantile(values, list(QUANTILES.values()), method="weibull")
-        expected = [len(values), values[0], values[-1], np.mean(values), deviation, *quantiles]
-        assert list(found.values()) == pytest.approx(expected)
+        expected = [len(values), min(values), max(values), np.mean(values), deviation, *quantiles]
+        assert found == pytest.approx(expected)
 
 
 def test_message_and_its_keys(spark):

@@ -3,10 +3,9 @@
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, at, rows_of, write_tables
-from ticktally.operators.hooks import WindowFolds
 from ticktally.operators.ordered import SLICE_ROWS_SETTING
 from ticktally.plans import streams, streams_sql
-from ticktally.plans.hooks import SPREAD, TOTAL
+from ticktally.plans.hooks import TOTAL_AND_SPREAD
 from ticktally.sources.tables import read_table, stream_table
 from ticktally.streaming import readings, registrations
 from ticktally.streaming.run import StreamRun
@@ -85,5 +84,5 @@ def test_running_sums_continue_across_batches(stream, run, settings):
 
 def test_folds_take_late_rows_into_stored_accumulators(stream, run):
     samples = stream("metric_samples", [(1, 1, at(0), 5), (2, 1, at(30), 1)], [(3, 1, at(9), -2)])
-    folds = WindowFolds(["series_id"], {"total": TOTAL, "spread": SPREAD})
-    assert_rows(readings.keep_window_folds(samples, run, folds), [(1, at(0), 3, 7), (1, at(30), 1, 0)])
+    result = readings.keep_window_folds(samples, run, TOTAL_AND_SPREAD)
+    assert_rows(result, [(1, at(0), 3, 7), (1, at(30), 1, 0)])

@@ -5,10 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, epoch, frame, rows_of
+from tests.support import assert_rows, at, epoch, frame, rows_of, write_tables
 from ticktally.operators import metrics
 from ticktally.operators.registry import live_series
 from ticktally.operators.reports import MetricInputs, Schedule, each_report, reading_spans
+from ticktally.plans.reporting import message_keys
 from ticktally.sources.tables import SCHEMAS
 
 METER_EVENTS = [(second, 1) for second in (0, 1, 4, 5, 12)]
@@ -95,3 +96,16 @@ def test_schedule_holds_only_whole_ticks():
     assert Schedule.within(61, 299) == Schedule(240, 120)
     with pytest.raises(ValueError, match="multiples"):
         Schedule(61)
+
+
+def test_key_setting_value_gives_the_reading_as_json(spark, tmp_path):
+    write_tables(
+        tmp_path,
+        metric_series=[(1, 1, "meter", [], "m", {}), (2, 1, "gauge", [], "g", {})],
+        metric_samples=[(1, 1, at(0), 2), (2, 1, at(55), 3), (3, 1, at(60), 9)],
+        gauge_samples=[(1, 2, at(5), '"up"')],
+        metric_lifecycle=[],
+        reporter_configs=[],
+    )
+    keys = message_keys(spark, str(tmp_path), key_by="value", at=at(60))
+    assert rows_of(keys) == [(1, "value", '{"count":5,"rate":0.3}'), (2, "value", '{"value":"up"}')]

@@ -72,9 +72,9 @@ def test_a_run_removes_only_superseded_files_of_its_own(spark, open_table, tmp_p
 
 
 def test_rows_outside_the_replaced_hours_are_refused(spark, tmp_path):
-    table = HourlyTable(spark, str(tmp_path), "value long, hour string")
+    table = HourlyTable(spark, str(tmp_path), "value long, hour long")
     with pytest.raises(ValueError, match="outside the hours"):
-        table.replace(lambda hour: hour == "a", frame(spark, [(1, "b")], "value long, hour string"))
+        table.replace(lambda hour: hour == 1, frame(spark, [(1, 2)], "value long, hour long"))
     assert table.read().isEmpty()
 
 
@@ -123,7 +123,7 @@ def test_late_sample_rewrites_only_its_own_hour(spark, tmp_path):
     rollups.merge(frame(spark, rows, SCHEMAS["metric_samples"]), through=2)
     before = data_files(tmp_path)
     rollups.merge(frame(spark, rows, SCHEMAS["metric_samples"]), through=3)
-    assert {path.parent.name for path in data_files(tmp_path) - before} == {"hour=2024-01-01T00"}
+    assert {path.parent.name for path in data_files(tmp_path) - before} == {"hour=2024010100"}
     hours = rollups.table.read().where("grain = 'hour'").select("bucket_start", "total", "last")
     assert_rows(hours, [(at(0), 14, 5), (at(3600), 7, 7)])
 

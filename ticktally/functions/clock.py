@@ -36,17 +36,16 @@ def millis_window_start(epoch_millis: str, seconds: int) -> Column:
     return F.expr(f"timestamp_micros(try_multiply({start}, 1000))")
 
 
-def hour_label(ts: Column | str) -> Column:
-    """The UTC hour of ``ts`` as folder-safe text, such as ``2024-03-04T22``."""
-    seconds = F.unix_seconds(ts)
-    day = F.date_from_unix_date(F.floor(seconds / DAY).cast("int")).cast("string")
-    hour = F.floor(F.pmod(seconds, DAY) / HOUR).cast("string")
-    return F.concat(day, F.lit("T"), F.lpad(hour, 2, "0"))
+def hour_label(ts: str) -> Column:
+    """The UTC hour of ``ts`` as a number that reads well in a folder name, such as 2024030422."""
+    day = f"date_from_unix_date(int(floor(unix_seconds({ts}) / {DAY})))"
+    hour = f"pmod(unix_seconds({ts}), {DAY}) div {HOUR}"
+    return F.expr(f"((year({day}) * 100L + month({day})) * 100 + day({day})) * 100 + {hour}")
 
 
-def hour_label_at(epoch_seconds: int) -> str:
+def hour_label_at(epoch_seconds: int) -> int:
     """What ``hour_label`` gives for one known instant."""
-    return datetime.fromtimestamp(epoch_seconds, UTC).strftime("%Y-%m-%dT%H")
+    return int(datetime.fromtimestamp(epoch_seconds, UTC).strftime("%Y%m%d%H"))
 
 
 def _floor_micros(ts: Column | str, seconds: int) -> Column:

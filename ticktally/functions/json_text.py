@@ -6,28 +6,28 @@ from pyspark.sql import functions as F
 # The number grammar of RFC 8259.
 NUMBER_PATTERN = r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "flawed",
+}
+
 
 def json_number(text: Column) -> Column:
     """The value of a text that is a JSON number. Anything else, quoted numbers too, is null."""
     return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
 
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant, or null unless all of it is one well-formed JSON value.
+def parse_whole(text: Column, data_type: str = "variant") -> Column:
+    """The text as a Spark type, or null unless all of it is one well-formed JSON value.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    element of an array, whose second element must turn out to be the text's own checksum.
+    member of an object, whose second member must turn out to be the text's own checksum.
     """
     seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-
-    def unseal(pair: Column) -> Column:
-        intact = F.try_variant_get(pair, "$[1]", "long") == seal
-        return F.when(intact, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.transform(F.array(sealed), unseal)[0]
+    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(sealed, f"body {data_type}, seal long, flawed string", _STRICT)
+    return F.when(parsed["flawed"].isNull() & (parsed["seal"] == seal), parsed["body"])
 
 
 def is_object(value: Column) -> Column:
@@ -35,26 +35,23 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def member(parent: Column, path: str) -> Column:
-    """The variant at a dotted path, or null."""
-    return F.try_variant_get(parent, f"$.{path}", "variant")
+def member(parent: Column, name: str) -> Column:
+    """A member of a variant, or null if it is no object or lacks it."""
+    return F.try_variant_get(parent, f"$.{name}", "variant")
 
 
-def string_member(parent: Column, path: str) -> Column:
-    """The member if it is a JSON string, otherwise null."""
-    value = member(parent, path)
+def as_string(value: Column) -> Column:
+    """A variant's value if it is a JSON string, otherwise null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def integer_member(parent: Column, path: str) -> Column:
-    """The member if it is a 64-bit JSON integer, without fraction or exponent, otherwise null."""
-    value = member(parent, path)
+def as_integer(value: Column) -> Column:
+    """A variant's value if it is a 64-bit integer without fraction or exponent, otherwise null."""
     return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
 
 
-def number_member(parent: Column, path: str) -> Column:
-    """The member if it is a JSON number, otherwise null."""
-    value = member(parent, path)
+def as_number(value: Column) -> Column:
+    """A variant's value if it is a JSON number, otherwise null."""
     numeric = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     return F.when(numeric, value.try_cast("double"))
 

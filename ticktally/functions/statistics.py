@@ -23,48 +23,41 @@ def quantile_position(p: float, count: str) -> str:
     return f"least(greatest({p}D * ({count} + 1), 1D), {count})"
 
 
-def histogram_statistics(values: str) -> Column:
-    """A struct of ``STATISTICS`` from a column of sorted arrays.
+def moments(value: str) -> list[Column]:
+    """Aggregates: ``count``, ``min``, ``max``, ``mean`` and the sample ``stddev``, 0 for one value."""
+    return [
+        F.expr(f"count({value}) as count"),
+        F.expr(f"min({value}) as min"),
+        F.expr(f"max({value}) as max"),
+        F.expr(f"avg({value}) as mean"),
+        F.expr(f"if(count({value}) = 1, 0D, stddev_samp({value})) as stddev"),
+    ]
 
-    The deviation is that of a sample, and 0 for a single value. An empty array has count 0 and
-    null statistics.
+
+def quantiles(values: str) -> list[Column]:
+    """The ``QUANTILES`` of a column of sorted arrays."""
+
+    def interpolated(position: str) -> str:
+        below = f"double(get({values}, int(floor({position})) - 1))"
+        above = f"double(get({values}, int(ceil({position})) - 1))"
+        return f"{below} + ({position} - floor({position})) * ({above} - {below})"
+
+    positions = {name: quantile_position(p, f"size({values})") for name, p in QUANTILES.items()}
+    return [F.expr(f"{interpolated(position)} as {name}") for name, position in positions.items()]
+
+
+def unit_histogram(updates: str) -> list[Column]:
+    """The ``STATISTICS`` of a histogram that has recorded the value 1 so many times.
+
+    Its retained samples are all alike, so their number is all that needs to be kept.
     """
-    count = f"size({values})"
-    mean = f"try_divide(total, {count})"
-    squares = f"aggregate({values}, 0D, (squares, x) -> squares + (x - centre) * (x - centre))"
-    fields = {
-        "count": f"bigint({count})",
-        "min": f"get({values}, 0)",
-        "max": f"get({values}, {count} - 1)",
-        "mean": "centre",
-        "stddev": f"if({count} > 0, sqrt({squares} / greatest({count} - 1, 1)), null)",
-        **{name: _quantile(values, quantile_position(p, count)) for name, p in QUANTILES.items()},
-    }
-    struct = ", ".join(f"'{name}', {value}" for name, value in fields.items())
-    return F.expr(
-        f"""transform(
-            array(aggregate({values}, 0D, (total, x) -> total + x, total -> {mean})),
-            centre -> named_struct({struct})
-        )[0]"""
-    )
-
-
-def constant_histogram(count: Column, value: int = 1) -> Column:
-    """The values a histogram retains after ``count`` updates with the same value."""
-    return F.array_repeat(F.lit(value).cast("long"), retained_count(count).cast("int"))
-
-
-def retained_count(count: Column) -> Column:
-    """How many samples a histogram holds after ``count`` updates."""
-    return F.least(count, F.lit(HISTOGRAM_SIZE))
+    figures = {"min": "1L", "max": "1L", "mean": "1D", "stddev": "0D"} | dict.fromkeys(QUANTILES, "1D")
+    return [
+        F.expr(f"least({updates}, {HISTOGRAM_SIZE}L) as count"),
+        *[F.expr(f"if({updates} > 0, {value}, null) as {name}") for name, value in figures.items()],
+    ]
 
 
 def distinct_sketch(value: str) -> Column:
     """Aggregate: a mergeable sketch of the distinct values. Hashing makes empty strings count."""
     return F.hll_sketch_agg(F.xxhash64(value), SKETCH_BITS)
-
-
-def _quantile(values: str, position: str) -> str:
-    below = f"double(get({values}, int(floor({position})) - 1))"
-    above = f"double(get({values}, int(ceil({position})) - 1))"
-    return f"{below} + ({position} - floor({position})) * ({above} - {below})"

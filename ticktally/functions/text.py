@@ -13,8 +13,11 @@ LINEAR_ADDRESS_PATTERN = r"\w++(?:[-+.]\w++)*+@\w++(?:-\w++)*+\.\w++(?:[-.]\w++)
 
 def lines_of(body: Column) -> Column:
     """The lines of a text: cut at LF, each without one trailing CR. An empty text has none."""
-    ended = F.when(body.endswith("\n") | (body == ""), body).otherwise(F.concat(body, F.lit("\n")))
-    return F.regexp_extract_all(ended, F.lit(r"([^\n]*?)\r?\n"), 1)
+    last_ending = (
+        F.when(body.endswith("\r\n"), 2).when(body.endswith("\n") | body.endswith("\r"), 1).otherwise(0)
+    )
+    joined = F.replace(F.left(body, F.length(body) - last_ending), F.lit("\r\n"), F.lit("\n"))
+    return F.when(body != "", F.split(joined, "\n")).otherwise(_no_strings())
 
 
 def tokens_of(line: Column) -> Column:
@@ -23,8 +26,7 @@ def tokens_of(line: Column) -> Column:
     An empty line has one empty token. A null or all-space line has none.
     """
     trimmed = F.rtrim(line)
-    no_tokens = F.array().cast("array<string>")
-    return F.when((line == "") | (trimmed != ""), F.split(trimmed, " ")).otherwise(no_tokens)
+    return F.when((line == "") | (trimmed != ""), F.split(trimmed, " ")).otherwise(_no_strings())
 
 
 def is_address(token: Column) -> Column:
@@ -36,9 +38,13 @@ def addresses_of(line: Column) -> Column:
     """The tokens of a line that are addresses, in order and with repeats."""
     whole_token = F.lit(rf"(?<![^ ]){LINEAR_ADDRESS_PATTERN}(?![^ ])")
     found = F.regexp_extract_all(line, whole_token, 0)
-    return F.when(line.contains("@"), found).otherwise(F.array().cast("array<string>"))
+    return F.when(line.contains("@"), found).otherwise(_no_strings())
 
 
 def record(word: str = "word", total: str = "total") -> Column:
     """The printed form of a count: ``(word,total)``."""
     return F.concat(F.lit("("), word, F.lit(","), F.col(total).cast("string"), F.lit(")"))
+
+
+def _no_strings() -> Column:
+    return F.array().cast("array<string>")

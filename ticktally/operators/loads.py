@@ -118,7 +118,7 @@ class SampleRollups:
     GRAINS = {"minute": MINUTE, "hour": HOUR}
     SCHEMA = (
         "series_id long, grain string, bucket_start timestamp, samples long, total long, "
-        "min long, max long, last_ts timestamp, last_seq long, last long, hour string"
+        "min long, max long, last_ts timestamp, last_seq long, last long, hour long"
     )
 
     def __init__(self, spark: SparkSession, path: str):

@@ -1,7 +1,7 @@
 """Counters, meters, gauges and histograms over tables of samples.
 
 ``by`` names the columns that identify a series. Samples are ordered by ``(ts, seq)`` and must
-already be free of copies. Every operator reduces samples to ticks before it brings a series
+be free of copies and, except for gauges, of nulls. Every operator reduces samples to ticks before it brings a series
 together, so what one task holds of a series is bounded by the time span, not by the traffic.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticktally.functions.clock import MINUTE, next_tick, shift
-from ticktally.functions.statistics import HISTOGRAM_SIZE, histogram_statistics
-from ticktally.operators.ranges import each_tick
+from ticktally.functions.statistics import HISTOGRAM_SIZE, QUANTILES, moments, quantiles
+from ticktally.operators.ranges import each_tick, spread_by
 
 # A meter's rate is the mean over this many trailing seconds, refreshed at every step.
 METER_SPAN = 10
@@ -174,8 +174,21 @@ def histogram(
     """
     if every is not None:
         return histogram_at_ticks(rows.withColumn("tick", next_tick("ts", every)), by, size)
-    values = retained(rows, by, size).groupBy(*by).agg(F.collect_list("value").alias("retained"))
-    return summarize(values, F.col("retained"), by)
+    return histogram_with_samples(rows, by, size).drop("samples")
+
+
+def histogram_with_samples(rows: DataFrame, by: Sequence[str], size: int = HISTOGRAM_SIZE) -> DataFrame:
+    """Each series' last reading, and as ``samples`` the ``(ts, seq, value)`` that it retains."""
+    summaries = (
+        retained(rows, by, size)
+        .groupBy(*by)
+        .agg(
+            *moments("value"),
+            F.expr("sort_array(collect_list(value)) as _sorted"),
+            F.expr("collect_list(struct(ts, seq, value)) as samples"),
+        )
+    )
+    return summaries.select("*", *quantiles("_sorted")).drop("_sorted")
 
 
 def histogram_at_ticks(rows: DataFrame, by: Sequence[str], size: int = HISTOGRAM_SIZE) -> DataFrame:
@@ -184,19 +197,22 @@ def histogram_at_ticks(rows: DataFrame, by: Sequence[str], size: int = HISTOGRAM
     Only the last ``size`` samples of a tick can ever be retained. A reading then draws on just as
     many earlier ticks as it takes to fill the histogram.
     """
+    # An array that cannot hold nulls is sorted as primitives, which is several times faster.
+    oldest_first = "sort_array(collect_list(struct(-age, zeroifnull(value) as value))).value"
     arrivals = (
         retained(rows, [*by, "tick"], size)
         .groupBy(*by, "tick")
-        .agg(F.expr("sort_array(collect_list(struct(age, value)), false).value as arrived"))
+        .agg(F.expr(f"{oldest_first} as arrived"))
+        .transform(spread_by, by)
         .withColumn("seen", F.sum(F.size("arrived")).over(tick_order(by)))
     )
     enough = Window.partitionBy(*by).orderBy("seen").rangeBetween(1 - size, 0)
-    pooled = arrivals.withColumn("pool", F.flatten(F.collect_list("arrived").over(enough)))
-    newest = F.expr(f"slice(pool, -least(size(pool), {size}), {size})")
-    return summarize(pooled, newest, [*by, "tick"])
-
-
-def summarize(rows: DataFrame, values: Column, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of each row, and the eleven statistics of its array of ``values``."""
-    in_order = rows.select(*keep, F.sort_array(values).alias("_sorted"))
-    return in_order.select(*keep, F.inline(F.array(histogram_statistics("_sorted"))))
+    newest = f"slice(pool, -least(size(pool), {size}), {size})"
+    return (
+        arrivals.withColumn("pool", F.flatten(F.collect_list("arrived").over(enough)))
+        .selectExpr(*by, "tick", f"sort_array({newest}) as held")
+        .select("*", *quantiles("held"))
+        .withColumn("value", F.explode_outer("held"))
+        .groupBy(*by, "tick")
+        .agg(*moments("value"), *[F.expr(f"first({name}) as {name}") for name in QUANTILES])
+    )

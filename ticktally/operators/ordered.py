@@ -6,8 +6,10 @@ needs from the others is worked out from one summary row per slice. The cuts com
 but they only balance the load: the result is exact wherever they fall.
 """
 
+import operator
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -29,6 +31,10 @@ class Scan(ABC):
     def __init__(self, value: Column | str):
         self.value = F.col(value) if isinstance(value, str) else value
 
+    def matters(self) -> Column:
+        """Whether a row can affect other slices. The others need not be read for the summaries."""
+        return F.lit(True)
+
     @abstractmethod
     def within(self, rows: WindowSpec) -> Column:
         """The part that comes from the row's own slice."""
@@ -80,6 +86,9 @@ class Total(RunningSum):
 class Latest(Scan):
     """The last non-null value up to and including each row."""
 
+    def matters(self):
+        return self.value.isNotNull()
+
     def within(self, rows):
         return F.last(self.value, True).over(rows.rowsBetween(Window.unboundedPreceding, 0))
 
@@ -139,14 +148,8 @@ def scan(
         nothing = F.lit(None)
         return rows.withColumns({n: c.combine(c.within(whole), nothing) for n, c in columns.items()})
 
-    across = Window.partitionBy(*keys).orderBy("_slice")
     carried = {f"_carry_{name}": column for name, column in columns.items()}
-    carries = (
-        sliced.where("_is_cut")
-        .groupBy(*keys, "_slice")
-        .agg(*[column.summary(F.struct(*order)).alias(name) for name, column in carried.items()])
-        .withColumns({name: column.carry(F.col(name), across) for name, column in carried.items()})
-    )
+    carries = _carries(sliced, keys, order, carried)
     inside = Window.partitionBy(*keys, "_slice").orderBy(*order)
     results = {
         name: column.combine(column.within(inside), F.col(f"_carry_{name}"))
@@ -154,7 +157,7 @@ def scan(
     }
     # A key with n cuts has n + 1 slices, so there are at most twice as many carries as cuts.
     joined = lookup(sliced, F.broadcast(carries), [*keys, "_slice"], "left")
-    return joined.withColumns(results).drop("_slice", "_is_cut", *carried)
+    return joined.withColumns(results).drop("_slice", "_last_slice", *carried)
 
 
 def as_of(
@@ -182,6 +185,28 @@ def as_of(
     return matched.where("_probe").drop("_probe", "_time")
 
 
+def _carries(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Scan]
+) -> DataFrame:
+    """For each slice of a key that was cut, what reaches it from the others."""
+    matters = reduce(operator.or_, [column.matters() for column in columns.values()])
+    summaries = (
+        sliced.where(F.col("_last_slice").isNotNull() & matters)
+        .groupBy(*keys, "_slice", "_last_slice")
+        .agg(*[column.summary(F.struct(*order)).alias(name) for name, column in columns.items()])
+    )
+    across = Window.partitionBy(*keys).orderBy("_slice")
+    # Slices in which no row matters get an empty summary, so that carries reach them too.
+    until = F.coalesce(F.lead("_slice").over(across) - 1, "_last_slice")
+    every_slice = (
+        summaries.withColumn("_covered", F.sequence("_slice", until))
+        .select(*keys, *columns, F.posexplode("_covered").alias("_offset", "_slice"))
+        .withColumns({name: F.expr(f"if(_offset = 0, `{name}`, null)") for name in columns})
+    )
+    carries = [column.carry(F.col(name), across).alias(name) for name, column in columns.items()]
+    return every_slice.select(*keys, "_slice", *carries)
+
+
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Number each row's slice within its key, or return None if no key needs cutting."""
     key_hash, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
@@ -191,7 +216,7 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     sliced = (
         rows.withColumns({"_key": key_hash, "_slice": F.lit(0)})
         .join(F.broadcast(rows.sparkSession.createDataFrame(cuts)), "_key", "left")
-        .withColumn("_is_cut", F.col("_cuts").isNotNull())
+        .withColumn("_last_slice", F.array_size("_cuts"))
     )
     # A binary search among the key's cuts, unrolled so that it stays in generated code.
     most_cuts = max(len(positions) for positions in cuts["_cuts"])

@@ -1,5 +1,7 @@
 """Turn rows that stand for a range into one row per number or tick in it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle rows that are about to multiply over all partitions, by their keys if any.
+
+    Left alone, Spark would judge by their present size and merge them into a few tasks.
+    """
+    return rows.repartition(shuffle_partitions(rows), *keys)
+
+
 def each_number(
     rows: DataFrame, name: str, first: Column, last: Column, step: int = 1, spread: bool = False
 ) -> DataFrame:
@@ -25,7 +35,7 @@ def each_number(
         .withColumn("_first", F.expr(f"explode(sequence(_first, _last, {CHUNK * step}L))"))
     )
     if spread:
-        chunks = chunks.repartition(shuffle_partitions(rows))
+        chunks = spread_by(chunks, [])
     numbers = f"sequence(_first, least(_first + {(CHUNK - 1) * step}L, _last), {step}L)"
     return chunks.withColumn(name, F.explode(F.expr(numbers))).drop("_first", "_last")
 

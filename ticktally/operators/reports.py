@@ -17,7 +17,7 @@ from ticktally.functions.clock import MINUTE, next_tick, shift
 from ticktally.functions.messages import KINDS, message_head, message_json, message_tail, value_json
 from ticktally.functions.statistics import STATISTICS
 from ticktally.operators.metrics import METER_SPAN, histogram_at_ticks, last_sample
-from ticktally.operators.ranges import each_tick, shuffle_partitions
+from ticktally.operators.ranges import each_tick, spread_by
 from ticktally.operators.registry import adds, last_events, with_envelope
 from ticktally.operators.samples import valid_samples
 from ticktally.sources.tables import read_table
@@ -106,8 +106,7 @@ def reading_spans(
     order = Window.partitionBy("series_id").orderBy("tick")
     next_change = F.lead("tick").over(order)
     spans = (
-        # A fixed number of tasks, since each span grows into many reports.
-        timeline.repartition(shuffle_partitions(timeline), "series_id")
+        spread_by(timeline, ["series_id"])
         .select(
             "series_id",
             F.col("tick").alias("first_tick"),

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from ticktally.functions.clock import MINUTE, next_tick
 from ticktally.functions.messages import message_head, message_json, message_tail, value_json
 from ticktally.functions.naming import LINE_HISTOGRAM, REJECT_COUNTER, REJECT_METER, WINDOW_GAUGE
-from ticktally.functions.statistics import retained_count
+from ticktally.functions.statistics import HISTOGRAM_SIZE, unit_histogram
 from ticktally.functions.text import is_address
 from ticktally.operators.joins import lookup
-from ticktally.operators.metrics import METER_SPAN, METER_STEP, meter, summarize, tick_order
+from ticktally.operators.metrics import METER_SPAN, METER_STEP, meter, tick_order
 from ticktally.operators.quantiles import ranked, value_at
 from ticktally.operators.tokens import line_count, screen_lines, tokenize
 from ticktally.operators.totals import tumbling, tumbling_sum
 from ticktally.sinks.files import write_lines, write_table
 from ticktally.sources.storage import materialize, output_folder
-from ticktally.sources.tables import read_table
+from ticktally.sources.tables import read_for_parsing, read_table
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str, *, late_ms: int = 30_000) -> DataFrame:
@@ -40,7 +40,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str, *, late_ms: int =
 
 def max_window_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the largest count that one word of each feed reached in a 10-second window."""
-    tokens = tokenize(read_table(spark, data_dir, "text_lines"), keep_blank=True)
+    tokens = tokenize(read_for_parsing(spark, data_dir, "text_lines"), keep_blank=True)
     silent = read_table(spark, data_dir, "text_feeds").selectExpr("feed_id", "0L as total")
     return (
         tumbling_sum(tokens, ["feed_id", "word"])
@@ -60,7 +60,7 @@ def reject_rate_alerts(
     spark: SparkSession, data_dir: str, *, limit: float = 4, min_ticks: int = 3
 ) -> DataFrame:
     """Find the periods in which a feed's rejected tokens per second stayed above a limit."""
-    lines = screen_lines(read_table(spark, data_dir, "text_lines"))
+    lines = screen_lines(read_for_parsing(spark, data_dir, "text_lines"))
     high = meter(lines, ["feed_id"], "rejected").where(F.col("rate") > limit)
     # Along an unbroken run, the clock and the row number advance together.
     run = F.unix_seconds("tick") - F.row_number().over(tick_order(["feed_id"])) * METER_STEP
@@ -86,7 +86,7 @@ def feed_metric_messages(
     The JSON goes to ``messages``. Feeds that are unknown or unreachable go to ``refused_feeds``.
     """
     folder = output_folder(spark, output)
-    lines = read_table(spark, data_dir, "text_lines")
+    lines = read_for_parsing(spark, data_dir, "text_lines")
     problem = """case when host is null then 'no_host'
         when port is null or port not between 1 and 65535 then 'bad_port' end as problem"""
     feeds = read_table(spark, data_dir, "text_feeds").selectExpr("*", problem)
@@ -121,7 +121,7 @@ def _feed_readings(lines: DataFrame) -> DataFrame:
         {
             "rejects": F.sum("rejects").over(so_far),
             "peak": F.max("peak").over(so_far),
-            "lines": retained_count(F.sum("lines").over(so_far)),
+            "lines": F.sum("lines").over(so_far),
         }
     )
 
@@ -137,11 +137,10 @@ def _feed_reports(readings: DataFrame, cluster: str | None) -> DataFrame:
             '{REJECT_COUNTER}', 'counter', rejects, null,
             '{REJECT_METER}', 'meter', rejects, rate,
             '{WINDOW_GAUGE}', 'gauge', peak, null,
-            '{LINE_HISTOGRAM}', 'histogram', lines, null
+            '{LINE_HISTOGRAM}', 'histogram', least(lines, {HISTOGRAM_SIZE}), null
         ) as (name, type, figure, rate)""",
     )
-    # Every line records the value 1, so all statistics but the count are those of one sample.
-    figures = summarize(metrics, F.expr("array(1L)"), metrics.columns).withColumns(
+    figures = metrics.select("*", *unit_histogram("figure")).withColumns(
         {
             "count": F.col("figure"),
             "reading": F.col("figure").cast("string"),

@@ -51,13 +51,11 @@ def latency_with_queue_depth(
     spark: SparkSession, data_dir: str, *, max_age: int = 5 * MINUTE
 ) -> DataFrame:
     """Pair every latency sample with the queue depth that its operator instance had just then."""
-    series = read_table(spark, data_dir, "metric_series")
-    instance = [variable(name) for name in INSTANCE]
-    timers = series_of(series.where("metric_name = 'latencyMicros'"), "histogram", *instance)
-    queues = series_of(series.where("metric_name = 'queueDepth'"), "gauge", *instance).dropna()
+    series = materialize(_timers_and_queues(read_table(spark, data_dir, "metric_series")))
+    timers, queues = (series_of(series, kind, "instance") for kind in ("histogram", "gauge"))
     latencies = valid_samples(read_table(spark, data_dir, "metric_samples"), timers)
     depths = numeric_readings(read_table(spark, data_dir, "gauge_samples"), queues)
-    paired = as_of(latencies, depths, INSTANCE, F.struct("ts", "value"), "depth")
+    paired = as_of(latencies, depths, ["instance"], F.struct("ts", "value"), "depth")
     fresh = F.when(F.col("depth.ts") >= shift("ts", -max_age), F.col("depth"))
     return paired.select(
         "seq",
@@ -106,3 +104,18 @@ def gauge_trend_forecast(
             F.expr("sqrt(avg(pow(value - fitted, 2))) as rmse"),
         )
     )
+
+
+def _timers_and_queues(series: DataFrame) -> DataFrame:
+    """The latency and queue depth series, each with a number for its ``instance``.
+
+    Samples then carry one number rather than three strings. A series that lacks one of the
+    variables gets a number of its own, and so matches no other.
+    """
+    wanted = series.where(
+        "type = 'histogram' and metric_name = 'latencyMicros' "
+        "or type = 'gauge' and metric_name = 'queueDepth'"
+    ).select("series_id", "type", *map(variable, INSTANCE))
+    numbers = wanted.dropna().groupBy(INSTANCE).agg(F.min("series_id").alias("instance"))
+    numbered = lookup(wanted, numbers, INSTANCE, "left")
+    return numbered.selectExpr("series_id", "type", "coalesce(instance, series_id) as instance")

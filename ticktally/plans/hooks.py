@@ -11,7 +11,7 @@ from ticktally.operators.hooks import Fold, TimeWindow, WindowFolds, flat_map, w
 from ticktally.operators.samples import valid_samples
 from ticktally.operators.tokens import tokenize
 from ticktally.operators.totals import tumbling_sum
-from ticktally.sources.tables import read_table
+from ticktally.sources.tables import read_for_parsing, read_table
 
 BURST_TOTAL = 10
 
@@ -23,12 +23,13 @@ SPREAD = Fold(
     result=lambda bounds: bounds[1] - bounds[0],
     result_type="long",
 )
+TOTAL_AND_SPREAD = WindowFolds(["series_id"], {"total": TOTAL, "spread": SPREAD})
 
 
 def user_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit every address of every line from a Python function whose setup compiles the test."""
     return flat_map(
-        read_table(spark, data_dir, "text_lines").select("seq", "line"),
+        read_for_parsing(spark, data_dir, "text_lines").select("seq", "line"),
         _emit_addresses,
         "seq long, pos int, word string, n long",
         setup=lambda: re.compile(LINEAR_ADDRESS_PATTERN, re.ASCII),
@@ -38,12 +39,12 @@ def user_flat_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_window_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each series' samples per 10 seconds into their total and their spread, in Python."""
     samples = valid_samples(read_table(spark, data_dir, "metric_samples"))
-    return WindowFolds(["series_id"], {"total": TOTAL, "spread": SPREAD}).aggregate(samples)
+    return TOTAL_AND_SPREAD.aggregate(samples)
 
 
 def user_window_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand each word's window total to a Python function, which also points out bursts."""
-    totals = tumbling_sum(tokenize(read_table(spark, data_dir, "text_lines")), ["word"])
+    totals = tumbling_sum(tokenize(read_for_parsing(spark, data_dir, "text_lines")), ["word"])
     schema = "window_start timestamp, word string, kind string, total long"
     return window_apply(totals, ["word"], _emit_count_and_burst, schema)
 

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +22,12 @@ from ticktally.sources.tables import read_table
 
 # One key setting of each sort: none, the labels, every envelope field, a label, an absent label.
 KEY_SETTINGS = ("", "metric", "cluster", "type", "name", "host", "time_stamp", "job_name", "tenant")
+PREVIEW_TICK = datetime(2024, 3, 5, 2, tzinfo=UTC)
 
 REPORT_SCHEMA = (
     "series_id long, tick timestamp, cluster string, type string, name string, host string, "
     "time_stamp long, metric map<string,string>, value string, count long, reading string, "
-    "hour string"
+    "hour long"
 )
 
 
@@ -60,18 +61,25 @@ def histogram_report(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def message_keys(
-    spark: SparkSession, data_dir: str, *, time_stamp: int = 1_709_604_000_000
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key_by: str | None = None,
+    at: datetime = PREVIEW_TICK,
 ) -> DataFrame:
-    """Preview each metric's routing key under every sort of key setting, for one time stamp.
+    """Preview each metric's routing key at one tick, under one key setting or one of every sort.
 
-    The setting ``value`` needs a reading, so it applies only where ``message_key`` is given whole
-    reports, as in the streaming reporter.
+    Samples are read only for the setting ``value``, whose key is the reading as JSON.
     """
-    previews = report_envelope(spark, data_dir).withColumns(
-        {"time_stamp": F.lit(time_stamp), "value": F.lit(None).cast("string")}
-    )
-    settings = previews.withColumn("key_by", F.explode(F.lit(list(KEY_SETTINGS))))
-    return settings.select("series_id", "key_by", message_key(F.col("key_by")).alias("key"))
+    second = math.floor(at.timestamp())
+    reports = report_envelope(spark, data_dir).withColumn("time_stamp", F.lit(second * 1000))
+    if key_by == "value":
+        reports = lookup(reports, _values_at(spark, data_dir, second), ["series_id"])
+    else:
+        reports = reports.withColumn("value", F.lit(None).cast("string"))
+    settings = list(KEY_SETTINGS) if key_by is None else [key_by]
+    previews = reports.withColumn("key_by", F.explode(F.lit(settings)))
+    return previews.select("series_id", "key_by", message_key(F.col("key_by")).alias("key"))
 
 
 def reporter_routes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +123,7 @@ def report_backfill(
     reports = each_report(reading_spans(inputs, schedule), schedule, cluster)
 
     table = HourlyTable(spark, f"{output_folder(spark, output)}/reports", REPORT_SCHEMA)
-    first_hour, last_hour = "" if first is None else hour_label_at(first), hour_label_at(last)
+    first_hour, last_hour = 0 if first is None else hour_label_at(first), hour_label_at(last)
     second = F.unix_seconds("tick")
     edges = table.read(lambda hour: hour in (first_hour, last_hour))
     outside = edges.where((second < F.lit(first)) | (second > last))
@@ -142,3 +150,12 @@ def _report_kind(
     reports = each_report(materialize(reading_spans(inputs, schedule, [kind])), schedule)
     write_lines(reports, "message", f"{output_folder(spark, output)}/messages")
     return reports.select("series_id", "tick", *columns, "message")
+
+
+def _values_at(spark: SparkSession, data_dir: str, second: int) -> DataFrame:
+    """The ``value`` that each series would report at these epoch seconds, were it live then."""
+    just_added = read_table(spark, data_dir, "metric_series").selectExpr(
+        "*", "series_id as seq", f"timestamp_seconds({second - 1}) as ts", "'add' as action"
+    )
+    inputs = replace(MetricInputs.read(spark, data_dir), lifecycle=just_added)
+    return reading_spans(inputs, Schedule(second, second, every=1)).select("series_id", "value")

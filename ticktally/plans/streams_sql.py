@@ -134,3 +134,8 @@ FROM {EVENTS} e LEFT JOIN {SAMPLES} s
   ON s.series_id = e.series_id AND s.ts >= e.ts AND s.ts < e.ts + INTERVAL 5 MINUTE
 WHERE action = 'add' AND type IN ('counter', 'meter', 'histogram') GROUP BY ALL
 """
+
+RUNNING_SUMS_BY_ARRIVAL = f"""
+SELECT seq, series_id, sum(value) OVER (PARTITION BY series_id ORDER BY seq)::BIGINT AS total
+FROM {SAMPLES}
+"""

@@ -13,7 +13,7 @@ from ticktally.operators.tokens import email_tokens, line_count, split_lines, sp
 from ticktally.operators.totals import WINDOW_SECONDS, keyed_sum, running_sum, tumbling, tumbling_sum
 from ticktally.sinks.files import print_records, write_table
 from ticktally.sources.storage import materialize, output_folder
-from ticktally.sources.tables import read_table
+from ticktally.sources.tables import read_for_parsing, read_table
 
 
 def read_text_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,14 +38,14 @@ def store_capture_lines(captures: DataFrame, output: str | None = None) -> DataF
 
 def word_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count every word in the captured texts, and print the totals to ``records``."""
-    tokens = tokenize(split_lines(read_table(spark, data_dir, "text_captures")))
+    tokens = tokenize(split_lines(read_for_parsing(spark, data_dir, "text_captures")))
     return print_records(keyed_sum(tokens, ["word"]), f"{output_folder(spark, output)}/records")
 
 
 def split_valid_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each token to ``accepted`` if it is an address, and otherwise to ``quarantine``."""
     folder = output_folder(spark, output)
-    tokens = tokenize(read_table(spark, data_dir, "text_lines")).select("seq", "pos", "word")
+    tokens = tokenize(read_for_parsing(spark, data_dir, "text_lines")).select("seq", "pos", "word")
     accepted, rejected = split_valid(tokens, is_address(F.col("word")))
     accepted = write_table(accepted.withColumn("accepted", F.lit(True)), f"{folder}/accepted")
     rejected = write_table(rejected.withColumn("accepted", F.lit(False)), f"{folder}/quarantine")
@@ -69,7 +69,7 @@ def document_email_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words per 10 seconds of sender time, and how many came after their window ended."""
-    lines = read_table(spark, data_dir, "text_lines").withColumn("time", F.coalesce("sent_at", "ts"))
+    lines = read_for_parsing(spark, data_dir, "text_lines").withColumn("time", F.coalesce("sent_at", "ts"))
     judged = lines.withColumn("is_late", F.col("ts") >= next_tick("time", WINDOW_SECONDS))
     counts = [F.sum("n").alias("total"), F.count_if("is_late").alias("late")]
     return tumbling(tokenize(judged), ["word"], *counts, ts="time")
@@ -77,7 +77,7 @@ def tumbling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words_per_window(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """Rank the most frequent words of every minute, each with its count in the minute before."""
-    words = tokenize(read_table(spark, data_dir, "text_lines")).where("word != ''")
+    words = tokenize(read_for_parsing(spark, data_dir, "text_lines")).where("word != ''")
     history = Window.partitionBy("word").orderBy("window_start")
     adjacent = F.lag("window_start").over(history) == shift("window_start", -MINUTE)
     ranking = Window.partitionBy("window_start").orderBy(F.desc("total"), "word")

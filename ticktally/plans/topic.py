@@ -9,14 +9,14 @@ from ticktally.operators.joins import with_group_totals
 from ticktally.operators.ordered import Previous, RunningSum, scan
 from ticktally.operators.topic import SOURCE, reported_figure, valid_reports
 from ticktally.sources.storage import materialize
-from ticktally.sources.tables import read_table
+from ticktally.sources.tables import read_for_parsing, read_table
 
 
 def reported_counter_increase(
     spark: SparkSession, data_dir: str, *, size: int = 10 * MINUTE
 ) -> DataFrame:
     """Turn reported cumulative counts back into increases per window. A fall is a restart at 0."""
-    counts = reported_figure(read_table(spark, data_dir, "topic_messages"), "counter", "count")
+    counts = reported_figure(read_for_parsing(spark, data_dir, "topic_messages"), "counter", "count")
     return (
         scan(materialize(counts), SOURCE, ["time_stamp"], before=Previous("count"))
         .where("before is not null")
@@ -31,7 +31,7 @@ def reported_counter_increase(
 def cluster_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Align the meter reports of unsynchronized hosts to whole minutes, and add them per cluster."""
     return (
-        valid_reports(read_table(spark, data_dir, "topic_messages"), "meter")
+        valid_reports(read_for_parsing(spark, data_dir, "topic_messages"), "meter")
         .where("rate is not null")
         .groupBy(*SOURCE, millis_window_start("time_stamp", MINUTE).alias("window_start"))
         .agg(F.expr("max_by(rate, struct(time_stamp, seq)) as rate"))
@@ -49,7 +49,7 @@ def missed_report_rounds(spark: SparkSession, data_dir: str, *, every: int = MIN
     sender = ["cluster", "host", "worker_id"]
     every_ms = every * 1000
     sent = (
-        valid_reports(read_table(spark, data_dir, "topic_messages"))
+        valid_reports(read_for_parsing(spark, data_dir, "topic_messages"))
         .withColumn("worker_id", member(F.col("metric"), "worker_id").try_cast("string"))
         .groupBy(*sender, "time_stamp")
         # A variant is written with sorted keys, so the order of labels plays no part.
@@ -68,7 +68,7 @@ def quantile_alerts(
     spark: SparkSession, data_dir: str, *, limit: float = 50_000, min_reports: int = 3
 ) -> DataFrame:
     """Alert when a reported 99th percentile stays above a limit, and note when it clears."""
-    reports = reported_figure(read_table(spark, data_dir, "topic_messages"), "histogram", "p99")
+    reports = reported_figure(read_for_parsing(spark, data_dir, "topic_messages"), "histogram", "p99")
     judged = materialize(reports).withColumn("high", F.col("p99") > limit)
     calm = F.expr("int(not high)")
     numbered = scan(judged, SOURCE, ["time_stamp"], place=RunningSum(F.lit(1)), calm=RunningSum(calm))

@@ -98,13 +98,13 @@ class HourlyTable(_StoredTable):
         super().__init__(spark, path, schema)
         self._partition_by = [*outer, "hour"]
 
-    def read(self, hours: Callable[[str], bool] | None = None) -> DataFrame:
+    def read(self, hours: Callable[[int], bool] | None = None) -> DataFrame:
         """All rows, or only those of the hour labels for which ``hours`` is true."""
         folders = [folder for folder in self._folders if not hours or hours(_hour_of(folder))]
         return self._load(folders, self._schema).select(self._columns)
 
     def replace(
-        self, hours: Callable[[str], bool], rows: DataFrame, marks: Marks | None = None
+        self, hours: Callable[[int], bool], rows: DataFrame, marks: Marks | None = None
     ) -> None:
         """Make ``rows`` the content of the chosen hours. Files of other hours are not touched."""
         if self.has_applied(marks):
@@ -182,5 +182,5 @@ class KeyedTable(_StoredTable):
         return newest.select(*self._keys, "row.*")
 
 
-def _hour_of(folder: str) -> str:
-    return folder.rpartition("hour=")[2]
+def _hour_of(folder: str) -> int:
+    return int(folder.rpartition("hour=")[2])

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ticktally.functions.clock import next_tick
 from ticktally.functions.naming import LINE_HISTOGRAM, REJECT_COUNTER, REJECT_METER
-from ticktally.functions.statistics import STATISTICS_SCHEMA, constant_histogram
+from ticktally.functions.statistics import STATISTICS_SCHEMA, unit_histogram
 from ticktally.functions.text import record
-from ticktally.operators.metrics import METER_STEP, counter, meter_readings, summarize
+from ticktally.operators.metrics import METER_STEP, counter, meter_readings
 from ticktally.operators.tokens import key_by, screen_lines, tokenize
 from ticktally.sinks.files import BatchLog, record_line
 from ticktally.sinks.tables import KeyedTable
@@ -80,9 +80,9 @@ def route_tokens(lines: DataFrame, run: StreamRun, *, shards: int = 8) -> DataFr
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed.append(key_by(tokenize(batch), ["word"], shards), batch_id)
         records.append(routed.read_batch(batch_id).select(record_line(total="n"), "shard"), batch_id)
-        updates = batch.agg(F.count("line").alias("count"))
-        updates = counter(updates.union(histogram.read_batch(batch_id - 1).select("count")), [], "count")
-        histogram.append(summarize(updates, constant_histogram(F.col("count")), []), batch_id)
+        held = histogram.read_batch(batch_id - 1).select("count")
+        updates = counter(held.union(batch.agg(F.count("line"))), [], "count")
+        histogram.append(updates.select(unit_histogram("count")), batch_id)
 
     run.consume(lines.select("seq", "line"), handle)
     return routed.read().select("seq", "pos", "word", record(total="n").alias("record"), "shard")

@@ -5,6 +5,8 @@ them all, the hours that are long past are condensed into the few rows per serie
 readings still depend on.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ from ticktally.sources.tables import SCHEMAS
 # Rows up to this late cost nothing extra. A later one makes the journal condense its past anew.
 USUAL_LATENESS = 2 * HOUR
 
-_SCHEMA = f"{SCHEMAS['metric_lifecycle']}, value long, reading string, origin string, hour string"
+_SCHEMA = f"{SCHEMAS['metric_lifecycle']}, value long, reading string, origin string, hour long"
 
 
 def merge_inputs(inputs: MetricInputs) -> DataFrame:
@@ -74,10 +76,9 @@ class MetricJournal:
         return split_inputs(self._read(self._past.mark("before")))
 
     def _read(self, condensed_before: int | None, end: int | None = None) -> DataFrame:
-        first = "" if condensed_before is None else hour_label_at(condensed_before)
-        recent = self._events.read(
-            lambda hour: first <= hour and (end is None or hour < hour_label_at(end))
-        )
+        first = -math.inf if condensed_before is None else hour_label_at(condensed_before)
+        beyond = math.inf if end is None else hour_label_at(end)
+        recent = self._events.read(lambda hour: first <= int(hour) < beyond)
         return recent if condensed_before is None else recent.unionByName(self._past.read())
 
     def _condense_before(self, boundary: int) -> None:

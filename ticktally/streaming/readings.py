@@ -13,7 +13,7 @@ from ticktally.functions.json_text import json_number
 from ticktally.functions.statistics import HISTOGRAM_SIZE, STATISTICS_SCHEMA
 from ticktally.operators.hooks import WindowFolds
 from ticktally.operators.joins import lookup
-from ticktally.operators.metrics import METER_SPAN, METER_STEP, gauge, retained, summarize
+from ticktally.operators.metrics import METER_SPAN, METER_STEP, gauge, histogram_with_samples
 from ticktally.operators.samples import series_of, valid_samples
 from ticktally.sinks.tables import KeyedTable
 from ticktally.streaming.run import StreamRun, drain, upserter
@@ -22,6 +22,11 @@ from ticktally.streaming.run import StreamRun, drain, upserter
 BROADCAST_SERIES = 1_000_000
 
 
+def once(samples: DataFrame) -> DataFrame:
+    """Each non-null sample of a stream once, however far apart its copies arrive."""
+    return samples.where("value is not null").dropDuplicates(["seq"])
+
+
 def keep_counter_totals(samples: DataFrame, series: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each counter's exact total, its number of samples and the time of its last."""
     schema = "series_id long, count long, samples long, updated_at timestamp"
@@ -74,19 +79,12 @@ def keep_histograms(
     histograms = series_of(series, "histogram")
 
     def combine(parts: DataFrame) -> DataFrame:
-        # Of the two sorted parts of a series, a copy lands right after its original.
-        newest_first = F.expr("sort_array(flatten(collect_list(samples)), false) as samples")
-        once = "filter(samples, (sample, at) -> not (sample.seq <=> get(samples, at - 1).seq))"
-        kept = parts.groupBy("series_id").agg(newest_first)
-        kept = kept.selectExpr("series_id", f"slice({once}, 1, {size}) as samples")
-        return summarize(kept, F.col("samples.value"), ["series_id", "samples"])
+        pooled = parts.repartition("series_id").select("series_id", F.inline("samples"))
+        return histogram_with_samples(pooled.distinct(), ["series_id"], size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = retained(valid_samples(batch, histograms), ["series_id"], size)
-        arrived = newest.groupBy("series_id").agg(
-            F.expr("collect_list(struct(ts, seq, value)) as samples")
-        )
-        table.merge(arrived, combine, {"batch": batch_id})
+        arrived = histogram_with_samples(valid_samples(batch, histograms), ["series_id"], size)
+        table.merge(arrived.select("series_id", "samples"), combine, {"batch": batch_id})
 
     run.consume(samples, handle)
     return table.read().drop("samples")
@@ -129,5 +127,4 @@ def _keep_sums(
     def handle(changes: DataFrame, batch_id: int) -> None:
         upsert(changes if few else lookup(changes, wanted, ["series_id"], "left_semi"), batch_id)
 
-    once = samples.where("value is not null").dropDuplicates(["seq"])
-    run.consume(aggregate(once), handle, "update")
+    run.consume(aggregate(once(samples)), handle, "update")

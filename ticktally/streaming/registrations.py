@@ -50,7 +50,7 @@ def match_first_samples(
     spark = lifecycle.sparkSession
     schema = "seq long, series_id long, added_at timestamp, first_sample timestamp"
     table = KeyedTable(spark, run.folder("registrations"), schema, ["seq"])
-    filed = BatchLog(spark, run.folder("sample_times"), "series_id long, ts timestamp, hour string", ["hour"])
+    filed = BatchLog(spark, run.folder("sample_times"), "series_id long, ts timestamp, hour long", ["hour"])
 
     def handle(events: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
@@ -61,7 +61,7 @@ def match_first_samples(
         new_adds = events.where("is_add").distinct()
         spanned = _slots(new_adds, patience, HOUR).select(hour_label("slot")).distinct()
         hours = {row[0] for row in spanned.collect()}
-        earlier = filed.read(hours.__contains__, numbered=True).where(F.col("batch") < batch_id)
+        earlier = filed.read(lambda hour: int(hour) in hours, numbered=True).where(F.col("batch") < batch_id)
         times = new_times.union(earlier.select("series_id", "ts"))
         stored = table.read().withColumnRenamed("added_at", "ts")
         probes = new_adds.unionByName(stored, allowMissingColumns=True)

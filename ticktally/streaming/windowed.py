@@ -8,11 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticktally.functions.clock import MICROS_PER_SECOND, MINUTE, shift
 from ticktally.functions.naming import LINE_HISTOGRAM, WINDOW_GAUGE
-from ticktally.functions.statistics import STATISTICS_SCHEMA, constant_histogram
+from ticktally.functions.statistics import STATISTICS_SCHEMA, unit_histogram
 from ticktally.functions.text import record
 from ticktally.operators.hooks import instrument
 from ticktally.operators.joins import lookup
-from ticktally.operators.metrics import summarize
 from ticktally.operators.tokens import line_count, tokenize
 from ticktally.operators.totals import WINDOW_SECONDS, tumbling, tumbling_sum
 from ticktally.sinks.files import BatchLog, record_line, record_log
@@ -68,8 +67,7 @@ def watch_windows(lines: DataFrame, run: StreamRun, *, size: int = WINDOW_SECOND
         updates = windows.unionByName(opening, allowMissingColumns=True).withColumn(
             "lines", F.sum("lines").over(Window.orderBy("window_start"))
         )
-        figures = ["window_start", "words", "tokens"]
-        published.append(summarize(updates, constant_histogram(F.col("lines")), figures), batch_id)
+        published.append(updates.select("*", *unit_histogram("lines")), batch_id)
 
     received = lines.where("line is not null").withWatermark("ts", "0 seconds")
     sums = [F.sum("n").alias("n"), line_count().alias("lines")]

@@ -36,7 +36,9 @@ def _delivered(rows: list[tuple]) -> list[tuple]:
 def _line() -> str | None:
     if _random.random() < 0.15:
         return _pick([None, "", " ", "   "])
-    pool = ["hot"] * 14 + WORDS + NEAR_MISSES + _pick([ADDRESSES[:3], ADDRESSES[3:6], ADDRESSES[6:]])
+    pool = ["hot"] * 14 + WORDS + NEAR_MISSES + _pick(
+        [ADDRESSES[:3], ADDRESSES[3:6], ADDRESSES[6:]]
+    )
     return " ".join(_random.choices(pool, k=_random.randint(1, 30))) + _pick(["", "", "  "])
 
 
@@ -55,7 +57,9 @@ def _text_lines() -> list[tuple]:
 
 
 def _registration(series_id: int) -> tuple:
-    kind = KINDS[(series_id - 1) % 4] if series_id <= 36 else _pick(["timer", "Histogram", "meter "])
+    kind = KINDS[(series_id - 1) % 4] if series_id <= 36 else _pick(
+        ["timer", "Histogram", "meter "]
+    )
     names = {
         "histogram": ["latencyMicros", "latencyMicros", "payload bytes"],
         "counter": ["recordsIn", "recordsDropped", "丢弃", "重试"],
@@ -117,7 +121,11 @@ def _report(worker: int, minute: int, kind: str) -> dict:
         "type": kind,
         "name": f"app_{kind}",
         "host": ["h1", None, "h2"][worker],
-        "time_stamp": int(at(60 * minute).timestamp() * 1000) + [0, 30_000 * (minute % 2), 7][worker],
+        "time_stamp": int(at(60 * minute).timestamp() * 1000) + [
+            0,
+            30_000 * (minute % 2),
+            7,
+        ][worker],
         "metric": dict(_random.sample(labels, len(labels))) if worker < 2 else {},
         "value": figures[kind],
     }
@@ -141,7 +149,9 @@ def _topic_messages() -> list[tuple]:
         "value": [None, [1], '{"count":1}'],
     }
     texts += [json.dumps(good | {field: flaw}) for field in flaws for flaw in flaws[field]]
-    texts += [json.dumps(good | {"name": f"n{at}", "metric": m}) for at, m in enumerate([None, [1]])]
+    texts += [
+        json.dumps(good | {"name": f"n{at}", "metric": m}) for at, m in enumerate([None, [1]])
+    ]
     whole = json.dumps(good)
     texts += [None, "", "null", "[1,2]", "{}", whole[:-1], whole + "}", whole + "]", whole * 2]
     texts += [whole.replace('"', "'"), f" {whole}\n", whole.replace("counter", "\\u0063ounter")]
@@ -163,7 +173,10 @@ TABLES = {
     "metric_samples": _samples(),
     "metric_series": [(series_id, *_registration(series_id)) for series_id in range(1, 41)],
     "reporter_configs": [
-        (1, _SERVERS | {"cluster": "c1", "topic": "ops.metrics", "keyBy": "name", "prop.acks": "1"}),
+        (
+            1,
+            _SERVERS | {"cluster": "c1", "topic": "ops.metrics", "keyBy": "name", "prop.acks": "1"},
+        ),
         (2, _SERVERS | {"topic": None, "keyBy": None, "prop.gone": None, "Prop.acks": "0"}),
         (3, _SERVERS | {"keyBy": "metric", "prop.bootstrap.servers": "other.example:9092"}),
         (4, _SERVERS | {"keyBy": "value", "topic": "a/b=c", "prop.prop.x": "y=z", "prop.": "e"}),

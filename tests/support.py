@@ -45,7 +45,9 @@ def write_tables(folder: Path, **tables: list[tuple] | pa.Table) -> Path:
         table_folder.mkdir(parents=True, exist_ok=True)
         number = len(list(table_folder.iterdir()))
         path = table_folder / f"{number:04d}.parquet"
-        pq.write_table(rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[name]), path)
+        pq.write_table(
+            rows if isinstance(rows, pa.Table) else arrow_table(rows, SCHEMAS[name]), path
+        )
         os.utime(path, (epoch(number), epoch(number)))
     return folder
 

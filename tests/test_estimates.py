@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of, run_sql
 from ticktally.functions.statistics import QUANTILES
-from ticktally.plans import histograms, histograms_sql, registry, registry_sql, streams, text, text_sql
+from ticktally.plans import (
+    histograms,
+    histograms_sql,
+    registry,
+    registry_sql,
+    streams,
+    text,
+    text_sql,
+)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request, test_data, awkward_tables, empty_tables):
-    return {"sample": test_data / "sf0.1", "awkward": awkward_tables, "empty": empty_tables}[request.param]
+    return {
+        "sample": test_data / "sf0.1",
+        "awkward": awkward_tables,
+        "empty": empty_tables,
+    }[request.param]
 
 
 def assert_last_column_is_close(result, exact):

@@ -34,7 +34,14 @@ def test_capture_files_give_the_same_lines_as_the_table(spark, captures, tmp_pat
 
 
 def test_capture_stream_appends_only_new_files(spark, captures, tmp_path):
-    command = ["captures", "--source", str(captures), "--output", str(tmp_path / "out"), "--new-only"]
+    command = [
+        "captures",
+        "--source",
+        str(captures),
+        "--output",
+        str(tmp_path / "out"),
+        "--new-only",
+    ]
     cli.main(command)
     (captures / "notes.log").write_bytes(BODY)
     cli.main(command)
@@ -57,7 +64,9 @@ def test_records_make_an_exact_round_trip_and_replace_earlier_ones(spark, tmp_pa
     assert len(text_lines(tmp_path)) == len(counts)
 
 
-@pytest.mark.parametrize("job", [reporting.gauge_report, reporting.histogram_report, feeds.feed_metric_messages])
+@pytest.mark.parametrize(
+    "job", [reporting.gauge_report, reporting.histogram_report, feeds.feed_metric_messages]
+)
 def test_written_json_lines_are_the_returned_messages(spark, awkward_tables, tmp_path, job):
     messages = rows_of(job(spark, str(awkward_tables), str(tmp_path)).select("message"))
     assert text_lines(tmp_path / "messages") == [message for (message,) in messages]
@@ -76,7 +85,9 @@ def test_events_are_stored_by_kind_or_quarantined(spark, awkward_tables, tmp_pat
     registry.classify_metrics(spark, str(awkward_tables), str(tmp_path))
     kinds = sorted(path.name for path in (tmp_path / "supported").glob("kind=*"))
     assert kinds == ["kind=counter", "kind=gauge", "kind=histogram", "kind=meter"]
-    types = {row[0] for row in rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("type"))}
+    types = {
+        row[0] for row in rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select("type"))
+    }
     assert types and types <= {"timer", "Histogram", "meter "}
 
 
@@ -88,7 +99,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert_rows(second, [(1,), (2,)])
 
 
-@pytest.mark.parametrize("arguments", [[], ["--source", "in"], ["--output", "out"], ["--source", "", "--output", "o"]])
+@pytest.mark.parametrize(
+    "arguments", [[], ["--source", "in"], ["--output", "out"], ["--source", "", "--output", "o"]]
+)
 def test_no_job_starts_without_a_source_and_an_output(arguments):
     with pytest.raises(SystemExit) as refusal:
         cli.main(["stream", "word_count_job", *arguments])
@@ -100,7 +113,9 @@ def test_command_line_streams_text_files(spark, tmp_path):
     # The address is made up for the test.
     (tmp_path / "in/mail.txt").write_text("a@b.co hi\na@b.co\n")
     locations = ["--source", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
-    cli.main(["stream", "parallel_email_count_job", *locations, "--format", "text", "--instances", "3"])
+    cli.main(
+        ["stream", "parallel_email_count_job", *locations, "--format", "text", "--instances", "3"]
+    )
     assert text_lines(tmp_path / "out/records") == ["(a@b.co,1)", "(a@b.co,2)"]
     rejects = [json.loads(line)["count"] for line in text_lines(tmp_path / "out/outCounter")]
     assert sorted(rejects) == [0, 0, 1]

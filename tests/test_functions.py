@@ -71,7 +71,9 @@ def test_addresses_of_many_pieces_do_not_overflow_the_stack(spark):
 def test_addresses_of_a_line_are_its_valid_tokens(spark, pieces):
     lines = ["".join(line) for line in pieces]
     valid_tokens = F.filter(text.tokens_of(F.col("x")), text.is_address)
-    assert evaluate(spark, text.addresses_of(F.col("x")), lines) == evaluate(spark, valid_tokens, lines)
+    assert evaluate(spark, text.addresses_of(F.col("x")), lines) == evaluate(
+        spark, valid_tokens, lines
+    )
 
 
 @few_examples
@@ -83,15 +85,28 @@ def test_sanitizing_replaces_each_unsafe_code_point_once(spark, names):
 
 
 def test_labels(spark):
-    variables = {"<job.name>": "web shop", "host": "h", "<a.b>": None, "<a-b>": "1", "<>": "e", "x": "s"}
+    variables = {
+        "<job.name>": "web shop",
+        "host": "h",
+        "<a.b>": None,
+        "<a-b>": "1",
+        "<>": "e",
+        "x": "s",
+    }
     [labels] = evaluate(spark, naming.labels("x"), [variables], "map<string,string>")
     assert list(labels.items()) == [("", "e"), ("a_b", None), ("job_name", "web shop"), ("os", "h")]
 
 
 def test_ticks_and_hours_ignore_the_session_time_zone(spark):
     times = [at(0), at(-0.000001), at(3599.5), START.replace(year=1969, second=7)]
-    assert evaluate(spark, clock.next_tick("x", 3600), times[:3], "timestamp") == [at(3600), at(0), at(3600)]
-    assert evaluate(spark, clock.window_start("x", 5), times[3:], "timestamp") == [times[3].replace(second=5)]
+    assert evaluate(spark, clock.next_tick("x", 3600), times[:3], "timestamp") == [
+        at(3600),
+        at(0),
+        at(3600),
+    ]
+    assert evaluate(spark, clock.window_start("x", 5), times[3:], "timestamp") == [
+        times[3].replace(second=5)
+    ]
     labels = [2024010100, 2023123123, 2024010100, 1969010100]
     assert evaluate(spark, clock.hour_label("x"), times, "timestamp") == labels
     assert clock.hour_label_at(epoch(-1)) == labels[1]
@@ -105,9 +120,29 @@ def test_json_numbers(spark):
 
 
 def test_only_whole_json_texts_parse(spark):
-    broken = ['{"a":1} x', '{"a":1}}', '{"a":1}]', '{"a":1},2', '{"a":1', "{'a':1}", "NaN", "", None]
-    parsed = F.to_json(json_text.parse_whole(F.col("x")))
-    assert evaluate(spark, parsed, [' {"a": 1}\n', *broken]) == ['{"a":1}'] + [None] * len(broken)
+    broken = [
+        '{"a":1} x',
+        '{"a":1}}',
+        '{"a":1}]',
+        '{"a":1},2',
+        '{"a":1',
+        "{'a':1}",
+        "NaN",
+        "",
+        None,
+    ]
+    broken += [
+        '{"a":1},"b":2',
+        '{"a":1},{"a":2}',
+        '{"a":1,"b":NaN}',
+        '{"a":1,"b":"\t"}',
+        '{"a":1,}',
+    ]
+    texts = [' {"a": 1, "_seal": []}\n', '[{"a":1}]', "null", '""', *broken]
+    verdicts = evaluate(spark, json_text.is_json(F.col("x")), texts)
+    assert verdicts == [True] * 4 + [False] * len(broken)
+    parsed = evaluate(spark, json_text.parse_object(F.col("x"), "a string"), texts)
+    assert parsed[0]["a"] == "1" and not any(parsed[1:])
 
 
 def test_wrapped_readings_keep_their_type_and_digits(spark):
@@ -126,8 +161,12 @@ def test_wrapped_readings_keep_their_type_and_digits(spark):
 @few_examples
 @given(st.lists(st.lists(st.integers(-(2**40), 2**40), min_size=1), min_size=5))
 def test_histogram_statistics_equal_numpy(spark, samples):
-    rows = [(key, at(0), *sample) for key, values in enumerate(samples) for sample in enumerate(values)]
-    readings = histogram(frame(spark, rows, "key long, ts timestamp, seq long, value long"), ["key"])
+    rows = [
+        (key, at(0), *sample) for key, values in enumerate(samples) for sample in enumerate(values)
+    ]
+    readings = histogram(
+        frame(spark, rows, "key long, ts timestamp, seq long, value long"), ["key"]
+    )
     for values, (_, *found) in zip(samples, rows_of(readings), strict=True):
         deviation = np.std(values, ddof=1) if len(values) > 1 else 0
         quantiles = np.quantile(values, list(QUANTILES.values()), method="weibull")
@@ -156,4 +195,5 @@ def test_message_and_its_keys(spark):
         "cluster": "c2",
         "value": '{"count":5}',
     }
-    assert list(report.select([message_key(F.lit(key_by)) for key_by in keys]).first()) == [*keys.values()]
+    found = report.select([message_key(F.lit(key_by)) for key_by in keys]).first()
+    assert list(found) == list(keys.values())

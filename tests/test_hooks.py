@@ -6,7 +6,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, write_tables
-from ticktally.operators.hooks import OUTPUT_BATCH_ROWS, Fold, WindowFolds, flat_map, instrument, window_apply
+from ticktally.operators.hooks import (
+    OUTPUT_BATCH_ROWS,
+    Fold,
+    WindowFolds,
+    flat_map,
+    instrument,
+    window_apply,
+)
 from ticktally.operators.tokens import split_valid
 from ticktally.operators.totals import tumbling_sum
 from ticktally.plans import text
@@ -22,33 +29,55 @@ def test_setup_runs_once_per_task_however_many_batches_it_has(spark, settings):
         "task int, tag string",
         setup=lambda: uuid.uuid4().hex,
     )
-    assert_rows(tagged.groupBy("task").agg(F.count("*"), F.countDistinct("tag")), [(n, 30, 1) for n in range(3)])
+    assert_rows(
+        tagged.groupBy("task").agg(F.count("*"), F.countDistinct("tag")),
+        [(n, 30, 1) for n in range(3)],
+    )
 
 
 def test_a_row_may_give_no_rows_or_very_many(spark):
     sizes = frame(spark, [(0,), (2,), (2 * OUTPUT_BATCH_ROWS + 1,)], "size long")
-    repeated = flat_map(sizes, lambda row: ((row["size"],) for _ in range(row["size"])), "size long")
+    repeated = flat_map(
+        sizes, lambda row: ((row["size"],) for _ in range(row["size"])), "size long"
+    )
     assert all(size == count for size, count in rows_of(repeated.groupBy("size").count()))
     assert repeated.count() == 2 * OUTPUT_BATCH_ROWS + 3
 
 
 def test_folds_may_keep_any_accumulator_and_do_not_depend_on_partitions(spark):
-    letters = Fold(set, lambda seen, x: seen | {x}, set.union, lambda s: "".join(sorted(s)), "string")
-    points = [("k", 0, "b"), ("k", 9, "a"), ("k", 9, "b"), ("k", 10, "c"), (None, 1, "x"), (None, 2, "y")]
-    rows = frame(spark, [(key, at(s), v) for key, s, v in points], "key string, ts timestamp, value string")
+    letters = Fold(
+        set, lambda seen, x: seen | {x}, set.union, lambda s: "".join(sorted(s)), "string"
+    )
+    points = [
+        ("k", 0, "b"),
+        ("k", 9, "a"),
+        ("k", 9, "b"),
+        ("k", 10, "c"),
+        (None, 1, "x"),
+        (None, 2, "y"),
+    ]
+    rows = frame(
+        spark, [(key, at(s), v) for key, s, v in points], "key string, ts timestamp, value string"
+    )
     for partitions in (1, 5):
         folded = WindowFolds(["key"], {"letters": letters}).aggregate(rows.repartition(partitions))
         assert_rows(folded, [("k", at(0), "ab"), ("k", at(10), "c"), (None, at(0), "xy")])
 
 
 def test_a_hot_group_shuffles_one_accumulator_per_task(spark):
-    rows = spark.range(0, 50_000, numPartitions=3).selectExpr("1 as key", "timestamp(0) as ts", "id as value")
+    rows = spark.range(0, 50_000, numPartitions=3).selectExpr(
+        "1 as key", "timestamp(0) as ts", "id as value"
+    )
     count = Fold(int, lambda seen, _: seen + 1, int.__add__, int, "long")
     assert WindowFolds(["key"], {"count": count}).partials(rows).count() == 3
 
 
 def test_window_function_sees_key_window_and_total(spark):
-    rows = frame(spark, [(1, "a", at(3), 2), (1, "a", at(4), 5)], "feed long, word string, ts timestamp, n long")
+    rows = frame(
+        spark,
+        [(1, "a", at(3), 2), (1, "a", at(4), 5)],
+        "feed long, word string, ts timestamp, n long",
+    )
     applied = window_apply(
         tumbling_sum(rows, ["feed", "word"]),
         ["feed", "word"],
@@ -60,11 +89,12 @@ def test_window_function_sees_key_window_and_total(spark):
 
 def test_hooks_and_measurements_work_on_streams(spark, tmp_path):
     write_tables(tmp_path, text_lines=[(1, 1, at(0), None, "ab"), (2, 1, at(0), None, "")])
-    lines, _ = instrument(stream_table(spark, str(tmp_path), "text_lines"), "input", lines=F.count("*"))
+    lines, _ = instrument(
+        stream_table(spark, str(tmp_path), "text_lines"), "input", lines=F.count("*")
+    )
     letters = flat_map(lines, lambda row: [(letter,) for letter in row["line"]], "letter string")
     run, seen = StreamRun(str(tmp_path / "out")), []
-    query = run.start(letters, lambda batch, _: seen.extend(rows_of(batch)))
-    run.wait(query)
+    query = run.consume(letters, lambda batch, _: seen.extend(rows_of(batch)))
     assert seen == [("a",), ("b",)]
     assert query.lastProgress.observedMetrics["input"].lines == 2
 
@@ -72,9 +102,17 @@ def test_hooks_and_measurements_work_on_streams(spark, tmp_path):
 def test_measuring_leaves_the_written_totals_unchanged(spark, tmp_path):
     # The addresses are made up for the test.
     lines = ["a@b.co hi a@b.co", "x@y.org  no", "", None, "a@b.co a@b "]
-    write_tables(tmp_path, text_lines=[(seq, 1, at(0), None, line) for seq, line in enumerate(lines)])
+    write_tables(
+        tmp_path, text_lines=[(seq, 1, at(0), None, line) for seq, line in enumerate(lines)]
+    )
     measured = text.instrumented_filter(spark, str(tmp_path), str(tmp_path / "out"))
-    assert dict(rows_of(measured)) == {"lines": 5, "tokens": 9, "accepted": 4, "rejected": 5, "written": 2}
+    assert dict(rows_of(measured)) == {
+        "lines": 5,
+        "tokens": 9,
+        "accepted": 4,
+        "rejected": 5,
+        "written": 2,
+    }
     assert_rows(spark.read.parquet(str(tmp_path / "out/totals")), [("a@b.co", 3), ("x@y.org", 1)])
 
 

@@ -25,7 +25,11 @@ from ticktally.sources.tables import read_table
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def folder(request, test_data, awkward_tables, empty_tables):
-    return {"sample": test_data / "sf0.01", "awkward": awkward_tables, "empty": empty_tables}[request.param]
+    return {
+        "sample": test_data / "sf0.01",
+        "awkward": awkward_tables,
+        "empty": empty_tables,
+    }[request.param]
 
 
 def least_reachable(nodes, links) -> dict:
@@ -48,7 +52,9 @@ def correlated_pairs(curves: dict) -> list[tuple]:
 def per_ten_minutes(folder, aggregate: str) -> dict:
     """For each series, the aggregate of its samples in every window that the table has."""
     slot = "epoch_ms(ts) // 600000"
-    slots = [row[0] for row in rows_of(run_sql(folder, f"SELECT DISTINCT {slot} FROM metric_samples"))]
+    slots = [
+        row[0] for row in rows_of(run_sql(folder, f"SELECT DISTINCT {slot} FROM metric_samples"))
+    ]
     curves = defaultdict(lambda: [0] * len(slots))
     sums = f"SELECT series_id, {slot}, {aggregate}::BIGINT FROM {common_sql.SAMPLES} GROUP BY ALL"
     for series_id, at_slot, amount in rows_of(run_sql(folder, sums)):
@@ -61,14 +67,17 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     links = [*zip(chain, chain[1:]), *((399, n) for n in range(300, 400)), (500, 501), (501, 500)]
     nodes = [*chain, *range(300, 400), 500, 501, 900]
     result = with_components(
-        frame(spark, [(n,) for n in nodes], "id long"), "id", frame(spark, links, "a long, b long"), "root"
+        frame(spark, [(n,) for n in nodes], "id long"), "id", frame(
+            spark, links, "a long, b long"
+        ), "root"
     )
     assert dict(rows_of(result)) == least_reachable(nodes, links)
 
 
 def test_correlated_groups_equal_brute_force(spark, folder):
     curves = per_ten_minutes(folder, "sum(value)")
-    taken = "SELECT series_id, variables['<job_id>'] FROM metric_series WHERE type IN ('counter', 'meter')"
+    taken = """SELECT series_id, variables['<job_id>'] FROM metric_series
+        WHERE type IN ('counter', 'meter')"""
     jobs = dict(rows_of(run_sql(folder, taken)))
     links = [
         link
@@ -82,7 +91,9 @@ def test_correlated_groups_equal_brute_force(spark, folder):
 
 def test_one_large_group_gives_the_same_components_in_tiles(spark):
     generator = random.Random(2)
-    curves = {n: [generator.choice([0, 0, 1, 5, -3, 9]) for _ in range(11)] + [0] for n in range(150)}
+    curves = {
+        n: [generator.choice([0, 0, 1, 5, -3, 9]) for _ in range(11)] + [0] for n in range(150)
+    }
     curves |= {200: [4] * 12, 201: [4] * 12, 202: [0] * 12, 203: [2**35 * v + 1 for v in curves[7]]}
     points = [(key, "job", *point) for key, curve in curves.items() for point in enumerate(curve)]
     schema = "series_id long, job string, step long, amount long"
@@ -144,7 +155,11 @@ def test_long_series_are_cut_as_short_ones_are(spark, settings, task_readings):
 
 
 def test_activity_clusters_are_tight_and_their_means_are_written(spark, folder, tmp_path):
-    counts = {key: curve for key, curve in per_ten_minutes(folder, "count(*)").items() if sum(curve) >= 100}
+    counts = {
+        key: curve
+        for key, curve in per_ten_minutes(folder, "count(*)").items()
+        if sum(curve) >= 100
+    }
     result = rows_of(learning.series_activity_clusters(spark, str(folder), str(tmp_path)))
     assert [row[:2] for row in result] == [(key, sum(counts[key])) for key in sorted(counts)]
     written = spark.read.parquet(str(tmp_path / "mean_profiles"))
@@ -174,7 +189,9 @@ def test_incident_model_ranks_unseen_reviews_and_can_be_loaded(spark, test_data,
     scored = learning.incident_classifier(spark, folder, str(tmp_path))
     reviews = read_table(spark, folder, "incident_reviews")
     judged = rows_of(scored.join(reviews, "review_id").select("incident", "score"))
-    incident, normal = (np.array([s for v, s in judged if v is verdict]) for verdict in (True, False))
+    incident, normal = (
+        np.array([s for v, s in judged if v is verdict]) for verdict in (True, False)
+    )
     area = (np.sign(incident[:, None] - normal).mean() + 1) / 2
     assert area >= 0.8
     quality = spark.read.parquet(str(tmp_path / "quality")).first()
@@ -182,7 +199,9 @@ def test_incident_model_ranks_unseen_reviews_and_can_be_loaded(spark, test_data,
 
     samples = valid_samples(read_table(spark, folder, "metric_samples"))
     windows = incidents.with_features(scored.drop("score"), samples)
-    assert_rows(incidents.score(PipelineModel.load(str(tmp_path / "model")), windows), rows_of(scored))
+    assert_rows(
+        incidents.score(PipelineModel.load(str(tmp_path / "model")), windows), rows_of(scored)
+    )
 
 
 def test_scores_ignore_held_out_verdicts_and_later_samples(spark, test_data, tmp_path):

@@ -33,13 +33,17 @@ def event(seq, series_id, second, action="add"):
     return seq, series_id, at(second), action, 1, "counter", [], "n", {"<job.name>": "j"}
 
 
-def test_totals_are_the_same_when_series_are_too_many_to_broadcast(spark, awkward_tables, monkeypatch):
+def test_totals_are_the_same_when_series_are_too_many_to_broadcast(
+    spark, awkward_tables, monkeypatch
+):
     monkeypatch.setattr(readings, "BROADCAST_SERIES", 1)
     result = streams.stream_counter_totals(spark, str(awkward_tables))
     assert_matches_sql(result, awkward_tables, streams_sql.CURRENT_COUNTER_TOTALS)
 
 
-def test_histogram_stores_only_its_last_samples_and_only_when_it_changes(spark, stream, run, tmp_path):
+def test_histogram_stores_only_its_last_samples_and_only_when_it_changes(
+    spark, stream, run, tmp_path
+):
     write_tables(tmp_path, metric_series=[(n, 1, "histogram", [], "h", {}) for n in (1, 2)])
     first = [(n, 1, at(n), n) for n in range(10, 15)]
     samples = stream(
@@ -47,9 +51,13 @@ def test_histogram_stores_only_its_last_samples_and_only_when_it_changes(spark,
         first + [(20, 2, at(0), 7)],
         first + [(30, 1, at(1), 1000), (31, 1, at(13.5), 50)],
     )
-    result = readings.keep_histograms(samples, read_table(spark, str(tmp_path), "metric_series"), run, size=3)
+    result = readings.keep_histograms(
+        samples, read_table(spark, str(tmp_path), "metric_series"), run, size=3
+    )
     assert_rows(result.select("series_id", "count", "min", "max"), [(1, 3, 13, 50), (2, 1, 7, 7)])
-    stored = spark.read.parquet(run.folder("histograms/data")).selectExpr("series_id", "size(samples)")
+    stored = spark.read.parquet(run.folder("histograms/data")).selectExpr(
+        "series_id", "size(samples)"
+    )
     assert rows_of(stored) == [(1, 3), (1, 3), (2, 1)]
 
 
@@ -64,7 +72,9 @@ def test_older_add_does_not_revive_a_removed_series(stream, run):
 
 
 def test_first_sample_is_found_whichever_side_comes_first(stream, run):
-    lifecycle = stream("metric_lifecycle", [event(1, 1, 0), event(2, 3, 0)], [], [event(3, 2, 3590)])
+    lifecycle = stream(
+        "metric_lifecycle", [event(1, 1, 0), event(2, 3, 0)], [], [event(3, 2, 3590)]
+    )
     samples = stream(
         "metric_samples",
         [(1, 2, at(3700), 1), (2, 1, at(200), 1), (3, 3, at(300), 1)],
@@ -78,7 +88,9 @@ def test_first_sample_is_found_whichever_side_comes_first(stream, run):
 def test_running_sums_continue_across_batches(stream, run, settings):
     settings({SLICE_ROWS_SETTING: 2})
     rows = [(seq, seq % 2, at(0), value) for seq, value in enumerate([5, 1, -2, None, 4, 3, 1, 1])]
-    result = running_sums(stream("metric_samples", rows[:6], rows[6:]), run, ["series_id"], ["seq"], "value")
+    result = running_sums(
+        stream("metric_samples", rows[:6], rows[6:]), run, ["series_id"], ["seq"], "value"
+    )
     assert rows_of(result.select("seq", "total")) == list(enumerate([5, 1, 3, 1, 7, 4, 8, 5]))
 
 

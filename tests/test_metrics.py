@@ -21,7 +21,10 @@ def samples(spark, points, table="metric_samples"):
 
 
 def lifecycle(spark, kind, events):
-    rows = [(seq, 1, at(second), action, 1, kind, [], "n", {}) for seq, (second, action) in enumerate(events)]
+    rows = [
+        (seq, 1, at(second), action, 1, kind, [], "n", {})
+        for seq, (second, action) in enumerate(events)
+    ]
     return frame(spark, rows, SCHEMAS["metric_lifecycle"])
 
 
@@ -30,7 +33,9 @@ def reports(inputs, schedule, kind):
 
 
 def test_counter_of_a_condition_is_zero_when_nothing_matches(spark):
-    counted = metrics.counter(samples(spark, METER_EVENTS), ["series_id"], F.when(F.col("value") > 1, 1))
+    counted = metrics.counter(
+        samples(spark, METER_EVENTS), ["series_id"], F.when(F.col("value") > 1, 1)
+    )
     assert_rows(counted, [(1, 0)])
 
 
@@ -48,7 +53,9 @@ def test_meter_span_must_be_whole_steps(spark):
 
 def test_idle_meter_keeps_its_count_while_its_rate_falls_to_zero(spark):
     inputs = MetricInputs(lifecycle(spark, "meter", [(0, "add")]), samples(spark, METER_EVENTS))
-    found = rows_of(reports(inputs, Schedule(epoch(30), every=5), "meter").select("tick", "count", "rate"))
+    found = rows_of(
+        reports(inputs, Schedule(epoch(30), every=5), "meter").select("tick", "count", "rate")
+    )
     assert [row[1:] for row in found] == [(3, 0.3), (4, 0.4), (5, 0.2), (5, 0.1), (5, 0), (5, 0)]
     later = reports(inputs, Schedule(epoch(30), epoch(15), every=5), "meter")
     assert_rows(later.select("tick", "count", "rate"), found[2:])
@@ -64,7 +71,9 @@ def test_gauge_is_silent_while_removed_and_keeps_its_reading(spark):
 
 
 def test_histogram_retains_the_last_500(spark):
-    [found] = rows_of(metrics.histogram(samples(spark, [(n, n) for n in range(1, 601)]), ["series_id"]))
+    [found] = rows_of(
+        metrics.histogram(samples(spark, [(n, n) for n in range(1, 601)]), ["series_id"])
+    )
     expected = (1, 500, 101, 600, 350.5, 144.481833, 350.5, 475.75, 575.95, 590.98, 595.99, 600)
     assert found == pytest.approx(expected)
 
@@ -74,7 +83,13 @@ def test_histogram_at_each_tick_draws_on_earlier_ticks(spark):
     readings = metrics.histogram(samples(spark, points), ["series_id"], size=3, every=10)
     assert_rows(
         readings.select("tick", "count", "min", "max"),
-        [(at(10), 1, 1, 1), (at(20), 3, 1, 3), (at(40), 3, 2, 4), (at(50), 3, 6, 8), (at(60), 3, 7, 9)],
+        [
+            (at(10), 1, 1, 1),
+            (at(20), 3, 1, 3),
+            (at(40), 3, 2, 4),
+            (at(50), 3, 6, 8),
+            (at(60), 3, 7, 9),
+        ],
     )
 
 

@@ -27,12 +27,19 @@ def test_scans_equal_a_loop(spark, settings, slice_rows):
     settings({SLICE_ROWS_SETTING: slice_rows})
     pick = random.Random(1).choice
     rows = [
-        (pick(["hot", "hot", "", None, f"k{seq}"]), pick([None, 1, 2]), seq, pick([None, None, -3, 8]))
+        (
+            pick(["hot", "hot", "", None, f"k{seq}"]),
+            pick([None, 1, 2]),
+            seq,
+            pick([None, None, -3, 8]),
+        )
         for seq in range(400)
     ]
     expected = []
     for key in {row[0] for row in rows}:
-        group = sorted((row for row in rows if row[0] == key), key=lambda row: (row[1] or 0, row[2]))
+        group = sorted(
+            (row for row in rows if row[0] == key), key=lambda row: (row[1] or 0, row[2])
+        )
         values = [row[3] for row in group]
         for place, row in enumerate(group):
             known = [value for value in values[: place + 1] if value is not None]
@@ -60,7 +67,9 @@ def test_a_hot_key_is_spread_even_when_all_its_rows_share_one_time(spark, settin
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
-    rows = spark.range(300_000).selectExpr("if(id < 150000, 0, id) as key", "0 as time", "id as seq")
+    rows = spark.range(300_000).selectExpr(
+        "if(id < 150000, 0, id) as key", "0 as time", "id as seq"
+    )
     summed = scan(rows, ["key"], ["time", "seq"], total=RunningSum(F.lit(1)))
     loads = rows_of(summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("total")))
     assert max(total for _, _, total in loads) == 150_000
@@ -69,9 +78,14 @@ def test_a_hot_key_is_spread_even_when_all_its_rows_share_one_time(spark, settin
 
 @sliced_every_way
 @pytest.mark.parametrize(
-    ("forward", "expected"), [(False, [None, "b", "b", "c", None]), (True, ["b", "b", "c", None, None])]
+    ("forward", "expected"), [
+        (False, [None, "b", "b", "c", None]),
+        (True, ["b", "b", "c", None, None]),
+    ]
 )
-def test_as_of_includes_equal_times_and_prefers_the_later_arrival(spark, settings, slice_rows, forward, expected):
+def test_as_of_includes_equal_times_and_prefers_the_later_arrival(
+    spark, settings, slice_rows, forward, expected
+):
     settings({SLICE_ROWS_SETTING: slice_rows})
     probes = [(1, at(9), 0), (1, at(10), 1), (1, at(15), 2), (1, at(21), 3), (2, at(15), 4)]
     readings = [(1, at(10), 8, "b"), (1, at(10), 7, "a"), (1, at(20), 1, "c")]
@@ -89,10 +103,16 @@ def test_as_of_includes_equal_times_and_prefers_the_later_arrival(spark, setting
 @sliced_every_way
 def test_exact_quantiles(spark, settings, slice_rows):
     settings({SLICE_ROWS_SETTING: slice_rows})
-    rows = [("ten", -n, n) for n in range(1, 11)] + [("one", 20, 7), ("one", 21, None), ("none", 22, None)]
+    rows = [("ten", -n, n) for n in range(1, 11)] + [
+        ("one", 20, 7),
+        ("one", 21, None),
+        ("none", 22, None),
+    ]
     ranks = ranked(frame(spark, rows, "key string, seq long, value long"), ["key"], "value")
     result = ranks.groupBy("key").agg(*[quantile("value", p) for p in (0.5, 0.75, 0.99)])
-    assert_rows(result, [("ten", 5.5, 8.25, 10.0), ("one", 7.0, 7.0, 7.0), ("none", None, None, None)])
+    assert_rows(
+        result, [("ten", 5.5, 8.25, 10.0), ("one", 7.0, 7.0, 7.0), ("none", None, None, None)]
+    )
 
 
 def test_ranges_longer_than_a_chunk_have_no_gaps_or_repeats(spark):

@@ -79,7 +79,9 @@ def test_as_of_match_reads_its_probes_once(plan):
     assert plan(gauges.latency_with_queue_depth).count("metric_samples.parquet") == 1
 
 
-@pytest.mark.parametrize("job", [histograms.histogram_summary, text.top_words_per_window, all_reports])
+@pytest.mark.parametrize(
+    "job", [histograms.histogram_summary, text.top_words_per_window, all_reports]
+)
 def test_limits_per_group_apply_before_the_shuffle(plan, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan(job))
 

@@ -7,7 +7,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, at, epoch, frame, rows_of, run_sql, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    epoch,
+    frame,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from ticktally.plans import streams, streams_sql
 from ticktally.sinks.broker import kafka_options, write_kafka
 from ticktally.sources.tables import read_table, stream_table
@@ -18,7 +27,10 @@ from ticktally.streaming.run import StreamRun
 STREAMED = ("metric_lifecycle", "metric_samples", "gauge_samples")
 CONFIGS = [
     (1, {"bootstrap.servers": "a.example:1", "keyBy": "value", "prop.sasl.password": "not-real"}),
-    (2, {"bootstrap.servers": "b.example:1", "prop.bootstrap.servers": "c.example:1", "topic": "t"}),
+    (
+        2,
+        {"bootstrap.servers": "b.example:1", "prop.bootstrap.servers": "c.example:1", "topic": "t"},
+    ),
     (3, {"topic": "t"}),
 ]
 
@@ -52,18 +64,25 @@ def small(tmp_path):
 def test_messages_go_to_topic_folders_and_the_rest_is_listed(spark, small, tmp_path, caplog):
     run = StreamRun(str(tmp_path / "out"))
     report_metrics(*inputs(spark, small), run)
-    assert sorted(p.name for p in (tmp_path / "out/messages").glob("topic=*")) == ["topic=metrics", "topic=t"]
+    assert sorted(p.name for p in (tmp_path / "out/messages").glob("topic=*")) == [
+        "topic=metrics",
+        "topic=t",
+    ]
     keys = spark.read.parquet(run.folder("messages/topic=metrics")).select("key")
     assert rows_of(keys) == [('{"count":5}',), ('{"count":5}',), ('{"count":7}',)]
     assert_rows(spark.read.parquet(run.folder("refused_reporters")).select("reporter_id"), [(3,)])
     assert "reporter 3 is refused: it lacks the setting bootstrap.servers" in caplog.text
-    assert_rows(spark.read.parquet(run.folder("unknown_types")).select("series_id", "type"), [(4, "timer")])
+    assert_rows(
+        spark.read.parquet(run.folder("unknown_types")).select("series_id", "type"), [(4, "timer")]
+    )
 
 
 def test_late_rows_correct_and_withdraw_only_their_own_series(spark, small, tmp_path):
     run = StreamRun(str(tmp_path / "out"))
     report_metrics(*inputs(spark, small), run)
-    write_tables(small, metric_lifecycle=[event(5, 1, 125, "remove")], metric_samples=[(3, 1, at(70), 1)])
+    write_tables(
+        small, metric_lifecycle=[event(5, 1, 125, "remove")], metric_samples=[(3, 1, at(70), 1)]
+    )
     result = report_metrics(*inputs(spark, small), run)
     assert_rows(result.where("series_id = 1").select("tick", "count"), [(at(60), 5), (at(120), 6)])
     assert result.where("series_id = 2").count() == 3
@@ -117,7 +136,11 @@ def test_every_tick_of_the_clock_is_delivered_at_least_once(spark, small, tmp_pa
     publish(61)
     publish(119)
     assert [entry[:3] for entry in broker.received] == [
-        ({"bootstrap.servers": "a.example:1", "sasl.password": "not-real"}, "metrics", '{"count":5}'),
+        (
+            {"bootstrap.servers": "a.example:1", "sasl.password": "not-real"},
+            "metrics",
+            '{"count":5}',
+        ),
         ({"bootstrap.servers": "c.example:1"}, "t", None),
     ]
     broker.down = "c.example:1"
@@ -143,10 +166,14 @@ def test_dry_run_spools_one_message_per_live_series(spark, test_data):
 
     def lasting_parts(result):
         reports = [(topic, json.loads(message)) for topic, message in rows_of(result)]
-        return sorted((topic, r["name"], str(r["metric"]), r["value"].get("count", 0)) for topic, r in reports)
+        return sorted(
+            (topic, r["name"], str(r["metric"]), r["value"].get("count", 0)) for topic, r in reports
+        )
 
     spooled = streams.publish_to_broker(spark, str(folder)).select("topic", "message")
-    assert lasting_parts(spooled) == lasting_parts(run_sql(folder, last_tick).select(["topic", "message"]))
+    assert lasting_parts(spooled) == lasting_parts(
+        run_sql(folder, last_tick).select(["topic", "message"])
+    )
 
 
 def test_connector_is_given_the_records_and_producer_properties(spark, tmp_path, monkeypatch):

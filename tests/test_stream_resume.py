@@ -20,7 +20,9 @@ def deliver(folder, part: int):
         write_tables(folder, **{n: rows for n, rows in awkward.TABLES.items() if n not in STREAMED})
     for name in STREAMED:
         rows = awkward.TABLES[name]
-        write_tables(folder, **{name: rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]})
+        write_tables(
+            folder, **{name: rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]}
+        )
 
 
 def crash_after_each_batch(patch):
@@ -83,7 +85,9 @@ def test_half_written_batch_is_redone(spark, tmp_path, job):
 
 
 def test_equal_words_share_a_shard_across_batches(spark, tmp_path):
-    result, data = run_in_parts(spark, tmp_path, streams.token_histogram_job, crash_after_each_batch)
+    result, data = run_in_parts(
+        spark, tmp_path, streams.token_histogram_job, crash_after_each_batch
+    )
     assert_matches_sql(result.drop("shard"), data, streams_sql.UNIT_RECORDS)
     routes = result.select("word", "shard").distinct()
     assert routes.count() == routes.select("word").distinct().count()

@@ -7,7 +7,7 @@ from tests import awkward
 from tests.support import assert_matches_sql, assert_rows, at, frame, rows_of, write_tables
 from ticktally.operators.loads import AddressTotals, SampleRollups, SeriesRegistry, hourly_extent
 from ticktally.plans import loads, loads_sql, reporting, reporting_sql
-from ticktally.sinks.tables import RETAINED_COMMITS, CommitLog, HourlyTable, KeyedTable
+from ticktally.sinks.tables import RETAINED_COMMITS, CommitLog, HourlyTable, KeyedTable, read_stored
 from ticktally.sources.tables import SCHEMAS, read_table
 
 PAIRS = "key string, value long"
@@ -37,6 +37,14 @@ def test_upserts_and_deletes_equal_a_dict_through_compactions(spark, open_table)
     assert_rows(table.read(matching=frame(spark, [(None, 0), ("k0", 0)], PAIRS)), [(None, 7)])
 
 
+def test_a_table_is_read_by_its_path_alone(spark, open_table, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, str(tmp_path))
+    open_table().upsert(frame(spark, [("a", 1), ("b", 1)], PAIRS))
+    open_table().upsert(frame(spark, [("a", 2)], PAIRS))
+    assert_rows(read_stored(spark, str(tmp_path)), [("a", 2), ("b", 1)])
+
+
 def test_a_change_with_reached_marks_is_ignored(spark, open_table):
     open_table().upsert(frame(spark, [("a", 1)], PAIRS), {"batch": 0})
     open_table().upsert(frame(spark, [("a", 2)], PAIRS), {"batch": 0})
@@ -45,7 +53,9 @@ def test_a_change_with_reached_marks_is_ignored(spark, open_table):
 
 def test_a_failed_write_leaves_the_last_state(spark, open_table):
     open_table().upsert(frame(spark, [("a", 1)], PAIRS))
-    doomed = spark.range(9).selectExpr("string(id) as key", "if(id < 8, id, raise_error('made up')) as value")
+    doomed = spark.range(9).selectExpr(
+        "string(id) as key", "if(id < 8, id, raise_error('made up')) as value"
+    )
     with pytest.raises(Exception, match="made up"):
         open_table().upsert(doomed, {"batch": 1})
     assert_rows(open_table().read(), [("a", 1)])
@@ -114,7 +124,9 @@ def test_registry_takes_overlapping_loads_in_any_order(spark, awkward_tables, tm
     for load in ("seq > 300", "seq < 200", "seq between 100 and 400"):
         registry.merge(events.where(load))
     columns = ["series_id", "live", "changed_at", "first_added", "metric_name", "host"]
-    assert_matches_sql(registry.table.read().select(columns), awkward_tables, loads_sql.SERIES_REGISTRY)
+    assert_matches_sql(
+        registry.table.read().select(columns), awkward_tables, loads_sql.SERIES_REGISTRY
+    )
 
 
 def test_late_sample_rewrites_only_its_own_hour(spark, tmp_path):
@@ -131,9 +143,11 @@ def test_late_sample_rewrites_only_its_own_hour(spark, tmp_path):
 def test_backfill_in_ranges_equals_one_run(spark, awkward_tables, tmp_path):
     ranges = [(at(5000), None), (None, at(1830)), (at(1830), at(7200)), (at(3000), at(3100))]
     for start, end in ranges:
-        totals = reporting.report_backfill(spark, str(awkward_tables), str(tmp_path), start=start, end=end)
+        totals = reporting.report_backfill(
+            spark, str(awkward_tables), str(tmp_path), start=start, end=end
+        )
     assert_matches_sql(totals, awkward_tables, reporting_sql.BACKFILL_CONTROL_TOTALS)
-    stored = HourlyTable(spark, str(tmp_path / "reports"), reporting.REPORT_SCHEMA).read()
+    stored = read_stored(spark, str(tmp_path / "reports"))
     columns = "series_id, tick, type, name, host, metric"
     expected = f"SELECT {columns}, value::VARCHAR AS value FROM ({reporting_sql.ALL_REPORTS})"
     assert_matches_sql(stored.select(*columns.split(", "), "value"), awkward_tables, expected)
@@ -147,5 +161,7 @@ def test_backfill_removes_reports_that_its_range_no_longer_has(spark, tmp_path):
     write_tables(data, metric_lifecycle=[event(1, 0, "add")], metric_samples=[], gauge_samples=[])
     reporting.report_backfill(spark, str(data), output, end=at(9000), every=1800)
     write_tables(data, metric_lifecycle=[event(2, 10, "remove")])
-    totals = reporting.report_backfill(spark, str(data), output, start=at(3600), end=at(7200), every=1800)
+    totals = reporting.report_backfill(
+        spark, str(data), output, start=at(3600), end=at(7200), every=1800
+    )
     assert_rows(totals.select("tick"), [(at(1800),), (at(9000),)])

@@ -101,10 +101,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ticktally", description="Text counts and metric reports.")
+    parser = argparse.ArgumentParser(
+        prog="ticktally", description="Text counts and metric reports."
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    run = commands.add_parser("run", help="run a job over stored tables; its rows go to OUTPUT/result")
+    run = commands.add_parser(
+        "run", help="run a job over stored tables; its rows go to OUTPUT/result"
+    )
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(TABLE_JOBS.items()):
         _job_parser(jobs, name, job).set_defaults(execute=_run_table_job)
@@ -117,7 +121,9 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--interval", type=float, help="seconds between batches; without it, end with the input"
         )
-        options.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
+        options.add_argument(
+            "--files-per-batch", type=int, help="the most input files in one batch"
+        )
         if "lines" in inspect.signature(job).parameters:
             options.add_argument(
                 "--format",
@@ -178,7 +184,9 @@ def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _run_stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    wanted = [name for name in inspect.signature(args.job).parameters if name in _STREAMED | _STATIC]
+    wanted = [
+        name for name in inspect.signature(args.job).parameters if name in _STREAMED | _STATIC
+    ]
     inputs = {name: _open_input(spark, name, args) for name in wanted}
     args.job(**inputs, run=StreamRun(args.output, args.interval), **_option_values(args))
 

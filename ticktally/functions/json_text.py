@@ -18,16 +18,28 @@ def json_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
 
 
-def parse_whole(text: Column, data_type: str = "variant") -> Column:
-    """The text as a Spark type, or null unless all of it is one well-formed JSON value.
+def is_json(text: Column) -> Column:
+    """Whether all of the text is one well-formed JSON value.
 
-    Spark's parser ignores whatever follows the first value. So the text is parsed as the first
-    member of an object, whose second member must turn out to be the text's own checksum.
+    Spark's parsers ignore whatever follows the first value. So the text is parsed as the first
+    element of an array, whose second element must turn out to be the text's own checksum.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit('{"body":'), text, F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    parsed = F.from_json(sealed, f"body {data_type}, seal long, flawed string", _STRICT)
-    return F.when(parsed["flawed"].isNull() & (parsed["seal"] == seal), parsed["body"])
+    seal = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    return F.try_variant_get(pair, "$[1]", "string").eqNullSafe(seal)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """A struct of string or variant ``fields``, or null unless the text is one JSON object.
+
+    The text is sealed as in ``is_json``. An object inside a variant field must not repeat a name.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    schema = f"pair array<struct<{fields}, _seal string>>, flawed string"
+    parsed = F.from_json(sealed, schema, _STRICT)
+    intact = (F.get(parsed["pair"], 1)["_seal"] == seal) & parsed["flawed"].isNull()
+    return F.when(intact, F.get(parsed["pair"], 0))
 
 
 def is_object(value: Column) -> Column:
@@ -67,6 +79,6 @@ def json_wrap(name: str, text: Column) -> Column:
     The value is spliced in as it stands, so it keeps its type and every digit. Text that is not
     JSON becomes a string, so that one bad reading cannot corrupt a message.
     """
-    is_json = json_number(text).isNotNull() | parse_whole(text).isNotNull()
+    well_formed = json_number(text).isNotNull() | is_json(text)
     spliced = F.concat(F.lit(f'{{"{name}":'), F.translate(text, "\r\n", "  "), F.lit("}"))
-    return F.when(is_json, spliced).otherwise(json_object(text.alias(name)))
+    return F.when(well_formed, spliced).otherwise(json_object(text.alias(name)))

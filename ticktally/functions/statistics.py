@@ -24,7 +24,7 @@ def quantile_position(p: float, count: str) -> str:
 
 
 def moments(value: str) -> list[Column]:
-    """Aggregates: ``count``, ``min``, ``max``, ``mean`` and the sample ``stddev``, 0 for one value."""
+    """Aggregates: count, min, max, mean and the sample deviation, which is 0 for one value."""
     return [
         F.expr(f"count({value}) as count"),
         F.expr(f"min({value}) as min"),
@@ -51,7 +51,8 @@ def unit_histogram(updates: str) -> list[Column]:
 
     Its retained samples are all alike, so their number is all that needs to be kept.
     """
-    figures = {"min": "1L", "max": "1L", "mean": "1D", "stddev": "0D"} | dict.fromkeys(QUANTILES, "1D")
+    figures = {"min": "1L", "max": "1L", "mean": "1D", "stddev": "0D"}
+    figures |= dict.fromkeys(QUANTILES, "1D")
     return [
         F.expr(f"least({updates}, {HISTOGRAM_SIZE}L) as count"),
         *[F.expr(f"if({updates} > 0, {value}, null) as {name}") for name, value in figures.items()],

@@ -13,9 +13,8 @@ LINEAR_ADDRESS_PATTERN = r"\w++(?:[-+.]\w++)*+@\w++(?:-\w++)*+\.\w++(?:[-.]\w++)
 
 def lines_of(body: Column) -> Column:
     """The lines of a text: cut at LF, each without one trailing CR. An empty text has none."""
-    last_ending = (
-        F.when(body.endswith("\r\n"), 2).when(body.endswith("\n") | body.endswith("\r"), 1).otherwise(0)
-    )
+    has_ending = body.endswith("\n") | body.endswith("\r")
+    last_ending = F.when(body.endswith("\r\n"), 2).when(has_ending, 1).otherwise(0)
     joined = F.replace(F.left(body, F.length(body) - last_ending), F.lit("\r\n"), F.lit("\n"))
     return F.when(body != "", F.split(joined, "\n")).otherwise(_no_strings())
 

@@ -78,7 +78,8 @@ def window_apply(
 
     def apply(records: Iterator[tuple]) -> Iterator[tuple]:
         for start, end, total, *key in records:
-            yield from function(key[0] if len(key) == 1 else tuple(key), TimeWindow(start, end), total)
+            key = key[0] if len(key) == 1 else tuple(key)
+            yield from function(key, TimeWindow(start, end), total)
 
     arguments = windows.select("window_start", "window_end", value, *keys)
     return _map_records(arguments, apply, StructType.fromDDL(schema))
@@ -112,7 +113,9 @@ class WindowFolds:
             return (pickle.dumps(state),)
 
         window = F.unix_micros(window_start("ts", self._size)).alias("window_micros")
-        return self._reduce(rows.select(*self.keys, window, value), accumulate, "accumulators binary")
+        return self._reduce(
+            rows.select(*self.keys, window, value), accumulate, "accumulators binary"
+        )
 
     def merged(self, partials: DataFrame) -> DataFrame:
         """One row of accumulators per group, which can be stored and merged again later."""
@@ -146,7 +149,9 @@ class WindowFolds:
         return _map_records(rows.sortWithinPartitions(*self.group), apply, StructType(fields))
 
 
-def instrument(rows: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation | None]:
+def instrument(
+    rows: DataFrame, name: str, **metrics: Column
+) -> tuple[DataFrame, Observation | None]:
     """Attach named aggregates to a step, leaving its rows unchanged.
 
     On a table the figures are in the returned observation once an action has run. On a stream they

@@ -35,9 +35,15 @@ def with_features(windows: DataFrame, samples: DataFrame) -> DataFrame:
     figures = (
         samples.withColumn("latency", F.expr("log1p(greatest(value, 0))"))
         .groupBy("series_id", window_start("ts", WINDOW).alias("slot"))
-        .agg(F.count("*").alias("samples"), F.avg("latency").alias("mean"), F.min("latency").alias("lowest"))
+        .agg(
+            F.count("*").alias("samples"),
+            F.avg("latency").alias("mean"),
+            F.min("latency").alias("lowest"),
+        )
+    )
+    past = (
+        Window.partitionBy("series_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     )
-    past = Window.partitionBy("series_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     history = figures.withColumn("usual", F.avg("mean").over(past))
     slotted = windows.withColumn("slot", window_start("window_start", WINDOW))
     features = [f"coalesce({value}, 0D) as {name}" for name, value in FEATURES.items()]

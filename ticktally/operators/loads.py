@@ -19,7 +19,9 @@ def hourly_extent(rows: DataFrame) -> dict[int, int]:
     return dict(sorted(hours.collect()))
 
 
-def arrival_loads(rows: DataFrame, count: int, after: int | None = None) -> Iterator[tuple[DataFrame, int]]:
+def arrival_loads(
+    rows: DataFrame, count: int, after: int | None = None
+) -> Iterator[tuple[DataFrame, int]]:
     """Cut the rows whose ``seq`` is above ``after`` into ranges; give each with its upper bound."""
     if count < 1:
         raise ValueError(f"there must be at least one load, not {count}")
@@ -45,7 +47,7 @@ class AddressTotals:
 
         Hours may come in any order. An hour that has grown since it was merged adds its new lines.
         """
-        label = hour_label_at(hour)
+        label = str(hour_label_at(hour))
         load = _after(lines, self.table.mark(label)).where(
             f"ts >= timestamp_seconds({hour}) and ts < timestamp_seconds({hour + HOUR}) "
             f"and seq <= {through}"
@@ -96,7 +98,10 @@ class SeriesRegistry:
                 "ts as changed_at",
                 "seq as changed_seq",
                 "action = 'add' as live",
-                *[f"if(action = 'add', {value}, null) as {name}" for name, value in from_add.items()],
+                *[
+                    f"if(action = 'add', {value}, null) as {name}"
+                    for name, value in from_add.items()
+                ],
             )
         )
         marks = None if through is None else {"seq": through}

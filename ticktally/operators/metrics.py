@@ -1,8 +1,8 @@
 """Counters, meters, gauges and histograms over tables of samples.
 
 ``by`` names the columns that identify a series. Samples are ordered by ``(ts, seq)`` and must
-be free of copies and, except for gauges, of nulls. Every operator reduces samples to ticks before it brings a series
-together, so what one task holds of a series is bounded by the time span, not by the traffic.
+be free of copies and, except for gauges, of nulls. Every operator reduces samples before it brings
+a series together, so what one task holds of a series is bounded by time span, not by traffic.
 """
 
 from collections.abc import Mapping, Sequence
@@ -100,10 +100,8 @@ def smoothed_rates(
         {"tick": tick, "_age": F.unix_seconds(tick) - F.unix_seconds(next_tick("ts", step))}
     )
     gains = [
-        F.expr(f"sum(value * exp(-_age / {horizon})) * -expm1(-{step} / {horizon}) / {step}").alias(
-            name
-        )
-        for name, horizon in horizons.items()
+        F.expr(f"sum(value * exp(-_age / {h})) * -expm1(-{step} / {h}) / {step}").alias(name)
+        for name, h in horizons.items()
     ]
     ticks = aged.groupBy(*by, "tick").agg(F.sum("value").alias("increase"), *gains)
     for name, horizon in horizons.items():
@@ -177,7 +175,9 @@ def histogram(
     return histogram_with_samples(rows, by, size).drop("samples")
 
 
-def histogram_with_samples(rows: DataFrame, by: Sequence[str], size: int = HISTOGRAM_SIZE) -> DataFrame:
+def histogram_with_samples(
+    rows: DataFrame, by: Sequence[str], size: int = HISTOGRAM_SIZE
+) -> DataFrame:
     """Each series' last reading, and as ``samples`` the ``(ts, seq, value)`` that it retains."""
     summaries = (
         retained(rows, by, size)

@@ -145,8 +145,9 @@ def scan(
     sliced = _slice(rows, keys, order)
     if sliced is None:
         whole = Window.partitionBy(*keys).orderBy(*order)
-        nothing = F.lit(None)
-        return rows.withColumns({n: c.combine(c.within(whole), nothing) for n, c in columns.items()})
+        return rows.withColumns(
+            {name: each.combine(each.within(whole), F.lit(None)) for name, each in columns.items()}
+        )
 
     carried = {f"_carry_{name}": column for name, column in columns.items()}
     carries = _carries(sliced, keys, order, carried)

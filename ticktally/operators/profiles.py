@@ -51,7 +51,9 @@ def assign_clusters(profiles: DataFrame, clusters: int) -> DataFrame:
 def mean_profiles(assigned: DataFrame) -> DataFrame:
     """Each cluster's number of ``series`` and its ``mean_profile``."""
     mean = vector_to_array(Summarizer.mean(array_to_vector("profile")))
-    return assigned.groupBy("cluster_no").agg(F.count("*").alias("series"), mean.alias("mean_profile"))
+    return assigned.groupBy("cluster_no").agg(
+        F.count("*").alias("series"), mean.alias("mean_profile")
+    )
 
 
 def with_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:

@@ -104,13 +104,13 @@ def reading_spans(
 
     timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), changes)
     order = Window.partitionBy("series_id").orderBy("tick")
-    next_change = F.lead("tick").over(order)
+    before_next_change = shift(F.lead("tick").over(order), -schedule.every)
     spans = (
         spread_by(timeline, ["series_id"])
         .select(
             "series_id",
             F.col("tick").alias("first_tick"),
-            F.least(shift(next_change, -schedule.every), _instant(schedule.last)).alias("last_tick"),
+            F.least(before_next_change, _instant(schedule.last)).alias("last_tick"),
             *[carried.over(order).alias(name) for name, carried in state.items()],
         )
         .select("series_id", "first_tick", "last_tick", "registration.*", *_figures(kinds))
@@ -119,7 +119,9 @@ def reading_spans(
     return spans.drop("action").withColumn("value", value_json(kinds))
 
 
-def each_report(spans: DataFrame, schedule: Schedule, cluster: Column | str | None = None) -> DataFrame:
+def each_report(
+    spans: DataFrame, schedule: Schedule, cluster: Column | str | None = None
+) -> DataFrame:
     """One row per span and ``tick``, with ``cluster``, ``time_stamp`` and the JSON ``message``."""
     rendered = spans.withColumn("cluster", F.lit(cluster).cast("string")).withColumns(
         {"_head": message_head(), "_tail": message_tail()}

@@ -31,7 +31,9 @@ def resolve_reporters(configs: DataFrame) -> tuple[DataFrame, DataFrame]:
         setting(KEY_BY).alias("key_by"),
         _producer_properties().alias("properties"),
     )
-    error = F.format_string(f"reporter %d is refused: it lacks the setting {SERVERS}", "reporter_id")
+    error = F.format_string(
+        f"reporter %d is refused: it lacks the setting {SERVERS}", "reporter_id"
+    )
     return usable, configs.where(~has_servers).select("reporter_id", error.alias("error"))
 
 
@@ -50,6 +52,8 @@ def _producer_properties() -> Column:
     prefixed = F.map_filter(
         "settings", lambda key, value: key.startswith(PROPERTY_PREFIX) & value.isNotNull()
     )
-    given = F.transform_keys(prefixed, lambda key, _: F.substr(key, F.lit(len(PROPERTY_PREFIX) + 1)))
+    given = F.transform_keys(
+        prefixed, lambda key, _: F.substr(key, F.lit(len(PROPERTY_PREFIX) + 1))
+    )
     with_servers = F.map_concat(given, F.create_map(F.lit(SERVERS), setting(SERVERS)))
     return F.when(F.map_contains_key(given, SERVERS), given).otherwise(with_servers)

@@ -62,7 +62,9 @@ def level_segments(
             .drop("cut")
         )
     segments = reduce(DataFrame.union, finished)
-    numbered = scan(segments, ["series_id"], ["first_ts", "first_seq"], segment_no=RunningSum(F.lit(1)))
+    numbered = scan(
+        segments, ["series_id"], ["first_ts", "first_seq"], segment_no=RunningSum(F.lit(1))
+    )
     return numbered.selectExpr(
         "series_id", "int(segment_no) as segment_no", "first_ts", "last_ts", "readings", "level"
     )

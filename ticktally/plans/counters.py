@@ -17,7 +17,8 @@ SMOOTHING_HORIZONS = {"rate_1m": MINUTE, "rate_5m": 5 * MINUTE, "rate_15m": 15 *
 def running_sample_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every sample its series' running sum, in time order."""
     samples = valid_samples(read_table(spark, data_dir, "metric_samples"))
-    return running_sum(samples, ["series_id"], ["ts", "seq"], "value").select("seq", "series_id", "total")
+    summed = running_sum(samples, ["series_id"], ["ts", "seq"], "value")
+    return summed.select("seq", "series_id", "total")
 
 
 def counter_ticks(spark: SparkSession, data_dir: str, *, every: int = 10) -> DataFrame:
@@ -39,8 +40,9 @@ def counter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add up each counter by operator, by job, by host and overall."""
     groups = ["job_id", "operator_name", "host"]
     levels = [["job_id", "operator_name"], ["job_id"], ["host"], []]
-    level = """case when operator_name is not null then 'operator' when job_id is not null then 'job'
-        when host is not null then 'host' else 'all' end as level"""
+    level = """case when operator_name is not null then 'operator'
+        when job_id is not null then 'job' when host is not null then 'host'
+        else 'all' end as level"""
     return (
         _counter_totals(spark, data_dir, *groups)
         .groupingSets([["metric_name", *columns] for columns in levels], "metric_name", *groups)
@@ -50,12 +52,18 @@ def counter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_ratio(
-    spark: SparkSession, data_dir: str, *, received: str = "recordsIn", dropped: str = "recordsDropped"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    received: str = "recordsIn",
+    dropped: str = "recordsDropped",
 ) -> DataFrame:
     """Give the share of received records that each job dropped, per five minutes."""
     name = F.col("metric_name")
     series = read_table(spark, data_dir, "metric_series").where(name.isin(received, dropped))
-    counters = series_of(series, "counter", variable("job_id", ""), (name == dropped).alias("drops"))
+    counters = series_of(
+        series, "counter", variable("job_id", ""), (name == dropped).alias("drops")
+    )
     windows = tumbling(
         valid_samples(read_table(spark, data_dir, "metric_samples"), counters),
         ["job_id"],
@@ -87,6 +95,8 @@ def _samples_of_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame
 def _counter_totals(spark: SparkSession, data_dir: str, *variables: str) -> DataFrame:
     """Every counter's name, variables and ``count``. Missing variables are empty."""
     columns = [variable(name, "") for name in variables]
-    series = series_of(read_table(spark, data_dir, "metric_series"), "counter", "metric_name", *columns)
+    series = series_of(
+        read_table(spark, data_dir, "metric_series"), "counter", "metric_name", *columns
+    )
     counts = counter(_samples_of_kind(spark, data_dir, "counter"), ["series_id"])
     return lookup(series, counts, ["series_id"], "left").fillna({"count": 0})

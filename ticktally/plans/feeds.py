@@ -18,7 +18,9 @@ from ticktally.sources.storage import materialize, output_folder
 from ticktally.sources.tables import read_for_parsing, read_table
 
 
-def arrival_delay_profile(spark: SparkSession, data_dir: str, *, late_ms: int = 30_000) -> DataFrame:
+def arrival_delay_profile(
+    spark: SparkSession, data_dir: str, *, late_ms: int = 30_000
+) -> DataFrame:
     """Measure how late each feed's lines arrive, to choose how long windows should wait."""
     delays = read_table(spark, data_dir, "text_lines").selectExpr(
         "feed_id", "seq", "unix_millis(ts) - unix_millis(sent_at) as delay"
@@ -103,7 +105,9 @@ def feed_metric_messages(
 def _feed_readings(lines: DataFrame) -> DataFrame:
     """Each feed's cumulative figures at the end of every minute in which it sent a line."""
     tokens = tokenize(lines.where("line is not null"), keep_blank=True)
-    words = tumbling(tokens, ["feed_id", "word"], F.sum("n").alias("n"), line_count().alias("lines"))
+    words = tumbling(
+        tokens, ["feed_id", "word"], F.sum("n").alias("n"), line_count().alias("lines")
+    )
     metered = F.expr(f"unix_seconds(tick) - unix_seconds(window_start) <= {METER_SPAN}")
     minutes = (
         words.withColumn("tick", next_tick("window_start", MINUTE))

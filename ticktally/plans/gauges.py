@@ -30,7 +30,10 @@ def gauge_time_weighted_mean(
     """Average each gauge per window, weighing every numeric reading by how long it held."""
     size_ms = size * 1000
     readings = read_table(spark, data_dir, "gauge_samples").select(
-        "series_id", "seq", F.unix_millis("ts").alias("since"), json_number(F.col("value")).alias("value")
+        "series_id",
+        "seq",
+        F.unix_millis("ts").alias("since"),
+        json_number(F.col("value")).alias("value"),
     )
     holds = scan(readings.distinct(), ["series_id"], ["since", "seq"], until=Following("since"))
     windows = each_number(
@@ -40,8 +43,9 @@ def gauge_time_weighted_mean(
         F.col("until") - 1,
         size_ms,
     )
+    held = F.expr(f"least(until, start + {size_ms}) - greatest(since, start)")
     return (
-        windows.withColumn("held", F.expr(f"least(until, start + {size_ms}) - greatest(since, start)"))
+        windows.withColumn("held", held)
         .groupBy("series_id", F.timestamp_millis("start").alias("window_start"))
         .agg(F.expr("sum(held) as covered_ms"), F.expr("sum(value * held) / sum(held) as mean"))
     )
@@ -81,7 +85,9 @@ def gauge_trend_forecast(
     """
     readings = materialize(numeric_readings(read_table(spark, data_dir, "gauge_samples")))
     origin = readings.agg(F.unix_micros(F.min("ts"))).first()[0] or 0
-    points = readings.withColumn("hours", (F.unix_micros("ts") - origin) / (HOUR * MICROS_PER_SECOND))
+    points = readings.withColumn(
+        "hours", (F.unix_micros("ts") - origin) / (HOUR * MICROS_PER_SECOND)
+    )
     fits = (
         points.groupBy("series_id")
         .agg(

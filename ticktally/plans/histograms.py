@@ -21,13 +21,16 @@ QUANTILE_ACCURACY = 10_000
 def histogram_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize each histogram's last 500 samples: count, extremes, mean, deviation, quantiles."""
     readings = histogram(_histogram_samples(spark, data_dir), ["series_id"])
-    return lookup(_histograms(spark, data_dir), readings, ["series_id"], "left").fillna({"count": 0})
+    summaries = lookup(_histograms(spark, data_dir), readings, ["series_id"], "left")
+    return summaries.fillna({"count": 0})
 
 
 def pooled_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give true operator-wide quantiles by pooling the samples that its instances retain."""
     pool = ["job_id", "operator_id", "metric_name"]
-    series = _histograms(spark, data_dir, variable("job_id", ""), variable("operator_id", ""), "metric_name")
+    series = _histograms(
+        spark, data_dir, variable("job_id", ""), variable("operator_id", ""), "metric_name"
+    )
     recent = retained(_histogram_samples(spark, data_dir), ["series_id"])
     pooled = materialize(lookup(recent, series, ["series_id"]).select(*pool, "seq", "age", "value"))
     return (
@@ -46,10 +49,14 @@ def histogram_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count samples in power-of-two buckets per minute, to show how a distribution moves."""
     samples = _histogram_samples(spark, data_dir, "metric_name")
     bucketed = samples.withColumn("bucket", F.expr("if(value < 1, 0, length(bin(value)))"))
-    cells = tumbling(bucketed, ["metric_name", "bucket"], F.count("*").alias("samples"), size=MINUTE)
+    cells = tumbling(
+        bucketed, ["metric_name", "bucket"], F.count("*").alias("samples"), size=MINUTE
+    )
     minute = Window.partitionBy("metric_name", "window_start")
     share = F.sum("samples").over(minute.orderBy("bucket")) / F.sum("samples").over(minute)
-    return cells.select("metric_name", "window_start", "bucket", "samples", share.alias("cumulative_share"))
+    return cells.select(
+        "metric_name", "window_start", "bucket", "samples", share.alias("cumulative_share")
+    )
 
 
 def approx_histogram_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +104,14 @@ def histogram_anomalies(
     return (
         lookup(samples, norms, hour)
         .where(f"abs(value - baseline) > {spreads} * spread")
-        .selectExpr("seq", "series_id", "value", "baseline", "spread", "(value - baseline) / spread as score")
+        .selectExpr(
+            "seq",
+            "series_id",
+            "value",
+            "baseline",
+            "spread",
+            "(value - baseline) / spread as score",
+        )
     )
 
 

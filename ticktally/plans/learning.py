@@ -9,7 +9,12 @@ from ticktally.operators import incidents
 from ticktally.operators.components import with_components
 from ticktally.operators.correlation import correlated_links
 from ticktally.operators.joins import with_group_totals
-from ticktally.operators.profiles import activity_profiles, assign_clusters, mean_profiles, with_distance
+from ticktally.operators.profiles import (
+    activity_profiles,
+    assign_clusters,
+    mean_profiles,
+    with_distance,
+)
 from ticktally.operators.samples import valid_samples
 from ticktally.sinks.files import write_table
 from ticktally.sources.storage import materialize, output_folder
@@ -43,14 +48,16 @@ def series_activity_clusters(
     clusters: int = 6,
     min_samples: int = 100,
 ) -> DataFrame:
-    """Learn typical traffic shapes, write them to ``mean_profiles``, and assign each busy series."""
+    """Learn typical traffic shapes, kept in ``mean_profiles``, and assign each busy series."""
     samples = valid_samples(read_table(spark, data_dir, "metric_samples"))
     profiles, starts = activity_profiles(samples, CURVE_WINDOW, min_samples)
     if starts:
         assigned = assign_clusters(profiles, clusters)
     else:
         assigned = profiles.withColumn("cluster_no", F.lit(0))
-    windows = F.transform(F.lit(starts).cast("array<long>"), lambda start: F.timestamp_seconds(start))
+    windows = F.transform(
+        F.lit(starts).cast("array<long>"), lambda start: F.timestamp_seconds(start)
+    )
     means = write_table(
         mean_profiles(assigned).withColumn("window_starts", windows),
         f"{output_folder(spark, output)}/mean_profiles",

@@ -1,4 +1,4 @@
-"""Lasting tables that grow by merging loads. Run again on the same output, a job adds what is new."""
+"""Lasting tables that grow by merging loads. A rerun on the same output adds what is new."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +13,9 @@ from ticktally.sources.storage import output_folder
 from ticktally.sources.tables import read_table
 
 
-def address_totals_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def address_totals_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the table ``addresses`` up to date by merging in each hour's lines."""
     lines = read_table(spark, data_dir, "text_lines")
     totals = AddressTotals(spark, f"{output_folder(spark, output)}/addresses")

@@ -25,7 +25,7 @@ from ticktally.sources.tables import read_table
 
 
 def classify_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort lifecycle events by kind into ``supported``; those of other types go to ``quarantine``."""
+    """Sort lifecycle events by kind into ``supported``; other types go to ``quarantine``."""
     folder = output_folder(spark, output)
     events = read_table(spark, data_dir, "metric_lifecycle")
     events = events.withColumn("kind", F.when(is_supported(), F.col("type")).otherwise("unknown"))
@@ -49,7 +49,8 @@ def qualify_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each metric's scope variables into labels with safe keys, one row each."""
-    labels = read_table(spark, data_dir, "metric_series").select("series_id", F.inline(label_entries()))
+    series = read_table(spark, data_dir, "metric_series")
+    labels = series.select("series_id", F.inline(label_entries()))
     return labels.select("series_id", "label_key", "label_value", "source_key")
 
 
@@ -69,7 +70,8 @@ def name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("count(*) as group_size"),
         F.expr("if(min(raw) = max(raw), 'same_name', 'cleaning') as cause"),
     )
-    return grouped.where("group_size > 1").select("series_id", "name", "group_id", "group_size", "cause")
+    colliding = grouped.where("group_size > 1")
+    return colliding.select("series_id", "name", "group_id", "group_size", "cause")
 
 
 def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +93,14 @@ def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("min_by(value, struct(-series, value)) as top_value"),
         )
     )
-    return lookup(held.groupBy(key).agg(holders), values, key, "left").fillna({"distinct_values": 0})
+    variables = lookup(held.groupBy(key).agg(holders), values, key, "left")
+    return variables.fillna({"distinct_values": 0})
 
 
 def series_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many series are live each minute, and how many came or went."""
-    events = read_table(spark, data_dir, "metric_lifecycle").withColumn("tick", next_tick("ts", MINUTE))
+    lifecycle = read_table(spark, data_dir, "metric_lifecycle")
+    events = lifecycle.withColumn("tick", next_tick("ts", MINUTE))
     live = F.expr("int(action = 'add')")
     changes = last_events(events, [], by=["series_id", "tick"]).select(
         "tick", (live - F.lag(live, default=0).over(tick_order(["series_id"]))).alias("change")
@@ -112,13 +116,17 @@ def series_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return minutes.select("tick", balance.alias("live"), "appeared", "vanished")
 
 
-def unregistered_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write samples recorded while their series was not registered to ``uncovered``, and say why."""
+def unregistered_samples(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write samples taken while their series was unregistered to ``uncovered``, and say why."""
     lifecycle = registry_events(read_table(spark, data_dir, "metric_lifecycle"))
     events = lifecycle.select("series_id", "ts", "seq", "action").distinct()
     samples = read_table(spark, data_dir, "metric_samples").distinct()
     judged = as_of(samples, events, ["series_id"], F.expr("action = 'add'"), "covered")
-    first_adds = lifecycle.where("action = 'add'").groupBy("series_id").agg(F.min("ts").alias("first_add"))
+    first_adds = (
+        lifecycle.where("action = 'add'").groupBy("series_id").agg(F.min("ts").alias("first_add"))
+    )
     reason = """case when first_add is null then 'never_added'
         when first_add > ts then 'before_add' else 'after_remove' end as reason"""
     uncovered = lookup(judged.where("covered is not true"), first_adds, ["series_id"], "left")
@@ -137,11 +145,16 @@ def idle_series(spark: SparkSession, data_dir: str, *, idle_for: int = 15 * MINU
         inputs.gauges.selectExpr("series_id", "ts", "true")
     )
     last_samples = updates.groupBy("series_id", "is_gauge").agg(F.max("ts").alias("last_sample"))
-    reported = live_series(inputs.lifecycle, ["type", "metric_name"]).where(is_supported())
+    reported = (
+        live_series(inputs.lifecycle, ["type", "metric_name"])
+        .where(is_supported())
+        .withColumn("is_gauge", F.col("type") == "gauge")
+    )
     return (
-        lookup(reported.selectExpr("*", "type = 'gauge' as is_gauge"), last_samples, ["series_id", "is_gauge"], "left")
-        .selectExpr("series_id", "type", "metric_name", "last_sample", "greatest(ts, last_sample) as idle_since")
+        lookup(reported, last_samples, ["series_id", "is_gauge"], "left")
+        .withColumn("idle_since", F.greatest("ts", "last_sample"))
         .where(shift("idle_since", idle_for) < inputs.latest_time().scalar())
+        .select("series_id", "type", "metric_name", "last_sample", "idle_since")
     )
 
 
@@ -152,7 +165,7 @@ def approx_active_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     every = 5 * MINUTE
     inputs = MetricInputs.read(spark, data_dir)
-    updates = inputs.samples.select("series_id", "ts").union(inputs.gauges.select("series_id", "ts"))
+    updates = inputs.samples.drop("value").union(inputs.gauges.drop("value"))
     steps = updates.groupBy(next_tick("ts", every).alias("step")).agg(
         distinct_sketch("series_id").alias("sketch")
     )

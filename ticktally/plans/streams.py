@@ -27,7 +27,9 @@ def email_count_job(spark: SparkSession, data_dir: str, output: str | None = Non
     return counts.count_addresses(lines, _run(spark, output))
 
 
-def parallel_email_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def parallel_email_count_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count addresses on two instances, each with its own reject counter of the same name."""
     lines = stream_table(spark, data_dir, "text_lines")
     return counts.count_addresses_in_parallel(lines, _run(spark, output))
@@ -39,7 +41,9 @@ def email_meter_job(spark: SparkSession, data_dir: str, output: str | None = Non
     return counts.meter_rejects(lines, _run(spark, output))
 
 
-def windowed_word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def windowed_word_count_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Print word totals per 10 seconds of arrival time, with a gauge of the largest so far."""
     lines = stream_table(spark, data_dir, "text_lines")
     return windowed.count_words_in_windows(lines, _run(spark, output))
@@ -51,13 +55,17 @@ def token_histogram_job(spark: SparkSession, data_dir: str, output: str | None =
     return counts.route_tokens(lines, _run(spark, output))
 
 
-def windowed_histogram_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def windowed_histogram_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Watch the 10-second word count through per-window figures and a histogram of lines."""
     lines = stream_table(spark, data_dir, "text_lines")
     return windowed.watch_windows(lines, _run(spark, output))
 
 
-def wall_clock_window_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def wall_clock_window_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count words per 10 seconds of the live clock, and wait for the clock to close the windows."""
     lines = stream_table(spark, data_dir, "text_lines")
     run = StreamRun(output_folder(spark, output), interval=1, until=windowed.wall_clock_is_idle)
@@ -86,7 +94,9 @@ def report_ingest(spark: SparkSession, data_dir: str, output: str | None = None)
     return ingest.ingest_reports(messages, _run(spark, output))
 
 
-def latest_report_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def latest_report_upsert(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep a table with the newest report of every reported metric."""
     messages = stream_table(spark, data_dir, "topic_messages")
     return ingest.keep_latest_reports(messages, _run(spark, output))
@@ -98,25 +108,33 @@ def stream_word_totals(spark: SparkSession, data_dir: str, output: str | None =
     return counts.keep_word_totals(lines, _run(spark, output))
 
 
-def stream_event_time_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_event_time_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Count words per 10 seconds of sender time, setting aside lines that are not on time."""
     lines = stream_table(spark, data_dir, "text_lines")
     return windowed.count_words_by_sender_time(lines, _run(spark, output))
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_feed_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Cut each feed into periods of activity, to see when feeds stall."""
     lines = stream_table(spark, data_dir, "text_lines")
     return windowed.cut_feed_sessions(lines, _run(spark, output))
 
 
-def approx_frequent_words(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def approx_frequent_words(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Find the words that make up a thousandth of all tokens, in bounded memory."""
     lines = stream_table(spark, data_dir, "text_lines")
     return counts.find_frequent_words(lines, _run(spark, output))
 
 
-def stream_counter_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_counter_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep exact counter totals from samples that may be delivered more than once."""
     return readings.keep_counter_totals(*_samples_and_series(spark, data_dir), _run(spark, output))
 
@@ -132,7 +150,9 @@ def stream_gauge_latest(spark: SparkSession, data_dir: str, output: str | None =
     return readings.keep_gauge_readings(gauges, _run(spark, output))
 
 
-def stream_histogram_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_histogram_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep each histogram's statistics while remembering only its last 500 samples."""
     return readings.keep_histograms(*_samples_and_series(spark, data_dir), _run(spark, output))
 
@@ -170,7 +190,10 @@ def _run(spark: SparkSession, output: str | None) -> StreamRun:
 
 
 def _samples_and_series(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [stream_table(spark, data_dir, "metric_samples"), read_table(spark, data_dir, "metric_series")]
+    return [
+        stream_table(spark, data_dir, "metric_samples"),
+        read_table(spark, data_dir, "metric_series"),
+    ]
 
 
 def _reporter_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:

@@ -10,7 +10,13 @@ from ticktally.operators.components import with_components
 from ticktally.operators.hooks import instrument
 from ticktally.operators.joins import with_group_totals
 from ticktally.operators.tokens import email_tokens, line_count, split_lines, split_valid, tokenize
-from ticktally.operators.totals import WINDOW_SECONDS, keyed_sum, running_sum, tumbling, tumbling_sum
+from ticktally.operators.totals import (
+    WINDOW_SECONDS,
+    keyed_sum,
+    running_sum,
+    tumbling,
+    tumbling_sum,
+)
 from ticktally.sinks.files import print_records, write_table
 from ticktally.sources.storage import materialize, output_folder
 from ticktally.sources.tables import read_for_parsing, read_table
@@ -69,8 +75,9 @@ def document_email_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tumbling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count words per 10 seconds of sender time, and how many came after their window ended."""
-    lines = read_for_parsing(spark, data_dir, "text_lines").withColumn("time", F.coalesce("sent_at", "ts"))
-    judged = lines.withColumn("is_late", F.col("ts") >= next_tick("time", WINDOW_SECONDS))
+    lines = read_for_parsing(spark, data_dir, "text_lines")
+    timed = lines.withColumn("time", F.coalesce("sent_at", "ts"))
+    judged = timed.withColumn("is_late", F.col("ts") >= next_tick("time", WINDOW_SECONDS))
     counts = [F.sum("n").alias("total"), F.count_if("is_late").alias("late")]
     return tumbling(tokenize(judged), ["word"], *counts, ts="time")
 
@@ -138,7 +145,11 @@ def approx_distinct_words(
         words = "hll_sketch_estimate(sketch) as words"
         return periods.selectExpr(f"'{grain}' as grain", "window_start", "tokens", words)
 
-    return estimates("minute", minutes).union(estimates("hour", hours)).union(estimates("to_date", to_date))
+    return (
+        estimates("minute", minutes)
+        .union(estimates("hour", hours))
+        .union(estimates("to_date", to_date))
+    )
 
 
 def address_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,9 @@ def reported_counter_increase(
     spark: SparkSession, data_dir: str, *, size: int = 10 * MINUTE
 ) -> DataFrame:
     """Turn reported cumulative counts back into increases per window. A fall is a restart at 0."""
-    counts = reported_figure(read_for_parsing(spark, data_dir, "topic_messages"), "counter", "count")
+    counts = reported_figure(
+        read_for_parsing(spark, data_dir, "topic_messages"), "counter", "count"
+    )
     return (
         scan(materialize(counts), SOURCE, ["time_stamp"], before=Previous("count"))
         .where("before is not null")
@@ -29,7 +31,7 @@ def reported_counter_increase(
 
 
 def cluster_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Align the meter reports of unsynchronized hosts to whole minutes, and add them per cluster."""
+    """Align meter reports of unsynchronized hosts to whole minutes, and add them per cluster."""
     return (
         valid_reports(read_for_parsing(spark, data_dir, "topic_messages"), "meter")
         .where("rate is not null")
@@ -68,13 +70,20 @@ def quantile_alerts(
     spark: SparkSession, data_dir: str, *, limit: float = 50_000, min_reports: int = 3
 ) -> DataFrame:
     """Alert when a reported 99th percentile stays above a limit, and note when it clears."""
-    reports = reported_figure(read_for_parsing(spark, data_dir, "topic_messages"), "histogram", "p99")
+    reports = reported_figure(
+        read_for_parsing(spark, data_dir, "topic_messages"), "histogram", "p99"
+    )
     judged = materialize(reports).withColumn("high", F.col("p99") > limit)
     calm = F.expr("int(not high)")
-    numbered = scan(judged, SOURCE, ["time_stamp"], place=RunningSum(F.lit(1)), calm=RunningSum(calm))
+    numbered = scan(
+        judged, SOURCE, ["time_stamp"], place=RunningSum(F.lit(1)), calm=RunningSum(calm)
+    )
     # Successive reports take turns at the remainders of their place. The earliest with each
     # remainder are a run's first few, so the last of those is found without gathering the run.
-    earliest = [f"min(time_stamp) filter (where pmod(place, {min_reports}) = {turn})" for turn in range(min_reports)]
+    earliest = [
+        f"min(time_stamp) filter (where pmod(place, {min_reports}) = {turn})"
+        for turn in range(min_reports)
+    ]
     return (
         # A run is a stretch of high reports together with the calm one that ends it.
         numbered.groupBy(*SOURCE, (F.col("calm") - calm).alias("run"))

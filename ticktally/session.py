@@ -17,6 +17,12 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "ticktally", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "ticktally", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return (
+        SparkSession.builder.appName(name)
+        .config(map={**SETTINGS, **(settings or {})})
+        .getOrCreate()
+    )

@@ -90,7 +90,9 @@ class BatchLog:
 
     def read_latest(self) -> DataFrame:
         """The rows of the newest batch that an unpartitioned log holds files of."""
-        numbers = sorted((int(name.partition("=")[2]) for name in self._folder.names()), reverse=True)
+        numbers = sorted(
+            (int(name.partition("=")[2]) for name in self._folder.names()), reverse=True
+        )
         return self.read_batch(next((n for n in numbers if self._folder.names(f"batch={n}")), -1))
 
     def _load(self, names: list[str]) -> DataFrame:

@@ -47,9 +47,10 @@ class CommitLog:
 class _StoredTable:
     """A list of data folders under a commit log, as of the moment the table was opened."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, **layout: list[str]):
         self._spark = spark
         self._schema = schema
+        self._layout = {"schema": schema, **layout}
         self._columns = no_rows(spark, schema).columns
         self._data = Folder(spark, f"{path}/data")
         self._log = CommitLog(spark, f"{path}/commits")
@@ -61,7 +62,9 @@ class _StoredTable:
     def has_applied(self, marks: Marks | None) -> bool:
         """Whether the table has reached all these marks. A change that bears them is ignored."""
         reached = self._log.latest.get("marks", {})
-        return bool(marks) and all(name in reached and marks[name] <= reached[name] for name in marks)
+        return bool(marks) and all(
+            name in reached and marks[name] <= reached[name] for name in marks
+        )
 
     @property
     def _folders(self) -> list[str]:
@@ -85,7 +88,7 @@ class _StoredTable:
 
     def _commit(self, folders: list[str], marks: Marks | None) -> None:
         all_marks = {**self._log.latest.get("marks", {}), **(marks or {})}
-        self._log.commit(folders=folders, marks=all_marks)
+        self._log.commit(layout=self._layout, folders=folders, marks=all_marks)
         in_use = {folder.split("/")[0] for entry in self._log.recent for folder in entry["folders"]}
         self._data.drop_own(keep=in_use)
 
@@ -95,7 +98,7 @@ class HourlyTable(_StoredTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, outer: Sequence[str] = ()):
         """``outer`` names further partition columns, which come before the hour."""
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, outer=list(outer))
         self._partition_by = [*outer, "hour"]
 
     def read(self, hours: Callable[[int], bool] | None = None) -> DataFrame:
@@ -132,7 +135,7 @@ class KeyedTable(_StoredTable):
         keys: Sequence[str],
         compact_after: int = 16,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keys=list(keys))
         self._keys = list(keys)
         self._compact_after = compact_after
 
@@ -178,9 +181,20 @@ class KeyedTable(_StoredTable):
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         others = [name for name in changes.columns if name not in self._keys]
-        newest = changes.groupBy(self._keys).agg(F.max_by(F.struct(others), "_version").alias("row"))
+        newest = changes.groupBy(self._keys).agg(
+            F.max_by(F.struct(others), "_version").alias("row")
+        )
         return newest.select(*self._keys, "row.*")
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The last complete state of a table that some job keeps."""
+    layout = CommitLog(spark, f"{path}/commits").latest.get("layout")
+    if layout is None:
+        raise FileNotFoundError(f"nothing has been committed to {path}")
+    table_type = KeyedTable if "keys" in layout else HourlyTable
+    return table_type(spark, path, **layout).read()
+
+
 def _hour_of(folder: str) -> int:
     return int(folder.rpartition("hour=")[2])

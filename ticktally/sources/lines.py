@@ -45,10 +45,11 @@ def read_capture_files(
     )
 
 
-def heartbeat(spark: SparkSession) -> DataFrame:
-    """A stream of one row, without columns, per trigger. It keeps an idle job's clock running."""
-    beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return beats.load().select()
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """Add one row of nulls per trigger, so that a job keeps running while no input arrives."""
+    reader = stream.sparkSession.readStream.format("rate-micro-batch")
+    beats = reader.options(rowsPerBatch=1, numPartitions=1).load()
+    return stream.unionByName(beats.select(), allowMissingColumns=True)
 
 
 def _text_reader(spark: SparkSession, streaming: bool, files_per_batch: int | None):

@@ -31,13 +31,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose text is costly to take apart, dealt over all cores if it has too few splits.
+    """A table whose text is costly to take apart, so that all cores should share the work."""
+    return on_all_cores(read_table(spark, data_dir, name))
 
-    A table of any real size has enough of them, and is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+
+def on_all_cores(source: DataFrame) -> DataFrame:
+    """Deal out a source that has too few splits. One of any real size is not shuffled."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() < cores else source
 
 
 def stream_table(

@@ -7,7 +7,7 @@ from ticktally.functions.clock import next_tick
 from ticktally.functions.naming import LINE_HISTOGRAM, REJECT_COUNTER, REJECT_METER
 from ticktally.functions.statistics import STATISTICS_SCHEMA, unit_histogram
 from ticktally.functions.text import record
-from ticktally.operators.metrics import METER_STEP, counter, meter_readings
+from ticktally.operators.metrics import METER_SPAN, METER_STEP, counter, meter_readings
 from ticktally.operators.tokens import key_by, screen_lines, tokenize
 from ticktally.sinks.files import BatchLog, record_line
 from ticktally.sinks.tables import KeyedTable
@@ -61,9 +61,12 @@ def meter_rejects(lines: DataFrame, run: StreamRun) -> DataFrame:
         with cached(screened):
             counts.advance(_address_tokens(screened), batch_id)
             steps.merge(add_up(screened.withColumn("accepted", F.size("addresses"))), add_up, marks)
-            changed = F.col("tick") >= screened.agg(F.min("tick")).scalar()
-            current = meter_readings(steps.read(), [], "rejected").where("rate > 0")
-            readings.upsert(current.where(changed), marks)
+            first = screened.agg(F.unix_seconds(F.min("tick"))).first()[0]
+        if first is not None:
+            # Steps that are too old to enter a changed rate matter only by their sum.
+            tick = F.expr(f"greatest(tick, timestamp_seconds({first - METER_SPAN}))")
+            current = meter_readings(add_up(steps.read().withColumn("tick", tick)), [], "rejected")
+            readings.upsert(current.where(f"rate > 0 and unix_seconds(tick) >= {first}"), marks)
 
     ticked = lines.select(next_tick("ts", METER_STEP).alias("tick"), "line")
     run.consume(screen_lines(ticked), handle)
@@ -73,13 +76,17 @@ def meter_rejects(lines: DataFrame, run: StreamRun) -> DataFrame:
 def route_tokens(lines: DataFrame, run: StreamRun, *, shards: int = 8) -> DataFrame:
     """Print each token as ``(word,1)`` to its word's shard, while a histogram records each line."""
     spark = lines.sparkSession
-    routed = BatchLog(spark, run.folder("tokens"), "seq long, pos int, word string, n long, shard int")
+    routed = BatchLog(
+        spark, run.folder("tokens"), "seq long, pos int, word string, n long, shard int"
+    )
     records = BatchLog(spark, run.folder("records"), "value string, shard int", ["shard"], "text")
     histogram = BatchLog(spark, run.folder(LINE_HISTOGRAM), STATISTICS_SCHEMA, file_format="json")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed.append(key_by(tokenize(batch), ["word"], shards), batch_id)
-        records.append(routed.read_batch(batch_id).select(record_line(total="n"), "shard"), batch_id)
+        records.append(
+            routed.read_batch(batch_id).select(record_line(total="n"), "shard"), batch_id
+        )
         held = histogram.read_batch(batch_id - 1).select("count")
         updates = counter(held.union(batch.agg(F.count("line"))), [], "count")
         histogram.append(updates.select(unit_histogram("count")), batch_id)
@@ -93,7 +100,9 @@ def keep_word_totals(lines: DataFrame, run: StreamRun) -> DataFrame:
     schema = "word string, total long, last_seen timestamp"
     table = KeyedTable(lines.sparkSession, run.folder("totals"), schema, ["word"])
     totals = (
-        tokenize(lines).groupBy("word").agg(F.sum("n").alias("total"), F.max("ts").alias("last_seen"))
+        tokenize(lines)
+        .groupBy("word")
+        .agg(F.sum("n").alias("total"), F.max("ts").alias("last_seen"))
     )
     run.upsert(totals, table)
     return table.read()
@@ -111,12 +120,13 @@ def find_frequent_words(
     schema = "word string, estimate long, tokens long"
     published = BatchLog(lines.sparkSession, run.folder("frequent"), schema)
     sketch = F.expr(f"approx_top_k(word, {2 * one_in}, {6 * one_in}) as leaders")
-    sketches = (
-        key_by(tokenize(lines), ["word"], shards).groupBy("shard").agg(sketch, F.sum("n").alias("n"))
-    )
+    tokens = key_by(tokenize(lines), ["word"], shards)
+    sketches = tokens.groupBy("shard").agg(sketch, F.sum("n").alias("n"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        together = batch.agg(F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("n").alias("tokens"))
+        together = batch.agg(
+            F.flatten(F.collect_list("leaders")).alias("leaders"), F.sum("n").alias("tokens")
+        )
         words = together.select(F.inline("leaders").alias("word", "estimate"), "tokens")
         published.append(words.where(f"estimate >= tokens / {one_in}"), batch_id)
 
@@ -134,7 +144,9 @@ def _count_addresses(
     counts = RunningCounts(spark, run)
     schema = "name string, instance int, count long"
     published = BatchLog(spark, run.folder(REJECT_COUNTER), schema, file_format="json")
-    zeros = spark.range(0, instances, numPartitions=1).selectExpr("int(id) as instance", "0L as count")
+    zeros = spark.range(0, instances, numPartitions=1).selectExpr(
+        "int(id) as instance", "0L as count"
+    )
 
     def add_up(*parts: DataFrame) -> DataFrame:
         rows = zeros

@@ -61,7 +61,8 @@ class MetricJournal:
         Afterwards ``inputs`` is right for all ticks after ``reported``, and for all that the batch
         changes.
         """
-        earliest, latest = events.selectExpr("unix_seconds(min(ts))", "unix_seconds(max(ts))").first()
+        extent = events.selectExpr("unix_seconds(min(ts))", "unix_seconds(max(ts))")
+        earliest, latest = extent.first()
         if earliest is not None:
             self._events.append(events.withColumn("hour", hour_label("ts")), batch_id)
         if reported is not None:

@@ -58,7 +58,7 @@ def keep_meter_rates(samples: DataFrame, series: DataFrame, run: StreamRun) -> D
 
 
 def keep_gauge_readings(gauges: DataFrame, run: StreamRun) -> DataFrame:
-    """Keep each gauge's last sample, of any value type. An older one that comes later never wins."""
+    """Keep each gauge's last sample, of any value type. A late, older one never wins."""
     schema = "series_id long, ts timestamp, seq long, value string, number double"
     table = KeyedTable(gauges.sparkSession, run.folder("readings"), schema, ["series_id"])
     latest = gauge(gauges, ["series_id"])

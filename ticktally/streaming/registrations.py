@@ -50,20 +50,26 @@ def match_first_samples(
     spark = lifecycle.sparkSession
     schema = "seq long, series_id long, added_at timestamp, first_sample timestamp"
     table = KeyedTable(spark, run.folder("registrations"), schema, ["seq"])
-    filed = BatchLog(spark, run.folder("sample_times"), "series_id long, ts timestamp, hour long", ["hour"])
+    filed = BatchLog(
+        spark, run.folder("sample_times"), "series_id long, ts timestamp, hour long", ["hour"]
+    )
+
+    def filed_for(new_adds: DataFrame, batch_id: int) -> DataFrame:
+        spanned = _slots(new_adds, patience, HOUR).select(hour_label("slot")).distinct()
+        hours = {row[0] for row in spanned.collect()}
+        times = filed.read(lambda hour: int(hour) in hours, numbered=True)
+        return times.where(F.col("batch") < batch_id).select("series_id", "ts")
 
     def handle(events: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
         if table.has_applied(marks):
             return
+        new_adds = events.where("is_add").distinct()
         new_times = events.where("not is_add").select("series_id", "ts")
         filed.append(new_times.withColumn("hour", hour_label("ts")), batch_id)
-        new_adds = events.where("is_add").distinct()
-        spanned = _slots(new_adds, patience, HOUR).select(hour_label("slot")).distinct()
-        hours = {row[0] for row in spanned.collect()}
-        earlier = filed.read(lambda hour: int(hour) in hours, numbered=True).where(F.col("batch") < batch_id)
-        times = new_times.union(earlier.select("series_id", "ts"))
-        stored = table.read().withColumnRenamed("added_at", "ts")
+        times = new_times.union(filed_for(new_adds, batch_id))
+        in_reach = shift("added_at", patience) > new_times.agg(F.min("ts")).scalar()
+        stored = table.read().where(in_reach).withColumnRenamed("added_at", "ts")
         probes = new_adds.unionByName(stored, allowMissingColumns=True)
         with cached(_near(times, probes, patience)) as candidates:
             found = as_of(probes, candidates, ["series_id"], F.col("ts"), "found", forward=True)
@@ -76,7 +82,9 @@ def match_first_samples(
             )
             table.upsert(changed, marks)
 
-    added = lifecycle.where(adds(SAMPLED_KINDS)).selectExpr("seq", "series_id", "ts", "true as is_add")
+    added = lifecycle.where(adds(SAMPLED_KINDS)).selectExpr(
+        "seq", "series_id", "ts", "true as is_add"
+    )
     sampled = samples.where("value is not null").selectExpr("seq", "series_id", "ts", "false")
     run.consume(added.union(sampled), handle)
     return table.read()
@@ -91,5 +99,6 @@ def _near(times: DataFrame, events: DataFrame, patience: int) -> DataFrame:
     """The distinct sample times that share a slot with some event of their series."""
     keys = ["series_id", "slot"]
     waiting = _slots(events, patience, patience).select(keys).distinct()
-    near = lookup(times.withColumn("slot", window_start("ts", patience)), waiting, keys, "left_semi")
+    slotted = times.withColumn("slot", window_start("ts", patience))
+    near = lookup(slotted, waiting, keys, "left_semi")
     return near.select("series_id", "ts").distinct().withColumn("seq", F.lit(0))

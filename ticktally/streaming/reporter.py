@@ -16,7 +16,7 @@ from ticktally.operators.routing import log_refused, resolve_reporters
 from ticktally.sinks.broker import Transport, write_kafka
 from ticktally.sinks.files import BatchLog, write_table
 from ticktally.sinks.tables import CommitLog
-from ticktally.sources.lines import heartbeat
+from ticktally.sources.lines import with_heartbeat
 from ticktally.sources.storage import cached
 from ticktally.streaming.journal import MetricJournal, merge_inputs
 from ticktally.streaming.run import StreamRun
@@ -96,14 +96,16 @@ def publish_metrics(
             return
         schedule = Schedule(now, reporter.reported + every, every)
         spans = reading_spans(reporter.journal.inputs(), schedule)
-        outgoing = reporter.messages(spans, schedule).select("reporter_id", "topic", "key", "message")
+        outgoing = reporter.messages(spans, schedule).select(
+            "reporter_id", "topic", "key", "message"
+        )
         with cached(outgoing):
             for reporter_id, properties in producers:
                 send(outgoing.where(F.col("reporter_id") == reporter_id), properties)
         reporter.progress.commit(reported=now)
 
     events = merge_inputs(MetricInputs(lifecycle, samples, gauges))
-    run.consume(events.unionByName(heartbeat(events.sparkSession), allowMissingColumns=True), handle)
+    run.consume(with_heartbeat(events), handle)
 
 
 class TopicFolders:

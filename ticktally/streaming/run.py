@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -15,6 +15,7 @@ from ticktally.sinks.tables import KeyedTable
 log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, int], None]
+SideStreams = Mapping[str, tuple[DataFrame, BatchHandler]]
 
 # Applied to each stream unless the session sets them. State lives on disk rather than on the heap,
 # and the sessions of a hot key are merged in every task before they are shuffled.
@@ -69,9 +70,18 @@ class StreamRun:
         with _stream_defaults(stream.sparkSession):
             return writer.option("checkpointLocation", self.checkpoint(name)).start()
 
-    def wait(self, *queries: StreamingQuery) -> None:
-        """Wait for the queries to end. If one fails, the others are stopped too."""
+    def consume(
+        self,
+        stream: DataFrame,
+        handle: BatchHandler,
+        mode: str = "append",
+        alongside: SideStreams | None = None,
+    ) -> StreamingQuery:
+        """Run a stream, and any named ones alongside, to the end. If one fails, all are stopped."""
+        queries = [self.start(stream, handle, mode)]
         try:
+            for name, side_stream in (alongside or {}).items():
+                queries.append(self.start(*side_stream, name=name))
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 if self.until and self.until(queries[0]):
                     break
@@ -79,10 +89,7 @@ class StreamRun:
             for query in queries:
                 query.stop()
                 _warn_of_late_rows(query)
-
-    def consume(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> None:
-        """Run one stream to its end."""
-        self.wait(self.start(stream, handle, mode))
+        return queries[0]
 
     def upsert(self, changes: DataFrame, table: KeyedTable, delete: Column | None = None) -> None:
         """Keep ``table`` equal to a streaming aggregate, writing only the rows that change."""
@@ -103,7 +110,7 @@ def upserter(table: KeyedTable, delete: Column | None = None) -> BatchHandler:
 
 
 def drain(batch: DataFrame) -> None:
-    """Read a replayed batch whose output is already there. Spark commits state only as it is read."""
+    """Read a replayed batch that needs no output, since only reading commits its state."""
     batch.write.format("noop").mode("append").save()
 
 

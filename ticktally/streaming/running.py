@@ -63,10 +63,11 @@ def running_sums(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
-        with cached(batch), cached(_continued(keyed_sum(batch, keys, value), stored, keys)) as totals:
-            if stored.has_applied(marks):
-                drain(batch)
-                return
+        if stored.has_applied(marks):
+            drain(batch)
+            return
+        sums = keyed_sum(batch, keys, value)
+        with cached(batch), cached(_continued(sums, stored, keys)) as totals:
             offsets = totals.select(*keys, "before")
             summed = lookup(running_sum(batch, keys, order, value), offsets, keys)
             output.append(summed.withColumn("total", F.expr("before + total")), batch_id)

@@ -15,7 +15,7 @@ from ticktally.operators.joins import lookup
 from ticktally.operators.tokens import line_count, tokenize
 from ticktally.operators.totals import WINDOW_SECONDS, tumbling, tumbling_sum
 from ticktally.sinks.files import BatchLog, record_line, record_log
-from ticktally.sources.lines import heartbeat
+from ticktally.sources.lines import with_heartbeat
 from ticktally.streaming.run import StreamRun
 from ticktally.streaming.windows import emit_windows, session_state
 
@@ -61,7 +61,9 @@ def watch_windows(lines: DataFrame, run: StreamRun, *, size: int = WINDOW_SECOND
 
     def handle(counts: DataFrame, batch_id: int) -> None:
         windows = counts.groupBy("window_start").agg(
-            F.sum("lines").alias("lines"), F.count("word").alias("words"), F.sum("n").alias("tokens")
+            F.sum("lines").alias("lines"),
+            F.count("word").alias("words"),
+            F.sum("n").alias("tokens"),
         )
         opening = _opening(published, batch_id, "count").toDF("window_start", "lines")
         updates = windows.unionByName(opening, allowMissingColumns=True).withColumn(
@@ -99,8 +101,8 @@ def count_words_by_sender_time(
     set_aside = BatchLog(spark, run.folder("set_aside"), judged.schema.toNullable().toDDL())
     on_time = judged.where("reason is null").withWatermark("sent_at", f"{2 * tolerance} seconds")
     counts = tumbling_sum(tokenize(on_time), ["word"], ts="sent_at", size=size)
-    sorting = run.start(judged.where("reason is not null"), set_aside.append, name="set_aside")
-    emit_windows(counts, run, finished.append, alongside=(sorting,))
+    sorting = {"set_aside": (judged.where("reason is not null"), set_aside.append)}
+    emit_windows(counts, run, finished.append, alongside=sorting)
     return finished.read().drop("window_end")
 
 
@@ -112,11 +114,9 @@ def count_words_by_wall_clock(
     Lines are stamped as they are read. Each trigger adds one stamped row without text, which has
     no tokens but moves the watermark on. The run should therefore have an interval.
     """
-    spark = lines.sparkSession
-    finished = BatchLog(spark, run.folder("windows"), WINDOW_SCHEMA)
-    beating = lines.select("line").unionByName(heartbeat(spark), allowMissingColumns=True)
+    finished = BatchLog(lines.sparkSession, run.folder("windows"), WINDOW_SCHEMA)
     stamped, _ = instrument(
-        beating.withColumn("ts", F.current_timestamp()),
+        with_heartbeat(lines.select("line")).withColumn("ts", F.current_timestamp()),
         "arrivals",
         last_line=F.expr("max(if(line is not null, unix_seconds(ts), null))"),
     )
@@ -144,7 +144,9 @@ def cut_feed_sessions(lines: DataFrame, run: StreamRun, *, gap: int = MINUTE) ->
     session = F.session_window("ts", f"{gap * MICROS_PER_SECOND - 1} microseconds")
     sessions = (
         lines.withWatermark("ts", "1 second")
-        .selectExpr("feed_id", "ts", "unix_micros(ts) as micros", "zeroifnull(length(line)) as size")
+        .selectExpr(
+            "feed_id", "ts", "unix_micros(ts) as micros", "zeroifnull(length(line)) as size"
+        )
         .groupBy("feed_id", session)
         .agg(
             F.min("micros").alias("first_ts"),

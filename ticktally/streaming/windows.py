@@ -3,10 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from ticktally.sources.storage import Folder
-from ticktally.streaming.run import BatchHandler, StreamRun
+from ticktally.streaming.run import BatchHandler, SideStreams, StreamRun
 
 
 def tumbling_state(state: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def emit_windows(
     run: StreamRun,
     handle: BatchHandler,
     from_state: Callable[[DataFrame], DataFrame] = tumbling_state,
-    alongside: tuple[StreamingQuery, ...] = (),
+    alongside: SideStreams | None = None,
 ) -> None:
     """Pass each window to ``handle`` once, when it is finished.
 
@@ -34,7 +33,7 @@ def emit_windows(
     Should more input come after all, that batch replaces them and they go on collecting rows. So
     ``handle`` must always replace all output of the batch it is given.
     """
-    run.wait(run.start(windows, handle), *alongside)
+    run.consume(windows, handle, alongside=alongside)
     spark = windows.sparkSession
     committed = Folder(spark, run.checkpoint()).names("commits")
     if run.ends_with_input and committed:

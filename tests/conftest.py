@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -59,3 +60,28 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def _outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, _outcomes):
+    """For a test with a ``job`` parameter: a function that runs ``check(job)``.
+
+    Small jobs leave most cores idle. So the first case checks all the selected jobs, several at a
+    time, and every case then reports the outcome of its own.
+    """
+
+    def run(check) -> None:
+        test = request.function
+        if test not in _outcomes:
+            cases = [item for item in request.session.items if item.function is test]
+            jobs = [case.callspec.params["job"] for case in cases]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                _outcomes[test] = {job: pool.submit(check, job) for job in jobs}
+        _outcomes[test][request.node.callspec.params["job"]].result()
+
+    return run

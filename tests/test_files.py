@@ -74,6 +74,14 @@ def test_written_json_lines_are_the_returned_messages(spark, awkward_tables, tmp
     assert all(list(json.loads(message)) == fields for (message,) in messages)
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, awkward_tables, tmp_path):
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records/notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        text.word_totals(spark, str(awkward_tables), str(tmp_path))
+    assert (tmp_path / "records/notes.txt").read_text() == "keep"
+
+
 def test_unusable_feeds_are_listed(spark, awkward_tables, tmp_path):
     feeds.feed_metric_messages(spark, str(awkward_tables), str(tmp_path))
     assert dict(rows_of(spark.read.parquet(str(tmp_path / "refused_feeds")))) == (

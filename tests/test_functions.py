@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.support import START, at, epoch, frame, rows_of
 from ticktally.functions import clock, json_text, naming, text
-from ticktally.functions.messages import message_head, message_json, message_key, message_tail
+from ticktally.functions.messages import (
+    MESSAGE_FIELDS,
+    message_head,
+    message_json,
+    message_key,
+    message_tail,
+)
 from ticktally.functions.statistics import QUANTILES
 from ticktally.operators.metrics import histogram
 
@@ -174,6 +180,14 @@ def test_histogram_statistics_equal_numpy(spark, samples):
         assert found == pytest.approx(expected)
 
 
+def test_label_key_has_only_the_required_escapes(spark):
+    labels = {"": None, "a": 'q"\\/\n\t\x01\x7f é😀\u2028'}
+    report = frame(spark, [(labels,)], "metric map<string,string>")
+    fields = {name: F.lit("x") for name in MESSAGE_FIELDS if name != "metric"}
+    [(key,)] = rows_of(report.withColumns(fields).select(message_key(F.lit("metric"))))
+    assert key == json.dumps(labels, separators=(",", ":"), ensure_ascii=False)
+
+
 def test_message_and_its_keys(spark):
     schema = (
         "cluster string, type string, name string, host string, time_stamp long, "

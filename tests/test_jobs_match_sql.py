@@ -11,15 +11,18 @@ JOBS = BATCH_JOBS | STREAM_JOBS
 pytestmark = pytest.mark.parametrize("job", JOBS)
 
 
-def test_on_sample_tables(spark, test_data, job):
-    folder = test_data / "sf0.01"
-    assert_matches_sql(job(spark, str(folder)), folder, JOBS[job])
+def matches_sql_on(spark, folder):
+    return lambda job: assert_matches_sql(job(spark, str(folder)), folder, JOBS[job])
 
 
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_tables, settings, job):
+def test_on_sample_tables(spark, test_data, side_by_side, job):
+    side_by_side(matches_sql_on(spark, test_data / "sf0.01"))
+
+
+def test_on_awkward_rows_with_hot_keys_split(spark, awkward_tables, settings, side_by_side, job):
     settings({SLICE_ROWS_SETTING: 7})
-    assert_matches_sql(job(spark, str(awkward_tables)), awkward_tables, JOBS[job])
+    side_by_side(matches_sql_on(spark, awkward_tables))
 
 
-def test_on_empty_tables(spark, empty_tables, job):
-    assert_matches_sql(job(spark, str(empty_tables)), empty_tables, JOBS[job])
+def test_on_empty_tables(spark, empty_tables, side_by_side, job):
+    side_by_side(matches_sql_on(spark, empty_tables))

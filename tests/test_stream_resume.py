@@ -1,5 +1,8 @@
 """Streams give the same final result however they are cut into batches, stopped or crashed."""
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,87 +10,107 @@ from tests import awkward
 from tests.stated_jobs import STREAM_JOBS
 from tests.support import assert_matches_sql, write_tables
 from ticktally.plans import streams, streams_sql
-from ticktally.sinks.tables import CommitLog
+from ticktally.sources.storage import Folder
 from ticktally.streaming.run import StreamRun
 
 STREAMED = ("text_lines", "metric_lifecycle", "metric_samples", "gauge_samples", "topic_messages")
 PARTS = 3
 
+AFTER_OUTPUT = "a batch's output is complete, but Spark has not recorded the batch"
+BEFORE_COMMIT = "a batch's files are written, but no table has committed them"
+
 
 def deliver(folder, part: int):
     """Add the next part of each streamed table. The cuts fall inside windows and sessions."""
-    if part == 0:
-        write_tables(folder, **{n: rows for n, rows in awkward.TABLES.items() if n not in STREAMED})
-    for name in STREAMED:
-        rows = awkward.TABLES[name]
-        write_tables(
-            folder, **{name: rows[len(rows) * part // PARTS : len(rows) * (part + 1) // PARTS]}
-        )
-
-
-def crash_after_each_batch(patch):
-    """Fail once a batch's output is written but before Spark records it, so that it is replayed."""
-    start = StreamRun.start
-
-    def start_doomed(run, stream, handle, *args, **kwargs):
-        def handle_then_fail(batch, batch_id):
-            handle(batch, batch_id)
+    for name, rows in awkward.TABLES.items():
+        if name in STREAMED:
+            start, stop = (len(rows) * cut // PARTS for cut in (part, part + 1))
+            write_tables(folder, **{name: rows[start:stop]})
+        elif part == 0:
+            write_tables(folder, **{name: rows})
+
+
+@pytest.fixture
+def crashes(monkeypatch) -> dict:
+    """Maps an output folder to the point at which the job that writes to it is made to fail."""
+    planned = {}
+    start, publish_text = StreamRun.start, Folder.publish_text
+
+    def pass_point(path: str, point: str) -> None:
+        if any(planned.get(str(folder)) == point for folder in Path(path).parents):
             raise RuntimeError("made-up crash")
 
-        return start(run, stream, handle_then_fail, *args, **kwargs)
+    def start_watched(run, stream, handle, *args, **kwargs):
+        def handle_watched(batch, batch_id):
+            handle(batch, batch_id)
+            pass_point(run.checkpoint(), AFTER_OUTPUT)
 
-    patch.setattr(StreamRun, "start", start_doomed)
+        return start(run, stream, handle_watched, *args, **kwargs)
 
+    def publish_watched(folder, name, text):
+        pass_point(folder.path, BEFORE_COMMIT)
+        publish_text(folder, name, text)
 
-def crash_before_commits(patch):
-    """Fail in the middle of a batch, when its files are written but none is committed."""
+    monkeypatch.setattr(StreamRun, "start", start_watched)
+    monkeypatch.setattr(Folder, "publish_text", publish_watched)
+    return planned
 
-    def fail(log, **changes):
-        raise RuntimeError("made-up crash")
 
-    patch.setattr(CommitLog, "commit", fail)
+@pytest.fixture
+def run_in_parts(spark, tmp_path, crashes):
+    """A function that runs a job on three deliveries and crashes it during the second.
 
+    It returns the folder of the tables, and a function that resumes the job.
+    """
 
-def run_in_parts(spark, tmp_path, job, crash):
-    data, output = tmp_path / "data", str(tmp_path / "output")
-    deliver(data, 0)
-    job(spark, str(data), output)
-    deliver(data, 1)
-    with pytest.MonkeyPatch.context() as patch:
-        crash(patch)
+    def run(job, point):
+        data, output = tmp_path / job.__name__ / "data", str(tmp_path / job.__name__ / "output")
+        resume = partial(job, spark, str(data), output)
+        deliver(data, 0)
+        resume()
+        deliver(data, 1)
+        crashes[output] = point
         with pytest.raises(StreamingQueryException, match="made-up crash"):
-            job(spark, str(data), output)
-    deliver(data, 2)
-    return job(spark, str(data), output), data
+            resume()
+        del crashes[output]
+        deliver(data, 2)
+        return data, resume
+
+    return run
 
 
 @pytest.mark.parametrize("job", STREAM_JOBS)
-def test_replayed_batch_is_neither_lost_nor_repeated(spark, tmp_path, job):
-    result, data = run_in_parts(spark, tmp_path, job, crash_after_each_batch)
-    assert_matches_sql(result, data, STREAM_JOBS[job])
-    without_new_input = job(spark, str(data), str(tmp_path / "output"))
-    assert_matches_sql(without_new_input, data, STREAM_JOBS[job])
+def test_replayed_batch_is_neither_lost_nor_repeated(run_in_parts, side_by_side, job):
+    def check(job):
+        data, resume = run_in_parts(job, AFTER_OUTPUT)
+        assert_matches_sql(resume(), data, STREAM_JOBS[job])
+        without_new_input = resume()
+        assert_matches_sql(without_new_input, data, STREAM_JOBS[job])
+
+    side_by_side(check)
 
 
 @pytest.mark.parametrize(
     "job",
     [
+        streams.metric_reporter_job,
         streams.word_count_job,
         streams.email_meter_job,
         streams.stream_counter_totals,
         streams.stream_first_sample,
-        streams.metric_reporter_job,
     ],
 )
-def test_half_written_batch_is_redone(spark, tmp_path, job):
-    result, data = run_in_parts(spark, tmp_path, job, crash_before_commits)
-    assert_matches_sql(result, data, STREAM_JOBS[job])
+def test_half_written_batch_is_redone(run_in_parts, side_by_side, job):
+    def check(job):
+        data, resume = run_in_parts(job, BEFORE_COMMIT)
+        assert_matches_sql(resume(), data, STREAM_JOBS[job])
+
+    side_by_side(check)
 
 
-def test_equal_words_share_a_shard_across_batches(spark, tmp_path):
-    result, data = run_in_parts(
-        spark, tmp_path, streams.token_histogram_job, crash_after_each_batch
-    )
+def test_equal_words_share_a_shard_across_batches(run_in_parts):
+    data, resume = run_in_parts(streams.token_histogram_job, AFTER_OUTPUT)
+    result = resume()
     assert_matches_sql(result.drop("shard"), data, streams_sql.UNIT_RECORDS)
     routes = result.select("word", "shard").distinct()
     assert routes.count() == routes.select("word").distinct().count()

@@ -21,8 +21,23 @@ def build_session(
     name: str = "ticktally", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """The running session or a new one. Master and resources come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config(map={**SETTINGS, **(settings or {})})
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    spark = builder.getOrCreate()
+    set_if_unset(spark, single_machine_defaults(spark))
+    return spark
+
+
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """On one machine, a shuffle partition per core: each partition of a stream is a state store."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

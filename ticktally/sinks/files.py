@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.functions.text import record
@@ -12,13 +12,13 @@ from ticktally.sources.tables import no_rows
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier run's, and return what was written."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     """Write one line of text per row, in place of an earlier run's."""
-    rows.select(line).write.mode("overwrite").text(path)
+    _replacing(rows.select(line), path).text(path)
 
 
 def print_records(counts: DataFrame, path: str) -> DataFrame:
@@ -107,3 +107,11 @@ class BatchLog:
 def record_log(spark: SparkSession, path: str) -> BatchLog:
     """A text folder to which a stream appends lines made by ``record_line``."""
     return BatchLog(spark, path, "value string", file_format="text")
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier result, but refuses a folder that holds anything else."""
+    for name in Folder(rows.sparkSession, path).names():
+        if not name.startswith("part-") and "=" not in name:
+            raise FileExistsError(f"{path} is not the result of an earlier run: it holds {name}")
+    return rows.write.mode("overwrite")

@@ -21,9 +21,6 @@ from ticktally.sources.storage import cached
 from ticktally.streaming.journal import MetricJournal, merge_inputs
 from ticktally.streaming.run import StreamRun
 
-# Publishing opens one producer per reporter, and holds their settings in the application.
-MAX_PRODUCERS = 1000
-
 
 def report_metrics(
     lifecycle: DataFrame,
@@ -83,9 +80,7 @@ def publish_metrics(
     pause the job sends all ticks since the last delivered one, so each goes out at least once.
     """
     reporter = _Reporter(configs, run, every)
-    producers = reporter.routes.select("reporter_id", "properties").take(MAX_PRODUCERS + 1)
-    if len(producers) > MAX_PRODUCERS:
-        raise ValueError(f"one job publishes for at most {MAX_PRODUCERS} reporters")
+    producers = reporter.routes.select("reporter_id", "properties")
 
     def handle(events: DataFrame, batch_id: int) -> None:
         now = int(clock()) // every * every
@@ -100,7 +95,7 @@ def publish_metrics(
             "reporter_id", "topic", "key", "message"
         )
         with cached(outgoing):
-            for reporter_id, properties in producers:
+            for reporter_id, properties in producers.toLocalIterator():
                 send(outgoing.where(F.col("reporter_id") == reporter_id), properties)
         reporter.progress.commit(reported=now)
 

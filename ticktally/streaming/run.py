@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticktally.session import set_if_unset, single_machine_defaults
 from ticktally.sinks.tables import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -29,6 +31,7 @@ STREAM_DEFAULTS = {
 }
 
 _POLL_SECONDS = 0.2
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -117,14 +120,13 @@ def drain(batch: DataFrame) -> None:
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be restored right after."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        applied = set_if_unset(spark, STREAM_DEFAULTS | single_machine_defaults(spark))
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def _warn_of_late_rows(query: StreamingQuery) -> None:

@@ -8,6 +8,7 @@ from ticktally.plans import streams, streams_sql
 from ticktally.plans.hooks import TOTAL_AND_SPREAD
 from ticktally.sources.tables import read_table, stream_table
 from ticktally.streaming import readings, registrations
+from ticktally.streaming.copies import samples_once
 from ticktally.streaming.run import StreamRun
 from ticktally.streaming.running import running_sums
 
@@ -98,3 +99,11 @@ def test_folds_take_late_rows_into_stored_accumulators(stream, run):
     samples = stream("metric_samples", [(1, 1, at(0), 5), (2, 1, at(30), 1)], [(3, 1, at(9), -2)])
     result = readings.keep_window_folds(samples, run, TOTAL_AND_SPREAD)
     assert_rows(result, [(1, at(0), 3, 7), (1, at(30), 1, 0)])
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(stream, run):
+    flood, seen = [(1, 1, at(0), 5)] * 25_000 + [(2, 1, at(0), 5)], []
+    samples = samples_once(stream("metric_samples", flood))
+    query = run.consume(samples, lambda batch, _: seen.extend(rows_of(batch)))
+    assert seen == flood[-2:]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] <= 2

@@ -11,6 +11,7 @@ from ticktally.sinks.broker import Spool
 from ticktally.sources.storage import output_folder
 from ticktally.sources.tables import read_table, stream_table
 from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
+from ticktally.streaming.copies import samples_once
 from ticktally.streaming.run import StreamRun
 from ticktally.streaming.running import running_sums
 
@@ -174,14 +175,14 @@ def stream_running_sample_sum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append every arriving sample with its series' running sum, in order of arrival."""
-    samples = readings.once(stream_table(spark, data_dir, "metric_samples"))
+    samples = samples_once(stream_table(spark, data_dir, "metric_samples"))
     summed = running_sums(samples, _run(spark, output), ["series_id"], ["seq"], "value")
     return summed.select("seq", "series_id", "total")
 
 
 def stream_window_fold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the Python folds of each series' 10-second windows current, late samples included."""
-    samples = readings.once(stream_table(spark, data_dir, "metric_samples"))
+    samples = samples_once(stream_table(spark, data_dir, "metric_samples"))
     return readings.keep_window_folds(samples, _run(spark, output), TOTAL_AND_SPREAD)
 
 

@@ -16,17 +16,13 @@ from ticktally.operators.joins import lookup
 from ticktally.operators.metrics import METER_SPAN, METER_STEP, gauge, histogram_with_samples
 from ticktally.operators.samples import series_of, valid_samples
 from ticktally.sinks.tables import KeyedTable
+from ticktally.streaming.copies import samples_once
 from ticktally.streaming.run import StreamRun, drain, upserter
 
 # The most series ids that are broadcast, about 32 MB as a hash table.
 BROADCAST_SERIES = 1_000_000
 
 
-def once(samples: DataFrame) -> DataFrame:
-    """Each non-null sample of a stream once, however far apart its copies arrive."""
-    return samples.where("value is not null").dropDuplicates(["seq"])
-
-
 def keep_counter_totals(samples: DataFrame, series: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each counter's exact total, its number of samples and the time of its last."""
     schema = "series_id long, count long, samples long, updated_at timestamp"
@@ -127,4 +123,4 @@ def _keep_sums(
     def handle(changes: DataFrame, batch_id: int) -> None:
         upsert(changes if few else lookup(changes, wanted, ["series_id"], "left_semi"), batch_id)
 
-    run.consume(aggregate(once(samples)), handle, "update")
+    run.consume(aggregate(samples_once(samples)), handle, "update")

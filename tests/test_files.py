@@ -116,6 +116,12 @@ def test_no_job_starts_without_a_source_and_an_output(arguments):
     assert refusal.value.code == 2
 
 
+def test_a_stream_refuses_a_source_that_is_not_there(spark, tmp_path):
+    locations = ["--source", str(tmp_path / "typo"), "--output", str(tmp_path / "out")]
+    with pytest.raises(FileNotFoundError, match="no table text_lines"):
+        cli.main(["stream", "word_count_job", *locations])
+
+
 def test_command_line_streams_text_files(spark, tmp_path):
     (tmp_path / "in").mkdir()
     # The address is made up for the test.

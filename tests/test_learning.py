@@ -101,6 +101,14 @@ def test_one_large_group_gives_the_same_components_in_tiles(spark):
     assert least_reachable(curves, links) == least_reachable(curves, correlated_pairs(curves))
 
 
+def test_series_that_all_move_together_cost_linear_work(spark):
+    points = [(key, "job", step, (key + 1) * step) for key in range(600) for step in range(4)]
+    schema = "series_id long, job string, step long, amount long"
+    links = rows_of(correlated_links(frame(spark, points, schema), "job", 4, 0.8, tile_size=20))
+    assert set(least_reachable(range(600), links).values()) == {0}
+    assert len(links) < 3 * 600
+
+
 def exact_segments(points: list[tuple]) -> list[list[tuple]]:
     """Binary segmentation of ``(ts, seq, value)`` in exact arithmetic."""
     values = [Fraction(point[2]) for point in points]

@@ -59,6 +59,20 @@ def test_scans_equal_a_loop(spark, settings, slice_rows):
     assert_rows(result, expected)
 
 
+def test_neighbours_are_found_across_slices_that_a_key_leaves_empty(spark, settings):
+    settings({SLICE_ROWS_SETTING: 3})
+    # Spark's hash skips nulls, so these two keys share their cuts.
+    rows = [("a", None, seq) for seq in range(1, 40)] + [(None, "a", 0), (None, "a", 40)]
+    result = scan(
+        frame(spark, rows, "one string, other string, seq long"),
+        ["one", "other"],
+        ["seq"],
+        previous=Previous("seq"),
+        following=Following("seq"),
+    )
+    assert_rows(result.where("one is null"), [(None, "a", 0, None, 40), (None, "a", 40, 0, None)])
+
+
 def test_a_hot_key_is_spread_even_when_all_its_rows_share_one_time(spark, settings):
     settings(
         {

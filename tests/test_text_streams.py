@@ -185,3 +185,9 @@ def test_jobs_refuse_senseless_arguments(feed, run):
         StreamRun("")
     with pytest.raises(ValueError, match="at least one instance"):
         counts.count_addresses_in_parallel(feed([]), run, instances=0)
+
+
+def test_a_job_refuses_to_resume_with_another_number_of_shards(feed, run):
+    counts.route_tokens(feed([(0, "a")]), run, shards=2)
+    with pytest.raises(ValueError, match="cannot change"):
+        counts.route_tokens(feed([(1, "a")]), run, shards=3)

@@ -6,8 +6,11 @@ A job's keyword-only parameters become its options, and its docstring becomes it
 import argparse
 import inspect
 import logging
+import signal
+import threading
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -188,7 +191,24 @@ def _run_stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
         name for name in inspect.signature(args.job).parameters if name in _STREAMED | _STATIC
     ]
     inputs = {name: _open_input(spark, name, args) for name in wanted}
-    args.job(**inputs, run=StreamRun(args.output, args.interval), **_option_values(args))
+    with _stop_request() as stop:
+        run = StreamRun(args.output, args.interval, until=lambda query: stop.is_set())
+        args.job(**inputs, run=run, **_option_values(args))
+    if stop.is_set() and run.ends_with_input:
+        raise SystemExit("stopped before the end of the input; run the same command to resume")
+
+
+@contextmanager
+def _stop_request() -> Iterator[threading.Event]:
+    """An event that Ctrl-C or a termination signal sets, in place of ending the process."""
+    stop = threading.Event()
+    numbers = (signal.SIGINT, signal.SIGTERM)
+    handlers = {number: signal.signal(number, lambda *_: stop.set()) for number in numbers}
+    try:
+        yield stop
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
 
 
 def _open_input(spark: SparkSession, name: str, args: argparse.Namespace) -> DataFrame:

@@ -3,6 +3,10 @@
 The answer is exact, yet no row is ever made for a pair of series. A large group is dealt into tiles
 of bounded size. A task multiplies the matrices of two tiles and returns only a spanning forest of
 the links it finds, which is at most one row per series and joins the same components.
+
+First each tile meets only itself and the next, which is linear work and finds the group's *core*,
+its largest component. Members of the core need no further comparison with each other, so only the
+loose series are then tried against all the rest.
 """
 
 from collections.abc import Iterator
@@ -13,7 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticktally.operators.joins import with_group_totals
+from ticktally.operators.components import with_components
+from ticktally.operators.joins import lookup, with_group_totals
+from ticktally.operators.ranges import each_number
+from ticktally.sources.storage import materialize
 
 TILE_SIZE = 2048
 
@@ -35,20 +42,58 @@ def correlated_links(
         .agg(F.expr("collect_list(struct(step, amount)) as curve"))
         .where(f"size(curve) < {length} or array_min(curve.amount) < array_max(curve.amount)")
     )
-    tiled = (
-        with_group_totals(curves, [group], F.ceil(F.count("curve") / tile_size).alias("tiles"))
-        .withColumn("tile", F.pmod(F.xxhash64("series_id"), F.col("tiles")))
-        .withColumn("other", F.expr("explode(sequence(0, tiles - 1))"))
-        .selectExpr(
-            group,
-            "least(tile, other) as left_tile",
-            "greatest(tile, other) as right_tile",
-            "tile <= other as is_left",
-            "tile >= other as is_right",
-            "series_id",
-            "curve",
+    tiles = F.ceil(F.count("curve") / tile_size).alias("tiles")
+    curves = materialize(with_group_totals(curves, [group], tiles))
+    near = _compare(_with_neighbours(curves), group, length, threshold)
+    # With one or two tiles, every tile has now met every other.
+    large = curves.where("tiles > 2")
+    if large.isEmpty():
+        return near
+    near = materialize(near)
+    members = with_components(large, "series_id", near, "component")
+    return near.union(
+        _compare(_loose_with_all(members, group, tile_size), group, length, threshold)
+    )
+
+
+def _with_neighbours(curves: DataFrame) -> DataFrame:
+    """Give each curve a ``tile``, and repeat it for that and each adjacent ``other`` tile."""
+    tiled = curves.withColumn("tile", F.expr("pmod(xxhash64(series_id), tiles)"))
+    first, last = F.expr("greatest(tile - 1, 0)"), F.expr("least(tile + 1, tiles - 1)")
+    return each_number(tiled, "other", first, last)
+
+
+def _loose_with_all(members: DataFrame, group: str, tile_size: int) -> DataFrame:
+    """Tile loose series and the core apart, and let all tiles meet but two of the core."""
+    layouts = (
+        members.groupBy(group, "component")
+        .count()
+        .groupBy(group)
+        .agg(
+            F.expr("max_by(component, struct(count, component)) as core"),
+            F.expr(f"ceil(max(count) / {tile_size}) as core_tiles"),
+            F.expr(f"ceil((sum(count) - max(count)) / {tile_size}) as loose_tiles"),
         )
     )
+    tile = """if(component = core,
+        loose_tiles + pmod(xxhash64(series_id), core_tiles),
+        pmod(xxhash64(series_id), loose_tiles))"""
+    tiled = lookup(members, layouts, [group]).withColumn("tile", F.expr(tile))
+    last = F.expr("loose_tiles + if(component = core, 0, core_tiles) - 1")
+    return each_number(tiled, "other", F.lit(0), last, spread=True)
+
+
+def _compare(meetings: DataFrame, group: str, length: int, threshold: float) -> DataFrame:
+    """The spanning links of every meeting of a ``tile`` with an ``other``."""
+    sides = meetings.selectExpr(
+        group,
+        "least(tile, other) as left_tile",
+        "greatest(tile, other) as right_tile",
+        "tile <= other as is_left",
+        "tile >= other as is_right",
+        "series_id",
+        "curve",
+    )
 
     def link_tiles(tiles: pa.Table) -> pa.Table:
         ids, shapes = tiles["series_id"].to_numpy(), _unit_shapes(tiles["curve"], length)
@@ -58,7 +103,7 @@ def correlated_links(
         ends = np.array(links, dtype=np.int64).reshape(-1, 2)
         return pa.table({"series_id": ends[:, 0], "linked_id": ends[:, 1]})
 
-    tile_pairs = tiled.groupBy(group, "left_tile", "right_tile")
+    tile_pairs = sides.groupBy(group, "left_tile", "right_tile")
     return tile_pairs.applyInArrow(link_tiles, "series_id long, linked_id long")
 
 

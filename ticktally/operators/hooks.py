@@ -8,8 +8,8 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 from itertools import groupby, islice
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -113,9 +113,8 @@ class WindowFolds:
             return (pickle.dumps(state),)
 
         window = F.unix_micros(window_start("ts", self._size)).alias("window_micros")
-        return self._reduce(
-            rows.select(*self.keys, window, value), accumulate, "accumulators binary"
-        )
+        values = rows.select(*self.keys, window, value)
+        return self._reduce(values, accumulate, "accumulators binary")
 
     def merged(self, partials: DataFrame) -> DataFrame:
         """One row of accumulators per group, which can be stored and merged again later."""
@@ -138,12 +137,15 @@ class WindowFolds:
         start = F.timestamp_micros("window_micros").alias("window_start")
         return finished.select(*self.keys, start, *self._folds)
 
-    def _reduce(self, rows: DataFrame, reducer: Callable[[Iterator], tuple], schema: str):
+    def _reduce(
+        self, rows: DataFrame, reducer: Callable[[Iterator], tuple], schema: str
+    ) -> DataFrame:
         """Within each task, replace the last column of each group by what ``reducer`` gives."""
 
         def apply(records: Iterator[tuple]) -> Iterator[tuple]:
-            for group, members in groupby(records, key=lambda values: values[:-1]):
-                yield group + reducer(values[-1] for values in members)
+            last = itemgetter(-1)
+            for group, members in groupby(records, key=itemgetter(slice(-1))):
+                yield group + reducer(map(last, members))
 
         fields = rows.schema.fields[:-1] + StructType.fromDDL(schema).fields
         return _map_records(rows.sortWithinPartitions(*self.group), apply, StructType(fields))
@@ -166,10 +168,10 @@ def instrument(
 
 
 def _merge(folds: list[Fold], states: Iterator[bytes]) -> list:
-    def merge_pair(left: list, right: list) -> list:
-        return [fold.merge(a, b) for fold, a, b in zip(folds, left, right)]
-
-    return reduce(merge_pair, map(pickle.loads, states))
+    merged = pickle.loads(next(states))
+    for state in states:
+        merged = [fold.merge(a, b) for fold, a, b in zip(folds, merged, pickle.loads(state))]
+    return merged
 
 
 def _map_records(
@@ -189,9 +191,13 @@ def _map_records(
 
 
 def _to_python(column: pa.Array) -> list:
-    """The values of a column. Timestamps are slow to convert, so equal ones are converted once."""
-    if not pa.types.is_timestamp(column.type):
-        return column.to_pylist()
-    encoded = column.dictionary_encode(null_encoding="encode")
-    distinct = encoded.dictionary.to_pylist()
-    return [distinct[index] for index in encoded.indices.to_numpy().tolist()]
+    """The values of a column. Common types avoid Arrow's slow conversion of single values."""
+    kind = column.type
+    if pa.types.is_timestamp(kind):
+        encoded = column.dictionary_encode(null_encoding="encode")
+        distinct = encoded.dictionary.to_pylist()
+        return [distinct[index] for index in encoded.indices.to_numpy().tolist()]
+    is_number = pa.types.is_integer(kind) or pa.types.is_floating(kind)
+    if kind in (pa.string(), pa.binary()) or (is_number and not column.null_count):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()

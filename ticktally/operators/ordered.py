@@ -102,7 +102,7 @@ class Latest(Scan):
         return F.coalesce(within, carry)
 
 
-class Previous(Scan):
+class Previous(Latest):
     """The value of the row before, or null for the first."""
 
     def __init__(self, value: Column | str):
@@ -111,13 +111,7 @@ class Previous(Scan):
         self.value = F.struct(self.value.alias("value"))
 
     def within(self, rows):
-        return self.carry(self.value, rows)
-
-    def summary(self, position):
-        return F.max_by(self.value, position)
-
-    def carry(self, summary, slices):
-        return F.lag(summary).over(slices)
+        return F.lag(self.value).over(rows)
 
     def combine(self, within, carry):
         return F.coalesce(within, carry)["value"]
@@ -126,11 +120,14 @@ class Previous(Scan):
 class Following(Previous):
     """The value of the row after, or null for the last."""
 
+    def within(self, rows):
+        return F.lead(self.value).over(rows)
+
     def summary(self, position):
         return F.min_by(self.value, position)
 
     def carry(self, summary, slices):
-        return F.lead(summary).over(slices)
+        return super().carry(summary, slices.orderBy(F.desc("_slice")))
 
 
 def scan(

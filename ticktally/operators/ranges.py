@@ -17,7 +17,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Shuffle rows that are about to multiply over all partitions, by their keys if any.
 
-    Left alone, Spark would judge by their present size and merge them into a few tasks.
+    Left alone, Spark would go by their present size and merge them into a few tasks.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
 

@@ -5,6 +5,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticktally.sources.storage import Folder
+
 _REGISTRATION = (
     "reporter_id long, type string, scope array<string>, metric_name string, "
     "variables map<string,string>"
@@ -45,6 +47,8 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream: its present files, oldest first, and those added later."""
+    if not Folder(spark, data_dir).has(f"{name}.parquet"):
+        raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

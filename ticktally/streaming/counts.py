@@ -76,17 +76,16 @@ def meter_rejects(lines: DataFrame, run: StreamRun) -> DataFrame:
 def route_tokens(lines: DataFrame, run: StreamRun, *, shards: int = 8) -> DataFrame:
     """Print each token as ``(word,1)`` to its word's shard, while a histogram records each line."""
     spark = lines.sparkSession
-    routed = BatchLog(
-        spark, run.folder("tokens"), "seq long, pos int, word string, n long, shard int"
-    )
+    run.pin(spark, shards=shards)
+    schema = "seq long, pos int, word string, n long, shard int"
+    routed = BatchLog(spark, run.folder("tokens"), schema)
     records = BatchLog(spark, run.folder("records"), "value string, shard int", ["shard"], "text")
     histogram = BatchLog(spark, run.folder(LINE_HISTOGRAM), STATISTICS_SCHEMA, file_format="json")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed.append(key_by(tokenize(batch), ["word"], shards), batch_id)
-        records.append(
-            routed.read_batch(batch_id).select(record_line(total="n"), "shard"), batch_id
-        )
+        printed = routed.read_batch(batch_id).select(record_line(total="n"), "shard")
+        records.append(printed, batch_id)
         held = histogram.read_batch(batch_id - 1).select("count")
         updates = counter(held.union(batch.agg(F.count("line"))), [], "count")
         histogram.append(updates.select(unit_histogram("count")), batch_id)
@@ -114,9 +113,10 @@ def find_frequent_words(
     """Keep the list of words that make up at least one in ``one_in`` tokens, in bounded memory.
 
     The state is a fixed number of frequent-items sketches, each for its own share of the words.
-    A sketch overestimates by at most 2.7 tokens in as many as it tracks items, which is here less
+    A sketch of ``m`` items overestimates by at most ``2.7 / m`` of the tokens, which is here less
     than half the threshold. So no frequent word is missed, and none half as frequent is listed.
     """
+    run.pin(lines.sparkSession, one_in=one_in, shards=shards)
     schema = "word string, estimate long, tokens long"
     published = BatchLog(lines.sparkSession, run.folder("frequent"), schema)
     sketch = F.expr(f"approx_top_k(word, {2 * one_in}, {6 * one_in}) as leaders")
@@ -141,6 +141,7 @@ def _count_addresses(
     if instances < 1:
         raise ValueError(f"there must be at least one instance, not {instances}")
     spark = lines.sparkSession
+    run.pin(spark, instances=instances)
     counts = RunningCounts(spark, run)
     schema = "name string, instance int, count long"
     published = BatchLog(spark, run.folder(REJECT_COUNTER), schema, file_format="json")

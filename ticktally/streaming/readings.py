@@ -69,6 +69,7 @@ def keep_histograms(
 
     A copy of a sample is either among those, and is recognized, or too old to matter.
     """
+    run.pin(samples.sparkSession, size=size)
     held = "samples array<struct<ts timestamp, seq long, value long>>"
     schema = f"series_id long, {held}, {STATISTICS_SCHEMA}"
     table = KeyedTable(samples.sparkSession, run.folder("histograms"), schema, ["series_id"])

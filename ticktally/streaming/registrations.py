@@ -48,6 +48,7 @@ def match_first_samples(
     looks into the hours that it spans, and new samples are tried against the stored adds.
     """
     spark = lifecycle.sparkSession
+    run.pin(spark, patience=patience)
     schema = "seq long, series_id long, added_at timestamp, first_sample timestamp"
     table = KeyedTable(spark, run.folder("registrations"), schema, ["seq"])
     filed = BatchLog(

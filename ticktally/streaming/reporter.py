@@ -37,7 +37,7 @@ def report_metrics(
     issues that series' reports again, from the first tick that the row changes.
     """
     reporter = _Reporter(configs, run, every)
-    folders = TopicFolders(lifecycle.sparkSession, run.output, every)
+    folders = TopicFolders(lifecycle.sparkSession, run.output)
 
     def handle(events: DataFrame, batch_id: int) -> None:
         if batch_id <= reporter.progress.latest.get("batch", -1):
@@ -111,11 +111,11 @@ class TopicFolders:
         "rate double, reading string, key string, message string"
     )
 
-    def __init__(self, spark: SparkSession, output: str, every: int = MINUTE):
+    def __init__(self, spark: SparkSession, output: str):
         self._messages = BatchLog(spark, f"{output}/messages", self.SCHEMA, ["topic"])
         schema = "series_id long, since timestamp, through timestamp"
         self._withdrawals = BatchLog(spark, f"{output}/withdrawals", schema)
-        self._every = every
+        self._every = StreamRun(output).pinned(spark)["every"]
 
     def append(self, messages: DataFrame, batch_id: int) -> None:
         self._messages.append(messages, batch_id)
@@ -148,11 +148,10 @@ class _Reporter:
 
     def __init__(self, configs: DataFrame, run: StreamRun, every: int):
         spark = configs.sparkSession
+        if every < 1:
+            raise ValueError(f"the reporting interval must be at least one second, not {every}")
+        run.pin(spark, every=every)
         self.progress = CommitLog(spark, run.folder("progress"))
-        if every < 1 or every != self.progress.latest.get("every", every):
-            raise ValueError("the interval must be positive, and cannot change when a job resumes")
-        if not self.progress.latest:
-            self.progress.commit(every=every)
         self.routes, refused = resolve_reporters(configs)
         log_refused(write_table(refused, run.folder("refused_reporters")))
         self.journal = MetricJournal(spark, run.folder("journal"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ticktally.session import set_if_unset, single_machine_defaults
-from ticktally.sinks.tables import KeyedTable
+from ticktally.sinks.tables import CommitLog, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -39,8 +39,8 @@ class StreamRun:
     """Where a job keeps its results and checkpoint, and how long it runs.
 
     Without an ``interval`` the job processes the input that is there and ends. With one it starts
-    a micro-batch every so many seconds, until it is stopped or ``until(query)`` is true. Running
-    a job again on the same ``output`` resumes it.
+    a micro-batch every so many seconds. Once ``until(query)`` is true, it finishes the batch in
+    hand and stops. Running a job again on the same ``output`` resumes it.
     """
 
     output: str
@@ -55,12 +55,28 @@ class StreamRun:
     def ends_with_input(self) -> bool:
         return self.interval is None
 
+    def should_stop(self, query: StreamingQuery) -> bool:
+        return self.until is not None and self.until(query)
+
     def folder(self, name: str) -> str:
         return f"{self.output}/{name}"
 
     def checkpoint(self, name: str = "main") -> str:
         return self.folder(f"checkpoints/{name}")
 
+    def pin(self, spark: SparkSession, **settings: int) -> None:
+        """Record the settings that shape a job's state, and refuse to resume with other ones."""
+        record = CommitLog(spark, self.folder("settings"))
+        if not record.latest:
+            record.commit(settings=settings)
+        elif record.latest["settings"] != settings:
+            began_with = record.latest["settings"]
+            raise ValueError(f"settings cannot change on resume: the job began with {began_with}")
+
+    def pinned(self, spark: SparkSession) -> dict[str, int]:
+        """The settings that the job began with."""
+        return CommitLog(spark, self.folder("settings")).latest["settings"]
+
     def start(
         self, stream: DataFrame, handle: BatchHandler, mode: str = "append", name: str = "main"
     ) -> StreamingQuery:
@@ -81,12 +97,23 @@ class StreamRun:
         alongside: SideStreams | None = None,
     ) -> StreamingQuery:
         """Run a stream, and any named ones alongside, to the end. If one fails, all are stopped."""
-        queries = [self.start(stream, handle, mode)]
+        between_batches = threading.Event()
+
+        def handle_whole(batch: DataFrame, batch_id: int) -> None:
+            between_batches.clear()
+            try:
+                handle(batch, batch_id)
+            finally:
+                between_batches.set()
+
+        between_batches.set()
+        queries = [self.start(stream, handle_whole, mode)]
         try:
             for name, side_stream in (alongside or {}).items():
                 queries.append(self.start(*side_stream, name=name))
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                if self.until and self.until(queries[0]):
+                if self.should_stop(queries[0]):
+                    between_batches.wait()
                     break
         finally:
             for query in queries:

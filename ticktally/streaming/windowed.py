@@ -31,6 +31,7 @@ def count_words_in_windows(
     it began with, without a time; the very first is 0.
     """
     spark = lines.sparkSession
+    run.pin(spark, size=size)
     finished = BatchLog(spark, run.folder("windows"), WINDOW_SCHEMA)
     records = record_log(spark, run.folder("records"))
     schema = "window_end timestamp, value long"
@@ -56,6 +57,7 @@ def watch_windows(lines: DataFrame, run: StreamRun, *, size: int = WINDOW_SECOND
 
     They come with the statistics, at the window's end, of a histogram that records every line.
     """
+    run.pin(lines.sparkSession, size=size)
     schema = f"window_start timestamp, words long, tokens long, {STATISTICS_SCHEMA}"
     published = BatchLog(lines.sparkSession, run.folder(LINE_HISTOGRAM), schema, file_format="json")
 
@@ -91,6 +93,7 @@ def count_words_by_sender_time(
     trail an earlier such line by twice that at most, which is how long windows wait.
     """
     spark = lines.sparkSession
+    run.pin(spark, size=size, tolerance=tolerance)
     finished = BatchLog(spark, run.folder("windows"), WINDOW_SCHEMA)
     judged = lines.withColumn(
         "reason",
@@ -114,6 +117,7 @@ def count_words_by_wall_clock(
     Lines are stamped as they are read. Each trigger adds one stamped row without text, which has
     no tokens but moves the watermark on. The run should therefore have an interval.
     """
+    run.pin(lines.sparkSession, size=size)
     finished = BatchLog(lines.sparkSession, run.folder("windows"), WINDOW_SCHEMA)
     stamped, _ = instrument(
         with_heartbeat(lines.select("line")).withColumn("ts", F.current_timestamp()),
@@ -138,30 +142,23 @@ def wall_clock_is_idle(query: StreamingQuery, size: int = WINDOW_SECONDS) -> boo
 
 def cut_feed_sessions(lines: DataFrame, run: StreamRun, *, gap: int = MINUTE) -> DataFrame:
     """Append each feed's periods of activity, which end at a silence of ``gap`` seconds or more."""
+    run.pin(lines.sparkSession, gap=gap)
     schema = "feed_id long, first_ts timestamp, last_ts timestamp, line_count long, characters long"
     finished = BatchLog(lines.sparkSession, run.folder("sessions"), schema)
     # Spark joins sessions that merely touch, so a line keeps its session open for a little less.
     session = F.session_window("ts", f"{gap * MICROS_PER_SECOND - 1} microseconds")
     sessions = (
         lines.withWatermark("ts", "1 second")
-        .selectExpr(
-            "feed_id", "ts", "unix_micros(ts) as micros", "zeroifnull(length(line)) as size"
-        )
         .groupBy("feed_id", session)
         .agg(
-            F.min("micros").alias("first_ts"),
-            F.max("micros").alias("last_ts"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
             F.count("*").alias("line_count"),
-            F.sum("size").alias("characters"),
+            F.sum(F.zeroifnull(F.length("line"))).alias("characters"),
         )
         .drop("session_window")
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        times = {name: F.timestamp_micros(name) for name in ("first_ts", "last_ts")}
-        finished.append(batch.withColumns(times), batch_id)
-
-    emit_windows(sessions, run, handle, session_state)
+    emit_windows(sessions, run, finished.append, session_state)
     return finished.read()
 
 

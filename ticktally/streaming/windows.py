@@ -33,9 +33,9 @@ def emit_windows(
     Should more input come after all, that batch replaces them and they go on collecting rows. So
     ``handle`` must always replace all output of the batch it is given.
     """
-    run.consume(windows, handle, alongside=alongside)
+    query = run.consume(windows, handle, alongside=alongside)
     spark = windows.sparkSession
     committed = Folder(spark, run.checkpoint()).names("commits")
-    if run.ends_with_input and committed:
+    if committed and run.ends_with_input and not run.should_stop(query):
         state = spark.read.format("statestore").load(run.checkpoint())
         handle(from_state(state).toDF(*windows.columns), max(map(int, committed)) + 1)

@@ -76,6 +76,12 @@ class MetricJournal:
         """Tables that give the same current readings as all events would."""
         return split_inputs(self._read(self._past.mark("before")))
 
+    def read_batch(self, batch_id: int, extent: tuple[int, int]) -> MetricInputs:
+        """One filed batch, given what ``append`` returned. Each table is read on its own."""
+        first, last = map(hour_label_at, extent)
+        events = self._events.read(lambda hour: first <= int(hour) <= last, numbered=True)
+        return split_inputs(events.where(F.col("batch") == batch_id))
+
     def _read(self, condensed_before: int | None, end: int | None = None) -> DataFrame:
         first = -math.inf if condensed_before is None else hour_label_at(condensed_before)
         beyond = math.inf if end is None else hour_label_at(end)

@@ -61,27 +61,19 @@ def match_first_samples(
         times = filed.read(lambda hour: int(hour) in hours, numbered=True)
         return times.where(F.col("batch") < batch_id).select("series_id", "ts")
 
-    def handle(events: DataFrame, batch_id: int) -> None:
-        marks = {"batch": batch_id}
-        if table.has_applied(marks):
-            return
-        new_adds = events.where("is_add").distinct()
-        new_times = events.where("not is_add").select("series_id", "ts")
-        filed.append(new_times.withColumn("hour", hour_label("ts")), batch_id)
-        times = new_times.union(filed_for(new_adds, batch_id))
+    def match(new_adds: DataFrame, new_times: DataFrame, batch_id: int) -> None:
         in_reach = shift("added_at", patience) > new_times.agg(F.min("ts")).scalar()
         stored = table.read().where(in_reach).withColumnRenamed("added_at", "ts")
-        probes = new_adds.unionByName(stored, allowMissingColumns=True)
-        with cached(_near(times, probes, patience)) as candidates:
-            found = as_of(probes, candidates, ["series_id"], F.col("ts"), "found", forward=True)
-            sooner = F.col("found") < F.least("first_sample", shift("ts", patience))
-            changed = found.where(F.col("is_add") | sooner).select(
-                "seq",
-                "series_id",
-                F.col("ts").alias("added_at"),
-                F.when(sooner, F.col("found")).alias("first_sample"),
-            )
-            table.upsert(changed, marks)
+        with cached(new_adds.unionByName(stored, allowMissingColumns=True)) as probes:
+            times = new_times.union(filed_for(probes.where("is_add"), batch_id))
+            with cached(_near(times, probes, patience)) as candidates:
+                table.upsert(_new_or_sooner(probes, candidates, patience), {"batch": batch_id})
+
+    def handle(events: DataFrame, batch_id: int) -> None:
+        if not table.has_applied({"batch": batch_id}):
+            new_times = events.where("not is_add").select("series_id", "ts")
+            filed.append(new_times.withColumn("hour", hour_label("ts")), batch_id)
+            match(events.where("is_add").distinct(), new_times, batch_id)
 
     added = lifecycle.where(adds(SAMPLED_KINDS)).selectExpr(
         "seq", "series_id", "ts", "true as is_add"
@@ -91,6 +83,18 @@ def match_first_samples(
     return table.read()
 
 
+def _new_or_sooner(probes: DataFrame, times: DataFrame, patience: int) -> DataFrame:
+    """The rows to store: every new add, and each stored one that now has a sooner match."""
+    found = as_of(probes, times, ["series_id"], F.col("ts"), "found", forward=True)
+    sooner = F.col("found") < F.least("first_sample", shift("ts", patience))
+    return found.where(F.col("is_add") | sooner).select(
+        "seq",
+        "series_id",
+        F.col("ts").alias("added_at"),
+        F.when(sooner, F.col("found")).alias("first_sample"),
+    )
+
+
 def _slots(events: DataFrame, patience: int, size: int) -> DataFrame:
     """Repeat each event for every ``slot`` of that size which its waiting time reaches into."""
     return each_tick(events, window_start("ts", size), shift("ts", patience), size, "slot")

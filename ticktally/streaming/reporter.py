@@ -167,7 +167,8 @@ class _Reporter:
         """File a batch and list its adds of unknown type. Returns its extent in time, if any."""
         extent = self.journal.append(events, batch_id, self.reported)
         if extent is not None:
-            self._unknown.append(events.where(F.expr("action = 'add'") & ~is_supported()), batch_id)
+            added = self.journal.read_batch(batch_id, extent).lifecycle.where("action = 'add'")
+            self._unknown.append(added.where(~is_supported()), batch_id)
         return extent
 
     def messages(self, spans: DataFrame, schedule: Schedule) -> DataFrame:

@@ -97,23 +97,19 @@ class StreamRun:
         alongside: SideStreams | None = None,
     ) -> StreamingQuery:
         """Run a stream, and any named ones alongside, to the end. If one fails, all are stopped."""
-        between_batches = threading.Event()
+        handled = threading.Event()
 
-        def handle_whole(batch: DataFrame, batch_id: int) -> None:
-            between_batches.clear()
-            try:
-                handle(batch, batch_id)
-            finally:
-                between_batches.set()
+        def handle_and_tell(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            handled.set()
 
-        between_batches.set()
-        queries = [self.start(stream, handle_whole, mode)]
+        queries = [self.start(stream, handle_and_tell, mode)]
         try:
             for name, side_stream in (alongside or {}).items():
                 queries.append(self.start(*side_stream, name=name))
             while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
                 if self.should_stop(queries[0]):
-                    between_batches.wait()
+                    _await_pause(queries[0], handled)
                     break
         finally:
             for query in queries:
@@ -144,6 +140,14 @@ def drain(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def _await_pause(query: StreamingQuery, handled: threading.Event) -> None:
+    """Wait until the query is idle or has just handled a batch; then a stop cuts off no write."""
+    handled.clear()
+    while query.isActive and query.status["isTriggerActive"]:
+        if handled.wait(_POLL_SECONDS):
+            return
+
+
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be restored right after."""

@@ -20,6 +20,11 @@ class Folder:
         self._fs = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._made: set[str] = set()
 
+    @property
+    def uri(self) -> str:
+        """The full address, by which other libraries find the same folder as Spark does."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self, subfolder: str = ".") -> list[str]:
         """The sorted names in this folder or a subfolder, without Spark's hidden files."""
         if not self.has(subfolder):

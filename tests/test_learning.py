@@ -229,3 +229,13 @@ def test_scores_ignore_held_out_verdicts_and_later_samples(spark, test_data, tmp
     assert [row[3] for row in again if row[2] == first_window] == pytest.approx(
         [row[3] for row in scores if row[2] == first_window]
     )
+
+
+@pytest.mark.parametrize("task_readings", [20, 1000])
+def test_extreme_readings_are_cut_alike_at_any_segment_size(spark, task_readings):
+    levels = [(0.0, 1e160), (0.0, 1e-170), (-1e308, 1e308), (0.0, float("inf"))]
+    rows = [(key, at(n), n, pair[n // 15]) for key, pair in enumerate(levels) for n in range(30)]
+    readings = frame(spark, rows, "series_id long, ts timestamp, seq long, value double")
+    segments = level_segments(readings, task_readings=task_readings)
+    expected = [(key, 15) for key in (0, 0, 1, 1, 2, 2)] + [(3, 30)]
+    assert_rows(segments.select("series_id", "readings"), expected)

@@ -3,9 +3,11 @@
 A segment's cost is its sum of squared deviations from its mean. The cheapest cut is made, the
 earliest on ties, if it brings the cost below a share of what it was; then both sides are tried
 again. Long segments are cut by distributed prefix sums, all of one depth at a time. Once a segment
-is short enough for one task, the rest of its cuts are made there.
+is short enough for one task, the rest of its cuts are made there. Either way, a segment is first
+scaled to run from 0 to 1, so no square overflows; one with an infinite reading is never cut.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -78,15 +80,15 @@ def _describe(readings: DataFrame) -> DataFrame:
         F.count("*").alias("readings"),
         F.avg("value").alias("level"),
         F.min("value").alias("lowest"),
-        F.expr("var_pop(value) * count(*) as cost"),
+        F.expr("max(value) / 2 - min(value) / 2 as half_range"),
     )
 
 
 def _best_cuts(readings: DataFrame, segments: DataFrame, rule: CutRule) -> DataFrame:
     """For each of these segments that is worth cutting, the last position left of the ``cut``."""
-    varying = segments.where("cost > 0 and not isnan(cost)")
-    rows = lookup(readings, varying.select(*_SEGMENT, "readings", "lowest", "cost"), _SEGMENT)
-    height = F.expr("value - lowest")
+    varying = segments.where((F.col("half_range") > 0) & (F.col("half_range") < math.inf))
+    rows = lookup(readings, varying.select(*_SEGMENT, "readings", "lowest", "half_range"), _SEGMENT)
+    height = F.expr("(value / 2 - lowest / 2) / half_range")
     sums = scan(
         rows,
         _SEGMENT,
@@ -94,7 +96,8 @@ def _best_cuts(readings: DataFrame, segments: DataFrame, rule: CutRule) -> DataF
         left=RunningSum(F.lit(1)),
         left_sum=RunningSum(height),
         whole_sum=Total(height),
-    )
+        squares=Total(height * height),
+    ).withColumn("cost", F.expr("squares - whole_sum * whole_sum / readings"))
     saved = "pow(left_sum - left * whole_sum / readings, 2) * readings / left / (readings - left)"
     return (
         sums.where(f"least(left, readings - left) >= {rule.min_readings}")
@@ -142,10 +145,12 @@ def _best_cut(values: np.ndarray, rule: CutRule) -> int:
     count = len(values)
     if count < 2 * rule.min_readings:
         return 0
-    heights = values - values.min()
-    cost = heights.var() * count
-    if not cost > 0:
+    lowest = float(values.min())
+    half_range = float(values.max()) / 2 - lowest / 2
+    if not 0 < half_range < math.inf:
         return 0
+    heights = (values / 2 - lowest / 2) / half_range
+    cost = (heights * heights).sum() - heights.sum() ** 2 / count
     left = np.arange(rule.min_readings, count - rule.min_readings + 1)
     excess = heights.cumsum()[left - 1] - left * heights.sum() / count
     saving = np.round(excess**2 * count / left / (count - left) / cost, DECIMALS)

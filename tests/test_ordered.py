@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
+from ticktally.operators import ordered
 from ticktally.operators.ordered import (
     SLICE_ROWS_SETTING,
     Following,
@@ -133,3 +134,10 @@ def test_ranges_longer_than_a_chunk_have_no_gaps_or_repeats(spark):
     ranges = frame(spark, [(-5, 7 * CHUNK), (4, 4), (9, 8), (None, 3)], "first long, last long")
     numbers = each_number(ranges, "n", F.col("first"), F.col("last"), step=3)
     assert_rows(numbers.select("n"), [(n,) for n in [*range(-5, 7 * CHUNK + 1, 3), 4]])
+
+
+@pytest.mark.parametrize("rows", [20_000, 400_000])
+def test_the_sample_that_places_cuts_does_not_grow_with_the_input(spark, settings, rows):
+    settings({SLICE_ROWS_SETTING: 2})
+    cuts = ordered._cut_points(spark.range(rows).selectExpr("0L as _key", "id as _position"))
+    assert len(cuts["_cuts"][0]) == pytest.approx(ordered.MIN_SLICE_LIMIT, rel=0.25)

@@ -11,11 +11,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ticktally.operators.joins import lookup
 from ticktally.operators.ranges import shuffle_partitions
+from ticktally.sources.storage import cached
 
 # Session setting: keys with fewer rows than about this stay whole.
 SLICE_ROWS_SETTING = "spark.ticktally.minSliceRows"
@@ -208,8 +210,8 @@ def _carries(
 def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
     """Number each row's slice within its key, or return None if no key needs cutting."""
     key_hash, position = F.xxhash64(F.lit(0), *keys), F.struct(*order)
-    cuts = _cut_points(rows.select(key_hash.alias("_key"), position.alias("_position"))).toArrow()
-    if not cuts.num_rows:
+    cuts = _cut_points(rows.select(key_hash.alias("_key"), position.alias("_position")))
+    if not cuts:
         return None
     sliced = (
         rows.withColumns({"_key": key_hash, "_slice": F.lit(0)})
@@ -225,26 +227,31 @@ def _slice(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return sliced.drop("_key", "_cuts")
 
 
-def _cut_points(positions: DataFrame) -> DataFrame:
+def _cut_points(positions: DataFrame) -> pa.Table | None:
     """Per large key, the sorted positions at which slices begin.
 
-    The sample has a fixed upper size, so beyond it slices grow with the data and their number does
-    not: there are at most four per shuffle partition, or ``MIN_SLICE_LIMIT`` if that is more.
+    A sample at a fixed rate stays where it was drawn. It is counted, and thinned to a fixed size
+    before any of it is shuffled. Beyond that size slices grow with the data and their number does
+    not: there are about four per shuffle partition, or ``MIN_SLICE_LIMIT`` if that is more.
     """
     slice_rows = int(positions.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     stride = max(slice_rows // SAMPLES_PER_SLICE, 1)
     per_slice = min(slice_rows, SAMPLES_PER_SLICE)
-    slice_limit = max(4 * shuffle_partitions(positions), MIN_SLICE_LIMIT)
-    sample = (
-        positions.withColumn("_draw", F.xxhash64("_key", "_position"))
-        .where(f"pmod(_draw, {stride}) = 0")
-        .distinct()
-        .orderBy("_draw")
-        .limit(slice_limit * per_slice)
-    )
-    return (
-        sample.selectExpr("*", "row_number() over (partition by _key order by _position) as _rank")
-        .where(f"pmod(_rank, {per_slice}) = 0")
-        .groupBy("_key")
-        .agg(F.expr("sort_array(collect_list(_position)) as _cuts"))
-    )
+    sample_limit = max(4 * shuffle_partitions(positions), MIN_SLICE_LIMIT) * per_slice
+
+    def one_in(rows: int) -> Column:
+        return F.pmod(F.xxhash64("_key", "_position"), F.lit(rows)) == 0
+
+    with cached(positions.where(one_in(stride))) as drawn:
+        count = drawn.agg(F.approx_count_distinct(F.xxhash64("_key", "_position"))).first()[0]
+        if count < per_slice:
+            return None
+        sample = drawn.where(one_in(stride * -(-count // sample_limit))).distinct()
+        rank = F.row_number().over(Window.partitionBy("_key").orderBy("_position"))
+        return (
+            sample.withColumn("_rank", rank)
+            .where(f"pmod(_rank, {per_slice}) = 0")
+            .groupBy("_key")
+            .agg(F.expr("sort_array(collect_list(_position)) as _cuts"))
+            .toArrow()
+        )

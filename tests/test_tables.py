@@ -37,6 +37,20 @@ def test_upserts_and_deletes_equal_a_dict_through_compactions(spark, open_table)
     assert_rows(table.read(matching=frame(spark, [(None, 0), ("k0", 0)], PAIRS)), [(None, 7)])
 
 
+@pytest.mark.parametrize("time", [None, "timestamp_seconds(key * 600)"])
+def test_merges_of_one_key_read_and_compact_only_its_part(spark, tmp_path, time):
+    table = KeyedTable(spark, str(tmp_path), "key long, value long", ["key"], time, compact_after=2)
+    table.upsert(spark.range(40).selectExpr("id as key", "1L as value"))
+    one = frame(spark, [(7, 1)], "key int, value long")
+    before, own = set(table.read().inputFiles()), set(table.read(one).inputFiles())
+    assert len({path.split("/")[-2] for path in own}) == 1 and len(own) < len(before) / 3
+    for _ in range(2):
+        table.merge(one, lambda rows: rows.groupBy("key").agg(F.sum("value").alias("value")))
+    after = set(table.read().inputFiles())
+    assert before - after == own and after - before == set(table.read(one).inputFiles())
+    assert_rows(read_stored(spark, str(tmp_path)), [(key, 1 + 2 * (key == 7)) for key in range(40)])
+
+
 def test_a_table_is_read_by_its_path_alone(spark, open_table, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stored(spark, str(tmp_path))

@@ -7,11 +7,13 @@ which a repeated load is recognized. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.functions.clock import hour_label, hour_label_at
 from ticktally.operators.joins import lookup
 from ticktally.sources.storage import Folder, cached
 from ticktally.sources.tables import no_rows
@@ -21,6 +23,10 @@ Marks = Mapping[str, int]
 # Superseded files stay for this many commits, so that readers in progress can finish.
 RETAINED_COMMITS = 10
 
+# Session setting: the hash buckets of a keyed table. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.ticktally.tableBuckets"
+DEFAULT_BUCKETS = 8
+
 
 class CommitLog:
     """Numbered JSON files, of which the last is in force."""
@@ -47,7 +53,7 @@ class CommitLog:
 class _StoredTable:
     """A list of data folders under a commit log, as of the moment the table was opened."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **layout: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, **layout):
         self._spark = spark
         self._schema = schema
         self._layout = {"schema": schema, **layout}
@@ -103,7 +109,7 @@ class HourlyTable(_StoredTable):
 
     def read(self, hours: Callable[[int], bool] | None = None) -> DataFrame:
         """All rows, or only those of the hour labels for which ``hours`` is true."""
-        folders = [folder for folder in self._folders if not hours or hours(_hour_of(folder))]
+        folders = [folder for folder in self._folders if not hours or hours(_part_of(folder))]
         return self._load(folders, self._schema).select(self._columns)
 
     def replace(
@@ -113,18 +119,20 @@ class HourlyTable(_StoredTable):
         if self.has_applied(marks):
             return
         written = self._write(rows.select(self._columns), self._partition_by)
-        strays = sorted({_hour_of(folder) for folder in written if not hours(_hour_of(folder))})
+        strays = sorted({_part_of(folder) for folder in written if not hours(_part_of(folder))})
         if strays:
             raise ValueError(f"rows lie outside the hours to replace: {strays}")
-        kept = [folder for folder in self._folders if not hours(_hour_of(folder))]
+        kept = [folder for folder in self._folders if not hours(_part_of(folder))]
         self._commit(kept + written, marks)
 
 
 class KeyedTable(_StoredTable):
     """A table with one row per key, changed by upserts. Null keys equal each other.
 
-    An upsert writes only the changed rows, and readers take each key's newest. Once there are
-    ``compact_after`` sets of changes, the next upsert folds them into one.
+    The table is divided into parts: by the hour of ``time``, an SQL expression over the keys, or
+    else by a hash of the keys. An upsert writes only the changed rows, and readers take each key's
+    newest. A part with more than ``compact_after`` sets of changes is folded into one. Parts that
+    hold none of the keys at hand are neither read nor written.
     """
 
     def __init__(
@@ -133,20 +141,29 @@ class KeyedTable(_StoredTable):
         path: str,
         schema: str,
         keys: Sequence[str],
-        compact_after: int = 16,
+        time: str | None = None,
+        compact_after: int = 8,
     ):
-        super().__init__(spark, path, schema, keys=list(keys))
+        super().__init__(spark, path, schema, keys=list(keys), time=time)
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._buckets = self.mark("buckets") or int(
+            spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
+        )
+        typed = [F.col(key).cast(no_rows(spark, schema).schema[key].dataType) for key in keys]
+        self._part = hour_label(time) if time else F.pmod(F.xxhash64(*typed), self._buckets)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose key occurs in ``matching``."""
-        changes = self._changes()
-        if matching is not None:
-            changes = lookup(changes, matching.select(self._keys), self._keys, "left_semi")
-        if len(self._folders) > 1:
-            changes = self._newest(changes)
-        return changes.where("not _deleted").select(self._columns)
+        if matching is None or not self._folders:
+            return self._current(self._folders)
+        parts = {part for (part,) in matching.select(self._part).distinct().collect()}
+        return self._current([one for one in self._folders if _part_of(one) in parts], matching)
+
+    def read_hours(self, instants: Iterable[int]) -> DataFrame:
+        """Of a table divided by time, the hours that hold any of these epoch seconds."""
+        parts = set(map(hour_label_at, instants))
+        return self._current([one for one in self._folders if _part_of(one) in parts])
 
     def upsert(
         self, rows: DataFrame, marks: Marks | None = None, delete: Column | None = None
@@ -157,11 +174,12 @@ class KeyedTable(_StoredTable):
         version = F.lit(self._log.latest.get("version", 0)).cast("long")
         deleted = F.lit(False) if delete is None else delete
         changes = rows.select(*self._columns, version.alias("_version"), deleted.alias("_deleted"))
-        kept = self._folders
-        if len(kept) >= self._compact_after:
-            changes = self._newest(self._changes().unionByName(changes)).where("not _deleted")
-            kept = []
-        self._commit(kept + self._write(changes), marks)
+        folders = self._folders + self._write_parts(changes)
+        sets = Counter(map(_part_of, folders))
+        if crowded := [one for one in folders if sets[_part_of(one)] > self._compact_after]:
+            folded = self._newest(self._changes(crowded)).where("not _deleted")
+            folders = sorted(set(folders) - set(crowded)) + self._write_parts(folded)
+        self._commit(folders, {**(marks or {}), "buckets": self._buckets})
 
     def merge(
         self,
@@ -170,14 +188,25 @@ class KeyedTable(_StoredTable):
         marks: Marks | None = None,
     ) -> None:
         """Upsert what ``combine`` makes of ``rows`` together with the stored rows of their keys."""
-        if not self._folders:
+        if not self._folders or self.has_applied(marks):
             self.upsert(combine(rows), marks)
             return
         with cached(rows):
             self.upsert(combine(rows.unionByName(self.read(rows).select(rows.columns))), marks)
 
-    def _changes(self) -> DataFrame:
-        return self._load(self._folders, f"{self._schema}, _version long, _deleted boolean")
+    def _write_parts(self, changes: DataFrame) -> list[str]:
+        return self._write(changes.withColumn("part", self._part), ["part"])
+
+    def _current(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+        changes = self._changes(folders)
+        if matching is not None:
+            changes = lookup(changes, matching.select(self._keys), self._keys, "left_semi")
+        if len(set(map(_part_of, folders))) < len(folders):
+            changes = self._newest(changes)
+        return changes.where("not _deleted").select(self._columns)
+
+    def _changes(self, folders: list[str]) -> DataFrame:
+        return self._load(folders, f"{self._schema}, _version long, _deleted boolean, part long")
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         others = [name for name in changes.columns if name not in self._keys]
@@ -196,5 +225,5 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return table_type(spark, path, **layout).read()
 
 
-def _hour_of(folder: str) -> int:
-    return int(folder.rpartition("hour=")[2])
+def _part_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -50,7 +50,7 @@ def match_first_samples(
     spark = lifecycle.sparkSession
     run.pin(spark, patience=patience)
     schema = "seq long, series_id long, added_at timestamp, first_sample timestamp"
-    table = KeyedTable(spark, run.folder("registrations"), schema, ["seq"])
+    table = KeyedTable(spark, run.folder("registrations"), schema, ["seq", "added_at"], "added_at")
     filed = BatchLog(
         spark, run.folder("sample_times"), "series_id long, ts timestamp, hour long", ["hour"]
     )
@@ -62,8 +62,10 @@ def match_first_samples(
         return times.where(F.col("batch") < batch_id).select("series_id", "ts")
 
     def match(new_adds: DataFrame, new_times: DataFrame, batch_id: int) -> None:
-        in_reach = shift("added_at", patience) > new_times.agg(F.min("ts")).scalar()
-        stored = table.read().where(in_reach).withColumnRenamed("added_at", "ts")
+        slots = new_times.select(F.unix_seconds(window_start("ts", patience))).distinct().collect()
+        reached = (range(slot - patience, slot + patience) for (slot,) in slots)
+        in_reach = table.read_hours(at for span in reached for at in (*span[::HOUR], span[-1]))
+        stored = in_reach.withColumnRenamed("added_at", "ts")
         with cached(new_adds.unionByName(stored, allowMissingColumns=True)) as probes:
             times = new_times.union(filed_for(probes.where("is_add"), batch_id))
             with cached(_near(times, probes, patience)) as candidates:

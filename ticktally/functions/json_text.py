@@ -1,6 +1,6 @@
 """Strict reading of JSON text, and writing that keeps nulls and value types."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The number grammar of RFC 8259.
@@ -13,6 +13,14 @@ _STRICT = {
 }
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the last member win where an object repeats a name, which is well-formed JSON.
+
+    Spark's variant parser refuses such objects unless the session has this setting.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_number(text: Column) -> Column:
     """The value of a text that is a JSON number. Anything else, quoted numbers too, is null."""
     return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z"), text.try_cast("double"))
@@ -32,7 +40,7 @@ def is_json(text: Column) -> Column:
 def parse_object(text: Column, fields: str) -> Column:
     """A struct of string or variant ``fields``, or null unless the text is one JSON object.
 
-    The text is sealed as in ``is_json``. An object inside a variant field must not repeat a name.
+    The text is sealed as in ``is_json``.
     """
     seal = F.xxhash64(text).cast("string")
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))

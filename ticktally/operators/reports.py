@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticktally.functions.clock import MINUTE, next_tick, shift
+from ticktally.functions.json_text import allow_repeated_names
 from ticktally.functions.messages import KINDS, message_head, message_json, message_tail, value_json
 from ticktally.functions.statistics import STATISTICS
 from ticktally.operators.metrics import METER_SPAN, histogram_at_ticks, last_sample
@@ -96,6 +97,7 @@ def reading_spans(
         changes.append(_sum_changes(_samples_of(inputs, summed), schedule, "meter" in kinds))
         state |= {"total": F.sum("total"), "recent": F.sum("recent")}
     if "gauge" in kinds:
+        allow_repeated_names(inputs.lifecycle.sparkSession)
         changes.append(_gauge_changes(inputs.gauges, schedule))
         state["gauge"] = F.last("gauge", True)
     if "histogram" in kinds:

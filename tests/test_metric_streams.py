@@ -1,11 +1,15 @@
 """What the jobs on sample streams store between batches."""
 
+from statistics import median
+
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, at, rows_of, write_tables
+from tests.support import assert_rows, at, rows_of, write_tables
+from ticktally.operators.hooks import WindowFolds
 from ticktally.operators.ordered import SLICE_ROWS_SETTING
-from ticktally.plans import streams, streams_sql
-from ticktally.plans.hooks import TOTAL_AND_SPREAD
+from ticktally.plans import streams
+from ticktally.plans.hooks import SPREAD, TOTAL, TOTAL_AND_SPREAD
 from ticktally.sources.tables import read_table, stream_table
 from ticktally.streaming import readings, registrations
 from ticktally.streaming.copies import samples_once
@@ -34,12 +38,27 @@ def event(seq, series_id, second, action="add"):
     return seq, series_id, at(second), action, 1, "counter", [], "n", {"<job.name>": "j"}
 
 
-def test_totals_are_the_same_when_series_are_too_many_to_broadcast(
-    spark, awkward_tables, monkeypatch
-):
-    monkeypatch.setattr(readings, "BROADCAST_SERIES", 1)
-    result = streams.stream_counter_totals(spark, str(awkward_tables))
-    assert_matches_sql(result, awkward_tables, streams_sql.CURRENT_COUNTER_TOTALS)
+@pytest.mark.parametrize(
+    "job", [streams.stream_counter_totals, streams.stream_meter_rates, streams.stream_histogram_summary]
+)
+def test_samples_count_even_if_their_series_is_listed_later(spark, tmp_path, side_by_side, job):
+    sums = {
+        streams.stream_counter_totals: ("counter", "count"),
+        streams.stream_meter_rates: ("meter", "rate * 10"),
+        streams.stream_histogram_summary: ("histogram", "mean * count"),
+    }
+
+    def check(job):
+        kind, total = sums[job]
+        data, output = tmp_path / kind, str(tmp_path / kind / "out")
+        write_tables(data, metric_series=[], metric_samples=[(n, n, at(0), 100) for n in (7, 8, 9)])
+        assert job(spark, str(data), output).isEmpty()
+        listed = [(n, 1, kind, [], "m", {}) for n in (7, 8)]
+        write_tables(data, metric_series=listed, metric_samples=[(10, 7, at(1), 5)])
+        result = job(spark, str(data), output).selectExpr("series_id", f"bigint({total})")
+        assert_rows(result.distinct(), [(7, 105), (8, 100)])
+
+    side_by_side(check)
 
 
 def test_histogram_stores_only_its_last_samples_and_only_when_it_changes(
@@ -95,10 +114,28 @@ def test_running_sums_continue_across_batches(stream, run, settings):
     assert rows_of(result.select("seq", "total")) == list(enumerate([5, 1, 3, 1, 7, 4, 8, 5]))
 
 
+def test_running_sums_of_a_hot_series_are_spread_over_all_tasks(stream, run, settings, tmp_path):
+    settings(
+        {
+            SLICE_ROWS_SETTING: 256,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 16,
+        }
+    )
+    rows = [(seq, seq % 2 * (seq % 1000), at(0), 1) for seq in range(40_000)]
+    readings.append_running_sums(stream("metric_samples", rows), run)
+    written = [pq.read_metadata(path).num_rows for path in (tmp_path / "out/rows").rglob("part-*")]
+    assert sum(written) == len(rows) and max(written) <= 3 * median(written)
+
+
 def test_folds_take_late_rows_into_stored_accumulators(stream, run):
     samples = stream("metric_samples", [(1, 1, at(0), 5), (2, 1, at(30), 1)], [(3, 1, at(9), -2)])
     result = readings.keep_window_folds(samples, run, TOTAL_AND_SPREAD)
     assert_rows(result, [(1, at(0), 3, 7), (1, at(30), 1, 0)])
+    for folds, size in (({"total": TOTAL}, 10), ({"total": TOTAL, "spread": SPREAD}, 20)):
+        with pytest.raises(ValueError, match="cannot change"):
+            readings.keep_window_folds(samples, run, WindowFolds(["series_id"], folds, size))
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(stream, run):

@@ -98,6 +98,12 @@ class WindowFolds:
         self._folds = dict(folds)
         self._size = size
 
+    @property
+    def settings(self) -> dict:
+        """What stored accumulators depend on. A fold whose logic changes needs a new name."""
+        folds = [f"{name} {fold.result_type}" for name, fold in self._folds.items()]
+        return {"keys": self.keys, "size": self._size, "folds": folds}
+
     def aggregate(self, rows: DataFrame, value: str = "value") -> DataFrame:
         """The keys, ``window_start`` and one column per fold."""
         return self.results(self.partials(rows, value))

@@ -49,8 +49,9 @@ def meter_rejects(lines: DataFrame, run: StreamRun) -> DataFrame:
     spark = lines.sparkSession
     counts = RunningCounts(spark, run)
     schema = "tick timestamp, rejected long, accepted long"
-    steps = KeyedTable(spark, run.folder("steps"), schema, ["tick"])
-    readings = KeyedTable(spark, run.folder(REJECT_METER), f"{schema}, rate double", ["tick"])
+    steps = KeyedTable(spark, run.folder("steps"), schema, ["tick"], time="tick")
+    schema = f"{schema}, rate double"
+    readings = KeyedTable(spark, run.folder(REJECT_METER), schema, ["tick"], time="tick")
 
     def add_up(rows: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("rejected", "accepted")]
@@ -86,6 +87,7 @@ def route_tokens(lines: DataFrame, run: StreamRun, *, shards: int = 8) -> DataFr
         routed.append(key_by(tokenize(batch), ["word"], shards), batch_id)
         printed = routed.read_batch(batch_id).select(record_line(total="n"), "shard")
         records.append(printed, batch_id)
+        run.echo(printed.drop("shard"))
         held = histogram.read_batch(batch_id - 1).select("count")
         updates = counter(held.union(batch.agg(F.count("line"))), [], "count")
         histogram.append(updates.select(unit_histogram("count")), batch_id)

@@ -2,9 +2,10 @@
 
 Samples may come late, out of order and more than once, with no limit on how far. Sums therefore
 remember every ``seq`` they have counted. Latest values and histograms need no such memory.
-"""
 
-from collections.abc import Callable
+A series may be listed only after its first samples. So the stored tables cover unlisted series too,
+and the type is applied when they are read.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,40 +18,43 @@ from ticktally.operators.metrics import METER_SPAN, METER_STEP, gauge, histogram
 from ticktally.operators.samples import series_of, valid_samples
 from ticktally.sinks.tables import KeyedTable
 from ticktally.streaming.copies import samples_once
-from ticktally.streaming.run import StreamRun, drain, upserter
-
-# The most series ids that are broadcast, about 32 MB as a hash table.
-BROADCAST_SERIES = 1_000_000
+from ticktally.streaming.run import StreamRun, drain
+from ticktally.streaming.running import running_sums
 
 
 def keep_counter_totals(samples: DataFrame, series: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each counter's exact total, its number of samples and the time of its last."""
     schema = "series_id long, count long, samples long, updated_at timestamp"
     table = KeyedTable(samples.sparkSession, run.folder("totals"), schema, ["series_id"])
-
-    def totals(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("series_id").agg(
+    totals = (
+        samples_once(samples)
+        .groupBy("series_id")
+        .agg(
             F.sum("value").alias("count"),
             F.count("*").alias("samples"),
             F.max("ts").alias("updated_at"),
         )
-
-    _keep_sums(samples, series_of(series, "counter"), totals, table, run)
-    return table.read()
+    )
+    run.upsert(totals, table)
+    return _of_kind(table.read(), series, "counter")
 
 
 def keep_meter_rates(samples: DataFrame, series: DataFrame, run: StreamRun) -> DataFrame:
     """Keep each meter's trailing rate per tick. A late sample corrects the ticks it belongs to."""
     schema = "series_id long, tick timestamp, rate double"
-    table = KeyedTable(samples.sparkSession, run.folder("rates"), schema, ["series_id", "tick"])
+    keys = ["series_id", "tick"]
+    table = KeyedTable(samples.sparkSession, run.folder("rates"), schema, keys, time="tick")
+    span = F.window("ts", f"{METER_SPAN} seconds", f"{METER_STEP} seconds")
+    sums = samples_once(samples).groupBy("series_id", span).agg(F.sum("value").alias("events"))
+    rate = f"events / {METER_SPAN} as rate"
+    run.upsert(sums.selectExpr("series_id", "window.end as tick", rate), table)
+    return _of_kind(table.read(), series, "meter")
 
-    def rates(rows: DataFrame) -> DataFrame:
-        span = F.window("ts", f"{METER_SPAN} seconds", f"{METER_STEP} seconds")
-        sums = rows.groupBy("series_id", span).agg(F.sum("value").alias("events"))
-        return sums.selectExpr("series_id", "window.end as tick", f"events / {METER_SPAN} as rate")
 
-    _keep_sums(samples, series_of(series, "meter"), rates, table, run)
-    return table.read()
+def append_running_sums(samples: DataFrame, run: StreamRun) -> DataFrame:
+    """Append every arriving sample with its series' running sum, in order of arrival."""
+    summed = running_sums(samples_once(samples), run, ["series_id"], ["seq"], "value")
+    return summed.select("seq", "series_id", "total")
 
 
 def keep_gauge_readings(gauges: DataFrame, run: StreamRun) -> DataFrame:
@@ -73,25 +77,28 @@ def keep_histograms(
     held = "samples array<struct<ts timestamp, seq long, value long>>"
     schema = f"series_id long, {held}, {STATISTICS_SCHEMA}"
     table = KeyedTable(samples.sparkSession, run.folder("histograms"), schema, ["series_id"])
-    histograms = series_of(series, "histogram")
+    others = series.where("type != 'histogram'").select("series_id")
 
     def combine(parts: DataFrame) -> DataFrame:
         pooled = parts.repartition("series_id").select("series_id", F.inline("samples"))
         return histogram_with_samples(pooled.distinct(), ["series_id"], size)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = histogram_with_samples(valid_samples(batch, histograms), ["series_id"], size)
+        eligible = valid_samples(lookup(batch, others, ["series_id"], "left_anti"))
+        arrived = histogram_with_samples(eligible, ["series_id"], size)
         table.merge(arrived.select("series_id", "samples"), combine, {"batch": batch_id})
 
     run.consume(samples, handle)
-    return table.read().drop("samples")
+    return _of_kind(table.read().drop("samples"), series, "histogram")
 
 
 def keep_window_folds(rows: DataFrame, run: StreamRun, folds: WindowFolds) -> DataFrame:
     """Run a caller's folds on a stream. Accumulators are stored, so late rows still count."""
+    run.pin(rows.sparkSession, **folds.settings)
     keys = rows.select(folds.keys).schema.toNullable().toDDL()
     schema = f"{keys}, window_micros long, accumulators binary"
-    table = KeyedTable(rows.sparkSession, run.folder("accumulators"), schema, folds.group)
+    start = "timestamp_micros(window_micros)"
+    table = KeyedTable(rows.sparkSession, run.folder("accumulators"), schema, folds.group, start)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marks = {"batch": batch_id}
@@ -104,24 +111,5 @@ def keep_window_folds(rows: DataFrame, run: StreamRun, folds: WindowFolds) -> Da
     return folds.results(table.read())
 
 
-def _keep_sums(
-    samples: DataFrame,
-    wanted: DataFrame,
-    aggregate: Callable[[DataFrame], DataFrame],
-    table: KeyedTable,
-    run: StreamRun,
-) -> None:
-    """Upsert an aggregate of the distinct non-null samples of the ``wanted`` series.
-
-    Spark cannot split a skewed join inside a stateful stream. So unless the wanted series are few
-    enough to broadcast, all series are aggregated and the results are filtered instead.
-    """
-    upsert = upserter(table)
-    few = wanted.count() <= BROADCAST_SERIES
-    if few:
-        samples = samples.join(F.broadcast(wanted), "series_id", "left_semi")
-
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        upsert(changes if few else lookup(changes, wanted, ["series_id"], "left_semi"), batch_id)
-
-    run.consume(aggregate(samples_once(samples)), handle, "update")
+def _of_kind(rows: DataFrame, series: DataFrame, kind: str) -> DataFrame:
+    return lookup(rows, series_of(series, kind), ["series_id"], "left_semi")

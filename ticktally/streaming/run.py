@@ -40,12 +40,14 @@ class StreamRun:
 
     Without an ``interval`` the job processes the input that is there and ends. With one it starts
     a micro-batch every so many seconds. Once ``until(query)`` is true, it finishes the batch in
-    hand and stops. Running a job again on the same ``output`` resumes it.
+    hand and stops. Running a job again on the same ``output`` resumes it. With ``console``, jobs
+    that print records show them on standard output too, which suits small runs by hand.
     """
 
     output: str
     interval: float | None = None
     until: Callable[[StreamingQuery], bool] | None = None
+    console: bool = False
 
     def __post_init__(self):
         if not self.output:
@@ -58,13 +60,19 @@ class StreamRun:
     def should_stop(self, query: StreamingQuery) -> bool:
         return self.until is not None and self.until(query)
 
+    def echo(self, lines: DataFrame) -> None:
+        """Show a column of text on the console, if the run has one."""
+        if self.console:
+            for (line,) in lines.toLocalIterator():
+                print(line, flush=True)
+
     def folder(self, name: str) -> str:
         return f"{self.output}/{name}"
 
     def checkpoint(self, name: str = "main") -> str:
         return self.folder(f"checkpoints/{name}")
 
-    def pin(self, spark: SparkSession, **settings: int) -> None:
+    def pin(self, spark: SparkSession, **settings: int | list[str]) -> None:
         """Record the settings that shape a job's state, and refuse to resume with other ones."""
         record = CommitLog(spark, self.folder("settings"))
         if not record.latest:
@@ -73,7 +81,7 @@ class StreamRun:
             began_with = record.latest["settings"]
             raise ValueError(f"settings cannot change on resume: the job began with {began_with}")
 
-    def pinned(self, spark: SparkSession) -> dict[str, int]:
+    def pinned(self, spark: SparkSession) -> dict:
         """The settings that the job began with."""
         return CommitLog(spark, self.folder("settings")).latest["settings"]
 
@@ -119,20 +127,15 @@ class StreamRun:
 
     def upsert(self, changes: DataFrame, table: KeyedTable, delete: Column | None = None) -> None:
         """Keep ``table`` equal to a streaming aggregate, writing only the rows that change."""
-        self.consume(changes, upserter(table, delete), "update")
-
 
-def upserter(table: KeyedTable, delete: Column | None = None) -> BatchHandler:
-    """A handler that applies each micro-batch of changed rows to ``table`` once."""
-
-    def handle(changes: DataFrame, batch_id: int) -> None:
-        marks = {"batch": batch_id}
-        if table.has_applied(marks):
-            drain(changes)
-        else:
-            table.upsert(changes, marks, delete)
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            marks = {"batch": batch_id}
+            if table.has_applied(marks):
+                drain(batch)
+            else:
+                table.upsert(batch, marks, delete)
 
-    return handle
+        self.consume(changes, handle, "update")
 
 
 def drain(batch: DataFrame) -> None:

@@ -25,6 +25,7 @@ class RunningCounts:
     def __init__(self, spark: SparkSession, run: StreamRun):
         self.totals = KeyedTable(spark, run.folder("totals"), "word string, total long", ["word"])
         self._records = record_log(spark, run.folder("records"))
+        self._run = run
 
     def advance(self, tokens: DataFrame, batch_id: int) -> None:
         """Count a batch of ``word`` and ``n``.
@@ -41,6 +42,7 @@ class RunningCounts:
         ):
             each = each_number(totals, "total", F.col("before") + 1, F.col("total"), spread=True)
             self._records.append(each.select(record_line()), batch_id)
+            self._run.echo(each.select(record_line()))
             # Totals go last: until they are committed, a replay prints the same records again.
             self.totals.upsert(totals, marks)
 
@@ -68,9 +70,13 @@ def running_sums(
             return
         sums = keyed_sum(batch, keys, value)
         with cached(batch), cached(_continued(sums, stored, keys)) as totals:
-            offsets = totals.select(*keys, "before")
-            summed = lookup(running_sum(batch, keys, order, value), offsets, keys)
-            output.append(summed.withColumn("total", F.expr("before + total")), batch_id)
+            # Each key's earlier total leads its rows as a row of its own. Joining it to them
+            # instead would bring a hot key together again.
+            seeds = totals.selectExpr(*keys, "before as _amount", "false as _arrived")
+            arrived = batch.withColumns({"_amount": F.col(value), "_arrived": F.lit(True)})
+            together = arrived.unionByName(seeds, allowMissingColumns=True)
+            summed = running_sum(together, keys, ["_arrived", *order], "_amount")
+            output.append(summed.where("_arrived"), batch_id)
             stored.upsert(totals, marks)
 
     run.consume(rows, handle)

@@ -7,7 +7,16 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, rows_of, run_sql, text_lines, write_tables
+from tests import awkward
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    rows_of,
+    run_sql,
+    text_lines,
+    write_tables,
+)
 from ticktally.functions.statistics import QUANTILES
 from ticktally.plans import streams, streams_sql
 from ticktally.sources.lines import read_lines
@@ -86,7 +95,7 @@ def test_windows_are_printed_once_and_the_gauge_starts_at_zero(feed, run, tmp_pa
     lines = feed([(0, "a")], [(9, "a"), (10, "a"), (12, "b")], [(31, "a")], [(45, "b b b")])
     windowed.count_words_in_windows(lines, run)
     assert text_lines(tmp_path / "out/records") == ["(a,1)", "(a,1)", "(a,2)", "(b,1)", "(b,3)"]
-    assert published(tmp_path / "out/maxWindowSize/batch=0") == [{"value": 0}]
+    assert published(tmp_path / "out/maxWindowSize/batch=-1") == [{"value": 0}]
     timed = [row for row in published(tmp_path / "out/maxWindowSize") if "window_end" in row]
     assert [row["value"] for row in timed] == [2, 2, 2, 3]
 
@@ -98,9 +107,24 @@ def test_window_closed_by_the_end_of_input_reopens_for_more(feed, run, tmp_path)
     assert text_lines(tmp_path / "out/records") == ["(a,2)"]
 
 
-def test_arrival_times_that_go_backwards_are_reported(feed, run, caplog):
-    windowed.count_words_in_windows(feed([(0, "a")], [(31, "a")], [(45, "b")], [(1, "a")]), run)
-    assert "out of order" in caplog.text
+@pytest.mark.parametrize("first", [0, 1])
+def test_files_in_any_order_give_the_windows_of_one_batch(spark, run, tmp_path, first):
+    for parity in (first, 1 - first):
+        rows = [row for row in awkward.TABLES["text_lines"] if row[1] % 2 == parity]
+        write_tables(tmp_path, text_lines=rows)
+    lines = stream_table(spark, str(tmp_path), "text_lines", files_per_batch=1)
+    counted = windowed.count_words_in_windows(lines, run)
+    assert_matches_sql(counted, tmp_path, streams_sql.WINDOW_RECORDS_WITH_GAUGE)
+    records = sorted(text.replace("\n", " ") for (text,) in rows_of(counted.select("record")))
+    assert text_lines(tmp_path / "out/records") == records
+    watched = windowed.watch_windows(lines, StreamRun(str(tmp_path / "watched")))
+    assert_matches_sql(watched, tmp_path, streams_sql.WINDOW_FIGURES)
+
+
+def test_a_live_run_prints_only_finished_windows(feed, tmp_path, capsys):
+    run = StreamRun(str(tmp_path / "out"), 0.1, lambda query: bool(query.recentProgress), True)
+    windowed.count_words_in_windows(feed([(0, "a a"), (10, "b")]), run)
+    assert text_lines(tmp_path / "out/records") == capsys.readouterr().out.split() == ["(a,2)"]
 
 
 def test_lines_off_the_clock_are_set_aside_and_close_no_window(spark, run, tmp_path):

@@ -21,6 +21,13 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     _replacing(rows.select(line), path).text(path)
 
 
+def replace_text_folders(lines: DataFrame, path: str) -> None:
+    """Write lines to the subfolder that their second column names, in place of what it held."""
+    subfolder = lines.columns[1]
+    writer = _replacing(lines.hint("rebalance", subfolder), path).partitionBy(subfolder)
+    writer.option("partitionOverwriteMode", "dynamic").text(path)
+
+
 def print_records(counts: DataFrame, path: str) -> DataFrame:
     """Write ``word`` and ``total`` as ``(word,total)`` lines, and return what was written."""
     write_lines(counts, record_line(), path)

@@ -4,9 +4,14 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from ticktally.sources.storage import Folder
 
+# Session setting: the most input in one micro-batch, unless a number of files is given.
+BATCH_BYTES_SETTING = "spark.ticktally.maxBatchBytes"
+DEFAULT_BATCH_BYTES = 64 << 30
+
 _REGISTRATION = (
     "reporter_id long, type string, scope array<string>, metric_name string, "
     "variables map<string,string>"
@@ -49,13 +54,19 @@ def stream_table(
     """A table as a stream: its present files, oldest first, and those added later."""
     if not Folder(spark, data_dir).has(f"{name}.parquet"):
         raise FileNotFoundError(f"{data_dir} has no table {name}.parquet")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
     # The file source refuses the path of a single file, but accepts a glob that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that works through a backlog of files in batches of bounded size."""
+    if files_per_batch:
+        return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    most_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
+    return spark.readStream.option("maxBytesPerTrigger", most_bytes)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -2,84 +2,83 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticktally.functions.clock import MICROS_PER_SECOND, MINUTE, shift
+from ticktally.functions.clock import MICROS_PER_SECOND, MINUTE, shift, window_start
 from ticktally.functions.naming import LINE_HISTOGRAM, WINDOW_GAUGE
 from ticktally.functions.statistics import STATISTICS_SCHEMA, unit_histogram
 from ticktally.functions.text import record
 from ticktally.operators.hooks import instrument
 from ticktally.operators.joins import lookup
-from ticktally.operators.tokens import line_count, tokenize
-from ticktally.operators.totals import WINDOW_SECONDS, tumbling, tumbling_sum
-from ticktally.sinks.files import BatchLog, record_line, record_log
+from ticktally.operators.tokens import tokenize
+from ticktally.operators.totals import WINDOW_SECONDS, tumbling_sum
+from ticktally.sinks.files import BatchLog, record_line, replace_text_folders
 from ticktally.sources.lines import with_heartbeat
+from ticktally.streaming.arrivals import ArrivalWindows
 from ticktally.streaming.run import StreamRun
 from ticktally.streaming.windows import emit_windows, session_state
 
 WINDOW_SCHEMA = "window_start timestamp, window_end timestamp, word string, total long"
 
+# The windows whose records share a text folder, and are written again together.
+RECORD_PERIOD = 10 * MINUTE
+
 
 def count_words_in_windows(
     lines: DataFrame, run: StreamRun, *, size: int = WINDOW_SECONDS
 ) -> DataFrame:
     """Print each word's total per window of arrival time, with a gauge of the largest so far.
 
-    Each batch publishes the gauge at the end of each of its windows. It also publishes the reading
-    it began with, without a time; the very first is 0.
+    Records go to ``records/period=<epoch seconds>``, where each finished window is exactly once; a
+    line that is delivered late replaces its period. Each batch publishes the gauge at the end of
+    every window for which it is new or may have changed. The first reading is a 0 without a time.
     """
     spark = lines.sparkSession
-    run.pin(spark, size=size)
-    finished = BatchLog(spark, run.folder("windows"), WINDOW_SCHEMA)
-    records = record_log(spark, run.folder("records"))
+    windows = ArrivalWindows(spark, run, size)
     schema = "window_end timestamp, value long"
     gauge = BatchLog(spark, run.folder(WINDOW_GAUGE), schema, file_format="json")
-
-    def handle(windows: DataFrame, batch_id: int) -> None:
-        finished.append(windows, batch_id)
-        windows = finished.read_batch(batch_id)
-        records.append(windows.select(record_line()), batch_id)
-        peaks = windows.groupBy("window_end").agg(F.max("total").alias("value"))
-        readings = peaks.union(_opening(gauge, batch_id, "value"))
-        so_far = F.max("value").over(Window.orderBy("window_end"))
-        gauge.append(readings.withColumn("value", so_far), batch_id)
-
-    tokens = tokenize(lines.withWatermark("ts", "0 seconds"))
-    emit_windows(tumbling_sum(tokens, ["word"], size=size), run, handle)
-    readings = gauge.read().withColumnRenamed("value", "max_window_size")
-    return lookup(finished.read().withColumn("record", record()), readings, ["window_end"])
+    end = shift("window_start", size).alias("window_end")
+    period = F.unix_seconds(window_start("window_start", RECORD_PERIOD)).alias("period")
+
+    def publish(finished: list[int], unfinished: int, batch_id: int) -> None:
+        if finished:
+            periods = {start - start % RECORD_PERIOD for start in finished}
+            start = F.unix_seconds("window_start")
+            words = windows.totals.read_hours(periods).where("word is not null")
+            words = words.where(period.isin(periods) & (start < unfinished))
+            replace_text_folders(words.select(record_line(), period), run.folder("records"))
+            run.echo(words.where(start >= finished[0]).select(record_line()))
+        readings = windows.changed_figures(finished, unfinished)
+        gauge.append(readings.select(end, F.col("peak").alias("value")), batch_id)
+
+    gauge.append(spark.sql("select timestamp(null) as window_end, 0L as value"), -1)
+    windows.consume(lines, publish)
+    counts = windows.totals.read().where("word is not null")
+    peaks = windows.figures().selectExpr("window_start", "peak as max_window_size")
+    printed = counts.select("window_start", end, "word", "total", record().alias("record"))
+    return lookup(printed, peaks, ["window_start"])
 
 
 def watch_windows(lines: DataFrame, run: StreamRun, *, size: int = WINDOW_SECONDS) -> DataFrame:
     """Count words per window without printing them; publish each window's figures instead.
 
     They come with the statistics, at the window's end, of a histogram that records every line.
+    After a line that is delivered late, its window and the later ones are published again.
     """
-    run.pin(lines.sparkSession, size=size)
+    windows = ArrivalWindows(lines.sparkSession, run, size)
     schema = f"window_start timestamp, words long, tokens long, {STATISTICS_SCHEMA}"
     published = BatchLog(lines.sparkSession, run.folder(LINE_HISTOGRAM), schema, file_format="json")
 
-    def handle(counts: DataFrame, batch_id: int) -> None:
-        windows = counts.groupBy("window_start").agg(
-            F.sum("lines").alias("lines"),
-            F.count("word").alias("words"),
-            F.sum("n").alias("tokens"),
-        )
-        opening = _opening(published, batch_id, "count").toDF("window_start", "lines")
-        updates = windows.unionByName(opening, allowMissingColumns=True).withColumn(
-            "lines", F.sum("lines").over(Window.orderBy("window_start"))
-        )
-        published.append(updates.select("*", *unit_histogram("lines")), batch_id)
+    def publish(finished: list[int], unfinished: int, batch_id: int) -> None:
+        figures = windows.changed_figures(finished, unfinished)
+        published.append(figures.select("*", *unit_histogram("lines")), batch_id)
 
-    received = lines.where("line is not null").withWatermark("ts", "0 seconds")
-    sums = [F.sum("n").alias("n"), line_count().alias("lines")]
-    counts = tumbling(tokenize(received, keep_blank=True), ["word"], *sums, size=size)
-    emit_windows(counts, run, handle)
+    windows.consume(lines, publish)
     return (
-        published.read()
-        .where("window_start is not null")
+        windows.figures()
+        .select("*", *unit_histogram("lines"))
         .selectExpr("window_start", "words", "tokens", "count as retained", "mean", "stddev", "p99")
     )
 
@@ -160,12 +159,3 @@ def cut_feed_sessions(lines: DataFrame, run: StreamRun, *, gap: int = MINUTE) ->
     )
     emit_windows(sessions, run, finished.append, session_state)
     return finished.read()
-
-
-def _opening(readings: BatchLog, batch_id: int, column: str) -> DataFrame:
-    """One row of a null time and the value at which the previous batch left a rising metric.
-
-    The batch's own windows, one row each, then continue from it in time order.
-    """
-    previous = readings.read_batch(batch_id - 1)
-    return previous.selectExpr("timestamp(null)", f"zeroifnull(max({column}))")

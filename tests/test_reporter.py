@@ -1,6 +1,7 @@
 """The streaming reporter. Servers and credentials are made up for the tests."""
 
 import json
+import uuid
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,15 +13,15 @@ from tests.support import (
     assert_rows,
     at,
     epoch,
-    frame,
     rows_of,
     run_sql,
     write_tables,
 )
+from ticktally import cli
 from ticktally.plans import streams, streams_sql
-from ticktally.sinks.broker import kafka_options, write_kafka
+from ticktally.sinks.broker import kafka_options
 from ticktally.sources.tables import read_table, stream_table
-from ticktally.streaming.journal import MetricJournal
+from ticktally.streaming.journal import MetricJournal, split_inputs
 from ticktally.streaming.reporter import publish_metrics, report_metrics
 from ticktally.streaming.run import StreamRun
 
@@ -104,11 +105,51 @@ def test_condensing_the_past_changes_no_reading(spark, tmp_path):
     for seq, second in enumerate([6 * 3600, 7 * 3600, 3700, 7 * 3600 + 50]):
         write_tables(data, metric_samples=[(10**6 + seq, 1 + seq % 3, at(second), 11)])
     assert_matches_sql(report_metrics(*inputs(spark, data), run), data, streams_sql.KEYED_MESSAGES)
-    remembered = MetricJournal(spark, run.folder("journal")).inputs()
+    remembered = split_inputs(MetricJournal(spark, run.folder("journal")).read())
     assert remembered.samples.where("series_id = 1").count() <= 503
     assert remembered.gauges.where("series_id = 4").count() == 1
 
 
+def test_a_round_reads_history_only_for_series_that_need_it(spark, tmp_path, monkeypatch):
+    history = [(seq, 1 + seq % 2, at(seq * 30), 1) for seq in range(600)]
+    lifecycle = [event(1, 1, 0), event(2, 2, 0)]
+    data, run = tmp_path / "data", StreamRun(str(tmp_path / "out"))
+    write_tables(data, metric_lifecycle=lifecycle, gauge_samples=[], reporter_configs=CONFIGS)
+    write_tables(data, metric_samples=history)
+    read, used = MetricJournal.read, {}
+
+    def read_watched(journal):
+        events = read(journal)
+        used["files"] = [path for path in events.inputFiles() if "/events/" in path]
+        used["samples"] = dict(split_inputs(events).samples.groupBy("series_id").count().collect())
+        return events
+
+    def deliver(**tables):
+        return report_metrics(*inputs(spark, write_tables(data, **tables)), run)
+
+    deliver(metric_samples=[(600, 1, at(18_000), 1)])
+    monkeypatch.setattr(MetricJournal, "read", read_watched)
+
+    deliver(metric_samples=[(601, 1, at(18_060), 1)])
+    assert used["files"] and all("/hour=2024010105/" in path for path in used["files"])
+    assert max(used["samples"].values()) < 10
+
+    deliver(metric_samples=[history[1], (602, 2, at(5), 1000)])
+    assert used["samples"][1] < 10 and used["samples"][2] == 302
+
+    result = deliver(metric_lifecycle=[event(3, 1, 18_070, kind="histogram")])
+    assert used["samples"][1] == 302 and used["samples"][2] < 10
+    assert_matches_sql(result, data, streams_sql.KEYED_MESSAGES)
+
+
+def test_one_reporter_can_be_set_up_on_the_command_line(spark, small, tmp_path):
+    locations = ["--source", str(small), "--output", str(tmp_path / "out"), "--reporter-id", "3"]
+    settings = ["--setting", "bootstrap.servers=d.example:1", "--setting", "cluster=a=b"]
+    cli.main(["stream", "metric_reporter_job", *locations, *settings])
+    written = spark.read.parquet(str(tmp_path / "out/messages"))
+    assert_rows(written.select("series_id", "cluster", "topic").distinct(), [(3, "a=b", "metrics")])
+
+
 class Broker:
     """Records what it is sent, and can be made to fail for one address."""
 
@@ -143,12 +184,13 @@ def test_every_tick_of_the_clock_is_delivered_at_least_once(spark, small, tmp_pa
         ),
         ({"bootstrap.servers": "c.example:1"}, "t", None),
     ]
-    broker.down = "c.example:1"
+    broker.down = "a.example:1"
     with pytest.raises(StreamingQueryException, match="made-up outage"):
         publish(125)
+    assert broker.seconds("t") == [60, 120]
     broker.down = None
     publish(185)
-    assert broker.seconds("metrics") == [60, 120, 120, 180]
+    assert broker.seconds("metrics") == [60, 120, 180]
     assert broker.seconds("t") == [60, 120, 180]
 
 
@@ -176,27 +218,28 @@ def test_dry_run_spools_one_message_per_live_series(spark, test_data):
     )
 
 
-def test_connector_is_given_the_records_and_producer_properties(spark, tmp_path, monkeypatch):
+def test_the_job_gives_the_connector_its_records_and_producer_properties(spark, small, tmp_path):
     class Writer(DataSourceWriter):
         def __init__(self, options):
-            self.options = dict(options)
+            self.options = {name: value for name, value in options.items() if name != "path"}
 
         def write(self, rows):
             for row in rows:
-                (tmp_path / "sent.json").write_text(json.dumps([self.options, row.asDict()]))
+                (tmp_path / f"{uuid.uuid4()}.sent").write_text(json.dumps([*row, self.options]))
             return WriterCommitMessage()
 
     class StandIn(DataSource):
         def writer(self, schema, overwrite):
+            assert schema.names == ["topic", "key", "value"]
             return Writer(self.options)
 
     spark.dataSource.register(StandIn)
-    monkeypatch.setattr("ticktally.sinks.broker.KAFKA_FORMAT", StandIn.name())
-    messages = frame(spark, [("t", "k", "{}")], "topic string, key string, message string")
-    write_kafka(messages, {"bootstrap.servers": "a.example:1", "acks": "all"})
-    assert json.loads((tmp_path / "sent.json").read_text()) == [
-        {"kafka.bootstrap.servers": "a.example:1", "kafka.acks": "all"},
-        {"topic": "t", "key": "k", "value": "{}"},
+    assert streams.publish_to_broker(spark, str(small), sink_format=StandIn.name()).isEmpty()
+    sent = sorted(json.loads(path.read_text()) for path in tmp_path.glob("*.sent"))
+    first = {"kafka.bootstrap.servers": "a.example:1", "kafka.sasl.password": "not-real"}
+    assert [(topic, key, json.loads(text)["value"], own) for topic, key, text, own in sent] == [
+        ("metrics", '{"count":7}', {"count": 7}, first),
+        ("t", None, {"value": True}, {"kafka.bootstrap.servers": "c.example:1"}),
     ]
 
 

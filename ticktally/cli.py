@@ -32,7 +32,7 @@ from ticktally.plans import (
 from ticktally.session import build_session
 from ticktally.sinks.files import write_table
 from ticktally.sources.lines import read_capture_files, read_lines, socket_lines
-from ticktally.sources.tables import read_table, stream_table
+from ticktally.sources.tables import SCHEMAS, read_table, stream_table
 from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
 from ticktally.streaming.run import StreamRun
 
@@ -77,6 +77,8 @@ STREAM_JOBS = {
     "stream_meter_rates": readings.keep_meter_rates,
     "stream_gauge_latest": readings.keep_gauge_readings,
     "stream_histogram_summary": readings.keep_histograms,
+    "stream_running_sample_sum": readings.append_running_sums,
+    "stream_window_fold": streams.fold_samples,
     "stream_live_series": registrations.keep_live_series,
     "stream_first_sample": registrations.match_first_samples,
     "metric_reporter_job": reporter.report_metrics,
@@ -85,6 +87,15 @@ STREAM_JOBS = {
     "latest_report_upsert": ingest.keep_latest_reports,
 }
 
+_PRINTING_JOBS = (
+    counts.count_words,
+    counts.count_addresses,
+    counts.count_addresses_in_parallel,
+    counts.meter_rejects,
+    counts.route_tokens,
+    windowed.count_words_in_windows,
+)
+
 # The table behind each input that a streaming job may name, and how it is read.
 _STREAMED = {
     "lines": "text_lines",
@@ -120,20 +131,36 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = stream.add_subparsers(required=True, metavar="JOB")
     for name, job in STREAM_JOBS.items():
         options = _job_parser(jobs, name, job)
-        options.set_defaults(execute=_run_stream_job)
+        options.set_defaults(execute=_run_stream_job, console=False)
         options.add_argument(
             "--interval", type=float, help="seconds between batches; without it, end with the input"
         )
         options.add_argument(
             "--files-per-batch", type=int, help="the most input files in one batch"
         )
-        if "lines" in inspect.signature(job).parameters:
+        inputs = inspect.signature(job).parameters
+        if "lines" in inputs:
+            # Raw text does not carry the sender's clock.
+            needs_table = job is windowed.count_words_by_sender_time
             options.add_argument(
                 "--format",
-                choices=["tables", "text", "socket"],
+                choices=["tables"] if needs_table else ["tables", "text", "socket"],
                 default="tables",
                 help="whether SOURCE is a folder of tables, a folder of text files or host:port",
             )
+        if job in _PRINTING_JOBS:
+            options.add_argument("--console", action="store_true", help="show the records here too")
+        if "configs" in inputs:
+            options.add_argument(
+                "--setting",
+                action="append",
+                type=_setting,
+                metavar="KEY=VALUE",
+                help="a setting of the one reporter to run, in place of the table reporter_configs",
+            )
+            options.add_argument(
+                "--reporter-id", type=int, default=1, help="the id of that reporter; default: 1"
+            )
 
     captures = _job_parser(commands, "captures", text.store_capture_lines)
     captures.add_argument("--new-only", action="store_true", help="append files not read before")
@@ -173,6 +200,13 @@ def _location(value: str) -> str:
     return value
 
 
+def _setting(value: str) -> tuple[str, str]:
+    key, equals, setting = value.partition("=")
+    if not key or not equals:
+        raise argparse.ArgumentTypeError("a setting must have the form KEY=VALUE")
+    return key, setting
+
+
 def _instant(value: str) -> datetime:
     """An ISO 8601 time, in UTC unless it names an offset."""
     parsed = datetime.fromisoformat(value)
@@ -192,7 +226,7 @@ def _run_stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
     ]
     inputs = {name: _open_input(spark, name, args) for name in wanted}
     with _stop_request() as stop:
-        run = StreamRun(args.output, args.interval, until=lambda query: stop.is_set())
+        run = StreamRun(args.output, args.interval, lambda query: stop.is_set(), args.console)
         args.job(**inputs, run=run, **_option_values(args))
     if stop.is_set() and run.ends_with_input:
         raise SystemExit("stopped before the end of the input; run the same command to resume")
@@ -212,6 +246,9 @@ def _stop_request() -> Iterator[threading.Event]:
 
 
 def _open_input(spark: SparkSession, name: str, args: argparse.Namespace) -> DataFrame:
+    if name == "configs" and args.setting:
+        configs = [(args.reporter_id, dict(args.setting))]
+        return spark.createDataFrame(configs, SCHEMAS[_STATIC[name]])
     if name in _STATIC:
         return read_table(spark, args.source, _STATIC[name])
     if name == "lines" and args.format == "socket":

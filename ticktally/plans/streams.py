@@ -4,16 +4,17 @@ Each function reads its tables as streams and returns the job's final result. Ru
 output, it resumes with the files that were added since.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticktally.plans.hooks import TOTAL_AND_SPREAD
-from ticktally.sinks.broker import Spool
+from ticktally.sinks.broker import read_spool, write_kafka
 from ticktally.sources.storage import output_folder
 from ticktally.sources.tables import read_table, stream_table
 from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
 from ticktally.streaming.copies import samples_once
 from ticktally.streaming.run import StreamRun
-from ticktally.streaming.running import running_sums
 
 
 def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -78,15 +79,18 @@ def metric_reporter_job(spark: SparkSession, data_dir: str, output: str | None =
     return reporter.report_metrics(*_reporter_inputs(spark, data_dir), _run(spark, output))
 
 
-def publish_to_broker(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the current tick of the live clock as a dry run, and return the ``spool``.
+def publish_to_broker(
+    spark: SparkSession, data_dir: str, output: str | None = None, *, sink_format: str = "parquet"
+) -> DataFrame:
+    """Publish the current tick of the live clock to each reporter's broker.
 
-    It holds each message with the servers and topic that it is bound for.
+    The format ``kafka`` sends the messages. A file format makes a dry run, which writes them to
+    ``spool`` and returns them.
     """
     run = _run(spark, output)
-    spool = Spool(spark, run.folder("spool"))
-    reporter.publish_metrics(*_reporter_inputs(spark, data_dir), run, send=spool)
-    return spool.read()
+    sink = {"sink_format": sink_format, "path": run.folder("spool")}
+    reporter.publish_metrics(*_reporter_inputs(spark, data_dir), run, partial(write_kafka, **sink))
+    return read_spool(spark, **sink)
 
 
 def report_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -175,15 +179,18 @@ def stream_running_sample_sum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Append every arriving sample with its series' running sum, in order of arrival."""
-    samples = samples_once(stream_table(spark, data_dir, "metric_samples"))
-    summed = running_sums(samples, _run(spark, output), ["series_id"], ["seq"], "value")
-    return summed.select("seq", "series_id", "total")
+    samples = stream_table(spark, data_dir, "metric_samples")
+    return readings.append_running_sums(samples, _run(spark, output))
 
 
 def stream_window_fold(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the Python folds of each series' 10-second windows current, late samples included."""
-    samples = samples_once(stream_table(spark, data_dir, "metric_samples"))
-    return readings.keep_window_folds(samples, _run(spark, output), TOTAL_AND_SPREAD)
+    return fold_samples(stream_table(spark, data_dir, "metric_samples"), _run(spark, output))
+
+
+def fold_samples(samples: DataFrame, run: StreamRun) -> DataFrame:
+    """Keep the total and spread of each series' 10-second windows, as folds in Python."""
+    return readings.keep_window_folds(samples_once(samples), run, TOTAL_AND_SPREAD)
 
 
 def _run(spark: SparkSession, output: str | None) -> StreamRun:

@@ -22,37 +22,24 @@ def kafka_options(properties: Mapping[str, str]) -> dict[str, str]:
     return {f"kafka.{name}": value for name, value in properties.items()}
 
 
-def write_kafka(messages: DataFrame, properties: Mapping[str, str]) -> None:
+def write_kafka(
+    messages: DataFrame,
+    properties: Mapping[str, str],
+    sink_format: str = KAFKA_FORMAT,
+    path: str | None = None,
+) -> None:
     """Send messages to their topics at least once, or fail.
 
-    The session needs the ``spark-sql-kafka-0-10`` package.
+    Kafka needs the ``spark-sql-kafka-0-10`` package. Any other ``sink_format`` is given the same
+    records and options; a file format with a ``path`` makes a dry run.
     """
     records = messages.select("topic", "key", F.col("message").alias("value"))
-    records.write.format(KAFKA_FORMAT).options(**kafka_options(properties)).mode("append").save()
+    records.write.format(sink_format).options(**kafka_options(properties)).mode("append").save(path)
 
 
-class Spool:
-    """A transport for dry runs, which appends what would have been sent to a table.
-
-    Producer properties may hold credentials, so only their names and the servers are stored.
-    """
-
-    SCHEMA = "servers string, property_names string, topic string, key string, message string"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._folder = Folder(spark, path)
-
-    def __call__(self, messages: DataFrame, properties: Mapping[str, str]) -> None:
-        messages.select(
-            F.lit(properties[SERVERS]).alias("servers"),
-            F.lit(",".join(sorted(properties))).alias("property_names"),
-            "topic",
-            "key",
-            "message",
-        ).write.mode("append").parquet(self._folder.path)
-
-    def read(self) -> DataFrame:
-        if not self._folder.names():
-            return no_rows(self._spark, self.SCHEMA)
-        return self._spark.read.schema(self.SCHEMA).parquet(self._folder.path)
+def read_spool(spark: SparkSession, sink_format: str, path: str) -> DataFrame:
+    """``topic``, ``key`` and ``message`` of what a dry run wrote. A real broker leaves nothing."""
+    schema = "topic string, key string, value string"
+    is_written = Folder(spark, path).names()
+    records = spark.read.load(path, sink_format, schema) if is_written else no_rows(spark, schema)
+    return records.withColumnRenamed("value", "message")

@@ -1,16 +1,17 @@
 """The reporter's memory of registrations and samples.
 
-A late row may change any past reading, so all rows are filed by hour. To keep a batch from reading
-them all, the hours that are long past are condensed into the few rows per series that later
-readings still depend on.
+A late row may change any past reading, so all rows are filed by hour. But a round does not read
+them. It starts from the *current* snapshot, which holds the few rows per series that later readings
+still depend on, and adds the rows that have come since. Only a series with a row too old for that
+snapshot is replayed: from an *older* snapshot if that will do, and otherwise from its first row.
 """
 
-import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.functions.clock import HOUR, hour_label, hour_label_at
+from ticktally.functions.clock import HOUR, MINUTE, hour_label, hour_label_at
 from ticktally.functions.statistics import HISTOGRAM_SIZE
 from ticktally.operators.joins import lookup
 from ticktally.operators.metrics import METER_SPAN, retained
@@ -18,12 +19,17 @@ from ticktally.operators.registry import REGISTRATION, registry_events
 from ticktally.operators.reports import MetricInputs
 from ticktally.operators.samples import valid_samples
 from ticktally.sinks.files import BatchLog
-from ticktally.sinks.tables import HourlyTable
+from ticktally.sinks.tables import CommitLog, HourlyTable
+from ticktally.sources.storage import Scratch
 from ticktally.sources.tables import SCHEMAS
 
-# Rows up to this late cost nothing extra. A later one makes the journal condense its past anew.
+# How late a row may be for each of the two snapshots.
+SLIGHT_LATENESS = MINUTE
 USUAL_LATENESS = 2 * HOUR
 
+# The action of a snapshot's row that stands for all samples of its series.
+_SUM = "sum"
+
 _SCHEMA = f"{SCHEMAS['metric_lifecycle']}, value long, reading string, origin string, hour long"
 
 
@@ -47,34 +53,30 @@ def split_inputs(events: DataFrame) -> MetricInputs:
 
 
 class MetricJournal:
-    """All events so far, read as a condensed past followed by the recent hours in full."""
+    """All events so far. A snapshot's marks say ``before`` when it is condensed, and its ``batch``."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._events = BatchLog(spark, f"{path}/events", _SCHEMA, ["hour", "origin"])
-        self._past = HourlyTable(spark, f"{path}/condensed", _SCHEMA, outer=["origin"])
-
-    def append(
-        self, events: DataFrame, batch_id: int, reported: int | None
-    ) -> tuple[int, int] | None:
-        """File a batch, and return its least and greatest time in epoch seconds, if it has rows.
-
-        Afterwards ``inputs`` is right for all ticks after ``reported``, and for all that the batch
-        changes.
-        """
-        extent = events.selectExpr("unix_seconds(min(ts))", "unix_seconds(max(ts))")
-        earliest, latest = extent.first()
-        if earliest is not None:
-            self._events.append(events.withColumn("hour", hour_label("ts")), batch_id)
-        if reported is not None:
-            needed_from = reported - USUAL_LATENESS
-            if earliest is not None:
-                needed_from = min(needed_from, earliest - METER_SPAN)
-            self._condense_before(needed_from // HOUR * HOUR)
-        return None if earliest is None else (earliest, latest)
-
-    def inputs(self) -> MetricInputs:
-        """Tables that give the same current readings as all events would."""
-        return split_inputs(self._read(self._past.mark("before")))
+        self._current = HourlyTable(spark, f"{path}/current", _SCHEMA, outer=["origin"])
+        self._older = HourlyTable(spark, f"{path}/older", _SCHEMA, outer=["origin"])
+        self._filed = CommitLog(spark, f"{path}/filed")
+
+    def append(self, events: DataFrame, batch_id: int) -> tuple[int, int] | None:
+        """File a batch, and return its least and greatest time in epoch seconds, if it has rows."""
+        earliest, latest, histograms = events.selectExpr(
+            "unix_seconds(min(ts))", "unix_seconds(max(ts))", "bool_or(type <=> 'histogram')"
+        ).first()
+        if earliest is None:
+            return None
+        self._events.append(events.withColumn("hour", hour_label("ts")), batch_id)
+        pending = self._pending
+        self._filed.commit(
+            batch=batch_id,
+            earliest=min(earliest, pending.get("earliest", earliest)),
+            histograms=histograms or pending.get("histograms", False),
+        )
+        return earliest, latest
 
     def read_batch(self, batch_id: int, extent: tuple[int, int]) -> MetricInputs:
         """One filed batch, given what ``append`` returned. Each table is read on its own."""
@@ -82,39 +84,124 @@ class MetricJournal:
         events = self._events.read(lambda hour: first <= int(hour) <= last, numbered=True)
         return split_inputs(events.where(F.col("batch") == batch_id))
 
-    def _read(self, condensed_before: int | None, end: int | None = None) -> DataFrame:
-        first = -math.inf if condensed_before is None else hour_label_at(condensed_before)
-        beyond = math.inf if end is None else hour_label_at(end)
-        recent = self._events.read(lambda hour: first <= int(hour) < beyond)
-        return recent if condensed_before is None else recent.unionByName(self._past.read())
-
-    def _condense_before(self, boundary: int) -> None:
-        current = self._past.mark("before")
-        if current == boundary:
+    def read(self) -> DataFrame:
+        """Events that read as all would, at each tick that is unsettled or has changed since."""
+        if self._current.mark("batch") is None:
+            return self._events.read()
+        if not self._pending:
+            return self._current.read()
+        events = self._current.read().unionByName(self._arrivals())
+        late, very_late = self._unfit_for(self._current), self._unfit_for(self._older)
+        if late is None and very_late is None:
+            return events
+        events = _patched(events, late, self._from_older())
+        return self._scratch.replace(_patched(events, very_late, self._events.read()))
+
+    def settle(self, events: DataFrame, instant: int) -> None:
+        """Advance the snapshots with what ``read`` gave. No tick up to ``instant`` is still due."""
+        batch = self._filed.latest.get("batch")
+        if batch is None:
             return
-        usable = current if current is not None and current < boundary else None
-        past = merge_inputs(_condense(split_inputs(self._read(usable, boundary))))
-        # The boundary may move back, so a rising number is what makes the commit a new one.
-        marks = {"before": boundary, "edition": (self._past.mark("edition") or 0) + 1}
-        labelled = past.withColumn("hour", F.lit(hour_label_at(boundary)))
-        self._past.replace(lambda hour: True, labelled, marks)
+        boundary = (instant - USUAL_LATENESS) // HOUR * HOUR
+        very_late = self._unfit_for(self._older)
+        if very_late is not None or boundary != self._older.mark("before"):
+            history = _patched(self._from_older(), very_late, self._events.read())
+            _store(self._older, _condensed(history, boundary), boundary, batch)
+        boundary = instant - SLIGHT_LATENESS - METER_SPAN
+        recent = events.where(f"ts >= timestamp_seconds({boundary})")
+        _store(self._current, recent.unionByName(_condensed(events, boundary), True), boundary, batch)
+
+    @cached_property
+    def _scratch(self) -> Scratch:
+        return Scratch(self._spark)
+
+    @property
+    def _pending(self) -> dict:
+        """What was noted of the batches that the current snapshot lacks, if there are any."""
+        filed = self._filed.latest
+        return {} if filed.get("batch") == self._current.mark("batch") else filed
+
+    def _arrivals(self) -> DataFrame:
+        first = hour_label_at(self._pending["earliest"])
+        events = self._events.read(lambda hour: int(hour) >= first, numbered=True)
+        settled = self._current.mark("batch")
+        return events.where(F.col("batch") > (-1 if settled is None else settled)).drop("batch")
+
+    def _from_older(self) -> DataFrame:
+        if self._older.mark("before") is None:
+            return self._events.read()
+        first = hour_label_at(self._older.mark("before"))
+        return self._events.read(lambda hour: int(hour) >= first).unionByName(self._older.read())
+
+    def _unfit_for(self, snapshot: HourlyTable) -> DataFrame | None:
+        """The series whose pending rows cannot simply be added to a snapshot, if there are any.
+
+        They have a row that is too old, or have become a histogram after their samples were summed.
+        """
+        if not self._pending or snapshot.mark("before") is None:
+            return None
+        too_old = snapshot.mark("before") + METER_SPAN
+        has_old_rows = self._pending["earliest"] < too_old
+        if not has_old_rows and not self._pending["histograms"]:
+            return None
+        arrivals = self._arrivals()
+        summed = snapshot.read().where(f"origin = 'samples' and action = '{_SUM}'")
+        histograms = arrivals.where("origin = 'lifecycle' and type = 'histogram'")
+        unfit = _of_series(histograms, summed).union(
+            arrivals.where(f"ts < timestamp_seconds({too_old})")
+        )
+        return unfit.select("series_id").distinct() if has_old_rows or not unfit.isEmpty() else None
+
+
+def _of_series(events: DataFrame, series: DataFrame, how: str = "left_semi") -> DataFrame:
+    return lookup(events, series.select("series_id"), ["series_id"], how)
+
+
+def _patched(events: DataFrame, series: DataFrame | None, fuller: DataFrame) -> DataFrame:
+    """``events``, except that those of ``series`` are taken from a ``fuller`` account."""
+    if series is None:
+        return events
+    return _of_series(events, series, "left_anti").unionByName(_of_series(fuller, series))
 
 
-def _condense(inputs: MetricInputs) -> MetricInputs:
-    """Each series' last event, last gauge sample and retained samples.
+def _store(snapshot: HourlyTable, events: DataFrame, before: int, batch: int) -> None:
+    labelled = events.withColumn("hour", F.lit(hour_label_at(before)))
+    snapshot.replace(lambda hour: True, labelled, {"before": before, "batch": batch})
 
-    The samples before those are replaced by one that holds their sum. It takes the place of the
-    newest of them, so counts stay right and no histogram ever retains it.
+
+def _condensed(events: DataFrame, boundary: int) -> DataFrame:
+    """For the time before ``boundary``: each series' last event, last gauge sample, and samples.
+
+    A series that is registered as anything but a histogram keeps only the sum of its samples.
+    """
+    past = split_inputs(events.where(f"ts < timestamp_seconds({boundary})"))
+    registered = registry_events(split_inputs(events).lifecycle).groupBy("series_id")
+    plain = registered.agg(F.expr("bool_and(type != 'histogram') as plain")).where("plain")
+    sums = (
+        valid_samples(_of_series(past.samples, plain))
+        .groupBy("series_id")
+        .agg(F.max("seq").alias("seq"), F.max("ts").alias("ts"), F.sum("value").alias("value"))
+        .withColumn("action", F.lit(_SUM))
+    )
+    newest = _newest_samples(valid_samples(_of_series(past.samples, plain, "left_anti")))
+    return merge_inputs(
+        MetricInputs(
+            retained(registry_events(past.lifecycle), ["series_id"], 1).drop("age"),
+            sums.unionByName(newest, allowMissingColumns=True),
+            retained(past.gauges, ["series_id"], 1).drop("age"),
+        )
+    )
+
+
+def _newest_samples(samples: DataFrame) -> DataFrame:
+    """The samples that a histogram would retain, and one that holds the sum of all others.
+
+    That one takes the place of the newest of them, so counts stay right and it is never retained.
     """
-    samples = valid_samples(inputs.samples)
     newest = retained(samples, ["series_id"], HISTOGRAM_SIZE + 1)
     totals = samples.groupBy("series_id").agg(F.sum("value").alias("total"))
     kept = F.expr("sum(value) over (partition by series_id)")
     balanced = lookup(newest.withColumn("kept", kept), totals, ["series_id"]).withColumn(
         "value", F.expr(f"if(age > {HISTOGRAM_SIZE}, value + total - kept, value)")
     )
-    return MetricInputs(
-        retained(registry_events(inputs.lifecycle), ["series_id"], 1).drop("age"),
-        balanced.select(samples.columns),
-        retained(inputs.gauges, ["series_id"], 1).drop("age"),
-    )
+    return balanced.select(samples.columns)

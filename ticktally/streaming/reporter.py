@@ -18,7 +18,7 @@ from ticktally.sinks.files import BatchLog, write_table
 from ticktally.sinks.tables import CommitLog
 from ticktally.sources.lines import with_heartbeat
 from ticktally.sources.storage import cached
-from ticktally.streaming.journal import MetricJournal, merge_inputs
+from ticktally.streaming.journal import MetricJournal, merge_inputs, split_inputs
 from ticktally.streaming.run import StreamRun
 
 
@@ -50,7 +50,8 @@ def report_metrics(
         if reported is not None:
             first, last = min(first, reported + every), max(last, reported)
         schedule = Schedule(last, first, every)
-        spans = reading_spans(reporter.journal.inputs(), schedule)
+        known = reporter.journal.read()
+        spans = reading_spans(split_inputs(known), schedule)
         if reported is not None:
             revised = folders.withdraw(events, reported, batch_id)
             due_from = F.expr(f"coalesce(since, timestamp_seconds({reported + every}))")
@@ -58,6 +59,9 @@ def report_metrics(
             spans = spans.withColumn("first_tick", F.greatest("first_tick", due_from))
         folders.append(reporter.messages(spans, schedule), batch_id)
         reporter.progress.commit(batch=batch_id, reported=last)
+        # A first batch may be a backfill that nothing follows, so the second one condenses it.
+        if reported is not None:
+            reporter.journal.settle(known, last - every)
 
     run.consume(merge_inputs(MetricInputs(lifecycle, samples, gauges)), handle)
     return folders.read()
@@ -76,12 +80,28 @@ def publish_metrics(
 ) -> None:
     """Send the reports of every tick of the live clock to each reporter's broker.
 
-    A tick counts as delivered only once every reporter's messages are sent. After a failure or a
-    pause the job sends all ticks since the last delivered one, so each goes out at least once.
+    Each reporter has its own last delivered tick. After a failure or a pause it is sent all ticks
+    since that one, so each goes out at least once. A broker that fails does fail the job, but only
+    after all other reporters have been served.
     """
     reporter = _Reporter(configs, run, every)
     producers = reporter.routes.select("reporter_id", "properties")
 
+    def deliver(outgoing: DataFrame, now: int) -> None:
+        delivered, failures = reporter.progress.latest.get("delivered", {}), []
+        for reporter_id, properties in producers.toLocalIterator():
+            last = delivered.get(str(reporter_id), reporter.reported)
+            due = outgoing.where(f"reporter_id = {reporter_id} and unix_seconds(tick) > {last}")
+            try:
+                send(due, properties)
+            except Exception as failure:
+                failures.append(failure)
+            else:
+                delivered = {**delivered, str(reporter_id): max(last, now)}
+                reporter.progress.commit(delivered=delivered)
+        if failures:
+            raise ExceptionGroup("not all reporters could be served", failures)
+
     def handle(events: DataFrame, batch_id: int) -> None:
         now = int(clock()) // every * every
         reporter.take_in(events.where("origin is not null"), batch_id)
@@ -90,14 +110,13 @@ def publish_metrics(
         if now <= reporter.reported:
             return
         schedule = Schedule(now, reporter.reported + every, every)
-        spans = reading_spans(reporter.journal.inputs(), schedule)
-        outgoing = reporter.messages(spans, schedule).select(
-            "reporter_id", "topic", "key", "message"
-        )
-        with cached(outgoing):
-            for reporter_id, properties in producers.toLocalIterator():
-                send(outgoing.where(F.col("reporter_id") == reporter_id), properties)
+        known = reporter.journal.read()
+        messages = reporter.messages(reading_spans(split_inputs(known), schedule), schedule)
+        with cached(messages.select("reporter_id", "tick", "topic", "key", "message")) as outgoing:
+            deliver(outgoing, now)
         reporter.progress.commit(reported=now)
+        if batch_id:
+            reporter.journal.settle(known, now)
 
     events = merge_inputs(MetricInputs(lifecycle, samples, gauges))
     run.consume(with_heartbeat(events), handle)
@@ -165,7 +184,7 @@ class _Reporter:
 
     def take_in(self, events: DataFrame, batch_id: int) -> tuple[int, int] | None:
         """File a batch and list its adds of unknown type. Returns its extent in time, if any."""
-        extent = self.journal.append(events, batch_id, self.reported)
+        extent = self.journal.append(events, batch_id)
         if extent is not None:
             added = self.journal.read_batch(batch_id, extent).lifecycle.where("action = 'add'")
             self._unknown.append(added.where(~is_supported()), batch_id)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import assert_rows, at, frame, rows_of, text_lines, write_tables
 from ticktally import cli
-from ticktally.plans import feeds, registry, reporting, text
+from ticktally.plans import feeds, registry, reporting, streams, text
 from ticktally.sinks.files import print_records
 from ticktally.sources.lines import read_capture_files, read_lines, socket_lines
 from ticktally.sources.storage import Scratch, shared_folder
@@ -27,12 +27,25 @@ def test_text_files_break_only_at_line_feeds(spark, captures):
 
 
 def test_capture_files_give_the_same_lines_as_the_table(spark, captures, tmp_path):
-    write_tables(tmp_path, text_captures=[(42, 7, at(0), BODY.decode())])
     from_files = text.store_capture_lines(read_capture_files(spark, str(captures)))
-    assert rows_of(from_files) == [(42, number, 7, line) for number, line in enumerate(LINES)]
+    key = from_files.first().capture_id
+    write_tables(tmp_path, text_captures=[(key, 7, at(0), BODY.decode())])
+    assert rows_of(from_files) == [(key, number, 7, line) for number, line in enumerate(LINES)]
     assert rows_of(from_files) == rows_of(text.read_text_lines(spark, str(tmp_path)))
 
 
+def test_capture_ids_are_distinct_and_do_not_depend_on_where_the_folder_is(spark, tmp_path):
+    names, found = ["1.txt", "01.txt", "feed_id=7/1.txt", "feed_id=8/1.txt", "day2/1.txt"], []
+    for folder in (tmp_path / "here", tmp_path / "some where/else"):
+        for name in names:
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_text(name)
+        files = read_capture_files(spark, str(folder))
+        found.append(dict(rows_of(files.select("body", "capture_id"))))
+    assert found[0] == found[1] and found[0]["1.txt"] == 1
+    assert len(set(found[0].values())) == len(names)
+
+
 def test_capture_stream_appends_only_new_files(spark, captures, tmp_path):
     command = [
         "captures",
@@ -122,14 +135,14 @@ def test_a_stream_refuses_a_source_that_is_not_there(spark, tmp_path):
         cli.main(["stream", "word_count_job", *locations])
 
 
-def test_command_line_streams_text_files(spark, tmp_path):
+def test_command_line_streams_text_files(spark, tmp_path, capsys):
     (tmp_path / "in").mkdir()
     # The address is made up for the test.
     (tmp_path / "in/mail.txt").write_text("a@b.co hi\na@b.co\n")
     locations = ["--source", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
-    cli.main(
-        ["stream", "parallel_email_count_job", *locations, "--format", "text", "--instances", "3"]
-    )
+    options = ["--format", "text", "--instances", "3", "--console"]
+    cli.main(["stream", "parallel_email_count_job", *locations, *options])
+    assert capsys.readouterr().out == "(a@b.co,1)\n(a@b.co,2)\n"
     assert text_lines(tmp_path / "out/records") == ["(a@b.co,1)", "(a@b.co,2)"]
     rejects = [json.loads(line)["count"] for line in text_lines(tmp_path / "out/outCounter")]
     assert sorted(rejects) == [0, 0, 1]
@@ -143,5 +156,12 @@ def test_command_line_passes_options_to_a_table_job(spark, awkward_tables, tmp_p
     assert_rows(ticks, [(at(3600),), (at(5400),)])
 
 
-def test_every_streaming_job_can_also_run_over_stored_tables():
-    assert cli.STREAM_JOBS.keys() <= cli.TABLE_JOBS.keys()
+def test_sender_time_refuses_sources_without_a_sender_clock():
+    locations = ["--source", "in", "--output", "out"]
+    with pytest.raises(SystemExit):
+        cli.main(["stream", "stream_event_time_counts", *locations, "--format", "text"])
+
+
+def test_every_streaming_job_runs_both_live_and_over_stored_tables():
+    stored = {name for name, job in cli.TABLE_JOBS.items() if job.__module__ == streams.__name__}
+    assert cli.STREAM_JOBS.keys() == stored

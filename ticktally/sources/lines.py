@@ -1,8 +1,13 @@
 """Lines of text from sockets and text files."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticktally.sources.storage import Folder
+from ticktally.sources.tables import file_stream
+
 
 def read_lines(
     spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
@@ -32,14 +37,18 @@ def read_capture_files(
 ) -> DataFrame:
     """A folder of captured text files as ``capture_id``, ``feed_id`` and ``body``.
 
-    ``feed_id=7/42.txt`` is capture 42 of feed 7. A file whose name is no number is identified by
-    a hash of its path, and one outside a feed's folder has no feed.
+    ``42.txt`` at the top of the folder is capture 42. Any other file gets a negative id, a hash of
+    its path within the folder, so equal names in different subfolders stay apart. A file below
+    ``feed_id=7`` belongs to feed 7, and one outside such a subfolder has no feed.
     """
     reader = _text_reader(spark, streaming, files_per_batch)
     path = F.col("_metadata.file_path")
-    number = F.regexp_extract(path, r"/(\d+)\.txt\z", 1).try_cast("long")
+    depth = urlsplit(Folder(spark, folder).uri).path.rstrip("/").count("/")
+    relative = F.regexp_replace(path, rf"\A[^/]*(//[^/]*)?+(/[^/]+){{{depth}}}/", "")
+    number = F.regexp_extract(relative, r"\A(0|[1-9]\d*)\.txt\z", 1).try_cast("long")
+    hashed = -1 - F.shiftrightunsigned(F.xxhash64(relative), 1)
     return reader.text(folder, wholetext=True, recursiveFileLookup=True).select(
-        F.coalesce(number, F.xxhash64(path)).alias("capture_id"),
+        F.coalesce(number, hashed).alias("capture_id"),
         F.regexp_extract(path, r"/feed_id=(\d+)/", 1).try_cast("long").alias("feed_id"),
         F.col("value").alias("body"),
     )
@@ -53,8 +62,7 @@ def with_heartbeat(stream: DataFrame) -> DataFrame:
 
 
 def _text_reader(spark: SparkSession, streaming: bool, files_per_batch: int | None):
-    reader = spark.readStream if streaming else spark.read
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    return file_stream(spark, files_per_batch) if streaming else spark.read
 
 
 def _as_lines(text: DataFrame) -> DataFrame:

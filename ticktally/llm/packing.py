@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticktally.llm.arrays import bounds_of, owners, ranges, to_binary
 from ticktally.llm.encoding import Encoder
-from ticktally.llm.frames import boxed, broadcast_if_few, unboxed, whole_text
+from ticktally.llm.frames import boxed, unboxed, whole_text
 from ticktally.llm.genetic import Island
 from ticktally.sources.storage import materialize
 
@@ -100,8 +100,7 @@ def pack(
             (F.sum("pieces.length").over(in_sequence) - F.col("pieces.length")).alias("offset"),
         )
     )
-    placed = rows.join(broadcast_if_few(materialize(layout)), "number")
-    return unboxed(placed, "sequence_id", "offset")
+    return unboxed(rows.join(materialize(layout), "number"), "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:

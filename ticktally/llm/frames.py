@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticktally.llm.arrays import run_bounds, text_portions
 
 # The most rows of a few numbers each that are broadcast, about 64 MB as a hash table.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 # Text that is turned into arrays at once. They then fit the processor's cache.
 PORTION_BYTES = 1 << 20

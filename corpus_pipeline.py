@@ -15,7 +15,7 @@ from ticktally.llm.decontamination import drop_contaminated
 from ticktally.llm.jobs import corpus_table, toxicity_model, training_pieces
 from ticktally.llm.minhash import drop_near_duplicates
 from ticktally.llm.packing import pack
-from ticktally.llm.secrets import redact_secrets
+from ticktally.llm.secrets import MARKER, redact_secrets
 from ticktally.llm.toxicity import drop_toxic
 from ticktally.session import build_session
 from ticktally.sources.storage import output_folder
@@ -41,7 +41,9 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     redacted = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    is_marked = F.col("text").contains(MARKER)
+    return redacted.withColumn("n_chars", F.when(is_marked, length).otherwise(F.col("n_chars")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

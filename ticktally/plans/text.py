@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticktally.functions.clock import HOUR, MINUTE, next_tick, shift, window_start
+from ticktally.functions.clock import HOUR, MINUTE, next_tick, window_start
 from ticktally.functions.statistics import distinct_sketch
 from ticktally.functions.text import addresses_of, is_address
 from ticktally.operators.components import with_components
 from ticktally.operators.hooks import instrument
-from ticktally.operators.joins import with_group_totals
-from ticktally.operators.tokens import email_tokens, line_count, split_lines, split_valid, tokenize
+from ticktally.operators.joins import lookup, with_group_totals
+from ticktally.operators.tokens import email_tokens, line_count, split_lines, tokenize
 from ticktally.operators.totals import (
     WINDOW_SECONDS,
     keyed_sum,
@@ -49,13 +49,15 @@ def word_totals(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 
 def split_valid_tokens(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each token to ``accepted`` if it is an address, and otherwise to ``quarantine``."""
-    folder = output_folder(spark, output)
-    tokens = tokenize(read_for_parsing(spark, data_dir, "text_lines")).select("seq", "pos", "word")
-    accepted, rejected = split_valid(tokens, is_address(F.col("word")))
-    accepted = write_table(accepted.withColumn("accepted", F.lit(True)), f"{folder}/accepted")
-    rejected = write_table(rejected.withColumn("accepted", F.lit(False)), f"{folder}/quarantine")
-    return accepted.union(rejected)
+    """Write each token to the table of addresses, or else to the quarantine.
+
+    The two are ``tokens/table=accepted`` and ``tokens/table=quarantine``, and one pass fills both.
+    """
+    tokens = tokenize(read_for_parsing(spark, data_dir, "text_lines"))
+    table = F.when(is_address(F.col("word")), "accepted").otherwise("quarantine").alias("table")
+    path = f"{output_folder(spark, output)}/tokens"
+    written = write_table(tokens.select("seq", "pos", "word", table), path, ["table"])
+    return written.withColumn("accepted", F.col("table") == "accepted").drop("table")
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +87,12 @@ def tumbling_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words_per_window(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
     """Rank the most frequent words of every minute, each with its count in the minute before."""
     words = tokenize(read_for_parsing(spark, data_dir, "text_lines")).where("word != ''")
-    history = Window.partitionBy("word").orderBy("window_start")
-    adjacent = F.lag("window_start").over(history) == shift("window_start", -MINUTE)
-    ranking = Window.partitionBy("window_start").orderBy(F.desc("total"), "word")
-    return (
-        tumbling_sum(words, ["word"], size=MINUTE)
-        .withColumn("previous_total", F.when(adjacent, F.lag("total").over(history)).otherwise(0))
-        .withColumn("place", F.row_number().over(ranking))
-        .where(F.col("place") <= places)
-        .select("window_start", "place", "word", "total", "previous_total")
-    )
+    counts = tumbling_sum(words, ["word"], size=MINUTE)
+    place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("total"), "word"))
+    ranked = counts.select("window_start", place.alias("place"), "word", "total")
+    earlier = counts.selectExpr("window_end as window_start", "word", "total as previous_total")
+    leaders = lookup(ranked.where(F.col("place") <= places), earlier, ["window_start", "word"], "left")
+    return leaders.fillna({"previous_total": 0})
 
 
 def instrumented_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_DOCS, documents, prose, stored
 from tests.support import assert_rows, rows_of
-from ticktally.llm import jobs
+from ticktally.llm import encoding, jobs
 from ticktally.llm.encoding import Encoder, _by_word, _fresh_state, tokenizer_file
 from ticktally.llm.seekable import DamagedFile, FrameReader, FrameWriter
 from ticktally.llm.token_files import read_token_files, write_token_files
@@ -102,3 +102,13 @@ FRAGMENTS = [*"aZ1.,' \n\t\r!éΣ数🙂\u0301\u00a0\u2028\x00\x1c\x85", "'s", "
 def test_encoding_word_by_word_changes_no_id(name, texts):
     expected = [tokenizer(name).encode(text, add_special_tokens=False).ids for text in texts]
     assert _by_word(_fresh_state(tokenizer(name)), pa.array(texts)).to_pylist() == expected
+
+
+def test_a_full_memo_forgets_words_but_changes_no_id(monkeypatch):
+    monkeypatch.setattr(encoding, "MEMO_BYTES", 20_000)
+    monkeypatch.setattr(encoding, "PAGE_BYTES", 2_000)
+    state = _fresh_state(tokenizer(VOCABULARY))
+    for seed in [*range(30), 0, 29]:
+        (ids,) = _by_word(state, pa.array([prose(100, seed)])).to_pylist()
+        assert ids == ids_of(prose(100, seed))[:-1].tolist()
+    assert sum(page.nbytes for page in state.words + state.ids) < 25_000

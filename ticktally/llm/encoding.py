@@ -11,13 +11,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from ticktally.llm.arrays import from_binary, text_portions, to_binary
+from ticktally.llm.frames import limit_batches
 
 # Text that is encoded at once, and the part of its new words that the tokenizer gets at once.
 PORTION_BYTES = 6 << 20
 CALL_BYTES = 64 << 10
 
-# What a worker may remember of the words it has encoded.
-MEMO_BYTES = 64 << 20
+# What a worker may remember of the words it has encoded. Only the last page is ever copied.
+MEMO_BYTES = 48 << 20
+PAGE_BYTES = 1 << 20
+
+_ID_LISTS = pa.list_(pa.uint32())
 
 # A tokenizer is used word by word only if that gives the right ids for these texts.
 PROBES = (
@@ -43,6 +47,7 @@ class Encoder:
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int):
+        limit_batches(spark)
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -66,11 +71,12 @@ class Encoder:
                 bounds = lists.offsets.to_numpy()
                 ids = np.insert(lists.values.to_numpy(), bounds[1:], self.end_id)
                 yield batch[part], ids, bounds + np.arange(len(bounds))
+                pa.default_memory_pool().release_unused()
 
 
 def _fresh_state(tokenizer: Tokenizer) -> SimpleNamespace:
     no_words = pa.array([], pa.string())
-    return SimpleNamespace(tokenizer=tokenizer, words=no_words, ids=_ids(tokenizer, no_words))
+    return SimpleNamespace(tokenizer=tokenizer, words=[no_words], ids=[_ids(tokenizer, no_words)])
 
 
 def _is_wordwise(tokenizer: Tokenizer) -> bool:
@@ -80,11 +86,10 @@ def _is_wordwise(tokenizer: Tokenizer) -> bool:
 
 
 def _ids(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    id_lists = pa.list_(pa.uint32())
-    parts = [pa.array([], id_lists)]
+    parts = [pa.array([], _ID_LISTS)]
     for part in text_portions(texts, CALL_BYTES):
         encodings = tokenizer.encode_batch_fast(texts[part].to_pylist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
+        parts.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
     return pa.concat_arrays(parts)
 
 
@@ -113,16 +118,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _recall(state: SimpleNamespace, words: pa.Array) -> pa.ListArray:
     """The ids of distinct words. Those that the memo lacks are encoded and added to it."""
-    while state.words.nbytes + state.ids.nbytes > MEMO_BYTES:
-        # Frequent words were met first, so the older half is the better one to keep.
-        half = len(state.words) // 2
-        state.words, state.ids = state.words[:half], state.ids[:half]
-    wanted_as = pc.index_in(state.words, value_set=words)
-    places = np.full(len(words), -1)
-    places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-    missing = np.flatnonzero(places < 0)
-    places[missing] = len(state.words) + np.arange(len(missing))
+    while len(state.words) > 1 and sum(page.nbytes for page in state.words + state.ids) > MEMO_BYTES:
+        # Frequent words were met first, so the older pages are the better ones to keep.
+        del state.words[-1], state.ids[-1]
+    wanted_as = pc.index_in(pa.chunked_array(state.words), value_set=words)
+    recalled = pa.chunked_array(state.ids).filter(wanted_as.is_valid())
+    known = wanted_as.drop_null().to_numpy()
+    missing = np.delete(np.arange(len(words)), known)
     new_words = words.take(missing)
-    state.ids = pa.concat_arrays([state.ids, _ids(state.tokenizer, new_words)])
-    state.words = pa.concat_arrays([state.words, new_words])
-    return state.ids.take(places)
+    new_ids = _ids(state.tokenizer, new_words)
+
+    is_full = state.words[-1].nbytes >= PAGE_BYTES
+    for pages, new in ((state.words, new_words), (state.ids, new_ids)):
+        pages.append(new if is_full else pa.concat_arrays([pages.pop(), new]))
+    places = np.empty(len(words), np.int64)
+    places[np.concatenate([known, missing])] = np.arange(len(words))
+    return pa.concat_arrays([*recalled.chunks, new_ids]).take(places)

@@ -4,10 +4,11 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.llm.arrays import run_bounds, text_portions
+from ticktally.session import set_if_unset
 
 # The most rows of a few numbers each that are broadcast, about 64 MB as a hash table.
 BROADCAST_ROWS = 500_000
@@ -15,6 +16,14 @@ BROADCAST_ROWS = 500_000
 # Text that is turned into arrays at once. They then fit the processor's cache.
 PORTION_BYTES = 1 << 20
 
+# What goes to a Python worker at once. The executor and the worker each hold a few such batches.
+BATCH_BYTES = 5 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by their bytes, unless it has a bound of its own."""
+    set_if_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
 
 def whole_text() -> Column:
     """The ``text`` column as Python can take it: never null, and with broken bytes replaced."""
@@ -28,6 +37,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str) -> Col
         parts = text_portions(texts, PORTION_BYTES)
         return pa.concat_arrays([function(texts[part]) for part in parts])
 
+    limit_batches(SparkSession.active())
     # The mark keeps the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(in_portions, result_type).asNondeterministic()(whole_text())
 

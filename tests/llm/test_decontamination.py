@@ -44,7 +44,10 @@ def test_sample_documents_with_benchmark_passages_are_found_without_a_shuffle(sp
     verdicts = dict(result.select("doc_id", "contaminated").collect())
     assert verdicts.keys() == texts.keys() and any(verdicts.values())
     for doc_id, text in texts.items():
-        assert verdicts[doc_id] == any(one in text for one in (parts if verdicts[doc_id] else items))
+        if verdicts[doc_id]:
+            assert any(part in text for part in parts)
+        else:
+            assert not any(item in text for item in items)
     assert "Exchange" not in plan_of(result)
 
 
@@ -58,8 +61,11 @@ def test_the_filter_loses_no_match_within_the_edit_budget():
     ]
     index = _build_index(pa.table({"item_id": range(len(items)), "text": items}), matching)
     for text, overlaps in zip(texts, _overlaps(pa.array(texts), index, matching).to_pylist()):
-        distances = enumerate(least_edits(item, text) for item in items)
-        expected = {key: edits for key, edits in distances if edits <= matching.budget(len(items[key]))}
+        expected = {
+            key: edits
+            for key, item in enumerate(items)
+            if (edits := least_edits(item, text)) <= matching.budget(len(item))
+        }
         assert {overlap["item_id"]: overlap["edits"] for overlap in overlaps} == expected
 
 
@@ -69,7 +75,8 @@ def test_odd_rows_on_both_sides_and_a_benchmark_of_several_blocks(spark):
     shouted = leak.upper().replace(" ", ",\n")
     dirty = [(1, f"🙂 {shouted}!"), (2, f"{prose(50_000, 3)} {other[40:200]}")]
     docs, benchmark = documents(spark, dirty + ODD_DOCS, "found", "row"), frame(spark, items, ITEMS)
-    found = dict(find_overlaps(docs, benchmark, block_chars=500).select("doc_id", "overlaps").collect())
+    searched = find_overlaps(docs, benchmark, block_chars=500)
+    found = dict(searched.select("doc_id", "overlaps").collect())
     assert found.pop(1) == [(item, 2, 2 + len(shouted), 0) for item in (1, 2)]
     assert [overlap.item_id for overlap in found.pop(2)] == [None]
     assert not any(found.values())

@@ -46,12 +46,12 @@ def test_odd_rows_and_clusters_of_many_blocks_equal_all_pairs(spark):
         *random.standard_normal((60, 32)),
         *[loose] * 5,
     ]
-    rows = [(number, vector.tolist(), int(number % 7 == 0)) for number, vector in enumerate(vectors)]
+    rows = [(key, vector.tolist(), int(key % 7 == 0)) for key, vector in enumerate(vectors)]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows += [(1000 + number, vector, 0) for number, vector in enumerate(2 * unusable)]
-    rows += [(-1, [3.0, 4.0], 0), (-1, [3.0, 4.0], 0), (-2, [3e300, 4e300], 0), (-3, [-3.0, -4.0], 0)]
+    rows += [(-1, [3.0, 4.0], 0), (-1, [3.0, 4.0], 0), (-2, [3e300, 4e300], 0)]
     rows += [(-4, [3.0, 4.0], None), (-5, [3.0, 4.0], None), (None, [3.0, 4.0], 0)]
-    rows += [(-6, [3.0, 4.0, 0.0], 0)]
+    rows += [(-3, [-3.0, -4.0], 0), (-6, [3.0, 4.0, 0.0], 0)]
     table = with_extras(frame(spark, rows, VECTORS), "node", "bucket", "space", "kept")
     found = find_similar_vectors(table, Hashing(recall=0.999999), block_rows=16)
     assert_rows(found, by_all_pairs(rows))

@@ -34,7 +34,8 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest(spark, tmp_path):
 
     packed = corpus_pipeline.run(spark, folder, str(tmp_path / "out"))
 
-    changes = [(toxic, []), (copies, []), ([leaking], []), ([careless], [(503, "my [REDACTED] ok")])]
+    redacted = (503, "my [REDACTED] ok")
+    changes = [(toxic, []), (copies, []), ([leaking], []), ([careless], [redacted])]
     for (name, _), (gone, added) in zip(corpus_pipeline.STAGES, changes):
         for row in gone:
             docs.remove(row)

@@ -23,7 +23,7 @@ TEXTS = [
     f"eyJ{'x' * 10}.eyJ{'y' * 10}.{'z' * 10} ftp://nobody:nothing@host.test/",
     f"é {HEX} " * 20_000,
 ]
-ROWS = [*enumerate(TEXTS), (0, TEXTS[2]), (None, TEXTS[0]), (-65, TEXTS[0]), (63, TEXTS[0]), *ODD_DOCS]
+ROWS = [*enumerate(TEXTS), (0, TEXTS[2]), *((key, TEXTS[0]) for key in (None, -65, 63)), *ODD_DOCS]
 
 # Kind, pattern, the group whose length counts, and its least length.
 PLAIN_RULES = [
@@ -77,8 +77,8 @@ def test_odd_rows_equal_a_full_scan(spark):
 def test_redaction_replaces_exactly_what_is_covered(spark):
     def redacted(text: str | None) -> str | None:
         covered = {at for _, start, end in full_scan(text) for at in range(start, end)}
-        kept = ("#" * (at - 1 not in covered) if at in covered else own for at, own in enumerate(text or ""))
-        return text and "".join(kept)
+        marks = {at: "" if at - 1 in covered else "#" for at in covered}
+        return text and "".join(marks.get(at, own) for at, own in enumerate(text))
 
     result = redact_secrets(documents(spark, ROWS, "secrets"), marker="#")
     assert_rows(result, [(doc_id, redacted(text), "mine") for doc_id, text in ROWS])
@@ -88,13 +88,15 @@ def test_no_rows_no_rules_and_rules_without_trigrams(spark):
     assert find_secrets(documents(spark, [])).isEmpty()
     docs = documents(spark, [(1, "pin ÜBER")])
     assert find_secrets(docs, []).first().secrets == []
-    assert listed(find_secrets(docs, [SecretRule("loud", r"\p{Lu}+")]).first().secrets) == "loud:4:8"
+    rules = [SecretRule("loud", r"\p{Lu}+")]
+    assert listed(find_secrets(docs, rules).first().secrets) == "loud:4:8"
 
 
 def test_the_index_picks_only_texts_with_the_trigrams(spark):
     docs = documents(spark, [(0, "abc"), (1, "xABCD"), (2, "bcd abc"), (3, "xyz"), (64, "bcd")])
     query = query_of("abcd|xyz")
-    assert rows_of(search_index(build_index(docs, query.trigrams()), {"ids": query})) == [(0, 0b1110)]
+    index = build_index(docs, query.trigrams())
+    assert rows_of(search_index(index, {"ids": query})) == [(0, 0b1110)]
 
 
 @pytest.mark.parametrize(
@@ -109,7 +111,9 @@ def test_mandatory_trigrams(pattern, trigrams):
     assert query_of(pattern).trigrams() == trigrams
 
 
-@pytest.mark.parametrize("pattern", ["[0-9a-f]+", "abc|d", "(abc)*d", "a[^bc]d", "[a[b]c]de", r"\Qabc"])
+@pytest.mark.parametrize(
+    "pattern", ["[0-9a-f]+", "abc|d", "(abc)*d", "a[^bc]d", "[a[b]c]de", r"\Qabc"]
+)
 def test_rules_without_mandatory_trigrams_scan_everything(pattern):
     assert query_of(pattern) == EVERY_TEXT
 

@@ -25,8 +25,11 @@ def shard_sizes(assigned) -> Counter:
 
 def test_sample_documents_are_balanced_without_python(spark, test_data):
     folder = test_data / "sf0.1"
-    result, rows = jobs.balanced_shards(spark, str(folder)), stored(folder, "documents", "doc_id", "text")
-    expected = [(key, size_of(text), zlib.crc32(text.encode()), "bytes", None) for key, text in rows]
+    result = jobs.balanced_shards(spark, str(folder))
+    expected = [
+        (doc_id, size_of(text), zlib.crc32(text.encode()), "bytes", None)
+        for doc_id, text in stored(folder, "documents", "doc_id", "text")
+    ]
     assert_rows(result.drop("shard", "slot"), expected)
     sizes = shard_sizes(result)
     mean, largest = sizes.total() / 24, max(row[1] for row in expected)

@@ -50,7 +50,8 @@ def test_odd_rows_survive_many_files_and_either_width(spark, tmp_path, end_id):
     encoder = Encoder(spark, tokenizer_file(VOCABULARY), end_id)
     write_token_files(documents(spark, rows, "ids", "start"), encoder, path, file_tokens=1000)
     assert len(list((tmp_path / "a b" / "data").iterdir())) > 3
-    starts, doc_ids, ids = zip(*rows_of(read_token_files(spark, path).select("start", "doc_id", "ids")))
+    read_back = read_token_files(spark, path)
+    starts, doc_ids, ids = zip(*rows_of(read_back.select("start", "doc_id", "ids")))
     assert list(doc_ids) == [*sorted(key for key, _ in rows if key is not None), None, None]
     assert list(starts) == np.cumsum([0, *(len(own) // 4 for own in ids[:-1])]).tolist()
     assert set(zip(doc_ids, ids)) == {(key, ids_of(text, end_id).tobytes()) for key, text in rows}
@@ -88,7 +89,9 @@ def test_a_cut_off_file_or_a_damaged_note_is_refused():
     writer.finish(b"note")
     whole = stream.getvalue().to_pybytes()
     assert FrameReader(pa.BufferReader(whole)).read(0) == b"content"
-    for damaged in (b"", whole[:-1], whole.replace(b"note", b"nose"), whole.replace(b"con", b"pa_")):
+    # The damage is made up for the test.
+    altered = [whole.replace(b"note", b"nose"), whole.replace(b"con", b"pa_")]
+    for damaged in (b"", whole[:-1], *altered):
         with pytest.raises(DamagedFile):
             FrameReader(pa.BufferReader(damaged)).read(0)
 

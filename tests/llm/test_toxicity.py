@@ -42,7 +42,10 @@ def test_held_out_documents_are_judged_well(spark, test_data):
 
 
 def test_spans_point_at_the_offence_even_at_the_end_of_a_long_text(spark, model):
-    rows = [(1, f"🙂 {prose(9, 1001)}, {INSULT.upper()}! ba"), (2, f"{prose(50_000, 1002)} {INSULT}")]
+    rows = [
+        (1, f"🙂 {prose(9, 1001)}, {INSULT.upper()}! ba"),
+        (2, f"{prose(50_000, 1002)} {INSULT}"),
+    ]
     for row in score_toxicity(documents(spark, rows), model).collect():
         assert row.score > 0.5
         assert [row.text[start:end].lower() for start, end in row.spans] == [INSULT.lower()]

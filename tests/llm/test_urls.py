@@ -39,7 +39,7 @@ def test_sample_pages_get_their_longest_rule_without_a_shuffle(spark, test_data)
 
 def test_hosts_paths_and_rules(spark):
     cases = {
-        "HTTP://Blog.EXAMPLE.org/es/A?b/c": ("blog.example.org", "/es/A", "example.org/es/", "block"),
+        "HTTP://M.EXAMPLE.org/es/A?b/c": ("m.example.org", "/es/A", "example.org/es/", "block"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
         "http://example.org/EN/1#x": ("example.org", "/EN/1", "org/", "allow"),
         "http://example.org/xxx": ("example.org", "/xxx", "org/", "allow"),

@@ -180,7 +180,8 @@ def digest_conversations(segments: DataFrame, template: Template = INSTRUCT) ->
     """
     text = F.col("text")
     decoded = F.when(F.col("part") == "prefix", template.role_of(text))
-    decoded = decoded.when(F.col("part") == "text", template.unescape(text)).otherwise(text)
+    decoded = decoded.when(F.col("part") == "text", template.unescape(text))
+    decoded = decoded.otherwise(text).alias("decoded")
     schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +193,7 @@ def digest_conversations(segments: DataFrame, template: Template = INSTRUCT) ->
     return (
         segments.repartition("conv_id")
         .sortWithinPartitions("conv_id", "segment")
-        .select("conv_id", "part", decoded.alias("own"), F.length(text), "loss", "allowed", "may_end")
+        .select("conv_id", "part", decoded, F.length(text), "loss", "allowed", "may_end")
         .mapInArrow(digest, _DIGESTS)
     )
 

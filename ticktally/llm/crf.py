@@ -77,7 +77,8 @@ def fit(features: np.ndarray, words: np.ndarray, tags: np.ndarray, bounds: np.nd
         errors = wanted - alone
         gradient = np.zeros(len(weights))
         np.add.at(gradient, active.ravel(), np.repeat(errors, active.shape[1]))
-        gradient[unknown:] = 0, errors.sum(), (wanted[1:] & wanted[:-1])[both > 0].sum() - both.sum()
+        neighbours = (wanted[1:] & wanted[:-1])[both > 0]
+        gradient[unknown:] = 0, errors.sum(), neighbours.sum() - both.sum()
         squares += gradient**2
         weights += LEARNING_RATE * gradient / np.sqrt(squares)
     return Crf(known, weights[:unknown], weights[bias], weights[transition])

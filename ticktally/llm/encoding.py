@@ -118,7 +118,7 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _recall(state: SimpleNamespace, words: pa.Array) -> pa.ListArray:
     """The ids of distinct words. Those that the memo lacks are encoded and added to it."""
-    while len(state.words) > 1 and sum(page.nbytes for page in state.words + state.ids) > MEMO_BYTES:
+    while state.words[1:] and sum(page.nbytes for page in state.words + state.ids) > MEMO_BYTES:
         # Frequent words were met first, so the older pages are the better ones to keep.
         del state.words[-1], state.ids[-1]
     wanted_as = pc.index_in(pa.chunked_array(state.words), value_set=words)

@@ -51,7 +51,7 @@ class Island:
         return [bins for _, bins in ranked]
 
     def cost(self, bins: np.ndarray) -> tuple[int, int]:
-        """Fewer bins are better. Then unevenly filled ones are, as they come closer to losing one."""
+        """Fewer bins are better. So are unevenly filled ones, which are closer to losing one."""
         fills = self._fills(bins)
         return len(fills), -int(fills @ fills)
 

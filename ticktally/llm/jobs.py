@@ -71,7 +71,9 @@ def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     docs = corpus_table(spark, data_dir, "documents")
     return pack(training_pieces(docs, tokenizer_dir).drop("ids"))
@@ -80,13 +82,12 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place among 24 shards of nearly equal bytes.
 
-    ``grown_shard`` is null: balancing bytes promises nothing about where a further shard draws from.
+    ``grown_shard`` is null: with balanced bytes, one more shard may move any row.
     """
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", checksum)
-    return assign_shards(docs, SHARDS).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
-    )
+    place = ["'bytes' as law", "shard", "slot", "int(null) as grown_shard"]
+    return assign_shards(docs, SHARDS).selectExpr("doc_id", "size", "text_crc32", *place)
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,7 +128,8 @@ def _links(
         sets.select("node", F.col("signature").alias("content")),
         partial(_signature_test, similarity=similarity),
     )
-    ends = (likely := materialize(likely)).select(F.explode(F.array("one", "other")).alias("node"))
+    likely = materialize(likely)
+    ends = likely.select(F.explode(F.array("one", "other")).alias("node"))
     groups = materialize(with_components(ends.distinct(), "node", likely, "bucket"))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("content"))
@@ -179,13 +180,13 @@ def _sketch(texts: pa.Array, similarity: Similarity) -> pa.Array:
     for place in range(similarity.band_minima):
         buckets = scramble(buckets + minima[:, place :: similarity.band_minima])
     fingerprints = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(bounds.tolist())]
-    rows = np.arange(len(texts) + 1, dtype=np.int32)
+    rows, keys = np.arange(len(texts) + 1, dtype=np.int32), buckets.view(np.int64).ravel()
     fields = {
         "n_shingles": sizes,
         "fingerprint": pa.array(fingerprints, pa.binary()),
         # One byte of each minimum will do: a chance agreement can only add a candidate.
         "signature": to_binary(minima.astype(np.uint8).ravel(), rows * similarity.minima),
-        "buckets": pa.ListArray.from_arrays(rows * similarity.bands, buckets.view(np.int64).ravel()),
+        "buckets": pa.ListArray.from_arrays(rows * similarity.bands, keys),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -80,7 +80,8 @@ def pack(
     length = F.coalesce("length", F.lit(0)).cast("int")
     # Writing the rows fixes their numbers, whatever tasks are repeated later.
     rows = materialize(boxed(pieces, length=length, number=F.monotonically_increasing_id()))
-    count, misfits = rows.agg(F.count("*"), F.count_if(~F.col("length").between(0, capacity))).first()
+    fits = F.col("length").between(0, capacity)
+    count, misfits = rows.agg(F.count("*"), F.count_if(~fits)).first()
     if misfits:
         raise ValueError(f"{misfits} lengths are not between 0 and {capacity}")
 

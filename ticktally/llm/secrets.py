@@ -132,8 +132,8 @@ def _running_sums(numbers: Column) -> Column:
     """Prefix sums by doubling the reach, as appending to an array would take quadratic time."""
 
     def widen(sums: Column, power: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        reach, zero = F.call_function("shiftleft", F.lit(1), power), F.lit(0)
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), zero))
 
     def summed(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, widen)
@@ -145,8 +145,9 @@ def _without(text: Column, spans: Column, marker: str) -> Column:
     """With starts and ends sorted apart, what no span covers lies from an end to the next start."""
     froms = F.array_prepend(F.sort_array(spans["end"]), 0)
     untils = F.array_append(spans["start"], F.length(text).cast("long"))
+    starts_and_lengths = F.zip_with(froms, untils, lambda start, end: F.array(start, end - start))
     gaps = F.filter(
-        F.zip_with(froms, untils, lambda start, end: F.array(start, end - start).cast("array<int>")),
+        starts_and_lengths.cast("array<array<int>>"),
         lambda gap, at: (gap[1] > 0) | (at == 0) | (at == F.size(spans)),
     )
 

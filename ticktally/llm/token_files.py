@@ -134,7 +134,9 @@ def _may_hold(entry: dict, wanted: pa.Array) -> bool:
     return ids.searchsorted(entry["least_id"]) < ids.searchsorted(entry["greatest_id"], "right")
 
 
-def _read_file(uri: str, name: str, start: int, wanted: pa.Array | None) -> Iterator[pa.RecordBatch]:
+def _read_file(
+    uri: str, name: str, start: int, wanted: pa.Array | None
+) -> Iterator[pa.RecordBatch]:
     store, folder = FileSystem.from_uri(uri)
     with store.open_input_file(f"{folder}/{name}") as file:
         reader = FrameReader(file)

@@ -34,7 +34,7 @@ SAMPLE_BYTES = 6 << 20
 STEM_LENGTHS = (3, 4, 5, 6)
 ENDING_LENGTHS = (3, 4)
 
-# A cue is so many times as frequent in toxic as in clean text, and this unlikely to be so by chance.
+# A cue is so many times as frequent in toxic as in clean text, with this chance of being a fluke.
 CUE_LIFT = 8
 CUE_CHANCE = 1e-6
 

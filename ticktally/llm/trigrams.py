@@ -59,7 +59,7 @@ def query_of(pattern: str) -> Query:
 
 
 def id_block() -> Column:
-    """The block of a row's ``doc_id``. Rows that share an id, or have none, share their postings."""
+    """The block of a row's ``doc_id``. Rows with one id, or with none, share their postings."""
     return F.shiftright(_id(), 6).alias("block")
 
 

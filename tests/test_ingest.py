@@ -18,7 +18,10 @@ def topic(folder, *values: str | None) -> str:
 
 
 def test_reports_are_filed_whole_by_type_and_hour_and_the_rest_is_quarantined(spark, tmp_path):
-    good = [report(0, '{"count":1}'), report(3600, '{"value":[1,"a"]}', "gauge", '{"a":"1","b":"2"}')]
+    good = [
+        report(0, '{"count":1}'),
+        report(3600, '{"value":[1,"a"]}', "gauge", '{"a":"1","b":"2"}'),
+    ]
     bad = [good[0][:-1], None, report(0, "{}", "timer")]
     streams.report_ingest(spark, topic(tmp_path, *good, *bad), str(tmp_path / "out"))
     for folder, expected in {

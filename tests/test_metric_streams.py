@@ -39,7 +39,8 @@ def event(seq, series_id, second, action="add"):
 
 
 @pytest.mark.parametrize(
-    "job", [streams.stream_counter_totals, streams.stream_meter_rates, streams.stream_histogram_summary]
+    "job",
+    [streams.stream_counter_totals, streams.stream_meter_rates, streams.stream_histogram_summary],
 )
 def test_samples_count_even_if_their_series_is_listed_later(spark, tmp_path, side_by_side, job):
     sums = {

@@ -91,8 +91,8 @@ def top_words_per_window(spark: SparkSession, data_dir: str, *, places: int = 10
     place = F.row_number().over(Window.partitionBy("window_start").orderBy(F.desc("total"), "word"))
     ranked = counts.select("window_start", place.alias("place"), "word", "total")
     earlier = counts.selectExpr("window_end as window_start", "word", "total as previous_total")
-    leaders = lookup(ranked.where(F.col("place") <= places), earlier, ["window_start", "word"], "left")
-    return leaders.fillna({"previous_total": 0})
+    leaders = ranked.where(F.col("place") <= places)
+    return lookup(leaders, earlier, ["window_start", "word"], "left").fillna({"previous_total": 0})
 
 
 def instrumented_filter(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

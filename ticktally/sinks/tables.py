@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticktally.functions.clock import hour_label, hour_label_at
 from ticktally.operators.joins import lookup
@@ -150,8 +151,9 @@ class KeyedTable(_StoredTable):
         self._buckets = self.mark("buckets") or int(
             spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
         )
-        typed = [F.col(key).cast(no_rows(spark, schema).schema[key].dataType) for key in keys]
-        self._part = hour_label(time) if time else F.pmod(F.xxhash64(*typed), self._buckets)
+        fields = StructType.fromDDL(schema)
+        key_hash = F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in keys))
+        self._part = F.zeroifnull(hour_label(time)) if time else F.pmod(key_hash, self._buckets)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """All rows, or only those whose key occurs in ``matching``."""

@@ -51,7 +51,7 @@ class ArrivalWindows:
             publish([last["newest"]], last["newest"] + self._size, last["batch"] + 1)
 
     def figures(self) -> DataFrame:
-        """One row per window: ``words``, ``tokens``, and the ``lines`` and ``peak`` total so far."""
+        """Per window: ``words``, ``tokens``, and the ``lines`` and ``peak`` total so far."""
         so_far = Window.orderBy("window_start")
         return self._figures.read().withColumns(
             {"lines": F.sum("lines").over(so_far), "peak": F.max("peak").over(so_far)}
@@ -59,14 +59,15 @@ class ArrivalWindows:
 
     def changed_figures(self, finished: list[int], unfinished: int) -> DataFrame:
         """The ``figures`` of these finished windows and, as they add up, of all finished since."""
-        start = F.unix_seconds("window_start")
-        return self.figures().where(start.between(min(finished, default=unfinished), unfinished - 1))
+        first = min(finished, default=unfinished)
+        return self.figures().where(F.unix_seconds("window_start").between(first, unfinished - 1))
 
     def _count(self, tokens: DataFrame, batch_id: int) -> list[int]:
         """Add a batch to the tables, and return the starts of its windows."""
         marks = {"batch": batch_id}
         counts = [F.sum("n").alias("total"), line_count().alias("lines")]
-        with cached(tumbling(tokens, ["word"], *counts, size=self._size).drop("window_end")) as sums:
+        sums = tumbling(tokens, ["word"], *counts, size=self._size).drop("window_end")
+        with cached(sums):
             starts = sums.select(F.unix_seconds("window_start")).distinct()
             touched = [start for (start,) in starts.collect()]
             self.totals.merge(sums, _add_up, marks)

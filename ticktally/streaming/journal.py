@@ -53,7 +53,7 @@ def split_inputs(events: DataFrame) -> MetricInputs:
 
 
 class MetricJournal:
-    """All events so far. A snapshot's marks say ``before`` when it is condensed, and its ``batch``."""
+    """All events so far. A snapshot is condensed ``before`` a time, and ends with a ``batch``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -109,7 +109,8 @@ class MetricJournal:
             _store(self._older, _condensed(history, boundary), boundary, batch)
         boundary = instant - SLIGHT_LATENESS - METER_SPAN
         recent = events.where(f"ts >= timestamp_seconds({boundary})")
-        _store(self._current, recent.unionByName(_condensed(events, boundary), True), boundary, batch)
+        current = recent.unionByName(_condensed(events, boundary), allowMissingColumns=True)
+        _store(self._current, current, boundary, batch)
 
     @cached_property
     def _scratch(self) -> Scratch:

@@ -152,7 +152,8 @@ class KeyedTable(_StoredTable):
             spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))
         )
         fields = StructType.fromDDL(schema)
-        key_hash = F.xxhash64(*(F.col(key).cast(fields[key].dataType) for key in keys))
+        # A shuffle uses this hash too, so a task mostly holds few buckets and writes few files.
+        key_hash = F.hash(*(F.col(key).cast(fields[key].dataType) for key in keys))
         self._part = F.zeroifnull(hour_label(time)) if time else F.pmod(key_hash, self._buckets)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:

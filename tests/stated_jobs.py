@@ -11,6 +11,8 @@ from ticktally.plans import (
     histograms_sql,
     hooks,
     hooks_sql,
+    latency,
+    latency_sql,
     loads,
     loads_sql,
     registry,
@@ -48,11 +50,14 @@ BATCH_JOBS = {
     hooks.user_flat_map: hooks_sql.ADDRESS_OCCURRENCES,
     hooks.user_window_fold: hooks_sql.WINDOW_TOTAL_AND_SPREAD,
     hooks.user_window_apply: hooks_sql.WINDOW_COUNTS_AND_BURSTS,
+    latency.latency_objective_job: latency_sql.ERROR_BUDGET_HISTORY,
+    latency.slow_label_combinations: latency_sql.SLOW_LABEL_RANKING,
     loads.address_totals_merge: loads_sql.ADDRESS_TOTALS,
     loads.series_registry_merge: loads_sql.SERIES_REGISTRY,
     loads.sample_rollup_merge: loads_sql.SAMPLE_ROLLUPS,
     registry.classify_metrics: registry_sql.CLASSIFIED_EVENTS,
     registry.series_intervals: registry_sql.SERIES_INTERVALS,
+    registry.instance_availability: registry_sql.INSTANCE_UP_PERIODS,
     registry.qualify_names: registry_sql.QUALIFIED_NAMES,
     registry.normalize_labels: registry_sql.NORMALIZED_LABELS,
     registry.name_collisions: registry_sql.NAME_COLLISIONS,
@@ -81,6 +86,7 @@ BATCH_JOBS = {
     topic.cluster_throughput: topic_sql.CLUSTER_THROUGHPUT,
     topic.missed_report_rounds: topic_sql.MISSED_REPORTS,
     topic.quantile_alerts: topic_sql.QUANTILE_ALERTS,
+    topic.report_retention_job: topic_sql.AGED_REPORTS,
     topic.message_key_skew: topic_sql.MESSAGE_KEY_SKEW,
 }
 
@@ -94,6 +100,8 @@ STREAM_JOBS = {
     streams.metric_reporter_job: streams_sql.KEYED_MESSAGES,
     streams.report_ingest: streams_sql.INGESTED_MESSAGES,
     streams.latest_report_upsert: streams_sql.LATEST_REPORTS,
+    streams.topic_relay_job: streams_sql.RELAYED_RECORDS,
+    streams.host_load_job: streams_sql.HOST_LOADS,
     streams.stream_word_totals: streams_sql.CURRENT_WORD_TOTALS,
     streams.stream_event_time_counts: streams_sql.ON_TIME_WINDOW_COUNTS,
     streams.stream_feed_sessions: streams_sql.FEED_SESSIONS,

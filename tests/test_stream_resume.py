@@ -98,6 +98,7 @@ def test_replayed_batch_is_neither_lost_nor_repeated(run_in_parts, side_by_side,
         streams.email_meter_job,
         streams.stream_counter_totals,
         streams.stream_first_sample,
+        streams.host_load_job,
     ],
 )
 def test_half_written_batch_is_redone(run_in_parts, side_by_side, job):

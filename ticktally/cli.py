@@ -15,12 +15,14 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticktally.operators.retention import RETENTION_HOURS, ReportHistory
 from ticktally.plans import (
     counters,
     feeds,
     gauges,
     histograms,
     hooks,
+    latency,
     learning,
     loads,
     registry,
@@ -32,8 +34,18 @@ from ticktally.plans import (
 from ticktally.session import build_session
 from ticktally.sinks.files import write_table
 from ticktally.sources.lines import read_capture_files, read_lines, socket_lines
+from ticktally.sources.storage import Folder
 from ticktally.sources.tables import SCHEMAS, read_table, stream_table
-from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
+from ticktally.streaming import (
+    counts,
+    hosts,
+    ingest,
+    readings,
+    registrations,
+    relay,
+    reporter,
+    windowed,
+)
 from ticktally.streaming.run import StreamRun
 
 _PLAN_MODULES = (
@@ -42,6 +54,7 @@ _PLAN_MODULES = (
     gauges,
     histograms,
     hooks,
+    latency,
     learning,
     loads,
     registry,
@@ -81,8 +94,10 @@ STREAM_JOBS = {
     "stream_window_fold": streams.fold_samples,
     "stream_live_series": registrations.keep_live_series,
     "stream_first_sample": registrations.match_first_samples,
+    "host_load_job": hosts.keep_host_loads,
     "metric_reporter_job": reporter.report_metrics,
     "publish_to_broker": reporter.publish_metrics,
+    "topic_relay_job": relay.relay_reports,
     "report_ingest": ingest.ingest_reports,
     "latest_report_upsert": ingest.keep_latest_reports,
 }
@@ -125,7 +140,10 @@ def build_parser() -> argparse.ArgumentParser:
     )
     jobs = run.add_subparsers(required=True, metavar="JOB")
     for name, job in sorted(TABLE_JOBS.items()):
-        _job_parser(jobs, name, job).set_defaults(execute=_run_table_job)
+        options = _job_parser(jobs, name, job)
+        options.set_defaults(execute=_run_table_job, setting=None)
+        if "settings" in inspect.signature(job).parameters:
+            _add_settings(options, "a reporter setting, in place of the example route")
 
     stream = commands.add_parser("stream", help="run or resume a streaming job")
     jobs = stream.add_subparsers(required=True, metavar="JOB")
@@ -150,14 +168,11 @@ def build_parser() -> argparse.ArgumentParser:
             )
         if job in _PRINTING_JOBS:
             options.add_argument("--console", action="store_true", help="show the records here too")
+        if "settings" in inputs:
+            _add_settings(options, "a reporter setting; bootstrap.servers is needed", required=True)
+            options.add_argument("--console", action="store_true", help="print instead of sending")
         if "configs" in inputs:
-            options.add_argument(
-                "--setting",
-                action="append",
-                type=_setting,
-                metavar="KEY=VALUE",
-                help="a setting of the one reporter to run, in place of the table reporter_configs",
-            )
+            _add_settings(options, "a setting of the one reporter to run, without reporter_configs")
             options.add_argument(
                 "--reporter-id", type=int, default=1, help="the id of that reporter; default: 1"
             )
@@ -165,9 +180,26 @@ def build_parser() -> argparse.ArgumentParser:
     captures = _job_parser(commands, "captures", text.store_capture_lines)
     captures.add_argument("--new-only", action="store_true", help="append files not read before")
     captures.set_defaults(execute=_store_captures)
+
+    age = commands.add_parser("age", help="age a report history; list the folders it has outgrown")
+    age.add_argument("--table", required=True, type=_location, help="the stored history")
+    age.add_argument("--hour", required=True, type=_instant, help="the first hour to leave whole")
+    age.add_argument("--retention-hours", type=int, default=RETENTION_HOURS)
+    age.set_defaults(execute=_age_history)
     return parser
 
 
+def _add_settings(parser: argparse.ArgumentParser, purpose: str, required: bool = False) -> None:
+    parser.add_argument(
+        "--setting",
+        action="append",
+        type=_setting,
+        required=required,
+        metavar="KEY=VALUE",
+        help=purpose,
+    )
+
+
 def _job_parser(parsers, name: str, job: Callable) -> argparse.ArgumentParser:
     description = inspect.getdoc(job)
     parser = parsers.add_parser(name, help=description.splitlines()[0], description=description)
@@ -217,14 +249,17 @@ def _run_table_job(spark: SparkSession, args: argparse.Namespace) -> None:
     options = _option_values(args)
     if "output" in inspect.signature(args.job).parameters:
         options["output"] = args.output
+    if args.setting:
+        options["settings"] = dict(args.setting)
     write_table(args.job(spark, args.source, **options), f"{args.output}/result")
 
 
 def _run_stream_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    wanted = [
-        name for name in inspect.signature(args.job).parameters if name in _STREAMED | _STATIC
-    ]
+    parameters = inspect.signature(args.job).parameters
+    wanted = [name for name in parameters if name in _STREAMED | _STATIC]
     inputs = {name: _open_input(spark, name, args) for name in wanted}
+    if "settings" in parameters:
+        inputs["settings"] = dict(args.setting)
     with _stop_request() as stop:
         run = StreamRun(args.output, args.interval, lambda query: stop.is_set(), args.console)
         args.job(**inputs, run=run, **_option_values(args))
@@ -260,3 +295,10 @@ def _open_input(spark: SparkSession, name: str, args: argparse.Namespace) -> Dat
 
 def _store_captures(spark: SparkSession, args: argparse.Namespace) -> None:
     args.job(read_capture_files(spark, args.source, streaming=args.new_only), args.output)
+
+
+def _age_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    if not Folder(spark, args.table).has("commits"):
+        raise FileNotFoundError(f"{args.table} holds no report history")
+    for folder in ReportHistory(spark, args.table).age(args.hour, args.retention_hours):
+        print(folder)

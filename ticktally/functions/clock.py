@@ -14,6 +14,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
+# The end of the year 9999.
+LAST_MILLISECOND = 253_402_300_799_999
+
 
 def shift(ts: Column | str, seconds: int) -> Column:
     """``ts`` moved by a number of seconds."""

@@ -1,8 +1,9 @@
 """Reporter settings: where a reporter's messages go, and with which producer properties."""
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,15 @@ def resolve_reporters(configs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return usable, configs.where(~has_servers).select("reporter_id", error.alias("error"))
 
 
+def resolve_settings(spark: SparkSession, settings: Mapping[str, str]) -> Row:
+    """What ``resolve_reporters`` makes of one reporter's settings, given as arguments."""
+    if not settings.get(SERVERS):
+        raise ValueError(f"a reporter needs the setting {SERVERS}")
+    given = F.create_map(*(F.lit(part) for entry in settings.items() for part in entry))
+    configs = spark.sql("select 0L as reporter_id").withColumn("settings", given)
+    return resolve_reporters(configs)[0].first()
+
+
 def log_refused(refused: DataFrame) -> None:
     """Log the error of each refused reporter."""
     for reporter in refused.toLocalIterator():

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from ticktally.functions.clock import HOUR, MINUTE, next_tick, shift
 from ticktally.functions.naming import label_entries, qualified_name, sanitize, variable
 from ticktally.functions.statistics import distinct_sketch
+from ticktally.operators.availability import up_periods
 from ticktally.operators.joins import lookup, with_group_totals
 from ticktally.operators.metrics import tick_order
-from ticktally.operators.ordered import as_of
+from ticktally.operators.ordered import Previous, as_of, scan
 from ticktally.operators.ranges import each_tick
 from ticktally.operators.registry import (
     is_supported,
@@ -20,7 +21,7 @@ from ticktally.operators.registry import (
 from ticktally.operators.reports import MetricInputs
 from ticktally.operators.tokens import split_valid
 from ticktally.sinks.files import write_table
-from ticktally.sources.storage import output_folder
+from ticktally.sources.storage import materialize, output_folder
 from ticktally.sources.tables import read_table
 
 
@@ -40,6 +41,23 @@ def series_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity_intervals(read_table(spark, data_dir, "metric_lifecycle"), variable("host"))
 
 
+def instance_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell when each operator instance was up, how long it was out, and whether it then moved.
+
+    An instance is up while any of its metrics is registered.
+    """
+    instance = ["job_id", "operator_id", "subtask_index"]
+    lifecycle = read_table(spark, data_dir, "metric_lifecycle")
+    intervals = validity_intervals(lifecycle, *map(variable, [*instance, "host"]))
+    periods = materialize(up_periods(intervals.dropna(subset=instance), instance, "host"))
+    before = Previous(F.struct("down_at", "host"))
+    return scan(periods, instance, ["up_at"], before=before).selectExpr(
+        *periods.columns,
+        "unix_millis(up_at) - unix_millis(before.down_at) as outage_ms",
+        "if(before is null, null, not host <=> before.host) as moved",
+    )
+
+
 def qualify_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every metric a safe name, alone and qualified by its scope."""
     return read_table(spark, data_dir, "metric_series").select(

@@ -100,3 +100,28 @@ FROM (SELECT series_id, {tick_after("ts", 300)} + to_minutes(unnest(range(0, 60,
       FROM {_UPDATES})
 GROUP BY tick
 """
+
+INSTANCE_UP_PERIODS = f"""
+WITH held AS (
+    SELECT seq, ts::TIMESTAMP AS since, variables['<host>'] AS host,
+           coalesce((lead(ts) OVER series)::TIMESTAMP, 'infinity') AS until,
+           variables['<job_id>'] AS job_id, variables['<operator_id>'] AS operator_id,
+           variables['<subtask_index>'] AS subtask_index
+    FROM {EVENTS} WINDOW series AS (PARTITION BY series_id ORDER BY ts, seq)
+    QUALIFY action = 'add' AND since < until AND job_id || operator_id || subtask_index NOTNULL),
+reached AS (
+    SELECT *, max(until) OVER (
+        PARTITION BY job_id, operator_id, subtask_index ORDER BY since, seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reach
+    FROM held),
+periods AS (
+    SELECT job_id, operator_id, subtask_index, min(since) AS up_at,
+           nullif(max(until), 'infinity') AS down_at, first(host ORDER BY since, seq DESC) AS host
+    FROM (SELECT *, count(*) FILTER (since > reach) OVER (
+              PARTITION BY job_id, operator_id, subtask_index ORDER BY since, seq) AS period
+          FROM reached)
+    GROUP BY job_id, operator_id, subtask_index, period)
+SELECT *, epoch_ms(up_at) - epoch_ms(lag(down_at) OVER instance) AS outage_ms,
+       if(outage_ms IS NULL, NULL, host IS DISTINCT FROM lag(host) OVER instance) AS moved
+FROM periods WINDOW instance AS (PARTITION BY job_id, operator_id, subtask_index ORDER BY up_at)
+"""

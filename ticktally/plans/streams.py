@@ -4,18 +4,38 @@ Each function reads its tables as streams and returns the job's final result. Ru
 output, it resumes with the files that were added since.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticktally.functions.naming import pairs_text
 from ticktally.plans.hooks import TOTAL_AND_SPREAD
 from ticktally.sinks.broker import read_spool, write_kafka
 from ticktally.sources.storage import output_folder
 from ticktally.sources.tables import read_table, stream_table
-from ticktally.streaming import counts, ingest, readings, registrations, reporter, windowed
+from ticktally.streaming import (
+    counts,
+    hosts,
+    ingest,
+    readings,
+    registrations,
+    relay,
+    reporter,
+    windowed,
+)
 from ticktally.streaming.copies import samples_once
 from ticktally.streaming.run import StreamRun
 
+# An example route for a dry run of the relay. The producer property overrides the servers.
+RELAY_SETTINGS = {
+    "bootstrap.servers": "bus-0.example:9400",
+    "prop.bootstrap.servers": "bus-9.example:9400",
+    "prop.acks": "all",
+    "topic": "central.metrics",
+    "keyBy": "job_name",
+}
+
 
 def word_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Print the new running total of every word that arrives."""
@@ -90,7 +110,28 @@ def publish_to_broker(
     run = _run(spark, output)
     sink = {"sink_format": sink_format, "path": run.folder("spool")}
     reporter.publish_metrics(*_reporter_inputs(spark, data_dir), run, partial(write_kafka, **sink))
-    return read_spool(spark, **sink)
+    return read_spool(spark, **sink).drop("properties")
+
+
+def topic_relay_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: Mapping[str, str] = RELAY_SETTINGS,
+    *,
+    sink_format: str = "parquet",
+) -> DataFrame:
+    """Give a topic's reports a new key and forward them through the broker sink.
+
+    The format ``kafka`` sends them. A file format makes a dry run, which returns the records and
+    the producer properties that the sink was given.
+    """
+    run = _run(spark, output)
+    sink = {"sink_format": sink_format, "path": run.folder("spool")}
+    messages = stream_table(spark, data_dir, "topic_messages")
+    relay.relay_reports(messages, settings, run, partial(write_kafka, **sink))
+    records = read_spool(spark, **sink).withColumnRenamed("message", "value")
+    return records.withColumn("properties", pairs_text("properties", ";"))
 
 
 def report_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -175,6 +216,13 @@ def stream_first_sample(spark: SparkSession, data_dir: str, output: str | None =
     return registrations.match_first_samples(lifecycle, samples, _run(spark, output))
 
 
+def host_load_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Credit counter and meter samples to the host that their series was on at that moment."""
+    lifecycle = stream_table(spark, data_dir, "metric_lifecycle")
+    samples = stream_table(spark, data_dir, "metric_samples")
+    return hosts.keep_host_loads(lifecycle, samples, _run(spark, output))
+
+
 def stream_running_sample_sum(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

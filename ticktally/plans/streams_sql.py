@@ -14,10 +14,11 @@ from ticktally.plans.common_sql import (
     samples_of,
     start_of,
     tick_after,
+    variable_or_empty,
 )
 from ticktally.plans.histograms_sql import HISTOGRAM_SUMMARY
 from ticktally.plans.reporting_sql import ALL_REPORTS, KEY, message
-from ticktally.plans.topic_sql import PARSED_MESSAGES, REPORTS, SOURCE
+from ticktally.plans.topic_sql import PARSED_MESSAGES, REPORTS, SOURCE, typed
 
 RUNNING_WORD_RECORDS = f"""
 SELECT word, row_number() OVER (PARTITION BY word) AS total, {RECORD} AS record FROM {TOKENS}
@@ -139,3 +140,22 @@ RUNNING_SUMS_BY_ARRIVAL = f"""
 SELECT seq, series_id, sum(value) OVER (PARTITION BY series_id ORDER BY seq)::BIGINT AS total
 FROM {SAMPLES}
 """
+
+RELAYED_RECORDS = f"""
+SELECT 'central.metrics' AS topic,
+       coalesce({typed("job_name", "VARCHAR")}, {typed("metric.job_name", "VARCHAR")}) AS key,
+       report::VARCHAR AS value, 'acks=all;bootstrap.servers=bus-9.example:9400' AS properties
+FROM {REPORTS}
+"""
+
+HOST_LOADS = f"""
+WITH in_force AS (
+    SELECT * FROM {EVENTS}
+    QUALIFY row_number() OVER (PARTITION BY series_id, ts ORDER BY seq DESC) = 1),
+credited AS MATERIALIZED (
+    SELECT s.*, action, type, metric_name, variables
+    FROM {SAMPLES} s ASOF JOIN in_force e ON s.series_id = e.series_id AND s.ts >= e.ts)
+SELECT {variable_or_empty("host")} AS host, metric_name, {start_of("ts", 600)} AS window_start,
+       count(DISTINCT series_id) AS series, count(*) AS samples, sum(value)::BIGINT AS total
+FROM credited WHERE action = 'add' AND type IN ('counter', 'meter') GROUP BY ALL
+"""

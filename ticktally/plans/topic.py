@@ -1,14 +1,17 @@
 """Analyses of the reports that other clusters sent to the metrics topics."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticktally.functions.clock import MINUTE, millis_window_start
+from ticktally.functions.clock import HOUR, MINUTE, millis_window_start, window_start
 from ticktally.functions.json_text import member
 from ticktally.operators.joins import with_group_totals
 from ticktally.operators.ordered import Previous, RunningSum, scan
+from ticktally.operators.retention import RETENTION_HOURS, ReportHistory
 from ticktally.operators.topic import SOURCE, reported_figure, valid_reports
-from ticktally.sources.storage import materialize
+from ticktally.sources.storage import materialize, output_folder
 from ticktally.sources.tables import read_for_parsing, read_table
 
 
@@ -110,3 +113,23 @@ def message_key_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     totalled = with_group_totals(keys, ["topic"], F.sum("messages").alias("all_messages"))
     return totalled.selectExpr(*keys.columns, "messages / all_messages as share")
+
+
+def report_retention_job(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    *,
+    retention_hours: int = RETENTION_HOURS,
+) -> DataFrame:
+    """Store the topic's reports in ``history``, and age them up to the hour of its last message.
+
+    Reports from that hour on stay whole, older ones are thinned, and expired ones are deleted.
+    """
+    history = ReportHistory(spark, f"{output_folder(spark, output)}/history")
+    last_hour = F.unix_seconds(window_start(F.max("ts"), HOUR))
+    count, hour = read_table(spark, data_dir, "topic_messages").agg(F.count("*"), last_hour).first()
+    if count:
+        history.store(read_for_parsing(spark, data_dir, "topic_messages"), {"messages": count})
+        history.age(datetime.fromtimestamp(hour, UTC), retention_hours)
+    return history.read().select("seq", "time_stamp", "tier", "rounds", "value")

@@ -3,7 +3,7 @@
 from ticktally.plans.common_sql import IS_SUPPORTED, start_of
 
 
-def _typed(path: str, sql_type: str) -> str:
+def typed(path: str, sql_type: str) -> str:
     """A member of ``report``, or null if its JSON type does not fit."""
     fitting = {
         "VARCHAR": "'VARCHAR'",
@@ -23,11 +23,11 @@ PARSED_MESSAGES = f"""(
                    ELSE 'ok' END AS status,
            coalesce(array_to_string([e.key || '=' || e.value FOR e IN entries], ','), '') AS labels
     FROM (SELECT seq, report, report ->> '$.cluster' AS cluster, report ->> '$.host' AS host,
-                 {_typed("type", "VARCHAR")} AS type, {_typed("name", "VARCHAR")} AS name,
-                 {_typed("time_stamp", "BIGINT")} AS time_stamp,
-                 {_typed("value.count", "BIGINT")} AS count,
-                 {_typed("value.rate", "DOUBLE")} AS rate, {_typed("value.p99", "DOUBLE")} AS p99,
-                 {_typed("value.value", "DOUBLE")} AS reading,
+                 {typed("type", "VARCHAR")} AS type, {typed("name", "VARCHAR")} AS name,
+                 {typed("time_stamp", "BIGINT")} AS time_stamp,
+                 {typed("value.count", "BIGINT")} AS count,
+                 {typed("value.rate", "DOUBLE")} AS rate, {typed("value.p99", "DOUBLE")} AS p99,
+                 {typed("value.value", "DOUBLE")} AS reading,
                  list_sort(map_entries(try_cast(report -> '$.metric' AS MAP(VARCHAR, VARCHAR))))
                      AS entries
           FROM (SELECT DISTINCT seq, try_cast(value AS JSON) AS report FROM topic_messages)))"""
@@ -86,3 +86,16 @@ SELECT topic, key, count(*) AS messages, coalesce(sum(strlen(value)), 0)::BIGINT
        count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
 FROM (SELECT DISTINCT * FROM topic_messages) GROUP BY topic, key
 """
+
+AGED_REPORTS = f"""
+WITH dated AS (
+    SELECT *, time_stamp >= recent AS is_recent,
+           coalesce([e FOR e IN entries IF e.value IS NOT NULL], []) AS given,
+           if(is_recent, time_stamp, time_stamp - time_stamp % 600000) AS period
+    FROM {REPORTS}, (SELECT epoch_ms({start_of("max(ts)", 3600)}) AS recent FROM topic_messages)
+    WHERE time_stamp >= recent - 7200000)
+SELECT seq, time_stamp, if(is_recent, 'full', 'thinned') AS tier,
+       count(DISTINCT time_stamp) OVER alike AS rounds, report::VARCHAR AS value
+FROM dated WINDOW alike AS (PARTITION BY cluster, host, type, name, given, period)
+QUALIFY row_number() OVER (alike ORDER BY time_stamp DESC, seq DESC) = 1
+"""

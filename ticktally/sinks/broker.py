@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticktally.operators.routing import SERVERS
@@ -10,6 +10,13 @@ from ticktally.sources.storage import Folder
 from ticktally.sources.tables import no_rows
 
 KAFKA_FORMAT = "kafka"
+OPTION_PREFIX = "kafka."
+
+# The file formats of a dry run, which keeps each record with its options.
+SPOOL_FORMATS = ("parquet", "orc", "json")
+
+# Producer properties whose values a dry run must not write down.
+_CREDENTIAL = r"password|secret|jaas\.config|keystore\.key"
 
 # Sends a frame of topic, key and message, given the producer properties.
 Transport = Callable[[DataFrame, Mapping[str, str]], None]
@@ -19,7 +26,7 @@ def kafka_options(properties: Mapping[str, str]) -> dict[str, str]:
     """Producer properties as options of Spark's Kafka connector."""
     if properties.get(SERVERS) is None:
         raise ValueError(f"a producer needs the property {SERVERS}")
-    return {f"kafka.{name}": value for name, value in properties.items()}
+    return {OPTION_PREFIX + name: value for name, value in properties.items()}
 
 
 def write_kafka(
@@ -31,15 +38,29 @@ def write_kafka(
     """Send messages to their topics at least once, or fail.
 
     Kafka needs the ``spark-sql-kafka-0-10`` package. Any other ``sink_format`` is given the same
-    records and options; a file format with a ``path`` makes a dry run.
+    records and options; one of the ``SPOOL_FORMATS`` with a ``path`` makes a dry run.
     """
+    options = kafka_options(properties)
     records = messages.select("topic", "key", F.col("message").alias("value"))
-    records.write.format(sink_format).options(**kafka_options(properties)).mode("append").save(path)
+    if sink_format in SPOOL_FORMATS:
+        given = F.create_map(*(F.lit(part) for option in options.items() for part in option))
+        records = records.withColumn("options", F.transform_values(given, _without_credentials))
+    records.write.format(sink_format).options(**options).mode("append").save(path)
 
 
 def read_spool(spark: SparkSession, sink_format: str, path: str) -> DataFrame:
-    """``topic``, ``key`` and ``message`` of what a dry run wrote. A real broker leaves nothing."""
-    schema = "topic string, key string, value string"
-    is_written = Folder(spark, path).names()
-    records = spark.read.load(path, sink_format, schema) if is_written else no_rows(spark, schema)
-    return records.withColumnRenamed("value", "message")
+    """``topic``, ``key``, ``message`` and producer ``properties`` of what a dry run wrote.
+
+    A real broker leaves nothing.
+    """
+    schema = "topic string, key string, value string, options map<string,string>"
+    if sink_format in SPOOL_FORMATS and Folder(spark, path).names():
+        records = spark.read.load(path, sink_format, schema)
+    else:
+        records = no_rows(spark, schema)
+    unprefixed = f"transform_keys(options, (name, _) -> substr(name, {len(OPTION_PREFIX) + 1}))"
+    return records.selectExpr("topic", "key", "value as message", f"{unprefixed} as properties")
+
+
+def _without_credentials(name: Column, value: Column) -> Column:
+    return F.when(name.rlike(_CREDENTIAL), "[hidden]").otherwise(value)

@@ -88,7 +88,9 @@ class _StoredTable:
         """Write rows where no reader looks yet, and return their innermost folders."""
         name = self._data.make_subfolder("write=")
         rows.write.mode("append").partitionBy(*partition_by).parquet(f"{self._data.path}/{name}")
-        folders = [name]
+        return self._innermost([name], partition_by)
+
+    def _innermost(self, folders: list[str], partition_by: Sequence[str]) -> list[str]:
         for _ in partition_by:
             folders = [f"{outer}/{inner}" for outer in folders for inner in self._data.names(outer)]
         return folders
@@ -126,6 +128,23 @@ class HourlyTable(_StoredTable):
         kept = [folder for folder in self._folders if not hours(_part_of(folder))]
         self._commit(kept + written, marks)
 
+    def hours(self, **outer: str) -> set[int]:
+        """The labels of the hours that hold rows, or rows with these outer partition values."""
+        wanted = {f"{name}={value}" for name, value in outer.items()}
+        return {_part_of(one) for one in self._folders if wanted <= set(one.split("/"))}
+
+    def purge(self) -> list[str]:
+        """Remove now, without waiting for readers, the superseded hours that this object wrote.
+
+        Returns the paths of the superseded folders that remain, which other runs wrote.
+        """
+        self._data.drop_within_own(self._superseded())
+        return [f"{self._data.path}/{folder}" for folder in self._superseded()]
+
+    def _superseded(self) -> list[str]:
+        present = self._innermost(self._data.names(), self._partition_by)
+        return sorted(set(present) - set(self._folders))
+
 
 class KeyedTable(_StoredTable):
     """A table with one row per key, changed by upserts. Null keys equal each other.
@@ -168,6 +187,11 @@ class KeyedTable(_StoredTable):
         parts = set(map(hour_label_at, instants))
         return self._current([one for one in self._folders if _part_of(one) in parts])
 
+    def read_from(self, instant: int) -> DataFrame:
+        """Of a table divided by time, the hour that holds this epoch second and all later ones."""
+        first = hour_label_at(instant)
+        return self._current([one for one in self._folders if _part_of(one) >= first])
+
     def upsert(
         self, rows: DataFrame, marks: Marks | None = None, delete: Column | None = None
     ) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +69,12 @@ class Folder:
             self._fs.delete(self._child(name), True)
         self._made &= keep
 
+    def drop_within_own(self, names: Iterable[str]) -> None:
+        """Remove parts of the subfolders that this object made. It can remove nothing else."""
+        for name in names:
+            if name.split("/")[0] in self._made and ".." not in name:
+                self._fs.delete(self._child(name), True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 

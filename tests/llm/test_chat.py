@@ -110,6 +110,16 @@ def test_a_long_conversation_is_cut_among_tasks_with_the_same_result(spark, sett
     assert rows_of(format_turns(turns)) == whole
 
 
+@pytest.mark.parametrize("order", [["conv_id", "segment"], ["text"]])
+def test_digests_depend_neither_on_batches_nor_on_the_order_of_segments(spark, settings, order):
+    rows = spoken("user assistant " * 20, "user", "assistant", "user assistant", "tool")
+    rows += [(None, 0, "assistant", "no id")]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 11})
+    segments = format_turns(frame(spark, rows, TURNS))
+    assert segments.where("is_last").count() == 6
+    assert_rows(digest_conversations(segments.orderBy(order)).select(DIGESTS), digests_of(rows))
+
+
 def test_a_template_that_could_not_be_decoded_is_refused():
     with pytest.raises(ValueError, match="control string"):
         replace(INSTRUCT, controls=["#"])

@@ -7,17 +7,21 @@ transition needs only the turn before it, and a conversation of any length is cu
 import hashlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticktally.llm.frames import whole_text
-from ticktally.operators.ordered import Previous, RunningSum, scan
+from ticktally.llm.arrays import bounds_of, from_binary, owners, run_bounds
+from ticktally.llm.frames import limit_batches, whole_text
+from ticktally.operators.ordered import Following, Previous, RunningSum, scan
+from ticktally.sources.storage import materialize
 
 # The state before the first turn.
 START = None
@@ -27,9 +31,17 @@ ESCAPE = "\\"
 # The segments of a turn, in order. Only the first turn has an opening.
 PARTS = ("opening", "prefix", "text", "suffix")
 
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-    "formatted_chars long, in_order boolean, complete boolean"
+_DIGEST_FIELDS = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "n_turns": pa.int64(),
+        "turns_sha256": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss_sha256": pa.string(),
+        "formatted_chars": pa.int64(),
+        "in_order": pa.bool_(),
+        "complete": pa.bool_(),
+    }
 )
 _DIGEST_ROWS = 4096
 
@@ -140,8 +152,9 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
     A conversation's formatted text is its segments' ``text`` in the order of ``segment``. Each has
     its ``part`` and ``loss`` flag, and tells of its turn the ``position`` from 0, whether the
-    machine ``allowed`` it, and whether the conversation ``may_end`` there. Turns that are out of
-    order are flagged but formatted all the same, and the machine goes on from their role.
+    machine ``allowed`` it, and whether the conversation ``may_end`` there. The final segment has
+    ``is_last`` set. Turns that are out of order are flagged but formatted all the same, and the
+    machine goes on from their role.
 
     A null text or role is empty, and null turns come last. Equal turns are ordered by role and then
     by a hash of the text; repeated rows are repeated turns. Rows without a ``conv_id`` form one
@@ -155,18 +168,21 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
         whole_text(),
     ).withColumn("tie", F.xxhash64("text"))
     order = ["unnumbered", "turn", "role", "tie"]
-    walked = scan(rows, ["conv_id"], order, state=Previous("role"), count=RunningSum(F.lit(1)))
+    neighbours = {"state": Previous("role"), "next_role": Following("role")}
+    walked = scan(rows, ["conv_id"], order, **neighbours, count=RunningSum(F.lit(1)))
     role, position = F.col("role"), F.col("count") - 1
     segments = walked.select(
         "conv_id",
         position.alias("position"),
         template.allows(F.col("state"), role).alias("allowed"),
         role.isin(*template.final_states).alias("may_end"),
+        "next_role",
         F.posexplode(template.segments(role, F.col("text"), position == 0)),
     )
     number = (F.col("position") * (len(PARTS) - 1) + F.col("pos")).alias("segment")
+    is_last = (F.isnull("next_role") & (F.col("pos") == len(PARTS) - 1)).alias("is_last")
     return segments.where("col.text is not null").select(
-        "conv_id", number, "col.*", "position", "allowed", "may_end"
+        "conv_id", number, "col.*", "position", "allowed", "may_end", is_last
     )
 
 
@@ -175,41 +191,96 @@ def digest_conversations(segments: DataFrame, template: Template = INSTRUCT) ->
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation is ``in_order``
-    if all its turns were allowed, and ``complete`` if it ends in a final state. SHA-256 cannot be
-    computed in parts, so each conversation streams through one task, which holds none of it.
+    if all its turns were allowed, and ``complete`` if it ends in a final state.
+
+    Segments may come in any order. A conversation that lies whole and in order within a batch, as
+    nearly all do after ``format_turns``, is summed up where it is read. Only the others are
+    shuffled. SHA-256 cannot be computed in parts, so each streams through one task, batch by batch.
     """
+    limit_batches(segments.sparkSession)
     text = F.col("text")
     decoded = F.when(F.col("part") == "prefix", template.role_of(text))
     decoded = decoded.when(F.col("part") == "text", template.unescape(text))
-    decoded = decoded.otherwise(text).alias("decoded")
-    schema = to_arrow_schema(StructType.fromDDL(_DIGESTS))
+    rows = segments.select(
+        *"conv_id segment is_last loss allowed may_end".split(),
+        (F.col("part") == "prefix").alias("opens_turn"),
+        F.col("part").isin("prefix", "text").alias("is_spoken"),
+        F.length(text).alias("chars"),
+        decoded.otherwise(text).alias("decoded"),
+    )
+    digest = from_arrow_schema(_DIGEST_FIELDS)
+    schema = StructType().add("digest", digest).add("stray", rows.schema.toNullable())
+    sifted = materialize(rows.mapInArrow(_digests_and_strays, schema))
+    gathered = (
+        sifted.where("stray is not null")
+        .select("stray.*")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "segment")
+        .mapInArrow(_digests, digest)
+    )
+    return sifted.where("digest is not null").select("digest.*").union(gathered)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        digests = ((key, *_digest(group)) for key, group in groupby(rows, itemgetter(0)))
-        while some := list(islice(digests, _DIGEST_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*some))), schema)
 
-    return (
-        segments.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "segment")
-        .select("conv_id", "part", decoded, F.length(text), "loss", "allowed", "may_end")
-        .mapInArrow(digest, _DIGESTS)
+def _digests_and_strays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``digest`` of each conversation that a batch holds whole, and each ``stray`` segment."""
+    for batch in batches:
+        bounds = _conversation_bounds(batch)
+        owner = owners(bounds)
+        is_in_place = batch["segment"].to_numpy() == np.arange(len(batch)) - bounds[owner]
+        is_ended = np.asarray(batch["is_last"])[bounds[1:] - 1]
+        is_whole = (np.logical_and.reduceat(is_in_place, bounds[:-1]) & is_ended)[owner]
+        strays = batch.filter(~is_whole).to_struct_array()
+        no_digests = pa.nulls(len(strays), pa.struct(_DIGEST_FIELDS))
+        yield pa.record_batch({"digest": no_digests, "stray": strays})
+        for digests in _digests([batch.filter(is_whole)]):
+            no_strays = pa.nulls(len(digests), strays.type)
+            yield pa.record_batch({"digest": digests.to_struct_array(), "stray": no_strays})
+
+
+def _digests(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digests of conversations whose segments follow each other in order."""
+    stretches = (stretch for batch in batches for stretch in _stretches(batch))
+    digests = ((key, *_digest(own)) for key, own in groupby(stretches, itemgetter(0)))
+    while some := list(islice(digests, _DIGEST_ROWS)):
+        yield pa.record_batch(list(map(list, zip(*some))), _DIGEST_FIELDS)
+
+
+def _conversation_bounds(batch: pa.RecordBatch) -> np.ndarray:
+    ids = batch["conv_id"]
+    return run_bounds(ids.fill_null(0).to_numpy(), np.asarray(ids.is_null()))
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """For each conversation's rows in a batch: its id, two byte strings to hash, and figures."""
+    bounds, decoded = _conversation_bounds(batch), batch["decoded"]
+
+    def totals(numbers) -> np.ndarray:
+        return np.diff(bounds_of(np.asarray(numbers))[bounds])
+
+    def joined(flag: str, ending: str) -> Iterator[np.ndarray]:
+        data, starts = from_binary(
+            pc.binary_join_element_wise(decoded.filter(batch[flag]), "", ending)
+        )
+        cuts = starts[bounds_of(np.asarray(batch[flag]))[bounds]]
+        return (data[start:end] for start, end in pairwise(cuts.tolist()))
+
+    loss_chars = pc.if_else(batch["loss"], pc.utf8_length(decoded), 0)
+    counted = batch["opens_turn"], loss_chars, batch["chars"], pc.invert(batch["allowed"])
+    return zip(
+        batch["conv_id"].take(bounds[:-1]).to_pylist(),
+        joined("is_spoken", "\n"),
+        joined("loss", ""),
+        np.stack([totals(numbers) for numbers in counted], axis=1),
+        batch["may_end"].take(bounds[1:] - 1).to_pylist(),
     )
 
 
-def _digest(segments: Iterable[tuple]) -> tuple:
-    turns, learned = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = formatted_chars = 0
-    in_order = True
-    for _, part, text, chars, loss, allowed, may_end in segments:
-        n_turns += part == "prefix"
-        formatted_chars += chars
-        in_order &= allowed
-        if part in ("prefix", "text"):
-            turns.update(f"{text}\n".encode())
-        if loss:
-            loss_chars += len(text)
-            learned.update(text.encode())
+def _digest(stretches: Iterable[tuple]) -> tuple:
+    turns, learned, totals = hashlib.sha256(), hashlib.sha256(), 0
+    for _, spoken, under_loss, counts, may_end in stretches:
+        turns.update(spoken)
+        learned.update(under_loss)
+        totals = totals + counts
+    n_turns, loss_chars, formatted_chars, refused = totals.tolist()
     digests = turns.hexdigest(), loss_chars, learned.hexdigest()
-    return n_turns, *digests, formatted_chars, in_order, may_end
+    return n_turns, *digests, formatted_chars, refused == 0, may_end

@@ -38,4 +38,12 @@ def emit_windows(
     committed = Folder(spark, run.checkpoint()).names("commits")
     if committed and run.ends_with_input and not run.should_stop(query):
         state = spark.read.format("statestore").load(run.checkpoint())
-        handle(from_state(state).toDF(*windows.columns), max(map(int, committed)) + 1)
+        handle(_named_like(from_state(state), windows), max(map(int, committed)) + 1)
+
+
+def _named_like(buffers: DataFrame, windows: DataFrame) -> DataFrame:
+    """State is read by position. So refuse any whose buffers are not plainly the results."""
+    found, wanted = ([kind for _, kind in rows.dtypes] for rows in (buffers, windows))
+    if found != wanted:
+        raise TypeError(f"open windows cannot be read: the state holds {found}, not {wanted}")
+    return buffers.toDF(*windows.columns)

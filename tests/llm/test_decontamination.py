@@ -83,6 +83,17 @@ def test_odd_rows_on_both_sides_and_a_benchmark_of_several_blocks(spark):
     assert_rows(drop_contaminated(docs, benchmark), [(*row, "mine", "mine") for row in ODD_DOCS])
 
 
+def test_the_number_of_blocks_changes_nothing_even_for_copies_and_shared_ids(spark):
+    leaks = [prose(30, seed) for seed in range(8)]
+    rows = [(1, " ".join(leaks)), (1, prose(30, 99)), (None, None)]
+    rows += [(key, leak) for leak in leaks for key in (2, 2, None)]
+    docs = documents(spark, rows, "fingerprint", "earlier")
+    benchmark = frame(spark, list(enumerate(leaks)), ITEMS)
+    in_blocks = find_overlaps(docs, benchmark, block_chars=600).collect()
+    assert sorted(in_blocks, key=repr) == sorted(find_overlaps(docs, benchmark).collect(), key=repr)
+    assert sum(not row.overlaps for row in in_blocks) == 2
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, prose(50, 1))])
     assert drop_contaminated(docs, frame(spark, [], ITEMS)).count() == 1

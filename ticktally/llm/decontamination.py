@@ -3,18 +3,19 @@
 A passage of ``m`` characters that occurs with at most ``k`` edits shares at least
 ``m + 1 - q * (k + 1)`` q-grams with the text, all on ``k + 1`` neighbouring diagonals. So shared
 q-grams are counted in overlapping bands of diagonals, and only the bands that reach this bound are
-aligned. The filter loses no match. The corpus is never shuffled: the benchmark goes to it, in
-blocks of bounded size.
+aligned. The filter loses no match. The benchmark goes to the corpus in blocks of bounded size, and
+only what a block has found is stored until the last one is through.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktally.llm.arrays import (
@@ -26,7 +27,8 @@ from ticktally.llm.arrays import (
     to_lists,
 )
 from ticktally.llm.frames import boxed, map_texts, unboxed, whole_text
-from ticktally.sources.storage import Scratch
+from ticktally.operators.joins import lookup
+from ticktally.sources.storage import materialize
 
 # Benchmark text per pass over the corpus. Its index takes about 70 bytes per character.
 BLOCK_CHARS = 2_000_000
@@ -99,32 +101,47 @@ def drop_contaminated(
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, matching: Matching, size: int) -> DataFrame:
-    spark = docs.sparkSession
-    scratch = Scratch(spark)
-    rows = boxed(docs, overlaps=F.array().cast(_OVERLAPS))
-    for number, items in enumerate(_blocks(benchmark, size)):
-        if number:
-            # Passes are kept apart, so that a worker never holds more than one index.
-            rows = scratch.replace(rows)
-        rows = (
-            rows.withColumn("text", F.col("row.text"))
-            .withColumn("found", _finder(spark, items, matching))
-            .selectExpr("row", "sort_array(array_distinct(concat(overlaps, found))) as overlaps")
-        )
-    return rows
-
-
-def _blocks(benchmark: DataFrame, size: int) -> Iterator[pa.Table]:
+    rows = boxed(docs, text=F.col("text"))
+    nothing = F.array().cast(_OVERLAPS)
+    blocks = _blocks(benchmark, size)
+    rows = rows.withColumn("found", _finder(blocks.pop(), matching) if blocks else nothing)
+    overlaps = F.col("found")
+    if blocks:
+        earlier = _findings(docs, blocks, matching)
+        rows = lookup(rows.select("*", _fingerprint()), earlier, ["fingerprint"], "left")
+        overlaps = F.concat(overlaps, F.coalesce("earlier", nothing))
+    return rows.select("row", F.sort_array(F.array_distinct(overlaps)).alias("overlaps"))
+
+
+def _findings(docs: DataFrame, blocks: list[DataFrame], matching: Matching) -> DataFrame:
+    """The ``fingerprint`` of each text that overlaps with these blocks, and its overlaps.
+
+    Each block has a pass of its own, so that a worker never holds more than one index.
+    """
+
+    def search(items: DataFrame) -> DataFrame:
+        found = docs.select(_fingerprint(), _finder(items, matching).alias("found"))
+        return materialize(found.select("fingerprint", F.explode("found").alias("one")).distinct())
+
+    hits = reduce(DataFrame.union, map(search, blocks))
+    return materialize(hits.groupBy("fingerprint").agg(F.collect_list("one").alias("earlier")))
+
+
+def _fingerprint() -> Column:
+    hashes = (F.xxhash64(F.lit(name), "text").alias(name) for name in ("one", "two"))
+    return F.struct(*hashes).alias("fingerprint")
+
+
+def _blocks(benchmark: DataFrame, size: int) -> list[DataFrame]:
     """The benchmark's items, about ``size`` characters at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), whole_text())
     count = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // size)
-    for block in range(count):
-        chosen = F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block
-        yield items.where(chosen).distinct().toArrow()
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    return [items.where(block == number).distinct() for number in range(count)]
 
 
-def _finder(spark: SparkSession, items: pa.Table, matching: Matching) -> Column:
-    index = spark.sparkContext.broadcast(_build_index(items, matching))
+def _finder(items: DataFrame, matching: Matching) -> Column:
+    index = items.sparkSession.sparkContext.broadcast(_build_index(items.toArrow(), matching))
     return map_texts(lambda texts: _overlaps(texts, index.value, matching), _OVERLAPS)
 
 

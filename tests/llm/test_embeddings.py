@@ -31,6 +31,11 @@ def by_all_pairs(rows: list[tuple]) -> list[tuple]:
     return [(key, count, least.get(key), key == least.get(key)) for key, count in zip(ids, links)]
 
 
+def keys_of(vectors: np.ndarray, hashing: Hashing) -> np.ndarray:
+    spaces = pa.array([0] * len(vectors))
+    return np.array(_buckets(spaces, pa.array(list(vectors)), hashing).to_pylist())
+
+
 def test_sample_vectors_equal_all_pairs(spark, test_data):
     folder = test_data / "sf0.01"
     expected = by_all_pairs(stored(folder, "embeddings", "vec_id", "embedding", "label"))
@@ -65,9 +70,15 @@ def test_pairs_at_the_threshold_share_a_bucket_and_unrelated_ones_hardly_ever():
     random, hashing, count = np.random.default_rng(2), Hashing(), 3000
     one, across = np.linalg.qr(random.standard_normal((count, 64, 2)))[0].transpose(2, 0, 1)
     near = hashing.cosine * one + math.sqrt(1 - hashing.cosine**2) * across
-    keys = [
-        np.array(_buckets(pa.array([0] * count), pa.array(list(side)), hashing).to_pylist())
-        for side in (one, near, across)
-    ]
+    keys = [keys_of(side, hashing) for side in (one, near, across)]
     assert (keys[0] == keys[1]).any(axis=1).mean() >= 0.995
     assert (keys[0] == keys[2]).any(axis=1).mean() <= 0.01
+
+
+def test_hashing_sized_for_more_rows_keeps_its_recall():
+    assert Hashing().sized_for(0) == Hashing().sized_for(20_000_000) == Hashing()
+    random, hashing, count = np.random.default_rng(3), Hashing().sized_for(10**10), 2000
+    assert hashing.projections > Hashing().projections
+    one, across = np.linalg.qr(random.standard_normal((count, 64, 2)))[0].transpose(2, 0, 1)
+    near = hashing.cosine * one + math.sqrt(1 - hashing.cosine**2) * across
+    assert (keys_of(one, hashing) == keys_of(near, hashing)).any(axis=1).mean() >= 0.995

@@ -7,7 +7,7 @@ cosine check. Links are then counted within each component, where every pair mee
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -53,10 +53,25 @@ class Hashing:
 
     @property
     def tables(self) -> int:
-        """As many as ``recall`` takes, given the chance that a pair shares one interval."""
-        split = math.sqrt(2 / math.pi) / self.spread * (1 - math.exp(-(self.spread**2) / 2))
-        shared = math.erf(self.spread / math.sqrt(2)) - split
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - shared**self.projections))
+        """As many as ``recall`` takes."""
+        found = _share_an_interval(self.spread) ** self.projections
+        return math.ceil(math.log(1 - self.recall) / math.log(1 - found))
+
+    def sized_for(self, rows: int) -> "Hashing":
+        """The same recall, with enough projections for a label of so many unrelated vectors.
+
+        Those that share a bucket by chance then about fit one block, which keeps the work from
+        growing with the square of ``rows``. The defaults last for some 20 million.
+        """
+        by_chance = _share_an_interval(self.width / math.sqrt(2))
+        needed = math.ceil(math.log(BLOCK_ROWS / max(rows, 1), by_chance))
+        return replace(self, projections=max(self.projections, needed))
+
+
+def _share_an_interval(spread: float) -> float:
+    """The chance for two vectors, if the intervals are ``spread`` times their distance wide."""
+    split = math.sqrt(2 / math.pi) / spread * (1 - math.exp(-(spread**2) / 2))
+    return math.erf(spread / math.sqrt(2)) - split
 
 
 def find_similar_vectors(
@@ -202,15 +217,17 @@ def _buckets(spaces: pa.Array, lists: pa.Array, hashing: Hashing) -> pa.Array:
 
 
 def _cosine_test(lists: pa.Array, tiles: np.ndarray, cosine: float) -> Callable:
-    vectors = _UnitVectors(lists)
-
-    def is_similar(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        cosines = np.empty(len(left))
-        for pairs in vectors.by_length(left):
-            cosines[pairs] = np.vecdot(vectors.matrix(left[pairs]), vectors.matrix(right[pairs]))
-        return cosines >= cosine
-
-    return is_similar
+    """Judge each tile by one matrix product, and all tiles of the same shape in one call."""
+    vectors, sizes = _UnitVectors(lists), np.diff(tiles)
+    place = np.arange(len(lists)) - np.repeat(tiles[:-1], sizes)
+    is_linked = np.zeros((len(lists), sizes.max()), bool)
+    for size in np.unique(sizes):
+        firsts = tiles[:-1][sizes == size]
+        for alike in vectors.by_length(firsts):
+            rows = firsts[alike, None] + np.arange(size)
+            stack = vectors.matrix(rows.ravel()).reshape(*rows.shape, -1)
+            is_linked[rows, :size] = stack @ stack.mT >= cosine
+    return lambda left, right: is_linked[left, place[right]]
 
 
 def _count_tiles(

@@ -53,6 +53,7 @@ def plan(spark, test_data, settings):
         gauges.latency_with_queue_depth,
         histograms.histogram_anomalies,
         registry.idle_series,
+        registry.instance_availability,
         registry.name_collisions,
         reporting.message_keys,
         text.running_word_count,

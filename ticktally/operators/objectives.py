@@ -76,8 +76,9 @@ def rank_slow_labels(series: DataFrame, places: int) -> DataFrame:
     """
     series = materialize(series)
     overall = [F.lit(total or 0) for total in series.agg(*_sums()).first()]
+    counts = _each_combination(series).groupBy("chosen").agg(*_sums())
     # A combination without a slow sample is neither ranked nor part of one that is.
-    counts = materialize(_each_combination(series).groupBy("chosen").agg(*_sums()).where("slow > 0"))
+    counts = materialize(counts.where("slow > 0"))
     candidates = counts.where(_lead_over(*overall) > 0).withColumn("part", _each_part())
     parts = counts.toDF("part", "part_samples", "part_slow")
     is_explained = _lead_over(F.col("part_samples"), F.col("part_slow")) <= 0

@@ -42,7 +42,7 @@ def format_and_audit(turns: DataFrame, output: str | None = None) -> DataFrame:
     """Write the formatted turns to ``output/segments``, and sum up each conversation from there."""
     spark = turns.sparkSession
     path = f"{output_folder(spark, output)}/segments"
-    format_turns(turns).write.parquet(path)
+    format_turns(turns).write.parquet(path, compression="zstd")
     return digest_conversations(spark.read.parquet(path))
 
 

@@ -62,6 +62,12 @@ def test_odd_rows_and_clusters_of_many_blocks_equal_all_pairs(spark):
     assert_rows(found, by_all_pairs(rows))
 
 
+def test_vectors_that_share_an_id_are_compared_only_within_their_own_label(spark):
+    rows = [(1, [3.0, 4.0], 0), (2, [3.0, 4.1], 0), (1, [3.0, 4.2], 1), (3, [3.0, 4.3], 1)]
+    rows += [(1, [1.0, 2.0, 3.0], 0), (4, [1.0, 2.0, 3.1], 0), (1, [-3.0, 4.0], 0)]
+    assert_rows(find_similar_vectors(frame(spark, rows, VECTORS)), by_all_pairs(rows))
+
+
 def test_no_rows(spark):
     assert find_similar_vectors(frame(spark, [], VECTORS)).isEmpty()
 

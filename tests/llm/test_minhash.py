@@ -3,13 +3,14 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCS, documents, least_reachable, prose, stored, words
 from tests.support import assert_rows
-from ticktally.llm import jobs
+from ticktally.llm import jobs, minhash
 from ticktally.llm.buckets import TILE, block_share, open_tiles
 from ticktally.llm.minhash import Similarity, _sketch, drop_near_duplicates, find_near_duplicates
 
@@ -64,6 +65,21 @@ def test_odd_rows_thresholds_and_buckets_of_many_blocks_equal_all_pairs(spark):
     assert_rows(find_near_duplicates(docs, block_rows=16), by_all_pairs(rows, 5))
 
 
+def test_many_texts_under_one_id_are_spread_over_tiles(spark, monkeypatch):
+    compare = minhash._full_set_test
+
+    def in_small_tiles(texts, tiles, similarity):
+        if (largest := np.diff(tiles).max()) > 4 * 16:
+            raise ValueError(f"a tile holds {largest} rows")
+        return compare(texts, tiles, similarity)
+
+    monkeypatch.setattr(minhash, "_full_set_test", in_small_tiles)
+    rows = [(7, prose(60, seed)) for seed in range(100)]
+    rows += [(key, f"{prose(60, key)} ba") for key in range(90, 110)]
+    found = find_near_duplicates(documents(spark, rows), block_rows=16)
+    assert_rows(found, by_all_pairs(rows, 5))
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     staying = [row for row in ODD_DOCS if row[0] not in (903, 904)] + [(903, prose(30, 903))]
     kept = drop_near_duplicates(documents(spark, ODD_DOCS, "kept", "row", "count"))
@@ -85,14 +101,14 @@ def test_signatures_estimate_the_jaccard_index_and_share_a_band_at_the_threshold
 def test_tiles_are_bounded_and_let_each_open_pair_meet_once(spark):
     members = spark.range(200).select(
         F.lit(1).alias("bucket"),
-        F.col("id").alias("node"),
+        F.col("id").alias("member"),
         block_share(F.lit(1), 16),
         (F.col("id") >= 40).alias("settled"),
     )
     met = Counter()
-    tiles = open_tiles(members).groupBy(*TILE).agg(F.collect_list(F.struct("node", "block")))
+    tiles = open_tiles(members).groupBy(*TILE).agg(F.collect_list(F.struct("member", "block")))
     for _, low, high, rows in tiles.collect():
         assert len(rows) <= 4 * 16
         pairs = combinations(sorted(rows), 2)
-        met.update((a.node, b.node) for a, b in pairs if low == high or a.block != b.block)
+        met.update((a.member, b.member) for a, b in pairs if low == high or a.block != b.block)
     assert met == Counter(pair for pair in combinations(range(200), 2) if pair[0] < 40)

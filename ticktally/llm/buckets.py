@@ -34,10 +34,17 @@ def block_share(content_bytes: Column, block_rows: int) -> Column:
     return F.greatest(content_bytes.cast("long"), F.lit(BLOCK_BYTES // block_rows)).alias("weight")
 
 
+def as_members(rows: DataFrame) -> DataFrame:
+    """Store ``rows``, each with a ``member`` number of its own, even where ids are repeated."""
+    return materialize(rows.withColumn("member", F.monotonically_increasing_id()))
+
+
 def link_within_buckets(members: DataFrame, contents: DataFrame, test: PairTest) -> DataFrame:
     """Pairs of nodes that connect whatever chains of similar bucket mates connect, and no more.
 
-    ``members`` has ``bucket``, ``node`` and ``weight``; ``contents`` has ``node`` and ``content``.
+    ``members`` has ``bucket``, ``member``, ``node`` and ``weight``, and ``contents`` has one
+    ``content`` for each ``member``. Any number of members may belong to one node.
+
     A bucket that fits a block is one tile. A larger one is first dealt into blocks in two ways,
     which connects any large class of near copies in linear time. After that, only the members
     outside its largest class are still compared with all the others.
@@ -47,7 +54,7 @@ def link_within_buckets(members: DataFrame, contents: DataFrame, test: PairTest)
     block = _dealt(F.col("blocks"), F.col("deal")) + F.col("deal") * F.col("blocks")
     dealt = shared.withColumn("deal", F.expr("explode(sequence(0, int(blocks > 1)))")).select(
         "bucket",
-        "node",
+        "member",
         "weight",
         F.col("node").alias("class"),
         *(block.alias(name) for name in ("block", "low_block", "high_block")),
@@ -97,7 +104,7 @@ def _blocks(chosen: Column | bool = True) -> Column:
 
 
 def _dealt(blocks: Column, *salts: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node", *salts), blocks)
+    return F.pmod(F.xxhash64("bucket", "member", *salts), blocks)
 
 
 def _link_tiles(tiles: DataFrame, contents: DataFrame, test: PairTest) -> DataFrame:
@@ -107,7 +114,7 @@ def _link_tiles(tiles: DataFrame, contents: DataFrame, test: PairTest) -> DataFr
             part = bounds[first : last + 1]
             yield _spanning_forest(batch[part[0] : part[-1]], part - part[0], test)
 
-    return map_groups(lookup(tiles, contents, ["node"]), TILE, link, "one long, other long")
+    return map_groups(lookup(tiles, contents, ["member"]), TILE, link, "one long, other long")
 
 
 def _spanning_forest(tiles: pa.RecordBatch, bounds: np.ndarray, test: PairTest) -> pa.RecordBatch:

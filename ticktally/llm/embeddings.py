@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticktally.llm.arrays import bounds_of, portions, scramble
-from ticktally.llm.buckets import BLOCK_ROWS, TILE, block_share, link_within_buckets, open_tiles
+from ticktally.llm.buckets import (
+    BLOCK_ROWS,
+    TILE,
+    as_members,
+    block_share,
+    link_within_buckets,
+    open_tiles,
+)
 from ticktally.llm.frames import map_groups
 from ticktally.operators.components import with_components
 from ticktally.operators.joins import lookup
@@ -96,10 +103,10 @@ def find_similar_vectors(
         F.xxhash64("label", F.size("embedding")).alias("space"),
         F.when(_is_usable(), fingerprint).alias("fingerprint"),
     )
-    ids = materialize(rows.select("vec_id", "fingerprint"))
+    ids = materialize(rows.select("vec_id", "space", "fingerprint"))
     alike = [F.first(name).alias(name) for name in ("space", "embedding")]
     buckets = F.arrow_udf(lambda space, vector: _buckets(space, vector, hashing), "array<long>")
-    distinct = materialize(
+    distinct = as_members(
         rows.where("fingerprint is not null")
         .groupBy("fingerprint")
         .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), *alike)
@@ -107,8 +114,8 @@ def find_similar_vectors(
         .withColumn("weight", block_share(8 * F.size("embedding"), block_rows))
     )
     links = link_within_buckets(
-        distinct.select(F.explode("buckets").alias("bucket"), "node", "weight"),
-        distinct.select("node", F.col("embedding").alias("content")),
+        distinct.select(F.explode("buckets").alias("bucket"), "member", "node", "weight"),
+        distinct.select("member", F.col("embedding").alias("content")),
         partial(_cosine_test, cosine=hashing.cosine),
     )
     ids = lookup(ids, distinct.select("fingerprint", "node", "copies"), ["fingerprint"], "left")
@@ -137,13 +144,14 @@ def _count_partners(distinct: DataFrame, placed: DataFrame, cosine: float) -> Da
     Vectors within half the greatest angle of their component's mean are all linked with each other.
     They need only be counted, so a tight cluster of any size takes linear time.
     """
-    members = placed.where("vec_id = node").selectExpr("fingerprint", "component_id as bucket")
-    members = members.distinct()
+    # A repeated id can bring vectors of several labels or lengths into one component.
+    bucket = F.xxhash64("component_id", "space").alias("bucket")
+    members = placed.where("vec_id = node").select("fingerprint", bucket).distinct()
     several = members.groupBy("bucket").count().where("count > 1").drop("count")
     unit = F.arrow_udf(lambda lists: _UnitVectors(lists).to_arrow(), "array<double>")
     members = materialize(
         lookup(distinct, lookup(members, several, ["bucket"]), ["fingerprint"]).select(
-            "bucket", "node", "fingerprint", "copies", "weight", unit("embedding").alias("unit")
+            "bucket", "member", "fingerprint", "copies", "weight", unit("embedding").alias("unit")
         )
     )
     reach = math.sqrt((1 + cosine) / 2) * F.sqrt(_dot("centre", "centre")) + _MARGIN

@@ -30,7 +30,7 @@ from ticktally.llm.arrays import (
     scramble,
     to_binary,
 )
-from ticktally.llm.buckets import BLOCK_ROWS, block_share, link_within_buckets
+from ticktally.llm.buckets import BLOCK_ROWS, as_members, block_share, link_within_buckets
 from ticktally.llm.frames import boxed, broadcast_if_few, map_texts, unboxed, whole_text
 from ticktally.operators.components import with_components
 from ticktally.operators.joins import lookup
@@ -119,13 +119,13 @@ def _links(
 ) -> DataFrame:
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
     alike = [F.first(name).alias(name) for name in ("signature", "buckets")]
-    sets = materialize(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *alike))
+    sets = as_members(linkable.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), *alike))
     copies = lookup(linkable, sets.select("fingerprint", "node"), ["fingerprint"])
 
     weight = block_share(F.lit(similarity.minima), block_rows)
     likely = link_within_buckets(
-        sets.select(F.explode("buckets").alias("bucket"), "node", weight),
-        sets.select("node", F.col("signature").alias("content")),
+        sets.select(F.explode("buckets").alias("bucket"), "member", "node", weight),
+        sets.select("member", F.col("signature").alias("content")),
         partial(_signature_test, similarity=similarity),
     )
     likely = materialize(likely)
@@ -133,10 +133,11 @@ def _links(
     groups = materialize(with_components(ends.distinct(), "node", likely, "bucket"))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), whole_text().alias("content"))
-    candidates = materialize(texts.join(broadcast_if_few(groups), "node").distinct())
+    candidates = as_members(texts.join(broadcast_if_few(groups), "node").distinct())
+    weight = block_share(F.octet_length("content"), block_rows)
     confirmed = link_within_buckets(
-        candidates.select("bucket", "node", block_share(F.octet_length("content"), block_rows)),
-        candidates.select("node", "content"),
+        candidates.select("bucket", "member", "node", weight),
+        candidates.select("member", "content"),
         partial(_full_set_test, similarity=similarity),
     )
     return confirmed.union(copies.select("doc_id", "node"))

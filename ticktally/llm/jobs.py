@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticktally.llm.chat import digest_conversations, format_turns
 from ticktally.llm.decontamination import find_overlaps
-from ticktally.llm.embeddings import find_similar_vectors
+from ticktally.llm.embeddings import Hashing, find_similar_vectors
 from ticktally.llm.encoding import Encoder, tokenizer_file
 from ticktally.llm.minhash import Similarity, find_near_duplicates
 from ticktally.llm.packing import cut_pieces, pack
@@ -149,7 +149,8 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and group among the vectors of its label, from a cosine of 0.93."""
-    return find_similar_vectors(corpus_table(spark, data_dir, "embeddings"))
+    vectors = corpus_table(spark, data_dir, "embeddings")
+    return find_similar_vectors(vectors, Hashing().sized_for(vectors.count()))
 
 
 def _is_held_out() -> Column:

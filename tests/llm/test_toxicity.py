@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import ODD_DOCS, documents, prose, stored
 from tests.support import assert_rows, frame
 from ticktally.llm import crf, jobs
-from ticktally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from ticktally.llm.toxicity import _training_sample, drop_toxic, fit_toxicity, score_toxicity
 
 LABELS = "doc_id long, toxic int"
 
@@ -65,6 +65,13 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert drop_toxic(docs, fit_toxicity(docs, frame(spark, labels, LABELS))).count() == 1
 
 
+def test_an_id_with_many_texts_does_not_crowd_the_sample(spark):
+    rows = [(max(key, 0), prose(10, 1000 + key)) for key in range(-600, 20)]
+    labels = frame(spark, [(key, 0) for key in range(20)], LABELS)
+    sample = _training_sample(documents(spark, rows), labels, most=20, most_bytes=5000)
+    assert len(sample) == len(set(sample["draw"].to_pylist())) == 20
+
+
 def test_marginals_equal_a_sum_over_all_taggings():
     emissions, bounds = np.random.default_rng(0).normal(0, 3, 13), np.array([0, 7, 7, 8, 13])
     alone, both = crf.marginals(emissions, 1.7, bounds)

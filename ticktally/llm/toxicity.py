@@ -83,8 +83,8 @@ def fit_toxicity(
 
     For each label, about ``sample_docs`` documents are drawn by a hash of their id, and of these
     as many whole texts are used as fit in ``sample_bytes``. Null ids, labels and texts teach
-    nothing. An id with both labels is toxic, and copies of a text count once. Without a toxic
-    example, the model finds nothing toxic.
+    nothing. An id with both labels is toxic, one with several texts gives the last in byte order,
+    and copies of a text count once. Without a toxic example, the model finds nothing toxic.
     """
     sample = _training_sample(docs, labels, sample_docs, sample_bytes)
     return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
@@ -118,7 +118,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, most: int, most_bytes:
     chosen = verdicts.where(F.col("draw") * size < most)
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     drawn = materialize(
-        texts.join(F.broadcast(chosen), "doc_id").select("draw", "toxic", "text").distinct()
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy("draw", "toxic")
+        .agg(F.max("text").alias("text"))
     ).where(F.octet_length("text") <= most_bytes)
 
     sizes = drawn.select("draw", "toxic", F.octet_length("text").alias("bytes")).toArrow()

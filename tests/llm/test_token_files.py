@@ -57,6 +57,16 @@ def test_odd_rows_survive_many_files_and_either_width(spark, tmp_path, end_id):
     assert set(zip(doc_ids, ids)) == {(key, ids_of(text, end_id).tobytes()) for key, text in rows}
 
 
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, tmp_path, encoder, request):
+    request.getfixturevalue("settings")({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    docs = spark.range(2000, numPartitions=8).selectExpr("7 as doc_id", "'ba be' as text")
+    write_token_files(docs, encoder, str(tmp_path))
+    assert len(list((tmp_path / "data").iterdir())) > 2
+    ids = ids_of("ba be")
+    expected = [(7, copy * len(ids), ids.tobytes()) for copy in range(2000)]
+    assert_rows(read_token_files(spark, str(tmp_path)), expected)
+
+
 def test_a_reader_touches_only_listed_files_and_requested_frames(spark, tmp_path, encoder):
     rows, path = [(key, prose(200, key)) for key in range(5)], str(tmp_path)
     write_token_files(documents(spark, rows), encoder, path)

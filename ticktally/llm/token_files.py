@@ -66,9 +66,11 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry], _MANIFEST)
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
+    # Equal rows are told apart by where they were read, so a flood of them is cut into ranges too.
+    origin = F.spark_partition_id().alias("origin")
     (
-        docs.select(F.col("doc_id").cast("long"), whole_text())
-        .repartitionByRange(*order)
+        docs.select(F.col("doc_id").cast("long"), whole_text(), origin)
+        .repartitionByRange(*order, "origin")
         .sortWithinPartitions(*order)
         .mapInArrow(write, from_arrow_schema(_MANIFEST))
         .write.parquet(f"{path}/manifest")

@@ -2,10 +2,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_DOCS, documents, plan_of, prose, stored
 from tests.support import assert_rows, rows_of
-from ticktally.llm import jobs
+from ticktally.llm import jobs, sharding
 from ticktally.llm.sharding import assign_shards, write_shards
 
 
@@ -47,6 +48,25 @@ def test_a_third_of_copies_is_subdivided_but_small_groups_stay_together(spark):
     assert rows_of(assign_shards(documents(spark, rows[::-1]), 8)) == rows_of(assigned)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_one_row_repeated_as_a_third_of_the_table_is_subdivided(spark, doc_id):
+    rows = [(key, prose(20, key)) if key % 3 else (doc_id, prose(20, -1)) for key in range(9000)]
+    assigned = assign_shards(documents(spark, rows), 8)
+    sizes = shard_sizes(assigned)
+    assert [sizes[shard] for shard in range(8)] == pytest.approx([sizes.total() / 8] * 8, rel=0.04)
+    assert_rows(assigned.select("doc_id", "text"), rows)
+
+
+def test_a_group_that_stays_in_one_shard_is_numbered_by_many_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr(sharding, "RANGE_BYTES", 2000)
+    rows = [(key, prose(20, key if key % 10 else -1)) for key in range(2, 6000)]
+    copies = assign_shards(documents(spark, rows), 2, group_share=0.5).where("doc_id % 10 = 0")
+    shards, slots, tasks = zip(*rows_of(copies.select("shard", "slot", F.spark_partition_id())))
+    assert len(set(shards)) == 1 and slots == tuple(range(slots[0], slots[-1] + 1))
+    assert max(Counter(tasks).values()) < len(tasks) / 2
+
+
 def test_odd_rows_are_all_written(spark, tmp_path):
     assigned = assign_shards(documents(spark, ODD_DOCS, "key", "range", "size", "shard"), 24)
     write_shards(assigned, str(tmp_path / "shards"))

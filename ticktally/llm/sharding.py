@@ -3,13 +3,14 @@
 A document's key is a hash of its text and then of its id, so shards are well mixed and equal texts
 lie side by side. Quantiles of a size-weighted sample cut the keys into many small ranges. These are
 measured exactly, overfull ones are sampled and cut again, and runs of ranges make up the shards. A
-task numbers the rows of a range, never those of a whole shard.
+task numbers the rows of a range, never those of a whole shard or of a large group of copies.
 """
 
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import count
+from dataclasses import dataclass
+from itertools import count, groupby
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -35,21 +36,40 @@ OVERFULL = 3
 _WORD = 8
 
 
+@dataclass(frozen=True)
+class _Limits:
+    """Bytes: what a range aims at, and what equal texts may weigh in one range and in one shard."""
+
+    aim: float
+    copies_in_range: float
+    copies_in_shard: float
+
+    def is_overfull(self, one: Row) -> bool:
+        most = OVERFULL * self.aim if _has_several_texts(one) else self.copies_in_range
+        return one.bytes > most
+
+
 def assign_shards(docs: DataFrame, shards: int, group_share: float = 0.04) -> DataFrame:
     """Add to each row its ``size``, its ``shard`` and its ``slot`` there, gapless from 0.
 
     The size is the UTF-8 bytes of ``text`` plus 8; a null text has none. Equal texts stay in one
     shard, unless together they outweigh both ``group_share`` of a shard and the largest document.
-    Rows that are equal in ``doc_id`` too, null or not, always stay together, each in its own slot.
+    That holds for repeated rows and null ids as well, and every row has a slot of its own.
     Shards may be empty if there are few documents. Columns with the results' names are replaced.
     """
     if not 0 < shards <= MOST_RANGES:
         raise ValueError(f"there can be 1 to {MOST_RANGES} shards")
     size = F.zeroifnull(F.octet_length("text")).cast("long") + RECORD_OVERHEAD
     rows = boxed(docs, key=F.concat(_hash_bytes("text"), _hash_bytes("doc_id")), size=size)
-    splitters, ranges = _split(materialize(rows.select("key", "size")), shards, group_share)
-
-    shard, first_slot = map(_by_range, _places(ranges, len(splitters) + 1, shards))
+    keys = materialize(rows.select("key", "size"))
+    ranges = _measure(keys, [])
+    limits = _limits(ranges, shards, group_share)
+    splitters, ranges = _split(keys, [], ranges, limits)
+    if floods := [one.low for one in ranges if limits.is_overfull(one)]:
+        rows, keys = _told_apart(rows, keys, floods)
+        splitters, ranges = _split(keys, splitters, _measure(keys, splitters), limits)
+
+    shard, first_slot = map(_by_range, _places(ranges, len(splitters) + 1, shards, limits))
     earlier = F.row_number().over(Window.partitionBy("range").orderBy("key")) - 1
     placed = rows.withColumn("range", _range_of(splitters)).withColumns(
         {"shard": shard.cast("int"), "slot": first_slot + earlier}
@@ -62,21 +82,30 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _split(keys: DataFrame, shards: int, group_share: float) -> tuple[list[bytes], list[Row]]:
-    """Splitters that leave no overfull range that could be cut, and the figures of their ranges."""
-    splitters: list[bytes] = []
-    ranges = _measure(keys, splitters)
-    total, largest = sum(one.bytes for one in ranges), sum(one.largest for one in ranges)
+def _limits(ranges: list[Row], shards: int, group_share: float) -> _Limits:
+    total = sum(one.bytes for one in ranges)
+    largest = max((one.largest for one in ranges), default=0)
     aim = max(min(total / shards / RANGES_PER_SHARD, RANGE_BYTES), total / MOST_RANGES)
-    group_limit = max(group_share * total / shards, largest)
+    group = group_share * total / shards
+    return _Limits(aim, max(min(OVERFULL * aim, group), largest), max(group, largest))
+
+
+def _told_apart(rows: DataFrame, keys: DataFrame, floods: list[bytes]) -> tuple[DataFrame, ...]:
+    """Rows and keys again, with a row number in place of the id where the key is in ``floods``."""
+    is_flood = F.col("key").isin(floods)
+    key = F.concat(F.substring("key", 1, _WORD), _hash_bytes(F.monotonically_increasing_id()))
+    # Writing the rows fixes their numbers, whatever tasks are repeated later.
+    numbered = materialize(rows.where(is_flood).withColumn("key", key))
+    return tuple(old.where(~is_flood).union(numbered.select(old.columns)) for old in (rows, keys))
 
-    def is_overfull(one: Row) -> bool:
-        if _has_several_texts(one):
-            return one.bytes > OVERFULL * aim
-        return one.bytes > group_limit and one.low != one.high
 
+def _split(
+    keys: DataFrame, splitters: list[bytes], ranges: list[Row], limits: _Limits
+) -> tuple[list[bytes], list[Row]]:
+    """Add splitters until only ranges of a single key are overfull, and measure the ranges."""
+    aim = limits.aim
     for attempt in count():
-        overfull = list(filter(is_overfull, ranges))
+        overfull = [one for one in ranges if limits.is_overfull(one) and one.low != one.high]
         if not overfull:
             return splitters, ranges
         samples = defaultdict(list)
@@ -129,22 +158,36 @@ def _quantiles(overfull: Row, samples: list[tuple[bytes, float]], aim: float) ->
         before += weight
 
 
-def _places(ranges: list[Row], range_count: int, shards: int) -> tuple[list[int], list[int]]:
-    """For each range, the shard in which its middle byte falls, and the slot of its first row."""
+def _places(
+    ranges: list[Row], range_count: int, shards: int, limits: _Limits
+) -> tuple[list[int], list[int]]:
+    """For each range, the shard in which its run's middle byte falls, and its first row's slot."""
     total = sum(one.bytes for one in ranges)
     homes, first_slots = [0] * range_count, [0] * range_count
     taken, before = Counter(), 0
-    for one in ranges:
-        shard = (2 * before + one.bytes) * shards // (2 * total)
-        homes[one.range], first_slots[one.range] = shard, taken[shard]
-        taken[shard] += one.rows
-        before += one.bytes
+    for run in _runs(ranges, limits.copies_in_shard):
+        size = sum(one.bytes for one in run)
+        shard = (2 * before + size) * shards // (2 * total)
+        for one in run:
+            homes[one.range], first_slots[one.range] = shard, taken[shard]
+            taken[shard] += one.rows
+        before += size
     return homes, first_slots
 
 
-def _hash_bytes(name: str) -> Column:
+def _runs(ranges: list[Row], most_bytes: float) -> Iterator[list[Row]]:
+    """What no border of shards may cut: all ranges of one text if they are light, else a range."""
+    for _, alike in groupby(ranges, lambda one: one.low[:_WORD]):
+        run = list(alike)
+        if sum(one.bytes for one in run) <= most_bytes:
+            yield run
+        else:
+            yield from ([one] for one in run)
+
+
+def _hash_bytes(column: Column | str) -> Column:
     """A hash whose first bit is 0, so that it always has a successor."""
-    return F.unhex(F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(name), 1)), 2 * _WORD, "0"))
+    return F.unhex(F.lpad(F.hex(F.shiftrightunsigned(F.xxhash64(column), 1)), 2 * _WORD, "0"))
 
 
 def _range_of(splitters: list[bytes]) -> Column:

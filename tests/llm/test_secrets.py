@@ -9,7 +9,15 @@ from tests.llm.corpus import ODD_DOCS, documents, plan_of, stored
 from tests.support import assert_rows, rows_of
 from ticktally.llm import jobs
 from ticktally.llm.secrets import RULES, SecretRule, find_secrets, redact_secrets
-from ticktally.llm.trigrams import EVERY_TEXT, Query, build_index, query_of, search_index
+from ticktally.llm.trigrams import (
+    EVERY_TEXT,
+    STRETCH,
+    Query,
+    build_index,
+    query_of,
+    search_index,
+    write_index,
+)
 
 # Every credential in this file is made up for the tests.
 HEX = "0123456789abcdef"
@@ -99,6 +107,19 @@ def test_the_index_picks_only_texts_with_the_trigrams(spark):
     assert rows_of(search_index(index, {"ids": query})) == [(0, 0b1110)]
 
 
+def test_a_stored_index_serves_rules_that_are_written_later(spark, tmp_path):
+    # The ticket lies on every side of the border between two stretches.
+    rows = [*ROWS, *((70 + at, "🙂" * (STRETCH - at) + "Tkt-42") for at in range(7))]
+    docs, path = documents(spark, rows), str(tmp_path / "index")
+    write_index(docs, path)
+    index, later = spark.read.parquet(path), ("ticket", r"Tkt-\d+", 0, 1)
+    found = find_secrets(docs, [*RULES, SecretRule(*later)], index).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert listed(row.secrets) == listed(full_scan(row.text, [*PLAIN_RULES, later]))
+    assert "In(trigram" in plan_of(search_index(index, {"ids": query_of("Tkt-")}))
+
+
 @pytest.mark.parametrize(
     "pattern, trigrams",
     [

@@ -63,18 +63,26 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
     """Add to each row the ``secrets`` in its ``text``: ``kind``, ``start`` and exclusive ``end``.
 
     Places are in code points. Secrets are listed by start and then in the order of the rules, and
     those of different rules may overlap. A null or empty text has none. Each row is verified on its
     own text, also if its ``doc_id`` is repeated or null. A column named ``secrets`` is replaced.
+
+    ``index`` is what ``trigrams.write_index`` stored for these very texts. Without it, they are
+    first indexed for just these rules.
     """
-    return unboxed(_scanned(docs, rules), "secrets")
+    return unboxed(_scanned(docs, rules, index), "secrets")
 
 
 def redact_secrets(
-    docs: DataFrame, rules: Sequence[SecretRule] = RULES, marker: str = MARKER
+    docs: DataFrame,
+    rules: Sequence[SecretRule] = RULES,
+    marker: str = MARKER,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """All rows, with each stretch of ``text`` that ``find_secrets`` covers replaced by ``marker``.
 
@@ -82,15 +90,17 @@ def redact_secrets(
     """
     text, secrets = F.col("row.text"), F.col("secrets")
     clean = F.when(F.size(secrets) > 0, _without(text, secrets, marker)).otherwise(text)
-    return unboxed(_scanned(docs, rules).withColumn("row", F.col("row").withField("text", clean)))
+    rows = _scanned(docs, rules, index)
+    return unboxed(rows.withColumn("row", F.col("row").withField("text", clean)))
 
 
-def _scanned(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
+def _scanned(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None) -> DataFrame:
     named = {f"rule_{rank}": trigrams.query_of(rule.pattern) for rank, rule in enumerate(rules)}
     queries = {name: query for name, query in named.items() if query != trigrams.EVERY_TEXT}
     rows = boxed(docs, text=F.col("text"), block=trigrams.id_block(), bit=trigrams.id_bit())
     if queries:
-        index = trigrams.build_index(docs, set().union(*(q.trigrams() for q in queries.values())))
+        if index is None:
+            index = trigrams.build_index(docs, trigrams.named_by(queries.values()))
         candidates = materialize(trigrams.search_index(index, queries))
         rows = rows.join(broadcast_if_few(candidates), "block", "left")
 

@@ -4,6 +4,9 @@ As in Cox's "Regular Expression Matching with a Trigram Index" (2012), a pattern
 query over trigrams that every matching text satisfies. Postings are bitmaps over blocks of 64 ids,
 so intersecting them is bitwise arithmetic, and no trigram, however common, is a hot key. The index
 ignores case, which can only add candidates.
+
+For one scan it is enough to index the trigrams that its patterns name. An index of all trigrams
+can be stored, and then serves patterns that are written later.
 """
 
 import operator
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 # A part of a pattern is spelled out only while it stands for at most this many strings.
 MOST_STRINGS = 16
 
+# A text is taken apart into trigrams so many characters at a time, however long it is.
+STRETCH = 8192
+
 # What Python parses, but not as the JVM does: \v, and intersections or unions inside a class.
 _JVM_ONLY = re.compile(r"\\v|&&|\[(?:\\.|[^\]\\])*\[")
 
@@ -68,26 +74,50 @@ def id_bit() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), _id().bitwiseAND(63).cast("int"))
 
 
-def build_index(docs: DataFrame, trigrams: Iterable[str]) -> DataFrame:
-    """The postings of ``trigrams``: per ``trigram`` and ``block``, a bitmap of the ``ids``."""
+def build_index(docs: DataFrame, trigrams: Iterable[str] | None = None) -> DataFrame:
+    """Per ``trigram`` and ``block``, a bitmap of the ``ids`` whose text holds it.
+
+    Without ``trigrams`` it covers all that a query can name, which are those of ASCII characters.
+    """
     folded = docs.select(id_block(), id_bit().alias("bit"), F.lower("text").alias("folded"))
-    held = [F.when(F.col("folded").contains(trigram), trigram) for trigram in sorted(trigrams)]
+    if trigrams is None:
+        stretches = _captures(f"(?s)(?=(.{{3,{STRETCH + 2}}})).{{1,{STRETCH}}}")
+        folded = folded.withColumn("folded", F.explode_outer(stretches))
+        held = F.array_distinct(_captures(r"(?=(\p{ASCII}{3}))"))
+    else:
+        held = F.array(*(F.when(F.col("folded").contains(one), one) for one in sorted(trigrams)))
     return (
-        folded.select("block", "bit", F.explode(F.array(*held)).alias("trigram"))
+        folded.select("block", "bit", F.explode(held).alias("trigram"))
         .where("trigram is not null")
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("ids"))
     )
 
 
+def write_index(docs: DataFrame, path: str) -> None:
+    """Store all postings in a new folder. Files are sorted by trigram, so a search skips most."""
+    build_index(docs).sortWithinPartitions("trigram", "block").write.parquet(path)
+
+
+def named_by(queries: Iterable[Query]) -> list[str]:
+    """The trigrams whose postings these queries read."""
+    return sorted(set().union(*(query.trigrams() for query in queries)))
+
+
 def search_index(index: DataFrame, queries: Mapping[str, Query]) -> DataFrame:
     """Per ``block`` that has any candidates, a column for each query with a bitmap of them."""
+    needed = index.where(F.col("trigram").isin(named_by(queries.values())))
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "ids"))).alias("postings")
     bitmaps = [query.bitmap(F.col("postings")).alias(name) for name, query in queries.items()]
-    candidates = index.groupBy("block").agg(postings).select("block", *bitmaps)
+    candidates = needed.groupBy("block").agg(postings).select("block", *bitmaps)
     return candidates.where(reduce(operator.or_, [F.col(name) != 0 for name in queries]))
 
 
+def _captures(pattern: str) -> Column:
+    """What the pattern's group takes from ``folded``. Inside a lookahead, these may overlap."""
+    return F.regexp_extract_all("folded", F.lit(pattern), 1)
+
+
 def _id() -> Column:
     return F.zeroifnull(F.col("doc_id").cast("long"))
 
